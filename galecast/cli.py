@@ -111,9 +111,9 @@ def archive_command(store: Store, args: Arguments) -> None:
     archive.archive_series(store, store.read("wind_series", runs), runs)
 
 
-def unreferenced_command(store: Store, args: Arguments) -> None:
+def unused_command(store: Store, args: Arguments) -> None:
     """List the folders that the store no longer uses."""
-    for folder in store.unreferenced_folders():
+    for folder in store.unused_folders():
         print(folder)
 
 
@@ -164,7 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(stage_command, "vectors")
     command(promote_command).add_argument("--merge", action="store_true", help="replace stored rows of the same key")
-    for action in (impacts_command, repair_command, refresh_command, unreferenced_command):
+    for action in (impacts_command, repair_command, refresh_command, unused_command):
         command(action)
 
     streaming = command(stream_command, "landing")

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from datetime import datetime, timezone
 
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+NOW = f"({EPOCH} + INTERVAL '0.000001' SECOND * unix_micros(current_timestamp()))"
 
 Run = datetime | None
 

@@ -1,24 +1,20 @@
-"""The ensemble's tracks taken together: mean, spread, strike chance, typical member and errors.
+"""The ensemble's tracks taken together: mean, spread, strike chance and errors.
 
 `points` are rows of `tracks.clean_points`.
 """
 
 from pyspark.sql import DataFrame
 
-from galecast.domain import EARTH_RADIUS_KM, ENSEMBLE_SIZE, STORM
+from galecast.domain import ENSEMBLE_SIZE, STORM
 from galecast.functions.columns import derived, double, named
 from galecast.functions.geometry import arc_km, direction, distance_km, squared_chord, unit_vector
 from galecast.functions.times import hours_between
 from galecast.operators.ensemble import count_members, is_member
-from galecast.operators.joins import spread
 from galecast.operators.tiles import cells_near, tiling_for
-from galecast.sources.scratch import materialize
 
 MOMENT = [*STORM, "valid_time"]
 
-_CANCELLED = 1e-9
-_TIE_KM = 1e-6
-_SECTORS = 12
+_NO_LENGTH = 1e-9
 
 
 def member_points(points: DataFrame, members: DataFrame, size: int = ENSEMBLE_SIZE) -> DataFrame:
@@ -35,7 +31,7 @@ def mean_track(ensemble: DataFrame) -> DataFrame:
     together = "PARTITION BY basetime, sid, valid_time"
     sums = {f"sum_{axis}": f"sum(weight * {axis}) OVER ({together})" for axis in "xyz"}
     length = "sqrt(sum_x * sum_x + sum_y * sum_y + sum_z * sum_z)"
-    mean = {f"mean_{axis}": f"if({length} > {double(_CANCELLED)}, sum_{axis} / {length}, NULL)" for axis in "xyz"}
+    mean = {f"mean_{axis}": f"if({length} > {double(_NO_LENGTH)}, sum_{axis} / {length}, NULL)" for axis in "xyz"}
     return (
         ensemble.groupBy(*MOMENT, "lon", "lat")
         .agg(*named(weight="count(*)"))
@@ -57,72 +53,13 @@ def mean_track(ensemble: DataFrame) -> DataFrame:
 
 def strike_chances(ensemble: DataFrame, cells: DataFrame, km: float = 120.0, size: int = ENSEMBLE_SIZE) -> DataFrame:
     """The chance that a storm's eye comes within `km` of each cell, how soon, and how close at the most."""
-    eyes = spread(ensemble.select(*MOMENT, "ensemble_no", "lon", "lat"), *MOMENT, "ensemble_no", growth=100)
+    eyes = ensemble.select(*MOMENT, "ensemble_no", "lon", "lat")
     strikes = cells_near(eyes, cells, double(km), tiling_for(km, tiles_per_radius=1))
     keys = [*STORM, "cell_id"]
     counts = count_members(strikes, keys, first_time=("min", "valid_time"), closest_km=("min", "distance_km"))
     return counts.selectExpr(*keys, "n_members", f"n_members / {size} AS probability", "first_time", "closest_km")
 
 
-def _score_floors(vectors: DataFrame) -> DataFrame:
-    """For each track with partners, their number `n_pairs` and a `floor` under its mean distance to them.
-
-    Points are pooled by their direction from the ensemble's centre. The distance to a pool's mean is at most the
-    mean distance to its points, and for a track near the centre it is nearly equal.
-    """
-    centres = vectors.groupBy(*MOMENT).agg(*named(cx="avg(x)", cy="avg(y)", cz="avg(z)"))
-    bearing = "atan2(cx * y - cy * x, z * (cx * cx + cy * cy) - cz * (cx * x + cy * y))"
-    pools = (
-        vectors.join(centres, MOMENT)
-        .groupBy(*MOMENT, *named(sector=f"floor({bearing} * {_SECTORS} / (2 * pi()))"))
-        .agg(*named(n="count(*)", pool_x="avg(x)", pool_y="avg(y)", pool_z="avg(z)"))
-    )
-    return (
-        vectors.join(pools, MOMENT)
-        .groupBy(*MOMENT, "track_id")
-        .agg(*named(partners="sum(n) - 1", chords=f"sum(n * sqrt({squared_chord('', 'pool_')}))"))
-        .groupBy(*STORM, "track_id")
-        .agg(*named(n_pairs="sum(partners)", floor=f"try_divide({double(EARTH_RADIUS_KM)} * sum(chords), sum(partners))"))
-        .where("n_pairs > 0")
-    )
-
-
-def _scores(candidates: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The exact `score_km` of some tracks. Tracks that share a position have its distances added up once."""
-    site = [*MOMENT, "x", "y", "z"]
-    own = vectors.join(candidates.select("track_id", "n_pairs"), "track_id")
-    others = vectors.selectExpr(*MOMENT, "x AS other_x", "y AS other_y", "z AS other_z")
-    totals = (
-        own.select(*site)
-        .distinct()
-        .join(others, MOMENT)
-        .groupBy(*site)
-        .agg(*named(km=f"sum({arc_km(squared_chord('', 'other_'))})"))
-    )
-    return own.join(totals, site).groupBy(*STORM, "track_id").agg(*named(score_km="sum(km) / max(n_pairs)"))
-
-
-def central_members(ensemble: DataFrame) -> DataFrame:
-    """Per storm, the track with the least mean distance to the other members at equal times.
-
-    Members are not compared pair by pair. Every track gets a floor under its score at linear cost. The track with
-    the lowest floor is scored exactly, and after it only those whose floor does not rule them out.
-    """
-    vectors = materialize(ensemble.select(*MOMENT, "track_id", *named(**unit_vector())))
-    floors = materialize(_score_floors(vectors))
-    favourites = floors.groupBy(*STORM).agg(*named(best="min(struct(floor, track_id, n_pairs))")).select("best.*")
-    to_beat = _scores(favourites, vectors).select(*STORM, "score_km")
-    rivals = materialize(floors.join(to_beat, STORM).where(f"floor <= score_km + {double(2 * _TIE_KM)}"))
-    winners = (
-        _scores(rivals, vectors)
-        .withColumns(derived(least_km="min(score_km) OVER (PARTITION BY basetime, sid)"))
-        .where(f"score_km <= least_km + {double(_TIE_KM)}")
-        .groupBy(*STORM)
-        .agg(*named(track_id="min(track_id)", score_km="min_by(score_km, track_id)"))
-    )
-    return winners.join(floors.groupBy(*STORM).agg(*named(n_tracks="count(*)")), STORM)
-
-
 def position_errors(points: DataFrame, members: DataFrame, size: int = ENSEMBLE_SIZE) -> DataFrame:
     """Each forecast point's distance from the position at which a later run's deterministic track started."""
     starts = members.where("NOT is_ensemble").selectExpr("track_id", "sid", "basetime AS valid_time")

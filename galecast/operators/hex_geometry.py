@@ -78,12 +78,21 @@ def _parent_step(level: int) -> dict[str, str]:
     }
 
 
+def _with_own_stage(rows: DataFrame, formulas: dict[str, str]) -> DataFrame:
+    """Add a long chain of formulas in a generated method of its own.
+
+    Fused with its neighbours, the method would be too large for the JVM to compile and run ten times slower.
+    Coalescing to more partitions than there are separates them and moves no rows.
+    """
+    return rows.coalesce(2**31 - 1).selectExpr("*", *(f"{formula} AS {name}" for name, formula in formulas.items()))
+
+
 def with_hex_cell(points: DataFrame, name: str = "cell_id", resolution: int = HEX_RESOLUTION) -> DataFrame:
     """Add the id of the hexagon that holds each `lon`, `lat`, or null where that is no position."""
     levels = range(1, resolution + 1)
     on_globe = f"{is_finite('lon')} AND lat BETWEEN -90 AND 90"
-    formulas = {"_lat": f"if({on_globe}, lat, NULL)", **unit_vector("_", lat="_lat")}
-    formulas |= _chart_position() | _nearest_lattice_point(resolution)
+    charted = _with_own_stage(points, {"_lat": f"if({on_globe}, lat, NULL)"} | unit_vector("_", lat="_lat") | _chart_position())
+    formulas = _nearest_lattice_point(resolution)
     for level in reversed(levels):
         formulas |= _parent_step(level)
 
@@ -97,7 +106,7 @@ def with_hex_cell(points: DataFrame, name: str = "cell_id", resolution: int = HE
     }
     digits = [f"shiftleft(coalesce(pmod(_d{level} + _turn, 6) + 1L, 0L), {3 * (resolution - level)})" for level in levels]
     cell = hexid.compose("_nearby DIV 6", " | ".join(["0L", *digits]), resolution)
-    working = points.selectExpr("*", *(f"{formula} AS {column}" for column, formula in formulas.items()))
+    working = _with_own_stage(charted.select(*points.columns, "_corner", "_sector", "_re", "_im"), formulas)
     return working.select(*points.columns, evaluated_once(**{name: cell}))
 
 

@@ -4,7 +4,6 @@ Spark sizes an exploded frame like its source and sizes tasks by their input. Le
 exploded side and run the whole expansion in one task. These helpers decide from checked sizes instead.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,8 +12,9 @@ from pyspark.sql import functions as F
 from galecast.functions.columns import derived, named
 
 TASK_BYTES = 128 << 20
-# Any key beyond the heaviest 10,000 holds less than a 10,000th of the rows and needs no splitting.
-MAX_HOT_KEYS = 10_000
+MAX_TASKS_PER_CORE = 16
+LANE_ROWS = 5_000
+MAX_BROADCAST_KEYS = 500_000
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -35,9 +35,15 @@ def broadcast_if_small(rows: DataFrame, growth: float = 1) -> DataFrame:
 
 
 def task_count(rows: DataFrame, growth: float = 1) -> int:
-    """Enough tasks to use every core, and more when the work on the sources would make them long."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(cores, math.ceil(source_bytes(rows) * growth / TASK_BYTES)), 8 * cores)
+    """Enough tasks to use every core, and more when the work on the sources would make them long.
+
+    It is never the session's own number of shuffle partitions: Spark would drop such a repartitioning after a
+    shuffle on the same keys, and then merge that shuffle's small partitions into one task.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    count = cores * min(1 + int(source_bytes(rows) * growth / (cores * TASK_BYTES)), MAX_TASKS_PER_CORE)
+    return count + cores if count == int(spark.conf.get("spark.sql.shuffle.partitions")) else count
 
 
 def spread(rows: DataFrame, *keys: str, growth: float = 1) -> DataFrame:
@@ -45,30 +51,29 @@ def spread(rows: DataFrame, *keys: str, growth: float = 1) -> DataFrame:
     return rows.repartition(task_count(rows, growth), *keys)
 
 
-def salted_join(probes: DataFrame, lookup: DataFrame, keys: Sequence[str], lane_rows: int = 20_000) -> DataFrame:
-    """Inner shuffle join in which a hot key's probes are dealt into lanes, each with a copy of its lookup rows."""
-    hot = (
-        probes.groupBy(*keys)
-        .agg(*named(lanes=f"int(ceil(count(*) / {lane_rows}))"))
-        .where("lanes > 1")
-        .orderBy(F.desc("lanes"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+def salted_join(probes: DataFrame, lookup: DataFrame, key: str, n_keys: int, lane_rows: int = LANE_ROWS) -> DataFrame:
+    """Inner shuffle join in which a hot key's probes are dealt into lanes, each with a copy of its lookup rows.
+
+    The probes are counted per key first. `n_keys` is how many values the key can take; if that proves the counts
+    small, they are broadcast, and lookup rows that no probe wants are dropped before the shuffle.
+    """
+    loads = probes.groupBy(key).agg(*named(lanes=f"int(ceil(count(*) / {lane_rows}))"))
+    loads = F.broadcast(loads) if n_keys <= MAX_BROADCAST_KEYS else loads.hint("merge")
+    tasks = task_count(probes, growth=1000)
 
     def with_lane(rows: DataFrame, lane: str) -> DataFrame:
-        laned = rows.join(F.broadcast(hot), list(keys), "left").withColumns(derived(lane=lane)).drop("lanes")
-        return laned.repartition(task_count(probes, growth=1000), *keys, "lane")
+        return rows.join(loads, key).withColumns(derived(lane=lane)).drop("lanes").repartition(tasks, key, "lane")
 
-    dealt = with_lane(probes, f"pmod(hash({', '.join(probes.columns)}), coalesce(lanes, 1))")
-    copied = with_lane(lookup, "explode(sequence(0, coalesce(lanes, 1) - 1))")
-    return dealt.join(copied.hint("merge"), [*keys, "lane"]).drop("lane")
+    dealt = with_lane(probes, f"pmod(hash({', '.join(probes.columns)}), lanes)")
+    copied = with_lane(lookup, "explode(sequence(0, lanes - 1))")
+    return dealt.join(copied.hint("merge"), [key, "lane"]).drop("lane")
 
 
-def expanding_join(probes: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def expanding_join(probes: DataFrame, lookup: DataFrame, key: str, n_keys: int) -> DataFrame:
     """Inner join in which each probe meets many lookup rows: broadcast if the lookup is small, else salted."""
     if fits_broadcast(lookup):
-        return probes.join(F.broadcast(lookup), list(keys))
-    return salted_join(probes, lookup, keys)
+        return probes.join(F.broadcast(lookup), key)
+    return salted_join(probes, lookup, key, n_keys)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,13 +1,16 @@
-"""Multipolygons around selected squares of a global lattice."""
+"""Multipolygons around selected squares of a global lattice, and the cells within them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+from galecast.functions.columns import derived
 from galecast.kernels.rings import outline_group
 from galecast.operators.joins import spread
+from galecast.operators.polygons import fill_shapes
 from galecast.schemas import MULTIPOLYGON
+from galecast.sources.scratch import materialize
 
 
 def outline_spans(spans: DataFrame, keys: Sequence[str], columns: int, smooth: bool = False) -> DataFrame:
@@ -21,3 +24,11 @@ def outline_spans(spans: DataFrame, keys: Sequence[str], columns: int, smooth: b
     schema = StructType([*spans.schema.fields[: len(keys)], StructField("polygons", MULTIPOLYGON)])
     grouped = spread(spans, *keys).groupBy(*keys)
     return grouped.applyInArrow(lambda group: outline_group(group, list(keys), columns, smooth), schema)
+
+
+def cells_in_outlines(shapes: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, the cells that its `polygons` hold. Cells are also tried a turn further east, where outlines may reach."""
+    keyed = materialize(shapes.selectExpr(f"struct({', '.join(keys)}) AS owner", "polygons"))
+    twice = cells.withColumnRenamed("lon", "own_lon").withColumns(derived(lon="explode(array(own_lon, own_lon + 360))"))
+    held = fill_shapes(twice, keyed, "owner").drop("lon").withColumnRenamed("own_lon", "lon")
+    return held.select("owner.*", *cells.columns)

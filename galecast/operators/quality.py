@@ -56,16 +56,19 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def key_audit(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row that counts a table's repeated keys, and among them those whose rows disagree."""
-    variants = rows.groupBy(*rows.columns).agg(*named(_copies="count(*)"))
-    keys = variants.groupBy(*key).agg(*named(_rows="sum(_copies)", _variants="count(*)"))
+    """One row that counts a table's repeated keys, and among them those whose rows disagree.
+
+    Rows are compared by a 64-bit fingerprint of their other columns, which saves a second shuffle of the table.
+    """
+    others = ", ".join(f"{column} IS NULL, {column}" for column in rows.columns if column not in key) or "0"
+    keys = rows.groupBy(*key).agg(*named(_rows="count(*)", _differ=f"min(xxhash64({others})) < max(xxhash64({others}))"))
     complete = none_null(*key)
     return keys.agg(
         *named(
             n_rows="coalesce(sum(_rows), 0)",
             n_repeated_keys=f"count_if({complete} AND _rows > 1)",
             n_surplus_rows=f"coalesce(sum(_rows - 1) FILTER (WHERE {complete}), 0)",
-            n_conflicting_keys=f"count_if({complete} AND _variants > 1)",
+            n_conflicting_keys=f"count_if({complete} AND _differ)",
         )
     )
 

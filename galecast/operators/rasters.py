@@ -6,8 +6,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from galecast.domain import HEX_RESOLUTION
 from galecast.functions.columns import derived, double, finite, is_finite, named, struct
 from galecast.functions.geometry import arc_km, squared_chord, unit_vector, within_km
+from galecast.operators.hex_geometry import with_centre, with_hex_cell
 from galecast.operators.joins import broadcast_if_small
 from galecast.operators.polygons import with_country
 from galecast.operators.tiles import tiling_for
@@ -119,6 +121,12 @@ def totals_by_country(points: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_hexagon(points: DataFrame, resolution: int = HEX_RESOLUTION) -> DataFrame:
+    """Count and add pixel points within each hexagon of the global grid, with the hexagon's centre."""
+    indexed = with_hex_cell(points.select("lon", "lat", "value"), "map_cell", resolution)
+    return with_centre(indexed.groupBy("map_cell").agg(*named(n_pixels="count(*)", exposure="sum(value)")), "map_cell")
+
+
 def totals_by_nearest_cell(points: DataFrame, cells: DataFrame, max_km: float = 4.0) -> DataFrame:
     """Count and add pixel points at the nearest cell centre within `max_km`, or under a null `cell_id` if none is.
 

@@ -26,11 +26,16 @@ class Tiling:
     def columns(self) -> int:
         return math.ceil(360 / self.degrees)
 
+    def join(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
+        """Pair rows that have the same `tile`, however many of the probes share one."""
+        return expanding_join(probes, targets, "tile", n_keys=self.columns**2)
+
     def _step(self, coordinate: str) -> str:
         return f"floor(({coordinate}) * {double(self.columns / 360)})"
 
     def _number(self, row: str, column: str) -> str:
-        return f"(shiftleft({row}, 32) | pmod({column}, {self.columns}))"
+        """Never null, so that a join on tiles pushes no copy of this formula down as a null check."""
+        return f"coalesce(shiftleft({row}, 32) | pmod({column}, {self.columns}), 0L)"
 
     def tile(self, lon: str = "lon", lat: str = "lat") -> str:
         """Formula for the tile that holds a position."""
@@ -70,7 +75,7 @@ def cells_near(points: DataFrame, cells: DataFrame, km: str, tiling: Tiling) ->
     targets = cells.select("cell_id", *named(cell_lon="lon", cell_lat="lat", **unit_vector("_cell_"), tile=tiling.tile()))
     chord = squared_chord("_point_", "_cell_")
     return (
-        expanding_join(probes, targets, ["tile"])
+        tiling.join(probes, targets)
         .where(f"{chord} <= _reach")
         .selectExpr(*points.columns, "cell_id", "cell_lon", "cell_lat", f"{arc_km(chord)} AS distance_km")
     )

@@ -54,8 +54,8 @@ def latest_members(members: DataFrame, run: datetime | str | None = None) -> Dat
 def series_of(series: DataFrame, tracks: DataFrame) -> DataFrame:
     """The series rows of some tracks, with the tracks' columns in place of any of the same name.
 
-    A run's tracks are numbered together and files are sorted by track. So the range of the wanted ids, pushed down
-    to the scan, skips nearly all of a large archive.
+    A run's tracks are numbered together and stored together. So the range of the wanted ids, pushed down to the
+    scan, skips nearly all of a large archive.
     """
     rows = series.drop(*(set(tracks.columns) - {"track_id"}))
     if not fits_broadcast(series):

@@ -9,6 +9,7 @@ from galecast.functions.columns import named
 from galecast.operators.corridor import cells_in_corridor, corridor_shapes
 from galecast.operators.feed import current_tracks, distinct_messages, rule_violations, storm_list, usable_fixes
 from galecast.operators.hex_hierarchy import delivered_cells
+from galecast.operators.outlines import cells_in_outlines
 from galecast.operators.tracks import buffer_vertices, resample, segments
 from galecast.operators.wind import winds_at_cells
 from galecast.queries.sql_parts import FIXES, HEXAGONS, TRACKS, km_between, wrapped
@@ -148,6 +149,12 @@ def corridor_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.join(corridor_shapes(usable_fixes(tracks, STORM)).hint("merge"), STORM)
 
 
+def corridor_polyfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid cells inside each storm's drawn corridor outline, so that a map's shape and its cells agree exactly."""
+    feed, cells = read_tables(spark, data_dir, "track_feed", "grid_cells")
+    return cells_in_outlines(corridor_shapes(usable_fixes(current_tracks(feed), STORM)), cells, STORM)
+
+
 def wind_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cyclone wind for every message, fix and nearby cell, where it is above gale force."""
     feed, cells = read_tables(spark, data_dir, "track_feed", "grid_cells")

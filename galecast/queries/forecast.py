@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from galecast.domain import MEMBER_ATTRIBUTES, STORM
 from galecast.functions.columns import named
 from galecast.functions.times import in_runs
+from galecast.operators.ensemble import is_member
 from galecast.operators.feed import current_tracks
+from galecast.operators.hazard import cell_statistics
 from galecast.plans import forecast
 from galecast.plans.staging import stage_vectors
 from galecast.plans.track_loads import append_tracks, reload_runs, with_child_counts
 from galecast.queries.feed import RESAMPLED, corridor_sql, gale_sql
-from galecast.queries.sql_parts import TRACKS
+from galecast.queries.sql_parts import EXPOSURES, TRACKS
 from galecast.sources.store import Store
 from galecast.sources.tables import TableFolder, open_tables, read_tables, scratch_store
 
 
 def forecast_run(spark: SparkSession, data_dir: str, run: datetime | str | None = None) -> DataFrame:
-    """The whole forecast job into an empty store, with one outcome per storm."""
+    """The whole forecast job, from a table folder's track files into an empty store, with one outcome per storm."""
     tables = TableFolder(spark, data_dir)
     return forecast.run_forecast(tables.path("track_feed"), scratch_store(tables, "grid_cells", "series_types"), run)
 
@@ -56,6 +58,20 @@ FROM stored_winds WHERE basetime = (SELECT max(basetime) FROM track_feed)
 """
 
 
+def forecast_impact_preview(spark: SparkSession, data_dir: str, run: datetime | str | None = None) -> DataFrame:
+    """Ensemble wind, agreement and exposure of the newest landed run, straight from its tracks and before any load."""
+    feed, cells, exposure = read_tables(spark, data_dir, "track_feed", "grid_cells", "cell_exposure")
+    return cell_statistics(forecast.dry_run(feed, cells, run).where(is_member()), exposure)
+
+
+FORECAST_IMPACT_PREVIEW_SQL = f"""
+WITH {EXPOSURES}
+SELECT basetime, sid, cell_id, valid_time, count(*) AS n_members, avg(value) AS intensity,
+       count(*) / 50 AS probability, count(*) // 50 AS density, exposure
+FROM ({FORECAST_DRY_RUN_SQL}) JOIN exposures USING (cell_id) WHERE is_ensemble AND ensemble_no <= 50 GROUP BY ALL
+"""
+
+
 def forecast_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: stop before the newest run is published, note what readers see, and start the job again."""
     tables = open_tables(spark, data_dir)

@@ -65,6 +65,11 @@ FROM assets LEFT JOIN owners USING (px_row, px_col) GROUP BY ALL
 """
 
 
+def exposure_by_global_hex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The asset raster totalled within the hexagons of the global grid, on which the impact maps are drawn."""
+    return rasters.totals_by_hexagon(pixel_points(read_table(spark, data_dir, "raster_pixels"), ASSETS))
+
+
 def settlement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Touching built-up pixels grouped into settlements, with their assets."""
     return settlements(layer_pixels(read_table(spark, data_dir, "raster_pixels"), ASSETS, "value > 0"), ASSETS)

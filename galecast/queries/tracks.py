@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from galecast.operators import ensemble_tracks, tracks
+from galecast.operators.medoids import central_members
 from galecast.operators.polygons import with_country
 from galecast.operators.scenarios import cluster_tracks, track_features
 from galecast.queries.sql_parts import MEMBER_POINTS, POINTS, holders, km_between
@@ -107,7 +108,7 @@ FROM near WHERE km <= 120 GROUP BY basetime, sid, cell_id
 
 def representative_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each storm the member closest to all the others, to show as its typical track."""
-    return ensemble_tracks.central_members(ensemble_tracks.member_points(*points_and(spark, data_dir, "storm_members")))
+    return central_members(*points_and(spark, data_dir, "storm_members"))
 
 
 REPRESENTATIVE_MEMBER_SQL = f"""

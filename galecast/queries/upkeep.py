@@ -11,7 +11,7 @@ from galecast.plans.archive import archive_series, read_archive
 from galecast.plans.staging import derive_impacts, merge_staging, parents_of, promote, storm_counts
 from galecast.plans.track_loads import remove_double_loads, with_child_counts
 from galecast.queries.sql_parts import EXPOSURES, IS_ORPHAN, WINDS
-from galecast.schemas import NATURAL_KEYS, PARENTS, REFERENCES
+from galecast.schemas import FOREIGN_KEYS, NATURAL_KEYS, PARENTS
 from galecast.sources.tables import open_tables, scratch_store
 
 _STAGING_TABLES = ("series_staging", "wind_series", "grid_cells", "storm_members", "series_types")
@@ -20,14 +20,14 @@ _STAGING_TABLES = ("series_staging", "wind_series", "grid_cells", "storm_members
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of every foreign key, in the store and in staging, that have no parent."""
     tables = open_tables(spark, data_dir)
-    orphans = {child: orphan_values(tables.read(child), parents_of(tables, child)) for child in REFERENCES}
+    orphans = {child: orphan_values(tables.read(child), parents_of(tables, child)) for child in FOREIGN_KEYS}
     return labelled_union("child_table", orphans)
 
 
 ORPHAN_KEYS_SQL = "\nUNION ALL ".join(
     f"""SELECT '{child}' AS child_table, '{column}' AS child_column, {column} AS missing_id, count(*) AS n_rows
     FROM {child} ANTI JOIN {PARENTS[column]} USING ({column}) WHERE {column} IS NOT NULL GROUP BY {column}"""
-    for child, columns in REFERENCES.items()
+    for child, columns in FOREIGN_KEYS.items()
     for column in columns
 )
 

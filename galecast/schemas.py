@@ -2,6 +2,8 @@
 
 from pyspark.sql import types as T
 
+from galecast.functions.times import NOW
+
 LONG, INT, SHORT = T.LongType(), T.IntegerType(), T.ShortType()
 DOUBLE, TEXT, FLAG, TIME = T.DoubleType(), T.StringType(), T.BooleanType(), T.TimestampNTZType()
 
@@ -51,20 +53,22 @@ STORED_TABLES = {
     "pending_outcomes": _OUTCOMES,
 }
 
+COLUMN_DEFAULTS = {"insert_time": NOW}
+
 # The table that each key column refers to, and the key columns of each referring table.
 PARENTS = {"cell_id": "grid_cells", "track_id": "storm_members", "type_id": "series_types", "country_id": "countries"}
-SERIES_REFERENCES = ["cell_id", "track_id", "type_id"]
-REFERENCES = {
-    "wind_series": SERIES_REFERENCES,
-    "series_staging": SERIES_REFERENCES,
+_SERIES_KEYS = ["cell_id", "track_id", "type_id"]
+FOREIGN_KEYS = {
+    "wind_series": _SERIES_KEYS,
+    "series_staging": _SERIES_KEYS,
     "track_points": ["track_id"],
     "cell_exposure": ["cell_id"],
     "grid_cells": ["country_id"],
 }
 
 NATURAL_KEYS = {
-    "wind_series": [*SERIES_REFERENCES, "valid_time"],
-    "series_staging": [*SERIES_REFERENCES, "valid_time"],
+    "wind_series": [*_SERIES_KEYS, "valid_time"],
+    "series_staging": [*_SERIES_KEYS, "valid_time"],
     "track_points": ["track_id", "valid_time"],
     "storm_members": ["basetime", "sid", "is_ensemble", "ensemble_no"],
     "cell_exposure": ["cell_id"],

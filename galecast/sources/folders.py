@@ -36,7 +36,11 @@ class Folder:
         draft = self._new_path(self / f"{name}.{uuid4().hex}.draft")
         with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
-        return not self.has(name) and self._files.rename(draft, self._new_path(self / name))
+        if not self.has(name) and self._files.rename(draft, self._new_path(self / name)):
+            return True
+        if not self.has(name):
+            raise OSError(f"Could not create {self / name}")
+        return False
 
     def make_temporary(self, label: str) -> str:
         """Create a subfolder with a fresh name that lasts until the Spark application ends."""

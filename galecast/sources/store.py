@@ -7,7 +7,7 @@ write goes to a new folder, and readers only see the folders named in the newest
     <root>/manifests/<version>.json
 
 A job that fails before it writes its manifest has changed nothing. Files are never altered or deleted, so a running
-query keeps its view; `Store.unreferenced_folders` tells a retention job what has been superseded.
+query keeps its view; `Store.unused_folders` tells a retention job what has been superseded.
 """
 
 import copy
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from galecast.functions.times import Run, as_run
-from galecast.schemas import STORED_TABLES
+from galecast.schemas import COLUMN_DEFAULTS, STORED_TABLES
 from galecast.sources.folders import Folder
 
 _NO_RUN = "none"
@@ -39,11 +39,11 @@ def distinct_runs(rows: DataFrame) -> list[Run]:
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Bind columns to a schema by name. Omitted columns become null, and unknown ones are an error."""
+    """Bind columns to a schema by name. Omitted columns take their default or null, and unknown ones are an error."""
     given = set(rows.columns)
     if unknown := given - set(schema.names):
         raise ValueError(f"Columns {sorted(unknown)} are not among {schema.names}")
-    values = {name: f"`{name}`" if name in given else "NULL" for name in schema.names}
+    values = {name: f"`{name}`" if name in given else COLUMN_DEFAULTS.get(name, "NULL") for name in schema.names}
     return rows.selectExpr(
         *(f"cast({values[field.name]} AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
     )
@@ -111,11 +111,18 @@ class Change(Snapshot):
             self.entries.setdefault(name, copy.deepcopy(self._manifest.get(name, {})))
         return self.entries[name]
 
-    def append(self, table: str, rows: DataFrame, subfolders: Sequence[str] = (), rebalance: bool = True) -> list[Run]:
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        subfolders: Sequence[str] = (),
+        order: Sequence[str] = (),
+        rebalance: bool = True,
+    ) -> list[Run]:
         """Add rows by column name, and return the runs that received some.
 
-        Rebalancing merges small runs and splits large ones over tasks. Turn it off to save the shuffle when the
-        rows are evenly spread already. Files are sorted by track, so that readers skip the tracks they do not need.
+        Each run gets a folder, split further by `subfolders`, with files sorted by `order`. Rebalancing merges small
+        folders' rows and splits large ones over tasks; turn it off to save the shuffle of evenly spread rows.
         """
         schema = self.schema(table)
         if schema is None:
@@ -125,8 +132,8 @@ class Change(Snapshot):
         rows = conform(rows, schema)
         if rebalance and layout:
             rows = rows.hint("rebalance", *layout)
-        if "track_id" in schema.names:
-            rows = rows.sortWithinPartitions(*layout, "track_id")
+        if order:
+            rows = rows.sortWithinPartitions(*layout, *order)
         load = f"data/load={table}-{uuid4().hex}"
         rows.write.partitionBy(layout).parquet(self._root / load)
 
@@ -218,16 +225,15 @@ class Store:
         change = Change(self.spark, self.root, before)
         yield change
         altered = {name: entry for name, entry in change.entries.items() if entry != before.get(name, {})}
-        if not altered:
-            return
-        version = self.version()
-        current = self._manifest(version)
-        if overtaken := [name for name in change.entries if current.get(name) != before.get(name)]:
-            raise ConcurrentChange(f"Changed by another job: {', '.join(overtaken)}")
-        if not self.root.publish_text(self._manifest_name(version + 1), json.dumps({**current, **altered})):
-            raise ConcurrentChange(f"Version {version + 1} was published by another job")
-
-    def unreferenced_folders(self) -> list[str]:
+        while altered:
+            version = self.version()
+            current = self._manifest(version)
+            if overtaken := [name for name in change.entries if current.get(name) != before.get(name)]:
+                raise ConcurrentChange(f"Changed by another job: {', '.join(overtaken)}")
+            if self.root.publish_text(self._manifest_name(version + 1), json.dumps(current | altered)):
+                break
+
+    def unused_folders(self) -> list[str]:
         """Folders that the newest manifest does not use. Those of jobs still running are among them."""
         entries = self._manifest(self.version()).values()
         used = {folder for entry in entries for folders in entry.get("runs", {}).values() for folder in folders}

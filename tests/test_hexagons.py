@@ -8,7 +8,8 @@ import pytest
 from galecast.functions import hexid
 from galecast.operators.hex_geometry import with_boundary, with_centre, with_hex_cell
 from galecast.operators.hex_hierarchy import all_cells, compact, countries_by_cover, parse_ids
-from galecast.queries import grids, risk, views
+from galecast.queries import grids, rasters, risk, views
+from galecast.queries.sql_parts import EXPOSURES, HEXAGONS, LATEST, MEMBER_WINDS, PIXELS
 from tests.brute import grouped, km_apart, unit_vectors
 from tests.compare import answer
 from tests.rows import hex_id, table, tuples
@@ -93,7 +94,7 @@ def test_a_cover_holds_its_entries_and_their_descendants(spark):
 
 def test_delivered_ids_get_hexagons_of_about_36_square_km(spark, data_dir):
     shapes = grids.hex_cell_geometry(spark, data_dir).collect()
-    delivered = answer(data_dir, f"WITH {grids.HEXAGONS} SELECT idx FROM hexagons")["idx"].to_pylist()
+    delivered = answer(data_dir, f"WITH {HEXAGONS} SELECT idx FROM hexagons")["idx"].to_pylist()
     assert sorted(shape.idx for shape in shapes) == sorted(delivered)
     for shape in shapes:
         corners = unit_vectors(*np.array(shape.boundary).T)
@@ -112,7 +113,7 @@ def test_hexagon_impact_merges_the_cells_of_each_hexagon(spark, data_dir):
     hexagon_of = dict(cells.select("cell_id", "map_cell").collect())
     steps = answer(
         data_dir,
-        f"""WITH {views.LATEST}, {risk.MEMBER_WINDS}, {risk.EXPOSURES}
+        f"""WITH {LATEST}, {MEMBER_WINDS}, {EXPOSURES}
         SELECT l.sid, cell_id, valid_time, l.ensemble_no, exposure, max(value) AS wind
         FROM member_winds JOIN latest l USING (track_id) JOIN exposures USING (cell_id)
         WHERE storm_name = '{views.DEFAULT_STORM_NAME}' GROUP BY ALL""",
@@ -126,3 +127,14 @@ def test_hexagon_impact_merges_the_cells_of_each_hexagon(spark, data_dir):
         assert row.intensity == pytest.approx(np.mean([step["wind"] for step in group]))
         assert row.probability == len({step["ensemble_no"] for step in group}) / 50
         assert (row.n_cells, row.exposure or 0) == (len(exposures), pytest.approx(sum(filter(None, exposures.values()))))
+
+
+def test_assets_go_to_the_hexagon_around_them_and_none_is_lost(spark, awkward_dir):
+    pixels = answer(awkward_dir, f"WITH {PIXELS} SELECT * FROM pixels WHERE layer = 'assets' AND value IS NOT NULL")
+    places, values = vectors(pixels), pixels["value"].to_numpy()
+    totals = with_boundary(rasters.exposure_by_global_hex(spark, awkward_dir), "map_cell").collect()
+    assert sum(row.n_pixels for row in totals) == len(pixels)
+    for row in totals:
+        corners = unit_vectors(*np.array(row.boundary).T)
+        inside = (places @ np.cross(corners[:-1], corners[1:]).T > 0).all(axis=1)
+        assert (row.n_pixels, row.exposure) == (inside.sum(), pytest.approx(values[inside].sum()))

@@ -44,7 +44,7 @@ def test_one_run_is_read_and_replaced_without_the_others(spark, store):
     assert len(store.read("storm_members", [at(0)]).inputFiles()) == 1
     assert store.read("storm_members", [at(0)]).inputFiles() == before.read("storm_members", [at(0)]).inputFiles()
     assert tuples(before.read("storm_members"), "track_id") == [(1,), (2,), (3,)]
-    assert [spark.read.parquet(folder).first().track_id for folder in store.unreferenced_folders()] == [2]
+    assert [spark.read.parquet(folder).first().track_id for folder in store.unused_folders()] == [2]
 
 
 def test_changes_to_other_tables_merge_and_those_to_the_same_one_conflict(spark, store):
