@@ -45,7 +45,8 @@ def countries_command(store: Store, args: Arguments) -> None:
 
 def grid_command(store: Store, args: Arguments) -> None:
     """Build the grid and its exposure from raster pixels: square by default, or hexagonal with country covers."""
-    pixels, countries = read_files(store.spark, args.pixels, "parquet", TABLES["raster_pixels"]), store.read("countries")
+    pixels = read_files(store.spark, args.pixels, "parquet", TABLES["raster_pixels"])
+    countries = store.read("countries")
     if args.hex_list:
         cells = geography.build_hex_grid(store, args.hex_list, pixels, countries)
         geography.update_covers(store, cells)

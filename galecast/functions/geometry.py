@@ -3,7 +3,7 @@
 import math
 
 from galecast.domain import EARTH_RADIUS_KM
-from galecast.functions.columns import double
+from galecast.functions.columns import double, struct
 
 
 def is_position(lon: str = "lon", lat: str = "lat") -> str:
@@ -54,6 +54,12 @@ def within_km(first: str, second: str, km: float) -> str:
     return f"{squared_chord(first, second)} <= {double((2 * math.sin(km / EARTH_RADIUS_KM / 2)) ** 2)}"
 
 
+def box_ring(west: str, south: str, east: str, north: str) -> str:
+    """The closed ring around a box, anticlockwise from its south-west corner."""
+    corners = [(west, south), (east, south), (east, north), (west, north), (west, south)]
+    return f"array({', '.join(struct(lon=lon, lat=lat) for lon, lat in corners)})"
+
+
 def squared_segment_distance(x: str, y: str, dx: str, dy: str) -> str:
     """Squared planar distance from (x, y) to the segment from the origin to (dx, dy), which may have no length."""
     share = f"coalesce(try_divide({x} * {dx} + {y} * {dy}, {dx} * {dx} + {dy} * {dy}), 0D)"

@@ -10,7 +10,9 @@ def neighbour_places(rows: np.ndarray, columns: np.ndarray, width: int) -> np.nd
     """For pixels sorted by row and column, where their east, north, west and south neighbours are; -1 if absent."""
     rows = rows.astype(np.int64)
     ids = rows * width + columns
-    wanted = np.stack([rows * width + (columns + 1) % width, ids + width, rows * width + (columns - 1) % width, ids - width])
+    wanted = np.stack(
+        [rows * width + (columns + 1) % width, ids + width, rows * width + (columns - 1) % width, ids - width]
+    )
     places = np.searchsorted(ids, wanted).clip(max=len(ids) - 1)
     return np.where(ids[places] == wanted, places, -1)
 

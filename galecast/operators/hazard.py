@@ -99,10 +99,13 @@ def change_since_previous_run(
     next_run = plus_hours("basetime", hours_apart)
     storms = members.select(*STORM).distinct()
     compared = storms.join(storms.selectExpr(f"{next_run} AS basetime", "sid"), STORM, "left_semi")
-    counts = count_members(winds, STORM_CELL, {"own": "valid_time >= basetime", "left_over": f"valid_time >= {next_run}"})
-    roles = struct(basetime="basetime", n_now="own", n_before="0L"), struct(basetime=next_run, n_now="0L", n_before="left_over")
+    counts = count_members(
+        winds, STORM_CELL, {"own": "valid_time >= basetime", "left_over": f"valid_time >= {next_run}"}
+    )
+    as_later = struct(basetime="basetime", n_now="own", n_before="0L")
+    as_earlier = struct(basetime=next_run, n_now="0L", n_before="left_over")
     return (
-        counts.selectExpr("sid", "cell_id", f"inline(array({', '.join(roles)}))")
+        counts.selectExpr("sid", "cell_id", f"inline(array({as_later}, {as_earlier}))")
         .where("n_now + n_before > 0")
         .join(compared, STORM, "left_semi")
         .groupBy(*STORM_CELL)
@@ -145,10 +148,12 @@ def contiguous_regions(winds: DataFrame, cells: DataFrame, min_members: int = 5,
     tiling = tiling_for(link_km, tiles_per_radius=1.42)
     counted = _gale_counts(winds, cells).where(f"n_members >= {min_members}")
     warned = materialize(counted.withColumns(derived(home=tiling.tile())))
-    probes = tiling.cover_discs(warned.withColumns(derived(**unit_vector("own_"))), double(link_km)).where("tile > home")
+    probes = tiling.cover_discs(warned.withColumns(derived(**unit_vector("own_"))), double(link_km))
     partners = warned.select(*named(their_run="basetime", their_sid="sid", their_home="home", **unit_vector("their_")))
-    is_linked = f"basetime = their_run AND sid = their_sid AND tile = their_home AND {within_km('own_', 'their_', link_km)}"
-    links = probes.join(partners, F.expr(is_linked), "left_semi").selectExpr(*STORM, "home AS a", "tile AS b")
+    is_near = within_km("own_", "their_", link_km)
+    is_linked = f"basetime = their_run AND sid = their_sid AND tile = their_home AND {is_near}"
+    linked = probes.where("tile > home").join(partners, F.expr(is_linked), "left_semi")
+    links = linked.selectExpr(*STORM, "home AS a", "tile AS b")
     return (
         with_component(warned, "home", links, STORM)
         .groupBy(*STORM, "component")

@@ -91,7 +91,9 @@ def with_hex_cell(points: DataFrame, name: str = "cell_id", resolution: int = HE
     """Add the id of the hexagon that holds each `lon`, `lat`, or null where that is no position."""
     levels = range(1, resolution + 1)
     on_globe = f"{is_finite('lon')} AND lat BETWEEN -90 AND 90"
-    charted = _with_own_stage(points, {"_lat": f"if({on_globe}, lat, NULL)"} | unit_vector("_", lat="_lat") | _chart_position())
+    charted = _with_own_stage(
+        points, {"_lat": f"if({on_globe}, lat, NULL)"} | unit_vector("_", lat="_lat") | _chart_position()
+    )
     formulas = _nearest_lattice_point(resolution)
     for level in reversed(levels):
         formulas |= _parent_step(level)
@@ -104,14 +106,16 @@ def with_hex_cell(points: DataFrame, name: str = "cell_id", resolution: int = HE
         "_lead": f"coalesce({', '.join([*(f'_d{level}' for level in levels), '0'])})",
         "_turn": f"if(_i0 = 0 AND _j0 = 0, {heading} - _lead, _nearby % 6)",
     }
-    digits = [f"shiftleft(coalesce(pmod(_d{level} + _turn, 6) + 1L, 0L), {3 * (resolution - level)})" for level in levels]
+    digits = [
+        f"shiftleft(coalesce(pmod(_d{level} + _turn, 6) + 1L, 0L), {3 * (resolution - level)})" for level in levels
+    ]
     cell = hexid.compose("_nearby DIV 6", " | ".join(["0L", *digits]), resolution)
     working = _with_own_stage(charted.select(*points.columns, "_corner", "_sector", "_re", "_im"), formulas)
     return working.select(*points.columns, evaluated_once(**{name: cell}))
 
 
 def _with_chart_position(cells: DataFrame, cell: str) -> DataFrame:
-    """Add each cell's home `_corner` and `_sector`, its place `_re + i _im` there, and its `_heading` from a pentagon."""
+    """Add each cell's `_corner`, `_sector`, place `_re + i _im` in that sector, and `_heading` from a pentagon."""
     homes, base = icosahedron.homes(), hexid.base_cell(cell)
     terms = [([home.place for home in homes], base)]
     for level in range(1, hexid.MAX_RESOLUTION + 1):
@@ -147,7 +151,10 @@ def _steps_to_sphere(at: str) -> list[dict[str, str]]:
             "a1": f"{out} * sin({at}azimuth) + {side} * cos({at}azimuth)",
             "a2": f"1 - {at}out * {double(DOWNWARD)}",
         },
-        {name: " + ".join(f"{at}a{axis} * {_frame_axis(axis, n)}" for axis in range(3)) for n, name in enumerate("xyz")},
+        {
+            name: " + ".join(f"{at}a{axis} * {_frame_axis(axis, n)}" for axis in range(3))
+            for n, name in enumerate("xyz")
+        },
         direction(f"{at}x", f"{at}y", f"{at}z"),
     ]
 

@@ -87,7 +87,9 @@ def _all_scores(ensemble: DataFrame) -> DataFrame:
         spread(ensemble.select(*MOMENT, "track_id", *named(**unit_vector())), *MOMENT, growth=10)
         .groupBy(*MOMENT)
         .agg(*named(partners="count(*) - 1", places="collect_list(struct(track_id, x, y, z))"))
-        .selectExpr(*STORM, "partners", f"inline(transform(places, own -> struct(own.track_id AS track_id, {total_km} AS km)))")
+        .selectExpr(
+            *STORM, "partners", f"inline(transform(places, own -> struct(own.track_id AS track_id, {total_km} AS km)))"
+        )
         .where("partners > 0")
         .groupBy(*STORM, "track_id")
         .agg(*named(score_km="sum(km) / sum(partners)"))

@@ -68,7 +68,7 @@ def fit_radius(cases: DataFrame) -> str:
 def fit_cone(errors: DataFrame, coverage: float = 2 / 3) -> str:
     """The quantile of `error_km` as a non-decreasing function of `lead_hours`.
 
-    This is isotonic quantile regression: where a quantile would fall with lead time, neighbouring histograms are pooled.
+    This is isotonic quantile regression: where a quantile would fall with lead time, adjacent histograms are pooled.
     """
     error_class = f"int(rint({_CLASSES_PER_LOG_KM} * log1p(error_km)))"
     counts = np.array(errors.groupBy(*named(step=_LEAD_STEP, error_class=error_class)).count().collect())

@@ -27,7 +27,7 @@ def outline_spans(spans: DataFrame, keys: Sequence[str], columns: int, smooth: b
 
 
 def cells_in_outlines(shapes: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key, the cells that its `polygons` hold. Cells are also tried a turn further east, where outlines may reach."""
+    """For each key, the cells that its `polygons` hold. Outlines may pass 180 degrees, so cells are tried twice."""
     keyed = materialize(shapes.selectExpr(f"struct({', '.join(keys)}) AS owner", "polygons"))
     twice = cells.withColumnRenamed("lon", "own_lon").withColumns(derived(lon="explode(array(own_lon, own_lon + 360))"))
     held = fill_shapes(twice, keyed, "owner").drop("lon").withColumnRenamed("own_lon", "lon")

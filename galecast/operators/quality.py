@@ -61,7 +61,9 @@ def key_audit(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     Rows are compared by a 64-bit fingerprint of their other columns, which saves a second shuffle of the table.
     """
     others = ", ".join(f"{column} IS NULL, {column}" for column in rows.columns if column not in key) or "0"
-    keys = rows.groupBy(*key).agg(*named(_rows="count(*)", _differ=f"min(xxhash64({others})) < max(xxhash64({others}))"))
+    keys = rows.groupBy(*key).agg(
+        *named(_rows="count(*)", _differ=f"min(xxhash64({others})) < max(xxhash64({others}))")
+    )
     complete = none_null(*key)
     return keys.agg(
         *named(

@@ -45,7 +45,9 @@ def fill_gaps(pixels: DataFrame, grid: SquareGrid, tile_size: int = 360, passes_
     """
     size = _tile_size(grid, tile_size)
     passes = min(passes_per_shuffle, size)
-    gaps = pixels.where("value IS NULL").selectExpr("px_row AS gap_row", "px_col AS gap_col", f"inline({grid.neighbours()})")
+    gaps = pixels.where("value IS NULL").selectExpr(
+        "px_row AS gap_row", "px_col AS gap_col", f"inline({grid.neighbours()})"
+    )
     first_pass = (
         gaps.join(pixels.hint("merge"), PIXEL, "left")
         .groupBy(*named(px_row="gap_row", px_col="gap_col"))
@@ -56,7 +58,9 @@ def fill_gaps(pixels: DataFrame, grid: SquareGrid, tile_size: int = 360, passes_
     while n_fresh:
         finished.append(latest.where("fill_round IS NOT NULL"))
         front = latest.where(f"fill_round IS NULL OR fill_round = {done}")
-        latest, n_fresh = materialize_counted(_advance(front, grid, size, done, passes), f"fill_round = {done + passes}")
+        latest, n_fresh = materialize_counted(
+            _advance(front, grid, size, done, passes), f"fill_round = {done + passes}"
+        )
         done += passes
     return reduce(DataFrame.unionByName, [*finished, latest])
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from galecast.domain import HEX_RESOLUTION
 from galecast.functions.columns import derived, double, finite, is_finite, named, struct
-from galecast.functions.geometry import arc_km, squared_chord, unit_vector, within_km
+from galecast.functions.geometry import arc_km, box_ring, squared_chord, unit_vector, within_km
 from galecast.operators.hex_geometry import with_centre, with_hex_cell
 from galecast.operators.joins import broadcast_if_small
 from galecast.operators.polygons import with_country
@@ -44,8 +44,7 @@ class SquareGrid:
 
     def boundary(self) -> str:
         """Formula for the square's closed ring, anticlockwise from its south-west corner."""
-        corners = [(0, 0), (1, 0), (1, 1), (0, 1), (0, 0)]
-        return f"array({', '.join(struct(**self._position(*corner)) for corner in corners)})"
+        return box_ring(*self._position(0, 0).values(), *self._position(1, 1).values())
 
     def square_at(self) -> dict[str, str]:
         """Formulas for the `px_row` and `px_col` under `lon`, `lat`; null for a coordinate that is not finite."""
@@ -57,7 +56,9 @@ class SquareGrid:
     def neighbours(self) -> str:
         """Formula for an array of the four squares that share a side with this one, across the antimeridian too."""
         steps = [(0, 1), (1, 0), (0, -1), (-1, 0)]
-        squares = (struct(px_row=f"px_row + {up}", px_col=f"pmod(px_col + {east}, {self.columns})") for up, east in steps)
+        squares = (
+            struct(px_row=f"px_row + {up}", px_col=f"pmod(px_col + {east}, {self.columns})") for up, east in steps
+        )
         return f"array({', '.join(squares)})"
 
 
@@ -96,7 +97,9 @@ def coarsen(pixels: DataFrame, raster: Raster, per_degree: Sequence[int]) -> Dat
     blocks = []
     for level in map(raster.at, per_degree):
         size = raster.per_degree // level.per_degree
-        blocks.append(struct(per_degree=str(level.per_degree), **{axis: f"int(floor({axis} / {size}))" for axis in PIXEL}))
+        blocks.append(
+            struct(per_degree=str(level.per_degree), **{axis: f"int(floor({axis} / {size}))" for axis in PIXEL})
+        )
     return (
         pixels.selectExpr(f"inline(array({', '.join(blocks)}))", "value")
         .groupBy("per_degree", *PIXEL)
@@ -138,7 +141,9 @@ def totals_by_nearest_cell(points: DataFrame, cells: DataFrame, max_km: float =
         .groupBy("lon", "lat")
         .agg(*named(candidate="min(cell_id)"))
     )
-    reach = tiling.cover_discs(centres, double(max_km)).select("candidate", *named(cell_tile="tile", **unit_vector("cell_")))
+    reach = tiling.cover_discs(centres, double(max_km)).select(
+        "candidate", *named(cell_tile="tile", **unit_vector("cell_"))
+    )
     pixels = points.select(*PIXEL, "value", *named(tile=tiling.tile(), **unit_vector("pixel_")))
     is_near = F.expr(f"tile = cell_tile AND {within_km('pixel_', 'cell_', max_km)}")
     return (

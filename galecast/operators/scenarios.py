@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from galecast.domain import STORM
-from galecast.functions.columns import derived, evaluated_once, named, none_null
+from galecast.functions.columns import derived, evaluated_once, named, none_null, struct
 from galecast.functions.geometry import unit_vector
 from galecast.functions.times import plus_hours
 from galecast.kernels.kmeans import starting_centres
@@ -37,7 +37,8 @@ def track_features(track_points: DataFrame, members: DataFrame, lead_hours: Sequ
 
 def _nearest(centres: str) -> str:
     distance = "aggregate(zip_with(features, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, part) -> total + part)"
-    return f"array_min(transform({centres}, (centre, number) -> struct({distance} AS distance, number AS number))).number"
+    ranked = f"transform({centres}, (centre, number) -> {struct(distance=distance, number='number')})"
+    return f"array_min({ranked}).number"
 
 
 def _lloyd_step(tracks: DataFrame, centres: DataFrame) -> DataFrame:
@@ -53,7 +54,8 @@ def _lloyd_step(tracks: DataFrame, centres: DataFrame) -> DataFrame:
         .agg(*named(means="sort_array(collect_list(struct(number, centre)))"))
     )
     moves = f"count_if(means[{_nearest('means.centre')}].number != number)"
-    verdicts = grouped.join(means, STORM).groupBy(*STORM).agg(*named(is_open=f"{_SETTLED_ONE_IN} * {moves} >= count(*)"))
+    is_open = f"{_SETTLED_ONE_IN} * {moves} >= count(*)"
+    verdicts = grouped.join(means, STORM).groupBy(*STORM).agg(*named(is_open=is_open))
     return (
         centres.drop("is_open")
         .join(means, STORM)

@@ -33,6 +33,10 @@ class Tiling:
     def _step(self, coordinate: str) -> str:
         return f"floor(({coordinate}) * {double(self.columns / 360)})"
 
+    def _steps_within(self, centre: str, reach: str) -> tuple[str, str]:
+        padded = f"({reach} + {double(_ROUNDING_MARGIN)})"
+        return self._step(f"{centre} - {padded}"), self._step(f"{centre} + {padded}")
+
     def _number(self, row: str, column: str) -> str:
         """Never null, so that a join on tiles pushes no copy of this formula down as a null check."""
         return f"coalesce(shiftleft({row}, 32) | pmod({column}, {self.columns}), 0L)"
@@ -43,10 +47,11 @@ class Tiling:
 
     def cover_boxes(self, rows: DataFrame, lon: str, lat: str, half_width: str, half_height: str) -> DataFrame:
         """Repeat each row with every `tile` that a box around its position touches."""
-        wide, high = (f"({half} + {double(_ROUNDING_MARGIN)})" for half in (half_width, half_height))
+        west, east = self._steps_within(lon, half_width)
+        south, north = self._steps_within(lat, half_height)
         return (
-            rows.withColumns(derived(_west=self._step(f"{lon} - {wide}"), _east=self._step(f"{lon} + {wide}")))
-            .withColumns(derived(_row=f"explode(sequence({self._step(f'{lat} - {high}')}, {self._step(f'{lat} + {high}')}))"))
+            rows.withColumns(derived(_west=west, _east=east))
+            .withColumns(derived(_row=f"explode(sequence({south}, {north}))"))
             .withColumns(derived(_column=f"explode(sequence(_west, least(_east, _west + {self.columns - 1})))"))
             .withColumns(derived(tile=self._number("_row", "_column")))
             .drop("_west", "_east", "_row", "_column")
@@ -72,7 +77,9 @@ def cells_near(points: DataFrame, cells: DataFrame, km: str, tiling: Tiling) ->
     """
     reach = f"pow(2 * sin({km} / {double(2 * EARTH_RADIUS_KM)}), 2)"
     probes = tiling.cover_discs(points.withColumns(derived(**unit_vector("_point_"), _reach=reach)), km)
-    targets = cells.select("cell_id", *named(cell_lon="lon", cell_lat="lat", **unit_vector("_cell_"), tile=tiling.tile()))
+    targets = cells.select(
+        "cell_id", *named(cell_lon="lon", cell_lat="lat", **unit_vector("_cell_"), tile=tiling.tile())
+    )
     chord = squared_chord("_point_", "_cell_")
     return (
         tiling.join(probes, targets)

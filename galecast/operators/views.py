@@ -22,7 +22,8 @@ def cell_exposures(exposure: DataFrame) -> DataFrame:
 
 def exposure_points(cells: DataFrame, exposure: DataFrame, countries: DataFrame) -> DataFrame:
     """Every cell once per exposure row, or once without one, with a numeric region code."""
-    joined = cells.join(exposure, "cell_id", "left").join(countries.select("country_id", "iso_n3"), "country_id", "left")
+    codes = countries.select("country_id", "iso_n3")
+    joined = cells.join(exposure, "cell_id", "left").join(codes, "country_id", "left")
     return joined.selectExpr(
         "cell_id",
         "lat AS latitude",

@@ -68,7 +68,8 @@ RESAMPLED = f"""times AS (
     SELECT message_id, unnest(generate_series(min(valid_time), max(valid_time), INTERVAL 3 HOUR)) AS valid_time
     FROM usable GROUP BY message_id HAVING count(*) >= 2),
 bracketed AS (
-    SELECT t.*, a, b, coalesce(epoch(t.valid_time - a.valid_time) / nullif(epoch(b.valid_time - a.valid_time), 0), 0) AS share
+    SELECT t.*, a, b,
+           coalesce(epoch(t.valid_time - a.valid_time) / nullif(epoch(b.valid_time - a.valid_time), 0), 0) AS share
     FROM times t
     ASOF JOIN usable a ON t.message_id = a.message_id AND t.valid_time >= a.valid_time
     ASOF JOIN usable b ON t.message_id = b.message_id AND t.valid_time <= b.valid_time),
@@ -165,14 +166,15 @@ def gale_sql(fixes: str) -> str:
     """`gales`: the wind above gale force that each of `fixes` gives at the grid cells within 300 km."""
     return f"""moves AS (
     SELECT f.*, f.env_pressure - f.central_pressure AS dp, epoch(f.valid_time - p.valid_time) AS seconds,
-           {wrapped("f.lon - p.lon")} * cos(radians(f.lat)) AS mx, f.lat - p.lat AS my, sqrt(mx * mx + my * my) AS moved,
+           {wrapped("f.lon - p.lon")} * cos(radians(f.lat)) AS mx, f.lat - p.lat AS my,
+           sqrt(mx * mx + my * my) AS moved,
            if(moved > 0, 1000 * {km_between("p.", "f.")} / seconds, 0) AS speed,
            (f.central_pressure - p.central_pressure) * 3600 / seconds AS trend
     FROM {fixes} f ASOF LEFT JOIN {fixes} p ON f.message_id = p.message_id AND f.valid_time > p.valid_time),
 eyes AS MATERIALIZED (
     SELECT *, if(moved > 0, speed * mx / moved, 0) AS mu, if(moved > 0, speed * my / moved, 0) AS mv,
-           greatest(1, least(2.5, -4.4e-5 * dp * dp + 0.01 * dp + 0.03 * if(isfinite(trend), trend, 0) - 0.014 * abs(lat)
-                                  + 0.15 * pow(speed, 0.6 * (1 - dp / 215)) + 1)) AS b
+           greatest(1, least(2.5, -4.4e-5 * dp * dp + 0.01 * dp + 0.03 * if(isfinite(trend), trend, 0)
+                                  - 0.014 * abs(lat) + 0.15 * pow(speed, 0.6 * (1 - dp / 215)) + 1)) AS b
     FROM moves WHERE isfinite(dp) AND dp > 0 AND isfinite(rmw_km) AND rmw_km > 0),
 around AS MATERIALIZED (
     SELECT e.*, cell_id, {km_between("e.", "c.")} AS r,

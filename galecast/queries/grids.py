@@ -55,7 +55,8 @@ def hex_grid_enumerate(spark: SparkSession, data_dir: str) -> DataFrame:
 HEX_GRID_ENUMERATE_SQL = f"""
 WITH {HEXAGONS},
 paths AS (
-    SELECT range AS digits, ltrim(printf('%o', range), '0') AS octal FROM range(1 << 18) WHERE NOT contains(octal, '7')),
+    SELECT range AS digits, ltrim(printf('%o', range), '0') AS octal
+    FROM range(1 << 18) WHERE NOT contains(octal, '7')),
 world AS (
     SELECT base, (134::BIGINT << 52) + (base << 45) + (digits << 27) + (1 << 27) - 1 AS cell_id
     FROM (SELECT *, unnest(range(122)) AS base FROM paths)
@@ -80,7 +81,9 @@ def hex_index_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cells, points = read_tables(spark, data_dir, "grid_cells", "track_points")
     positions = {
-        "grid_cells": cells.selectExpr("cell_id AS point_id", "cast(NULL AS TIMESTAMP_NTZ) AS valid_time", "lon", "lat"),
+        "grid_cells": cells.selectExpr(
+            "cell_id AS point_id", "cast(NULL AS TIMESTAMP_NTZ) AS valid_time", "lon", "lat"
+        ),
         "track_points": points.selectExpr("track_id AS point_id", "valid_time", "lon", "lat"),
     }
     indexed = with_hex_cell(labelled_union("source", positions), "map_cell")
@@ -149,7 +152,8 @@ def country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNTRY_LOOKUP_SQL = f"""
 WITH {HEXAGONS}, {valid_ids("entries", "(SELECT country_id, iso_a3, unnest(cover) AS idx FROM countries)")}
 SELECT h.idx, country_id, iso_a3, arg_max(e.idx, e.resolution) AS matched_idx
-FROM hexagons h JOIN entries e ON e.resolution <= 6 AND e.cell_id = {_ancestor_sql("h.cell_id", "least(e.resolution, 6)")}
+FROM hexagons h
+JOIN entries e ON e.resolution <= 6 AND e.cell_id = {_ancestor_sql("h.cell_id", "least(e.resolution, 6)")}
 GROUP BY ALL
 """
 

@@ -17,7 +17,9 @@ OVERVIEW_LEVELS = (24, 4, 1)
 def resample_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rasters at 24, 4 and 1 blocks per degree: the sum for assets and the mean for distance to coast."""
     pixels = read_table(spark, data_dir, "raster_pixels")
-    blocks = {layer.layer: rasters.coarsen(layer_pixels(pixels, layer), layer, OVERVIEW_LEVELS) for layer in (COAST, ASSETS)}
+    blocks = {
+        layer.layer: rasters.coarsen(layer_pixels(pixels, layer), layer, OVERVIEW_LEVELS) for layer in (COAST, ASSETS)
+    }
     return labelled_union("layer", blocks).withColumnsRenamed({"px_row": "block_row", "px_col": "block_col"})
 
 

@@ -49,7 +49,9 @@ def impact_by_hex_cell(
         spark, data_dir, "storm_members", "wind_series", "grid_cells", "cell_exposure"
     )
     tracks = named_ensemble(latest_members(members, run), storm_name).select("track_id", *STORM, "ensemble_no")
-    impact = risk.impact_by_area(series_of(gale_winds(series), tracks), with_hex_cell(cells, "map_cell"), ["map_cell"], exposure)
+    impact = risk.impact_by_area(
+        series_of(gale_winds(series), tracks), with_hex_cell(cells, "map_cell"), ["map_cell"], exposure
+    )
     return with_centre(impact.withColumns(derived(idx=hexid.to_text("map_cell"))), "map_cell")
 
 
@@ -75,7 +77,8 @@ def exposure_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPOSURE_EXCEEDANCE_SQL = f"""
-WITH {_MEMBER_CELLS}, totals AS (SELECT basetime, sid, ensemble_no, sum(exposure) AS total FROM member_cells GROUP BY ALL)
+WITH {_MEMBER_CELLS},
+totals AS (SELECT basetime, sid, ensemble_no, sum(exposure) AS total FROM member_cells GROUP BY ALL)
 SELECT basetime, sid, (row_number() OVER (PARTITION BY basetime, sid ORDER BY total DESC))::INT AS place,
        total AS exposure, place / 50 AS probability
 FROM totals

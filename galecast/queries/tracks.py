@@ -126,7 +126,8 @@ SELECT * FROM tied QUALIFY track_id = min(track_id) OVER (PARTITION BY basetime,
 
 def track_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast tracks verified against the starting positions of later runs, by lead time."""
-    return ensemble_tracks.errors_by_lead(ensemble_tracks.position_errors(*points_and(spark, data_dir, "storm_members")))
+    errors = ensemble_tracks.position_errors(*points_and(spark, data_dir, "storm_members"))
+    return ensemble_tracks.errors_by_lead(errors)
 
 
 POSITION_ERRORS_SQL = f"""

@@ -80,7 +80,8 @@ def series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging recomputed values from staging by key does to each storm's series."""
     store = scratch_store(open_tables(spark, data_dir), *_STAGING_TABLES)
     merged = merge_staging(store)
-    stored = store.read("wind_series").groupBy(*STORM).agg(*named(n_stored="count(*)", value_sum=f"sum({finite('value')})"))
+    totals = named(n_stored="count(*)", value_sum=f"sum({finite('value')})")
+    stored = store.read("wind_series").groupBy(*STORM).agg(*totals)
     return merged.join(stored, STORM, "full").fillna(0, ["n_rejected", "n_updated", "n_inserted", "n_stored"])
 
 
@@ -100,9 +101,9 @@ fates AS (
     FROM winners ANTI JOIN wind_series USING (cell_id, track_id, type_id, valid_time, basetime, sid)
     UNION ALL SELECT basetime, sid, value, 'kept'
     FROM wind_series ANTI JOIN winners USING (cell_id, track_id, type_id, valid_time, basetime, sid))
-SELECT basetime, sid, count(*) FILTER (fate = 'rejected') AS n_rejected, count(*) FILTER (fate = 'updated') AS n_updated,
-       count(*) FILTER (fate = 'inserted') AS n_inserted, count(*) FILTER (fate != 'rejected') AS n_stored,
-       sum(value) FILTER (isfinite(value)) AS value_sum
+SELECT basetime, sid, count(*) FILTER (fate = 'rejected') AS n_rejected,
+       count(*) FILTER (fate = 'updated') AS n_updated, count(*) FILTER (fate = 'inserted') AS n_inserted,
+       count(*) FILTER (fate != 'rejected') AS n_stored, sum(value) FILTER (isfinite(value)) AS value_sum
 FROM fates GROUP BY ALL
 """
 

@@ -100,7 +100,9 @@ SELECT DISTINCT basetime, sid, cell_id, lon, lat, dist_coast FROM series_staging
 def catalog_setup(spark: SparkSession, data_dir: str, storm_name: str = DEFAULT_STORM_NAME) -> DataFrame:
     """Open the tables and views to SQL, and list them with their row counts as a SQL client sees them."""
     kinds = open_catalog(open_tables(spark, data_dir), storm_name)
-    counts = (f"SELECT '{name}' AS name, '{kind}' AS kind, count(*) AS n_rows FROM {name}" for name, kind in kinds.items())
+    counts = (
+        f"SELECT '{name}' AS name, '{kind}' AS kind, count(*) AS n_rows FROM {name}" for name, kind in kinds.items()
+    )
     return spark.sql(" UNION ALL ".join(counts))
 
 

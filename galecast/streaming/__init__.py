@@ -1,5 +1,5 @@
 """Jobs that follow a landing folder and keep tables of a store current.
 
-Forecast data is never too late, so there are no watermarks. State that outgrows the executors' memory belongs in the
-RocksDB state store (`spark.sql.streaming.stateStore.providerClass`).
+Forecast data is never too late, so no watermark could ever clear stream state. Only the small state per message lives
+in Spark's state store. What grows with the winds is kept in tables by run, and a delivery reads only its own runs.
 """

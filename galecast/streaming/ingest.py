@@ -15,7 +15,7 @@ from galecast.plans.staging import parents_of
 from galecast.schemas import SERIES
 from galecast.session import in_parallel
 from galecast.sources.store import Change, Store, distinct_runs
-from galecast.streaming.sinks import arrivals, exactly_once, start
+from galecast.streaming.sinks import arrivals, write_stream
 
 _TOUCHED = "ingest_touched"
 
@@ -33,14 +33,11 @@ def ingest_forecasts(
         runs = change.append("track_feed", messages)
         change.note(_TOUCHED, {"runs": [run.isoformat() for run in runs if run]})
 
-    keep_once = exactly_once(store, "forecasts", keep)
-
-    def handle(messages: DataFrame, batch_id: int) -> None:
-        keep_once(messages, batch_id)
+    def recompute() -> None:
         tables = store.snapshot()
         process_feed(store, tables.read("track_feed", tables.notes(_TOUCHED)["runs"]), model)
 
-    return start(arrivals(store.spark, landing, "track_feed"), store, "forecasts", handle, every)
+    return write_stream(arrivals(store.spark, landing, "track_feed"), store, "forecasts", keep, every, recompute)
 
 
 def load_series(landing: str, store: Store, every: str | None = None) -> StreamingQuery:
@@ -60,7 +57,7 @@ def load_series(landing: str, store: Store, every: str | None = None) -> Streami
             partial(change.append, "rejected_series", judged.where("reason IS NOT NULL")),
         )
 
-    return start(arrivals(store.spark, landing, "series_staging"), store, "series", exactly_once(store, "series", apply), every)
+    return write_stream(arrivals(store.spark, landing, "series_staging"), store, "series", apply, every)
 
 
 def follow_latest_run(landing: str, store: Store, every: str | None = None) -> StreamingQuery:
@@ -76,4 +73,4 @@ def follow_latest_run(landing: str, store: Store, every: str | None = None) -> S
             joining = joining.join(change.read(table), "track_id", "left_anti")
         change.append(table, joining, rebalance=False)
 
-    return start(arrivals(store.spark, landing, "storm_members"), store, table, exactly_once(store, table, apply), every)
+    return write_stream(arrivals(store.spark, landing, "storm_members"), store, table, apply, every)

@@ -10,16 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 from galecast.domain import ENSEMBLE_SIZE, STORM
 from galecast.functions.columns import named
 from galecast.functions.times import plus_hours
-from galecast.operators.ensemble import gale_winds, member_winds
+from galecast.operators.ensemble import MEMBER_BIT, MEMBER_WORD, gale_winds, member_winds
 from galecast.operators.hazard import STORM_CELL
-from galecast.sources.scratch import materialize
 from galecast.sources.store import Change, Store, distinct_runs
-from galecast.streaming.sinks import arrivals, exactly_once, start, upsert
+from galecast.streaming.sinks import accumulate, arrivals, upsert, write_stream
 
 LATE_AFTER_HOURS = 12
 
 
-def watch_run_progress(landing: str, store: Store, every: str | None = None, size: int = ENSEMBLE_SIZE) -> StreamingQuery:
+def watch_run_progress(
+    landing: str, store: Store, every: str | None = None, size: int = ENSEMBLE_SIZE
+) -> StreamingQuery:
     """Keep in `run_progress` how many messages and members each storm has, and when its ensemble became complete."""
     table = "run_progress"
     firsts = (f"min(if(member = {number}, received_at, NULL))" for number in range(1, size + 1))
@@ -46,54 +47,52 @@ def watch_run_progress(landing: str, store: Store, every: str | None = None, siz
             f"if(size(arrived) = {size}, array_max(arrived), NULL) AS complete_at",
         )
     )
-    handle = exactly_once(store, table, lambda change, updated: upsert(change, table, updated, STORM))
-    return start(progress, store, table, handle, every)
+    return write_stream(progress, store, table, lambda change, updated: upsert(change, table, updated, STORM), every)
 
 
 def watch_country_peaks(landing: str, store: Store, every: str | None = None, window_hours: int = 6) -> StreamingQuery:
     """Keep in `country_peaks` each storm's peak wind and number of gale cells per country and window of time.
 
-    The cells seen so far would make stream state grow with the archive. They are kept as bit sets in a table
-    instead, of which a delivery only reads the runs it touches.
+    The cells seen so far are kept as bit sets of 64 ids, so no row grows with the size of a country.
     """
-    table, seen = "country_peaks", "country_peak_cells"
-    key = [*STORM, "country_id", "window_start"]
-    ashore = store.read("grid_cells").where("country_id IS NOT NULL").select("cell_id", "country_id")
-    sightings = (
-        gale_winds(arrivals(store.spark, landing, "wind_series"))
-        .join(ashore, "cell_id")
-        .withColumn("window_start", F.window("valid_time", f"{window_hours} hours").start)
-        .select(*key, *named(word="shiftright(cell_id, 6)", cells="shiftleft(1L, int(cell_id & 63))", peak_wind="value"))
-    )
+    table, key = "country_peaks", [*STORM, "country_id", "window_start"]
 
-    def apply(change: Change, rows: DataFrame) -> None:
-        runs = distinct_runs(rows) if change.runs(seen) else []
-        if runs:
-            rows = rows.unionByName(change.read(seen, runs))
-        merged = rows.groupBy(*key, "word").agg(*named(cells="bit_or(cells)", peak_wind="max(peak_wind)"))
-        runs = change.replace(seen, merged, runs)
-        totals = named(peak_wind="max(peak_wind)", n_cells="sum(bit_count(cells))")
-        change.replace(table, change.read(seen, runs).groupBy(*key).agg(*totals), runs)
+    def apply(change: Change, winds: DataFrame) -> None:
+        ashore = store.read("grid_cells").where("country_id IS NOT NULL").select("cell_id", "country_id")
+        cell_bit = named(word="shiftright(cell_id, 6)", cells="shiftleft(1L, int(cell_id & 63))")
+        sightings = winds.join(ashore, "cell_id").select(*key, *cell_bit, "value")
+        runs = distinct_runs(winds)
+        seen = accumulate(change, "country_peak_cells", runs, sightings, cells="bit_or", value="max")
+        peaks = seen.groupBy(*key).agg(*named(peak_wind="max(value)", n_cells="sum(bit_count(cells))"))
+        change.replace(table, peaks, runs)
 
-    return start(sightings, store, table, exactly_once(store, table, apply), every)
+    window_start = F.window("valid_time", f"{window_hours} hours").start
+    arriving = gale_winds(arrivals(store.spark, landing, "wind_series")).withColumn("window_start", window_start)
+    return write_stream(arriving, store, table, apply, every)
 
 
-def raise_gale_alerts(landing: str, store: Store, every: str | None = None, size: int = ENSEMBLE_SIZE) -> StreamingQuery:
+def raise_gale_alerts(
+    landing: str, store: Store, every: str | None = None, size: int = ENSEMBLE_SIZE
+) -> StreamingQuery:
     """Append to `gale_alerts` each storm and cell, once, with the delivery that brings it gale from half the ensemble.
 
-    Members are those in the store when the stream starts.
+    Each delivery is matched with the members stored by then, so the job keeps up with new runs.
     """
     table = "gale_alerts"
-    reached = (
-        member_winds(arrivals(store.spark, landing, "wind_series"), store.read("storm_members"), size)
-        .groupBy(*STORM_CELL)
-        .agg(*named(n_members="size(collect_set(ensemble_no))"))
-    )
 
-    def apply(change: Change, updated: DataFrame) -> None:
-        due = materialize(updated.where(f"2 * n_members >= {size}").select(*STORM_CELL))
+    def apply(change: Change, series: DataFrame) -> None:
+        winds = member_winds(series, store.read("storm_members"), size)
+        sightings = winds.select(*STORM_CELL, *named(word=MEMBER_WORD, members=MEMBER_BIT))
+        runs = distinct_runs(series)
+        due = (
+            accumulate(change, "gale_alert_members", runs, sightings, members="bit_or")
+            .groupBy(*STORM_CELL)
+            .agg(*named(n_members="sum(bit_count(members))"))
+            .where(f"2 * n_members >= {size}")
+            .select(*STORM_CELL)
+        )
         if change.runs(table):
-            due = due.join(change.read(table, distinct_runs(due)), STORM_CELL, "left_anti")
+            due = due.join(change.read(table, runs), STORM_CELL, "left_anti")
         change.append(table, due)
 
-    return start(reached, store, table, exactly_once(store, table, apply), every)
+    return write_stream(arrivals(store.spark, landing, "wind_series"), store, table, apply, every)

@@ -5,44 +5,56 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from galecast.functions.columns import named
+from galecast.functions.times import Run
 from galecast.schemas import TABLES
 from galecast.sources.scratch import materialize
 from galecast.sources.store import Change, Store, distinct_runs
 
+BatchWriter = Callable[[Change, DataFrame], None]
+
 
 def arrivals(spark: SparkSession, landing: str, table: str) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a table's declared schema."""
     return spark.readStream.schema(TABLES[table]).parquet(str(landing))
 
 
-def start(
-    rows: DataFrame, store: Store, job: str, handle: Callable[[DataFrame, int], None], every: str | None
-) -> StreamingQuery:
-    """Hand each batch of new or updated rows to a function, resuming from the job's checkpoint in the store.
+def _apply_once(store: Store, job: str, apply: BatchWriter, batch: DataFrame, batch_id: int) -> None:
+    """Publish a batch's writes together with its number, by which a replay is told.
 
-    With `every`, such as '1 minute', the job keeps running. Without, it stops after what has arrived so far.
+    A replayed batch is still computed, since Spark commits a batch's state only once its rows have been consumed.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", store.root / f"checkpoints/{job}")
-    return writer.trigger(**trigger).foreachBatch(handle).start()
+    topic = f"stream_{job}"
+    with store.change() as change:
+        if change.notes(topic).get("batch_id") == batch_id:
+            batch.write.format("noop").mode("append").save()
+        else:
+            apply(change, batch)
+            change.note(topic, {"batch_id": batch_id})
 
 
-def exactly_once(store: Store, job: str, apply: Callable[[Change, DataFrame], None]) -> Callable[[DataFrame, int], None]:
-    """A batch handler that publishes a batch's writes together with its number, and so can tell a replay.
+def write_stream(
+    rows: DataFrame,
+    store: Store,
+    job: str,
+    apply: BatchWriter,
+    every: str | None,
+    afterwards: Callable[[], object] | None = None,
+) -> StreamingQuery:
+    """Apply each batch of new or updated rows to the store exactly once, resuming from the job's checkpoint there.
 
-    A replayed batch is still computed, since Spark commits a batch's state only once its rows have been consumed.
+    With `every`, such as '1 minute', the job keeps running. Without, it stops after what has arrived so far.
+    `afterwards` runs after every batch, replayed ones included, and must be safe to repeat.
     """
-    topic = f"stream_{job}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with store.change() as change:
-            if change.notes(topic).get("batch_id") == batch_id:
-                batch.write.format("noop").mode("append").save()
-                return
-            apply(change, batch)
-            change.note(topic, {"batch_id": batch_id})
+        _apply_once(store, job, apply, batch, batch_id)
+        if afterwards:
+            afterwards()
 
-    return handle
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", store.root / f"checkpoints/{job}")
+    return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
 def upsert(change: Change, table: str, updates: DataFrame, key: Sequence[str]) -> None:
@@ -52,3 +64,17 @@ def upsert(change: Change, table: str, updates: DataFrame, key: Sequence[str]) -
     if change.runs(table):
         updates = updates.unionByName(change.read(table, runs).join(updates, list(key), "left_anti"))
     change.replace(table, updates, runs)
+
+
+def accumulate(change: Change, table: str, runs: Sequence[Run], rows: DataFrame, **merges: str) -> DataFrame:
+    """Fold rows of some runs into a table of aggregates, and return those runs' new totals.
+
+    `merges` names the aggregate for each value column, and the other columns are the key. Unlike stream state without
+    a watermark, such a table costs nothing for the runs that a delivery does not touch.
+    """
+    key = [column for column in rows.columns if column not in merges]
+    if change.runs(table):
+        rows = rows.unionByName(change.read(table, runs))
+    totals = named(**{column: f"{merge}({column})" for column, merge in merges.items()})
+    change.replace(table, rows.groupBy(*key).agg(*totals), runs)
+    return change.read(table, runs)

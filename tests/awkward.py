@@ -62,7 +62,9 @@ def _countries(rng: random.Random) -> list[dict]:
     codes = ["004", "-99", " +7 ", "n/a", None, "99999999999", "٣"]
     covers = [[hex_id(4, 0, 0, 0, 0), hex_id(4, 0, 0, 0, 0, 2)], [hex_id(4)] * 2, [hex_id(20, 1, 1, 1, 1, 1, 1, 0)], []]
     texts = [[f" {cell:X}" for cell in cover] for cover in covers] + [None, [None, "x", f"{hex_id(20, 1):x}"], None]
-    return [(number - 2, f"C{number}" if number else None, *rest) for number, rest in enumerate(zip(codes, shapes, texts))]
+    return [
+        (number - 2, f"C{number}" if number else None, *rest) for number, rest in enumerate(zip(codes, shapes, texts))
+    ]
 
 
 def _cells(rng: random.Random) -> list[dict]:
@@ -70,7 +72,9 @@ def _cells(rng: random.Random) -> list[dict]:
     places += [(lon + 0.25, lat + 0.25) for lon in range(-12, 10) for lat in range(-25, -6)]
     places += [(float(lon), float(lat)) for lon in range(-180, 180, 9) for lat in range(72, 91, 2)]
     cells = [
-        dict(cell_id=7 * number - 500, lon=lon, lat=lat, dist_coast=rng.uniform(0, 300), country_id=rng.randrange(-2, 6))
+        dict(
+            cell_id=7 * number - 500, lon=lon, lat=lat, dist_coast=rng.uniform(0, 300), country_id=rng.randrange(-2, 6)
+        )
         for number, (lon, lat) in enumerate(places)
     ]
     return _spoil(rng, cells, 0.2, dist_coast=[None], country_id=[None])
@@ -82,13 +86,20 @@ def _feed(rng: random.Random) -> list[dict]:
     for run, storm, number in product((0, 12), [*STORMS, far_away], [0, 1, 1, 2, -3, 51, None]):
         drift = rng.gauss(0, 0.02), rng.gauss(0, 0.02)
         times = [run + hours for hours in (0, 2.5, 6, 6, 12, 13.000001, 18, 24) if rng.random() < 0.8]
-        fixes = [fix(time, *_position(storm, time, drift), rng.uniform(930, 1000), rmw=rng.uniform(15, 120)) for time in times]
+        fixes = [
+            fix(time, *_position(storm, time, drift), rng.uniform(930, 1000), rmw=rng.uniform(15, 120))
+            for time in times
+        ]
         _spoil(rng, fixes, 0.04, valid_time=[None], lon=[None, NAN, 181.0], lat=[-999.0, INF])
         _spoil(rng, fixes, 0.06, central_pressure=[NAN, None, 1010.0, -INF], rmw_km=[0.0, None, INF])
         rng.shuffle(fixes)
         late = at(run) + timedelta(hours=rng.choice([7, 12, 12.001, 30]))
-        messages.append(message(len(messages) - 5, fixes, storm[0], number, at(run), storm_name=storm[1], received_at=late))
-    stationary, opposite = [fix(0, 180.0, 15.0), fix(6, -180.0, 15.0)], [fix(0, 10.3, -9.1), None, fix(12, -169.7, -9.1)]
+        messages.append(
+            message(len(messages) - 5, fixes, storm[0], number, at(run), storm_name=storm[1], received_at=late)
+        )
+    stationary, opposite = [fix(0, 180.0, 15.0), fix(6, -180.0, 15.0)], [
+        fix(0, 10.3, -9.1), None, fix(12, -169.7, -9.1)
+    ]
     _spoil(rng, messages, 0.06, sid=[None, "07WX"], is_ensemble=[None], fixes=[None, [], [None], stationary[:1]])
     return _with_copies(rng, [message(100, stationary, "sta"), message(101, opposite, "opp"), *messages])
 
@@ -113,7 +124,15 @@ def _stored_runs(rng: random.Random, cells: list[dict]) -> tuple[list, list, lis
                 ]
     _spoil(rng, members, 0.02, basetime=[None], ensemble_no=[None], is_ensemble=[None])
     points += [point | dict(lat=point["lat"] - 0.1) for point in rng.sample(points, 40)]
-    _spoil(rng, points, 0.01, track_id=[None, 9999], valid_time=[None], lon=[None, NAN, 180.0, 1e300], lat=[None, -INF, 91.0])
+    _spoil(
+        rng,
+        points,
+        0.01,
+        track_id=[None, 9999],
+        valid_time=[None],
+        lon=[None, NAN, 180.0, 1e300],
+        lat=[None, -INF, 91.0],
+    )
     return members, _with_copies(rng, points), winds
 
 
@@ -148,16 +167,22 @@ def _pixels(rng: random.Random) -> list[tuple]:
 def _hexagons(rng: random.Random) -> list[dict]:
     paths = list(product(range(7), repeat=2))
     ids = [hex_id(4, 0, 0, 0, 0, *path) for path in paths] + [hex_id(20, 1, 1, 1, 1, *path) for path in paths[:30]]
-    texts = [rng.choice(["{:x}", "{:X}", " {:x} "]).format(cell) for cell in ids + ids[:9] + [hex_id(20, 1), hex_id(122)]]
+    texts = [
+        rng.choice(["{:x}", "{:X}", " {:x} "]).format(cell) for cell in ids + ids[:9] + [hex_id(20, 1), hex_id(122)]
+    ]
     texts += [None, "", "  ", "idx", " IDX", 'É,"x"', "86283082fffffffg", "8" + "f" * 14, f"{ids[0] - 1:x}"]
-    return [dict(idx=text, lon=(rng.uniform(-0.2, 0.2) + 360) % 360 - 180, lat=rng.uniform(14.8, 15.2)) for text in texts]
+    return [
+        dict(idx=text, lon=(rng.uniform(-0.2, 0.2) + 360) % 360 - 180, lat=rng.uniform(14.8, 15.2)) for text in texts
+    ]
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list]:
     rng = random.Random(seed)
     cells = _cells(rng)
     members, points, winds = _stored_runs(rng, cells)
-    staged = [row | dict(value=50.0, valid_time=rng.choice([row["valid_time"], at(1)])) for row in rng.sample(winds, 300)]
+    staged = [
+        row | dict(value=50.0, valid_time=rng.choice([row["valid_time"], at(1)])) for row in rng.sample(winds, 300)
+    ]
     staged += [wind(1, 9999, run=at(-12), sid="new", type_id=9), wind(-500, -20, run=at(24), sid="new")]
     _spoil(rng, winds, 0.005, basetime=[at(-12)], sid=["zzz"], cell_id=[1], track_id=[9999])
     return {

@@ -52,7 +52,9 @@ def times_held(polygons, points: np.ndarray, shifts=(0,)) -> np.ndarray:
                 for south, north in (sorted(edge, key=np.imag) for edge in zip(vertices, vertices[1:])):
                     if south.imag < north.imag:
                         crossing = south.real + (points.imag - south.imag) * (north - south).real / (north - south).imag
-                        odd ^= (south.imag <= points.imag) & (points.imag < north.imag) & (crossing > points.real + shift)
+                        odd ^= (south.imag <= points.imag) & (points.imag < north.imag) & (
+                            crossing > points.real + shift
+                        )
             held += odd
     return held
 

@@ -49,7 +49,9 @@ def member(track_id: int, number=1, sid="01L", run=RUN, **others) -> dict:
 
 def wind(cell_id, track_id, value=20.0, hours=0, run=RUN, sid="01L", type_id=1) -> dict:
     time = None if hours is None else at(hours)
-    return dict(cell_id=cell_id, track_id=track_id, type_id=type_id, value=value, valid_time=time, basetime=run, sid=sid)
+    return dict(
+        cell_id=cell_id, track_id=track_id, type_id=type_id, value=value, valid_time=time, basetime=run, sid=sid
+    )
 
 
 def ring(*vertices) -> list[dict]:

@@ -44,8 +44,12 @@ def test_from_raw_inputs_to_an_impact_map(spark, store, inputs, run):
     assert "done" in run("forecast", inputs / "tracks")
     assert "AAA" in run("sql", "SELECT DISTINCT iso_a3 FROM latest_intensity")
     options = ["--parameters", '{"storm_name": "ana"}', "--format", "geojson", "--export-to", inputs / "maps"]
-    features = [json.loads(line) for (line,) in spark.read.text(run("report", "storm_impact", *options).strip()).collect()]
-    assert [(feature["properties"]["probability"], feature["properties"]["exposure"]) for feature in features] == [(0.04, 7)] * 3
+    features = [
+        json.loads(line) for (line,) in spark.read.text(run("report", "storm_impact", *options).strip()).collect()
+    ]
+    assert [
+        (feature["properties"]["probability"], feature["properties"]["exposure"]) for feature in features
+    ] == [(0.04, 7)] * 3
 
     for name in ("impacts", "repair", "refresh", "archive"):
         run(name)

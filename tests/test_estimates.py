@@ -86,6 +86,8 @@ def test_calibration_beats_the_base_rate_on_unseen_cells(spark, sample_dir):
 
 @pytest.mark.parametrize("fit", [fit_radius, fit_cone, fit_calibration])
 def test_models_learn_nothing_from_no_rows_and_something_from_one(spark, fit):
-    row = spark.sql("SELECT 30D drop, 9D abs_lat, 40D rmw_km, 12D lead_hours, 50D error_km, 70L n_members, true observed")
+    row = spark.sql(
+        "SELECT 30D drop, 9D abs_lat, 40D rmw_km, 12D lead_hours, 50D error_km, 70L n_members, true observed"
+    )
     unlearned, learned = row.selectExpr(fit(row.where("false")), fit(row)).first()
     assert unlearned is None and 0 < learned < 100

@@ -28,7 +28,10 @@ ODD_NAMES = [None, "", " ", " a ", 'a,"b"', "é\\n", "x\ny", "x\r\ny", "\\", '"'
 def parsed_feature(row: dict) -> dict:
     """A row's feature, after checking that its properties are the row's other columns."""
     feature = json.loads(row.pop("feature"))
-    properties = {name: value.isoformat(timespec="microseconds") if isinstance(value, datetime) else value for name, value in row.items()}
+    properties = {
+        name: value.isoformat(timespec="microseconds") if isinstance(value, datetime) else value
+        for name, value in row.items()
+    }
     assert feature["type"] == "Feature" and feature["properties"] == properties
     return feature["geometry"]
 
@@ -82,13 +85,17 @@ def test_footprint_features_are_anticlockwise_squares(spark, data_dir):
     assert_same_rows(features.drop_columns("feature"), answer(data_dir, exports.FOOTPRINT_PROPERTIES_SQL))
     for row in features.to_pylist():
         x, y = row["west"], row["south"]
-        assert parsed_feature(row) == {"type": "Polygon", "coordinates": [[[x, y], [x + 1, y], [x + 1, y + 1], [x, y + 1], [x, y]]]}
+        assert parsed_feature(row) == {
+            "type": "Polygon", "coordinates": [[[x, y], [x + 1, y], [x + 1, y + 1], [x, y + 1], [x, y]]]
+        }
 
 
 def test_track_features_have_every_point_and_never_jump(spark, data_dir):
     features = exports.export_track_geojson(spark, data_dir).toArrow()
     assert_same_rows(features.drop_columns("feature"), answer(data_dir, exports.TRACK_PROPERTIES_SQL))
-    tracks = grouped(answer(data_dir, f"WITH {POINTS} SELECT * FROM points ORDER BY valid_time").to_pylist(), "track_id")
+    tracks = grouped(
+        answer(data_dir, f"WITH {POINTS} SELECT * FROM points ORDER BY valid_time").to_pylist(), "track_id"
+    )
     for row in features.to_pylist():
         geometry, points = parsed_feature(row), tracks[row["track_id"],]
         line = geometry["coordinates"]
@@ -104,5 +111,7 @@ def test_well_known_text_loses_no_precision(spark, data_dir):
     assert_same_rows(points.drop_columns("wkt"), expected)
     assert set(points["lon"].to_pylist()) == set(expected["lon"].to_pylist())
     for row in points.to_pylist():
-        parsed = row["wkt"] and [float(part) for part in row["wkt"].removeprefix("POINT (").removesuffix(")").split(" ")]
+        parsed = row["wkt"] and [
+            float(part) for part in row["wkt"].removeprefix("POINT (").removesuffix(")").split(" ")
+        ]
         assert parsed == (None if row["lon"] is None else [row["lon"], row["lat"]])

@@ -46,7 +46,9 @@ def land(tmp_path):
 def test_outcomes_reruns_and_corrections(store, land):
     outcomes = forecast.run_forecast(land(*MESSAGES, LATER_RUN), store, run=at(0))
     counts = ("sid", "status", "n_cells", "n_tracks", "n_points", "n_winds")
-    assert tuples(outcomes, *counts) == [("01L", "done", 1, 1, 3, 3), ("clm", "done", 1, 1, 3, 0), ("far", "no_cells", 0, 0, 0, 0)]
+    assert tuples(outcomes, *counts) == [
+        ("01L", "done", 1, 1, 3, 3), ("clm", "done", 1, 1, 3, 0), ("far", "no_cells", 0, 0, 0, 0)
+    ]
     assert tuples(store.read("rejected_messages"), "message_id", "reason") == [(2, "too_few_fixes")]
     assert store.read("series_staging").isEmpty() and store.read("storm_members").where("insert_time IS NULL").isEmpty()
 
@@ -68,7 +70,9 @@ def test_a_restart_publishes_a_prepared_run_without_computing_it_again(spark, st
     assert forecast.process_feed(Store(spark, store.root.location), feed) == []
     assert store.read("wind_series").inputFiles() == staged and store.read("series_staging").isEmpty()
     columns = ["sid", "valid_time", "cell_id", "value"]
-    assert_same_rows(store.read("wind_series").select(columns), forecast.dry_run(feed, store.read("grid_cells")).select(columns))
+    assert_same_rows(
+        store.read("wind_series").select(columns), forecast.dry_run(feed, store.read("grid_cells")).select(columns)
+    )
 
 
 def test_unknown_keys_publish_nothing_and_the_next_attempt_starts_afresh(spark, store):
@@ -97,4 +101,6 @@ def test_the_stream_survives_a_failed_write_and_applies_late_corrections(store,
 
     ingest_forecasts(land(*MESSAGES), store).awaitTermination()
     assert store.read("track_feed").count() == 5
-    assert tuples(forecast.stored_tracks(store.snapshot()), "sid", "n_points", "n_winds") == [("01L", 5, 5), ("clm", 3, 0)]
+    assert tuples(forecast.stored_tracks(store.snapshot()), "sid", "n_points", "n_winds") == [
+        ("01L", 5, 5), ("clm", 3, 0)
+    ]

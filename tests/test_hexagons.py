@@ -31,7 +31,9 @@ def random_places(spark, n: int):
 
 def test_only_texts_that_keep_every_rule_are_ids(spark):
     valid = [hex_id(0), hex_id(121, 6, 1), hex_id(4, 0, 2, 1), hex_id(5, *[1] * 15)]
-    broken = [hex_id(122), hex_id(4, 0, 1), hex_id(4, *[1] * 15), hex_id(5, 7, 1), hex_id(5, 1) - 1, hex_id(5) + (1 << 56)]
+    broken = [
+        hex_id(122), hex_id(4, 0, 1), hex_id(4, *[1] * 15), hex_id(5, 7, 1), hex_id(5, 1) - 1, hex_id(5) + (1 << 56)
+    ]
     texts = [f" {cell:X} " for cell in valid + broken] + [None, "", "idx", f"{valid[0]:x}0", f"{valid[0]:x}\n"]
     parsed = parse_ids(table(spark, "hex_cells", [(text,) for text in texts]))
     assert [row.cell_id for row in parsed.collect()] == valid + [None] * (len(texts) - len(valid))
@@ -40,7 +42,9 @@ def test_only_texts_that_keep_every_rule_are_ids(spark):
 @pytest.mark.parametrize("resolution", range(4))
 def test_every_cell_is_listed_once_and_holds_its_own_centre(spark, resolution):
     cells = with_hex_cell(with_centre(all_cells(spark, resolution)), "found", resolution)
-    checks = cells.selectExpr("count(*)", "count(DISTINCT cell_id)", f"count_if(found = cell_id AND {hexid.is_valid('cell_id')})")
+    checks = cells.selectExpr(
+        "count(*)", "count(DISTINCT cell_id)", f"count_if(found = cell_id AND {hexid.is_valid('cell_id')})"
+    )
     assert tuple(checks.first()) == (2 + 120 * 7**resolution,) * 3
 
 
@@ -118,7 +122,12 @@ def test_hexagon_impact_merges_the_cells_of_each_hexagon(spark, data_dir):
         FROM member_winds JOIN latest l USING (track_id) JOIN exposures USING (cell_id)
         WHERE storm_name = '{views.DEFAULT_STORM_NAME}' GROUP BY ALL""",
     ).to_pylist()
-    expected = grouped((step | {"map_cell": hexagon_of[step["cell_id"]]} for step in steps if step["cell_id"] in hexagon_of), "sid", "map_cell", "valid_time")
+    expected = grouped(
+        (step | {"map_cell": hexagon_of[step["cell_id"]]} for step in steps if step["cell_id"] in hexagon_of),
+        "sid",
+        "map_cell",
+        "valid_time",
+    )
     impact = risk.impact_by_hex_cell(spark, data_dir).collect()
     assert len(impact) == len(expected) > 0
     for row in impact:
@@ -126,7 +135,9 @@ def test_hexagon_impact_merges_the_cells_of_each_hexagon(spark, data_dir):
         exposures = {step["cell_id"]: step["exposure"] for step in group}
         assert row.intensity == pytest.approx(np.mean([step["wind"] for step in group]))
         assert row.probability == len({step["ensemble_no"] for step in group}) / 50
-        assert (row.n_cells, row.exposure or 0) == (len(exposures), pytest.approx(sum(filter(None, exposures.values()))))
+        assert (row.n_cells, row.exposure or 0) == (
+            len(exposures), pytest.approx(sum(filter(None, exposures.values())))
+        )
 
 
 def test_assets_go_to_the_hexagon_around_them_and_none_is_lost(spark, awkward_dir):

@@ -18,7 +18,9 @@ def assert_well_formed(polygons):
     rings = [ring for polygon in polygons for ring in polygon]
     vertices = [(vertex["lon"], vertex["lat"]) for ring in rings for vertex in ring[:-1]]
     assert all(ring[0] == ring[-1] for ring in rings) and len(set(vertices)) == len(vertices)
-    assert all(signed_area(outline) > 0 and all(signed_area(hole) < 0 for hole in holes) for outline, *holes in polygons)
+    assert all(
+        signed_area(outline) > 0 and all(signed_area(hole) < 0 for hole in holes) for outline, *holes in polygons
+    )
 
 
 @settings(deadline=None, database=None)
@@ -32,7 +34,9 @@ def test_rings_enclose_exactly_the_selected_squares(selection, smooth):
     assert_well_formed(polygons)
     assert times_held(polygons, centres, AROUND_THE_GLOBE).tolist() == chosen.astype(int).tolist()
     if not smooth:
-        assert sum(signed_area(ring) for rings in polygons for ring in rings) == pytest.approx(900 * chosen.sum(), rel=1e-4)
+        assert sum(signed_area(ring) for rings in polygons for ring in rings) == pytest.approx(
+            900 * chosen.sum(), rel=1e-4
+        )
 
 
 def test_corridor_outlines_lie_between_five_and_a_half_and_six_degrees(spark, data_dir):
@@ -42,13 +46,17 @@ def test_corridor_outlines_lie_between_five_and_a_half_and_six_degrees(spark, da
     assert len(outlines) == len(storms)
     random = np.random.default_rng(0)
     for outline in outlines:
-        lines = [planar_line(track) for track in grouped(storms[outline["basetime"], outline["sid"]], "message_id").values()]
+        lines = [
+            planar_line(track) for track in grouped(storms[outline["basetime"], outline["sid"]], "message_id").values()
+        ]
         segments = np.array([pair for line in lines for pair in zip(line, line[1:])])
         start, end = segments[random.integers(len(segments), size=3000)].T
         offsets = random.uniform(4.5, 6.5, 3000) * np.exp(2j * np.pi * random.random(3000))
         probes = start + random.choice([0, 0.3, 0.5, 1], 3000) * (end - start) + offsets
         probes = (probes.real + 180) % 360 - 180 + 1j * probes.imag
-        distance = np.min([distance_to_segment(probes + shift, *ends) for ends in segments for shift in AROUND_THE_GLOBE], axis=0)
+        distance = np.min(
+            [distance_to_segment(probes + shift, *ends) for ends in segments for shift in AROUND_THE_GLOBE], axis=0
+        )
         held = times_held(outline["polygons"], probes, AROUND_THE_GLOBE)
         assert_well_formed(outline["polygons"])
         assert outline["n_tracks"] == len(lines)
@@ -66,7 +74,9 @@ def test_contours_enclose_exactly_the_squares_with_a_likely_enough_cell(spark, d
             polygons = [polygon for row in contours.pop((*storm, percent), []) for polygon in row["polygons"]]
             assert_well_formed(polygons)
             assert times_held(polygons, centres, AROUND_THE_GLOBE).tolist() == [centre in squares for centre in centres]
-            assert sum(signed_area(ring) for rings in polygons for ring in rings) == pytest.approx(len(squares) / 4, rel=1e-4)
+            assert sum(signed_area(ring) for rings in polygons for ring in rings) == pytest.approx(
+                len(squares) / 4, rel=1e-4
+            )
     assert not contours
 
 

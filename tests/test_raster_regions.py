@@ -17,7 +17,9 @@ ONE_DEGREE = SquareGrid(1)
 
 def beside(pixel, grid):
     row, column = pixel
-    return [(row + 1, column), (row - 1, column), (row, (column + 1) % grid.columns), (row, (column - 1) % grid.columns)]
+    return [
+        (row + 1, column), (row - 1, column), (row, (column + 1) % grid.columns), (row, (column - 1) % grid.columns)
+    ]
 
 
 def layer_values(data_dir, layer: str) -> dict:
@@ -26,20 +28,27 @@ def layer_values(data_dir, layer: str) -> dict:
 
 
 def as_pixels(spark, values: dict):
-    return spark.createDataFrame([(*pixel, value) for pixel, value in values.items()], "px_row int, px_col int, value double")
+    return spark.createDataFrame(
+        [(*pixel, value) for pixel, value in values.items()], "px_row int, px_col int, value double"
+    )
 
 
 def filled_one_by_one(values: dict, grid) -> pa.Table:
     known = {pixel: value for pixel, value in values.items() if value is not None}
     filled_in = dict.fromkeys(values.keys() - known.keys())
     for number in range(1, len(filled_in) + 1):
-        around = {gap: [known[other] for other in beside(gap, grid) if other in known] for gap in filled_in.keys() - known.keys()}
+        around = {
+            gap: [known[other] for other in beside(gap, grid) if other in known]
+            for gap in filled_in.keys() - known.keys()
+        }
         if not (fresh := {gap: np.mean(found) for gap, found in around.items() if found}):
             break
         known |= fresh
         filled_in |= dict.fromkeys(fresh, number)
     schema = pa.schema({"px_row": pa.int32(), "px_col": pa.int32(), "fill_round": pa.int32(), "value": pa.float64()})
-    return pa.Table.from_pylist([dict(zip(schema.names, (*gap, number, known.get(gap)))) for gap, number in filled_in.items()], schema)
+    return pa.Table.from_pylist(
+        [dict(zip(schema.names, (*gap, number, known.get(gap)))) for gap, number in filled_in.items()], schema
+    )
 
 
 def flooded_settlements(values: dict, grid) -> pa.Table:
@@ -58,7 +67,9 @@ def flooded_settlements(values: dict, grid) -> pa.Table:
 
 
 def test_gap_fill_matches_filling_one_pass_at_a_time(spark, data_dir):
-    assert_same_rows(rasters.raster_gap_fill(spark, data_dir), filled_one_by_one(layer_values(data_dir, "coast"), COAST))
+    assert_same_rows(
+        rasters.raster_gap_fill(spark, data_dir), filled_one_by_one(layer_values(data_dir, "coast"), COAST)
+    )
 
 
 def test_a_gap_deeper_than_the_tiles_is_filled_over_several_shuffles(spark):
@@ -69,13 +80,19 @@ def test_a_gap_deeper_than_the_tiles_is_filled_over_several_shuffles(spark):
 
 
 def test_settlements_match_a_flood_fill(spark, data_dir):
-    assert_same_rows(rasters.settlement_clusters(spark, data_dir), flooded_settlements(layer_values(data_dir, "assets"), ASSETS))
+    assert_same_rows(
+        rasters.settlement_clusters(spark, data_dir), flooded_settlements(layer_values(data_dir, "assets"), ASSETS)
+    )
 
 
 def test_settlements_wind_through_many_tiles_and_around_the_globe(spark):
     random = np.random.default_rng(5)
-    values = {(row, column): 1.0 + row for row in range(12) for column in range(360) if row == 0 or random.random() < 0.55}
-    assert_same_rows(settlements(as_pixels(spark, values), ONE_DEGREE, tile_size=4), flooded_settlements(values, ONE_DEGREE))
+    values = {
+        (row, column): 1.0 + row for row in range(12) for column in range(360) if row == 0 or random.random() < 0.55
+    }
+    assert_same_rows(
+        settlements(as_pixels(spark, values), ONE_DEGREE, tile_size=4), flooded_settlements(values, ONE_DEGREE)
+    )
 
 
 @pytest.mark.parametrize("task_links", [40, 10_000])
@@ -86,7 +103,9 @@ def test_components_of_chains_stars_and_random_links(spark, task_links):
         "star": [(-7, node) for node in range(300)] * 2,
         "random": [(a, b) for a, b in random.integers(400, size=(250, 2)).tolist() if a != b],
     }
-    links = spark.createDataFrame([(name, *link) for name, graph in graphs.items() for link in graph], "graph string, a long, b long")
+    links = spark.createDataFrame(
+        [(name, *link) for name, graph in graphs.items() for link in graph], "graph string, a long, b long"
+    )
     labels = grouped(connected_components(links, ["graph"], task_links).collect(), "graph", "component")
     for name, graph in graphs.items():
         neighbours = defaultdict(set)

@@ -43,7 +43,9 @@ def test_batch_borders_do_not_matter():
 
 
 def test_stored_tracks_keep_their_shape_with_the_fewest_points(spark, data_dir):
-    tracks = grouped(answer(data_dir, f"WITH {POINTS} SELECT * FROM points ORDER BY valid_time").to_pylist(), "track_id")
+    tracks = grouped(
+        answer(data_dir, f"WITH {POINTS} SELECT * FROM points ORDER BY valid_time").to_pylist(), "track_id"
+    )
     simplified = grouped(simplify_tracks(spark, data_dir).toArrow().to_pylist(), "track_id")
     assert simplified.keys() == tracks.keys()
     for track, points in tracks.items():

@@ -17,7 +17,9 @@ def test_imported_tables_read_back_unchanged(spark, store, awkward_dir):
     names = ["storm_members", "track_points", "wind_series", "countries", "cell_exposure"]
     import_tables(source, store, *names)
     for name in names:
-        assert_same_rows(open_tables(spark, store.root.location).read(name).select(TABLES[name].names), source.read(name))
+        assert_same_rows(
+            open_tables(spark, store.root.location).read(name).select(TABLES[name].names), source.read(name)
+        )
 
 
 def test_columns_bind_by_name_and_omitted_ones_are_null(spark, store):

@@ -9,7 +9,9 @@ from tests.rows import arrow_table, at, member, message, table, tuples, wind
 @pytest.fixture
 def store(spark, store):
     with store.change() as change:
-        change.append("storm_members", table(spark, "storm_members", [member(n, n % 100) for n in [*range(1, 51), 101]]))
+        change.append(
+            "storm_members", table(spark, "storm_members", [member(n, n % 100) for n in [*range(1, 51), 101]])
+        )
         change.append("grid_cells", table(spark, "grid_cells", [(1, 0, 0, 0, 5), (65, 0, 0, 0, 5), (3, 0, 0)]))
         change.append("series_types", table(spark, "series_types", [(1,)]))
     return store
@@ -72,8 +74,15 @@ def test_country_peaks_follow_each_delivery(store, deliver):
     columns = ("basetime", "window_start", "peak_wind", "n_cells")
     deliver(monitors.watch_country_peaks, "wind_series", [wind(1, 1, 30.0), wind(3, 1, 99.0), wind(1, 1, run=at(-12))])
     assert tuples(store.read("country_peaks"), *columns) == [(at(-12), at(0), 20, 1), (at(0), at(0), 30, 1)]
-    deliver(monitors.watch_country_peaks, "wind_series", [wind(1, 2), wind(65, 1, hours=5.9), wind(1, 1, hours=6)], crash=True)
-    assert tuples(store.read("country_peaks"), *columns) == [(at(-12), at(0), 20, 1), (at(0), at(0), 30, 2), (at(0), at(6), 20, 1)]
+    deliver(
+        monitors.watch_country_peaks,
+        "wind_series",
+        [wind(1, 2), wind(65, 1, hours=5.9), wind(1, 1, hours=6)],
+        crash=True,
+    )
+    assert tuples(store.read("country_peaks"), *columns) == [
+        (at(-12), at(0), 20, 1), (at(0), at(0), 30, 2), (at(0), at(6), 20, 1)
+    ]
 
 
 def test_an_alert_is_raised_once_by_the_25th_distinct_member(store, deliver):

@@ -16,7 +16,9 @@ KM_PER_DEGREE = math.pi * 6371 / 180
 
 
 def fixes_of(spark, *tracks):
-    return usable_fixes(table(spark, "track_feed", [message(number, track) for number, track in enumerate(tracks)]), STORM)
+    return usable_fixes(
+        table(spark, "track_feed", [message(number, track) for number, track in enumerate(tracks)]), STORM
+    )
 
 
 def cells_at(spark, *places):
@@ -25,7 +27,13 @@ def cells_at(spark, *places):
 
 def test_a_correction_replaces_its_track_even_if_it_is_unusable(spark):
     line = [fix(0, 1, 1), fix(6, 2, 2)]
-    messages = [message(1, line), message(2, line[:1]), message(3, line, number=2), message(4, line, sid=None), message(5, line, "07W ")]
+    messages = [
+        message(1, line),
+        message(2, line[:1]),
+        message(3, line, number=2),
+        message(4, line, sid=None),
+        message(5, line, "07W "),
+    ]
     feed = table(spark, "track_feed", messages * 2)
     assert tuples(current_tracks(feed), "message_id") == [(3,)]
     reasons = [(1, "superseded"), (2, "too_few_fixes"), (4, "sid_null"), (5, "sid_too_long")]
@@ -83,7 +91,9 @@ def test_near_the_pole_the_corridor_is_narrower_than_the_wind_field(spark):
 
 
 def test_only_finite_speeds_strictly_above_gale_are_unpacked(spark):
-    vectors = table(spark, "wind_vectors", [(1, at(0), [1, 2, 3, 4, 5], [12, 10.5, math.nan, None, math.inf], [16, 14, 30, 30, 0])])
+    vectors = table(
+        spark, "wind_vectors", [(1, at(0), [1, 2, 3, 4, 5], [12, 10.5, math.nan, None, math.inf], [16, 14, 30, 30, 0])]
+    )
     winds = unpack_vectors(check_vectors(vectors, table(spark, "storm_members", [member(1)])))
     assert tuples(winds, "cell_id", "value") == [(1, 20)]
 
