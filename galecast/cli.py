@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 from galecast.operators.feed import current_tracks
 from galecast.operators.wind import WindModel
 from galecast.plans import archive, catalog, exports, forecast, geography, staging, track_loads
+from galecast.plans.series_types import register_types
 from galecast.queries.index import REPORTS
 from galecast.schemas import TABLES
 from galecast.session import build_session
-from galecast.sources.formats import read_files
+from galecast.sources.formats import FORMATS, read_files
 from galecast.sources.store import Store
 from galecast.sources.tables import import_tables, open_tables
 from galecast.sources.track_files import read_feed
@@ -62,15 +63,16 @@ def forecast_command(store: Store, args: Arguments) -> None:
     """Turn landed tracks into stored members, points and winds."""
     model = WindModel(max_coast_km=args.max_coast_km)
     if args.dry_run:
-        result = forecast.dry_run(read_feed(store.spark, args.landing), store.read("grid_cells"), args.run, model)
+        feed = read_feed(store.spark, args.landing, args.run, args.flat)
+        result = forecast.dry_run(feed, store.read("grid_cells"), args.run, model)
     else:
-        result = forecast.run_forecast(args.landing, store, args.run, model)
+        result = forecast.run_forecast(args.landing, store, args.run, model, args.flat)
     result.show(SHOWN_ROWS)
 
 
 def tracks_command(store: Store, args: Arguments) -> None:
     """Store landed tracks without computing winds, in place of their runs' earlier loads."""
-    tracks = current_tracks(read_feed(store.spark, args.landing, args.run))
+    tracks = current_tracks(read_feed(store.spark, args.landing, args.run, args.flat))
     if args.append:
         track_loads.append_tracks(store, tracks)
     else:
@@ -90,6 +92,12 @@ def promote_command(store: Store, args: Arguments) -> None:
         raise SystemExit(f"Blocked by the rows in staging_orphans: {', '.join(map(str, blocked))}")
 
 
+def register_command(store: Store, args: Arguments) -> None:
+    """Register a series type and show its id."""
+    request = store.spark.createDataFrame([(1, args.kind, args.description)], ["request_no", "kind", "description"])
+    register_types(store, request).show()
+
+
 def impacts_command(store: Store, args: Arguments) -> None:
     """Store the asset value under gale as a series beside the wind."""
     staging.derive_impacts(store)
@@ -159,10 +167,13 @@ def build_parser() -> argparse.ArgumentParser:
     forecasting, loading = command(forecast_command, "landing"), command(tracks_command, "landing")
     for sub in (forecasting, loading, command(archive_command)):
         sub.add_argument("--run", help="only this basetime, such as 2023-10-04T00")
+    for sub in (forecasting, loading):
+        sub.add_argument("--flat", choices=FORMATS, help="the files have one row per fix, in this format")
     forecasting.add_argument("--dry-run", action="store_true", help="show the winds of one run and write nothing")
     forecasting.add_argument("--max-coast-km", type=float, help="leave out cells further from the coast")
     loading.add_argument("--append", action="store_true", help="keep the earlier loads")
 
+    command(register_command, "kind", "description")
     command(stage_command, "vectors")
     command(promote_command).add_argument("--merge", action="store_true", help="replace stored rows of the same key")
     for action in (impacts_command, repair_command, refresh_command, unused_command):

@@ -8,6 +8,10 @@ STORM = ["basetime", "sid"]
 MEMBER_KEY = [*STORM, "is_ensemble", "ensemble_no"]
 MEMBER_ATTRIBUTES = [*STORM, "storm_name", "ensemble_no", "is_ensemble", "basin", "category"]
 
+# A fix is the eye at one time: where it is, the pressure in and around it, and the radius of maximum wind.
+INTENSITY_FIELDS = ["central_pressure", "env_pressure", "rmw_km"]
+FIX_FIELDS = ["valid_time", "lon", "lat", *INTENSITY_FIELDS]
+
 MAX_SID_LENGTH = 3
 ENSEMBLE_SIZE = 50
 STEP_HOURS = 3

@@ -14,8 +14,6 @@ from galecast.functions.geometry import is_position
 from galecast.operators.joins import null_safe_join, spread
 from galecast.operators.quality import broken_rules
 
-FIX_FIELDS = ["valid_time", "lon", "lat", "central_pressure", "env_pressure", "rmw_km"]
-
 _GOOD_FIX = f"fix.valid_time IS NOT NULL AND {is_position('fix.lon', 'fix.lat')}"
 _GOOD_TIMES = f"transform(filter(coalesce(fixes, array()), fix -> {_GOOD_FIX}), fix -> fix.valid_time)"
 _DISTINCT_TIMES = f"size(array_distinct({_GOOD_TIMES}))"
@@ -43,10 +41,15 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     return _newest_per(feed, ["message_id"])
 
 
+def with_two_fixes(messages: DataFrame) -> DataFrame:
+    """The messages that have enough usable fixes to make a line."""
+    return messages.where(f"NOT ({RULES['too_few_fixes']})")
+
+
 def current_tracks(feed: DataFrame) -> DataFrame:
     """The newest message of each member, if its storm code fits and it has two usable fixes or more."""
     storable = feed.where(f"length(sid) <= {MAX_SID_LENGTH}")
-    return _newest_per(storable, MEMBER_KEY).where(f"{_DISTINCT_TIMES} >= 2")
+    return with_two_fixes(_newest_per(storable, MEMBER_KEY))
 
 
 def flatten_fixes(messages: DataFrame) -> DataFrame:

@@ -21,9 +21,11 @@ _QUANTILE_ACCURACY = 2000
 def track_footprints(winds: DataFrame) -> DataFrame:
     """Each track's peak wind at every cell it reaches, when that first occurs, and at how many times gale does."""
     return (
-        winds.groupBy("track_id", "cell_id")
-        .agg(*named(peak=f"min({struct(rank='-value', time='valid_time')})", n_times="size(collect_set(valid_time))"))
-        .selectExpr("track_id", "cell_id", "-peak.rank AS peak_wind", "peak.time AS peak_time", "bigint(n_times)")
+        winds.groupBy("track_id", "cell_id", "valid_time")
+        .agg(*named(rank="-max(value)"))
+        .groupBy("track_id", "cell_id")
+        .agg(*named(peak="min(struct(rank, valid_time))", n_times="count(*)"))
+        .selectExpr("track_id", "cell_id", "-peak.rank AS peak_wind", "peak.valid_time AS peak_time", "n_times")
     )
 
 

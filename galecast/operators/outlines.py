@@ -30,5 +30,5 @@ def cells_in_outlines(shapes: DataFrame, cells: DataFrame, keys: Sequence[str])
     """For each key, the cells that its `polygons` hold. Outlines may pass 180 degrees, so cells are tried twice."""
     keyed = materialize(shapes.selectExpr(f"struct({', '.join(keys)}) AS owner", "polygons"))
     twice = cells.withColumnRenamed("lon", "own_lon").withColumns(derived(lon="explode(array(own_lon, own_lon + 360))"))
-    held = fill_shapes(twice, keyed, "owner").drop("lon").withColumnRenamed("own_lon", "lon")
+    held = fill_shapes(twice, keyed, "owner", growth=64).drop("lon").withColumnRenamed("own_lon", "lon")
     return held.select("owner.*", *cells.columns)

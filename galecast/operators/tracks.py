@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from galecast.domain import CORRIDOR_DEGREES, STEP_HOURS
+from galecast.domain import CORRIDOR_DEGREES, INTENSITY_FIELDS, STEP_HOURS
 from galecast.functions.columns import derived, double, finite, named, none_null, struct
 from galecast.functions.geometry import distance_km, is_position, wrap
 from galecast.functions.times import plus_hours, seconds_between
@@ -16,7 +16,6 @@ from galecast.kernels.thinning import thin_tracks
 from galecast.operators.joins import spread
 from galecast.operators.polygons import with_country
 
-INTENSITY_FIELDS = ["central_pressure", "env_pressure", "rmw_km"]
 IS_POINT = f"{none_null('track_id', 'valid_time')} AND {is_position()}"
 
 ALONG_MESSAGE = "OVER (PARTITION BY message_id ORDER BY valid_time)"
@@ -60,13 +59,13 @@ def resample(fixes: DataFrame, step_hours: int = STEP_HOURS) -> DataFrame:
 
 
 def segments(fixes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The planar step (`dx`, `dy`) from each fix to the next, the short way round."""
-    ends = named(next_lon=f"lead(lon) {ALONG_MESSAGE}", next_lat=f"lead(lat) {ALONG_MESSAGE}")
+    """The planar step (`dx`, `dy`) from each fix to the next, the short way round. A lone fix gives a zero step."""
+    ahead = {f"next_{axis}": f"lead({axis}) {ALONG_MESSAGE}" for axis in ("lon", "lat")}
     start = ["message_id", *carry, "valid_time", "lon", "lat"]
     return (
-        fixes.select(*start, *ends)
-        .where("next_lon IS NOT NULL")
-        .selectExpr(*start, f"{wrap('(next_lon - lon)')} AS dx", "next_lat - lat AS dy")
+        fixes.select(*start, *named(**ahead, place=f"row_number() {ALONG_MESSAGE}"))
+        .where("next_lon IS NOT NULL OR place = 1")
+        .select(*start, *named(dx=f"coalesce({wrap('(next_lon - lon)')}, 0D)", dy="coalesce(next_lat - lat, 0D)"))
     )
 
 

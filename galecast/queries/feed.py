@@ -7,7 +7,14 @@ from galecast.domain import STORM
 from galecast.functions import hexid
 from galecast.functions.columns import named
 from galecast.operators.corridor import cells_in_corridor, corridor_shapes
-from galecast.operators.feed import current_tracks, distinct_messages, rule_violations, storm_list, usable_fixes
+from galecast.operators.feed import (
+    current_tracks,
+    distinct_messages,
+    rule_violations,
+    storm_list,
+    usable_fixes,
+    with_two_fixes,
+)
 from galecast.operators.hex_hierarchy import delivered_cells
 from galecast.operators.outlines import cells_in_outlines
 from galecast.operators.tracks import buffer_vertices, resample, segments
@@ -82,7 +89,8 @@ RESAMPLE_TRACKS_SQL = f"WITH {FIXES}, {RESAMPLED} SELECT * FROM resampled"
 
 def track_buffers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices of the 6-degree buffer around every track segment, with two edges per quarter circle."""
-    return buffer_vertices(segments(usable_fixes(distinct_messages(read_table(spark, data_dir, "track_feed")))))
+    messages = with_two_fixes(distinct_messages(read_table(spark, data_dir, "track_feed")))
+    return buffer_vertices(segments(usable_fixes(messages)))
 
 
 def _segments_sql(fixes: str) -> str:
@@ -113,10 +121,16 @@ def corridor_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def corridor_sql(fixes: str, messages: str, cells: str) -> str:
     """`corridor`: each storm of `messages` with the `cells` near a line through its `fixes`, by testing every pair."""
     return f"""{_segments_sql(fixes)},
+pieces AS (
+    SELECT * FROM segments
+    UNION ALL
+    SELECT message_id, valid_time, lon, lat, 0, 0 FROM usable
+    QUALIFY valid_time = min(valid_time) OVER (PARTITION BY message_id)
+        AND count(*) OVER (PARTITION BY message_id) > 1),
 offsets AS (
     SELECT basetime, sid, cell_id, dx, dy, {wrapped("c.lon - x - dx / 2")} + dx / 2 AS px, c.lat - y AS py,
            if(dx = 0 AND dy = 0, 0, greatest(0, least(1, (px * dx + py * dy) / (dx * dx + dy * dy)))) AS along
-    FROM segments JOIN {messages} USING (message_id)
+    FROM pieces JOIN {messages} USING (message_id)
     JOIN {cells} c ON c.lat BETWEEN least(y, y + dy) - 6.1 AND greatest(y, y + dy) + 6.1),
 corridor AS (
     SELECT DISTINCT basetime, sid, cell_id FROM offsets
@@ -132,7 +146,7 @@ SELECT basetime, sid, cell_id, lon, lat, dist_coast FROM corridor JOIN grid_cell
 def storm_hex_corridor(spark: SparkSession, data_dir: str, sid: str = DEFAULT_SID) -> DataFrame:
     """One storm code's corridor filled with the hexagons of the fine grid, run by run."""
     feed, delivery = read_tables(spark, data_dir, "track_feed", "hex_cells")
-    fixes = usable_fixes(distinct_messages(feed.where(F.col("sid") == sid)), ["basetime"])
+    fixes = usable_fixes(with_two_fixes(distinct_messages(feed.where(F.col("sid") == sid))), ["basetime"])
     filled = cells_in_corridor(fixes, delivered_cells(delivery), ["basetime"])
     return filled.selectExpr("basetime", f"{hexid.to_text('cell_id')} AS idx", "lon", "lat")
 

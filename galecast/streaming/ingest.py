@@ -5,16 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from galecast.functions.columns import derived
+from galecast.domain import MEMBER_KEY
+from galecast.functions.columns import derived, named
 from galecast.functions.times import in_runs
 from galecast.operators.joins import null_safe_join
 from galecast.operators.quality import with_unknown_key
 from galecast.operators.wind import WindModel
-from galecast.plans.forecast import process_feed
+from galecast.plans.forecast import process_feed, stored_tracks
 from galecast.plans.staging import parents_of
 from galecast.schemas import SERIES
 from galecast.session import in_parallel
-from galecast.sources.store import Change, Store, distinct_runs
+from galecast.sources.store import Change, Snapshot, Store, distinct_runs
 from galecast.streaming.sinks import arrivals, write_stream
 
 _TOUCHED = "ingest_touched"
@@ -40,6 +41,13 @@ def ingest_forecasts(
     return write_stream(arrivals(store.spark, landing, "track_feed"), store, "forecasts", keep, every, recompute)
 
 
+def ingested_tracks(tables: Snapshot) -> DataFrame:
+    """Every track that `ingest_forecasts` has stored, with the message it came from and the size of its results."""
+    newest = tables.read("track_feed").groupBy(*MEMBER_KEY).agg(*named(message_id="max(message_id)"))
+    tracks = null_safe_join(stored_tracks(tables), newest, MEMBER_KEY)
+    return tracks.select("message_id", *MEMBER_KEY, "n_points", "n_winds", "max_wind")
+
+
 def load_series(landing: str, store: Store, every: str | None = None) -> StreamingQuery:
     """Append arriving series rows whose keys exist, each distinct row once, and keep the others in `rejected_series`.
 

@@ -101,7 +101,8 @@ def _feed(rng: random.Random) -> list[dict]:
         fix(0, 10.3, -9.1), None, fix(12, -169.7, -9.1)
     ]
     _spoil(rng, messages, 0.06, sid=[None, "07WX"], is_ensemble=[None], fixes=[None, [], [None], stationary[:1]])
-    return _with_copies(rng, [message(100, stationary, "sta"), message(101, opposite, "opp"), *messages])
+    brief = message(102, [fix(12, 175.1, 12.3), fix(13, 175.2, 12.3)], "brf", run=at(12))
+    return _with_copies(rng, [message(100, stationary, "sta"), message(101, opposite, "opp"), brief, *messages])
 
 
 def _stored_runs(rng: random.Random, cells: list[dict]) -> tuple[list, list, list]:

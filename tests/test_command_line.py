@@ -66,7 +66,7 @@ def test_a_world_grid_needs_no_list(store, inputs, run):
 
 
 def test_a_blocked_promotion_fails_the_command(inputs, run):
-    assert "added" in run("tracks", inputs / "tracks")
+    assert "added" in run("register", "hazard", "wind") and "added" in run("tracks", inputs / "tracks")
     run("stage", inputs / "vectors")
     with pytest.raises(SystemExit, match="2023-03-12"):
         run("promote")

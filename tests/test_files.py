@@ -16,7 +16,7 @@ from galecast.queries.sql_parts import POINTS
 from galecast.sources.formats import FORMATS
 from galecast.sources.geojson import COUNTRY_PROPERTIES, write_features
 from galecast.sources.tables import read_table
-from galecast.sources.track_files import read_flat_tracks, write_flat_tracks
+from galecast.sources.track_files import read_feed, read_flat_tracks, write_flat_tracks
 from tests.brute import grouped
 from tests.compare import answer, assert_same_rows
 from tests.rows import at, fix, message, table, tuples
@@ -43,6 +43,7 @@ def test_flat_track_files_lose_nothing(spark, tmp_path, file_format):
     flat, folder = flatten_fixes(table(spark, "track_feed", messages)), str(tmp_path / "tracks")
     write_flat_tracks(flat, folder, file_format)
     assert_same_rows(read_flat_tracks(spark, folder, file_format), flat)
+    assert_same_rows(flatten_fixes(read_feed(spark, folder, flat_format=file_format)), flat)
 
     # A deliberately broken file in the other run shows that it is not read.
     (min(Path(folder).glob("basetime=*")) / "broken").write_text("not\na track file")

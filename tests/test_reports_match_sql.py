@@ -25,6 +25,7 @@ SIZE_DEPENDENT = [
 ]
 
 
+@pytest.mark.parametrize("data_dir", ["tiny", "awkward"], indirect=True)
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_report_matches_its_sql(spark, data_dir, name):
     assert_same_rows(REPORTS[name](spark, data_dir), answer(data_dir, DEFINITIONS[name]))
