@@ -66,7 +66,7 @@ def forecast_command(store: Store, args: Arguments) -> None:
         feed = read_feed(store.spark, args.landing, args.run, args.flat)
         result = forecast.dry_run(feed, store.read("grid_cells"), args.run, model)
     else:
-        result = forecast.run_forecast(args.landing, store, args.run, model, args.flat)
+        result = forecast.run_forecast(args.landing, store, args.run, model, args.flat, args.again)
     result.show(SHOWN_ROWS)
 
 
@@ -170,6 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
     for sub in (forecasting, loading):
         sub.add_argument("--flat", choices=FORMATS, help="the files have one row per fix, in this format")
     forecasting.add_argument("--dry-run", action="store_true", help="show the winds of one run and write nothing")
+    forecasting.add_argument("--again", action="store_true", help="compute unchanged runs too")
     forecasting.add_argument("--max-coast-km", type=float, help="leave out cells further from the coast")
     loading.add_argument("--append", action="store_true", help="keep the earlier loads")
 

@@ -1,7 +1,8 @@
-"""Declared schemas of the tables. Nothing is inferred from files."""
+"""Declared schemas and constraints of the tables. Nothing is inferred from files."""
 
 from pyspark.sql import types as T
 
+from galecast.domain import MEMBER_KEY
 from galecast.functions.times import NOW
 
 LONG, INT, SHORT = T.LongType(), T.IntegerType(), T.ShortType()
@@ -12,27 +13,32 @@ def record(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
-_ATTRIBUTES = dict(
-    basetime=TIME, sid=TEXT, storm_name=TEXT, ensemble_no=SHORT, is_ensemble=FLAG, basin=TEXT, category=TEXT
-)
+_STORM = dict(basetime=TIME, sid=TEXT)
+_ATTRIBUTES = dict(**_STORM, storm_name=TEXT, ensemble_no=SHORT, is_ensemble=FLAG, basin=TEXT, category=TEXT)
 _POSITION = dict(lon=DOUBLE, lat=DOUBLE)
 _FIX = dict(valid_time=TIME, **_POSITION, central_pressure=DOUBLE, env_pressure=DOUBLE, rmw_km=DOUBLE)
+_MESSAGE = dict(message_id=LONG, received_at=TIME, **_ATTRIBUTES, fixes=T.ArrayType(record(**_FIX)))
+_MEMBER = dict(track_id=LONG, **_ATTRIBUTES, insert_time=TIME)
 _POINT = dict(track_id=LONG, valid_time=TIME, **_POSITION)
+_VALUE = dict(cell_id=LONG, track_id=LONG, type_id=LONG, value=DOUBLE, valid_time=TIME, **_STORM)
+_VECTORS = dict(
+    track_id=LONG, valid_time=TIME, cell_ids=T.ArrayType(LONG), u=T.ArrayType(DOUBLE), v=T.ArrayType(DOUBLE)
+)
 
-MULTIPOLYGON = T.ArrayType(T.ArrayType(T.ArrayType(record(**_POSITION))))
-SERIES = record(cell_id=LONG, track_id=LONG, type_id=LONG, value=DOUBLE, valid_time=TIME, basetime=TIME, sid=TEXT)
+RING = T.ArrayType(record(**_POSITION))
+MULTIPOLYGON = T.ArrayType(T.ArrayType(RING))
+SERIES = record(**_VALUE)
 FLAT_TRACKS = record(message_id=LONG, fix_no=INT, **_ATTRIBUTES, **_FIX)
 HEX_ID_LIST = record(idx=TEXT)
 
+# The tables of a plain table folder.
 TABLES = {
-    "track_feed": record(message_id=LONG, received_at=TIME, **_ATTRIBUTES, fixes=T.ArrayType(record(**_FIX))),
-    "storm_members": record(track_id=LONG, **_ATTRIBUTES, insert_time=TIME),
+    "track_feed": record(**_MESSAGE),
+    "storm_members": record(**_MEMBER),
     "track_points": record(**_POINT),
     "wind_series": SERIES,
     "series_staging": SERIES,
-    "wind_vectors": record(
-        track_id=LONG, valid_time=TIME, cell_ids=T.ArrayType(LONG), u=T.ArrayType(DOUBLE), v=T.ArrayType(DOUBLE)
-    ),
+    "wind_vectors": record(**_VECTORS),
     "series_types": record(type_id=LONG, kind=TEXT, description=TEXT),
     "grid_cells": record(cell_id=LONG, **_POSITION, dist_coast=DOUBLE, country_id=LONG),
     "cell_exposure": record(cell_id=LONG, exposure=DOUBLE),
@@ -41,23 +47,44 @@ TABLES = {
     "hex_cells": record(idx=TEXT, **_POSITION),
 }
 
-# A store files points under their member's run, so that a run can be replaced on its own.
-_STORED_POINTS = record(**_POINT, basetime=TIME)
-_OUTCOMES = record(basetime=TIME, sid=TEXT, n_cells=LONG)
-STORED_TABLES = {
-    **TABLES,
-    "track_points": _STORED_POINTS,
-    "storm_outcomes": _OUTCOMES,
-    "pending_members": TABLES["storm_members"],
-    "pending_points": _STORED_POINTS,
-    "pending_outcomes": _OUTCOMES,
+# The tables of a store. Those with a basetime have a folder per run, which is why stored points carry their member's.
+STORED_TABLES = TABLES | {
+    "track_points": record(**_POINT, basetime=TIME),
+    "storm_outcomes": record(**_STORM, n_cells=LONG),
+    "hex_shapes": record(cell_id=LONG, **_POSITION, boundary=RING),
+    "series_archive": record(**_VALUE, storm=TEXT),
+    # Computed by the forecast job and not yet published.
+    "pending_members": record(**_MEMBER),
+    "pending_points": record(**_POINT, basetime=TIME),
+    "pending_outcomes": record(**_STORM, n_cells=LONG),
+    # Input that was set aside.
+    "rejected_messages": record(**_MESSAGE, reason=TEXT),
+    "rejected_vectors": record(**_VECTORS, **_STORM, reason=TEXT),
+    "rejected_series": record(**_VALUE, reason=TEXT),
+    "rejected_hex_ids": record(idx=TEXT, **_POSITION, reason=TEXT),
+    "staging_orphans": record(**_VALUE, unknown_key=TEXT),
+    # Snapshots for map tools.
+    "latest_members": record(**_MEMBER, latest=TIME),
+    "latest_intensity": record(
+        track_id=LONG, **_ATTRIBUTES, **_POSITION, iso_a3=TEXT, valid_time=TIME, intensity=DOUBLE, exposure=DOUBLE
+    ),
+    # Kept current by streams.
+    "latest_run": record(**_MEMBER),
+    "run_progress": record(
+        **_STORM, n_messages=LONG, n_late=LONG, n_members=LONG, last_received=TIME, complete_at=TIME
+    ),
+    "country_peaks": record(**_STORM, country_id=LONG, window_start=TIME, peak_wind=DOUBLE, n_cells=LONG),
+    "country_peak_cells": record(**_STORM, country_id=LONG, window_start=TIME, word=LONG, cells=LONG, value=DOUBLE),
+    "gale_alerts": record(**_STORM, cell_id=LONG),
+    "gale_alert_members": record(**_STORM, cell_id=LONG, word=INT, members=LONG),
 }
 
 COLUMN_DEFAULTS = {"insert_time": NOW}
 
+_SERIES_KEYS = ["cell_id", "track_id", "type_id"]
+
 # The table that each key column refers to, and the key columns of each referring table.
 PARENTS = {"cell_id": "grid_cells", "track_id": "storm_members", "type_id": "series_types", "country_id": "countries"}
-_SERIES_KEYS = ["cell_id", "track_id", "type_id"]
 FOREIGN_KEYS = {
     "wind_series": _SERIES_KEYS,
     "series_staging": _SERIES_KEYS,
@@ -70,7 +97,7 @@ NATURAL_KEYS = {
     "wind_series": [*_SERIES_KEYS, "valid_time"],
     "series_staging": [*_SERIES_KEYS, "valid_time"],
     "track_points": ["track_id", "valid_time"],
-    "storm_members": ["basetime", "sid", "is_ensemble", "ensemble_no"],
+    "storm_members": MEMBER_KEY,
     "cell_exposure": ["cell_id"],
     "series_types": ["kind", "description"],
 }

@@ -50,7 +50,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _run_key(run: Run | str) -> str:
-    return _NO_RUN if run in (None, _NULL_PARTITION) else as_run(run).isoformat()
+    return _NO_RUN if run is None else as_run(run).isoformat()
 
 
 class Snapshot:
@@ -64,16 +64,9 @@ class Snapshot:
     def _entry(self, name: str) -> dict:
         return self._manifest.get(name, {})
 
-    def schema(self, table: str) -> StructType | None:
-        """The declared schema, or for other tables that of the rows they were first given."""
-        recorded = self._entry(table).get("schema")
-        return STORED_TABLES.get(table) or (StructType.fromJson(recorded) if recorded else None)
-
     def read(self, table: str, runs: Iterable[Run | str] | None = None) -> DataFrame:
         """A whole table, or some of its runs without so much as listing the files of the others."""
-        schema, entry = self.schema(table), self._entry(table)
-        if schema is None:
-            raise KeyError(f"The store has no table {table!r}")
+        schema, entry = STORED_TABLES[table], self._entry(table)
         by_run = entry.get("runs", {})
         keys = by_run if runs is None else {_run_key(run) for run in runs}
         folders = [self._root / folder for key in sorted(keys) for folder in by_run.get(key, [])]
@@ -124,10 +117,7 @@ class Change(Snapshot):
         Each run gets a folder, split further by `subfolders`, with files sorted by `order`. Rebalancing merges small
         folders' rows and splits large ones over tasks; turn it off to save the shuffle of evenly spread rows.
         """
-        schema = self.schema(table)
-        if schema is None:
-            schema = rows.schema
-            self._entry(table)["schema"] = schema.jsonValue()
+        schema = STORED_TABLES[table]
         layout = ["basetime", *subfolders] if "basetime" in schema.names else []
         rows = conform(rows, schema)
         if rebalance and layout:
@@ -162,10 +152,7 @@ class Change(Snapshot):
 
     def move_runs(self, source: str, target: str, runs: Iterable[Run]) -> None:
         """Append runs of one table to another with the same columns and drop them from the first, copying nothing."""
-        schema = self.schema(source)
-        if self.schema(target) is None:
-            self._entry(target)["schema"] = schema.jsonValue()
-        if self.schema(target).simpleString() != schema.simpleString():
+        if STORED_TABLES[source] != STORED_TABLES[target]:
             raise ValueError(f"{source} and {target} have different columns")
         for key in map(_run_key, runs):
             if folders := self._entry(source).get("runs", {}).pop(key, None):

@@ -76,9 +76,7 @@ def follow_latest_run(landing: str, store: Store, every: str | None = None) -> S
         held = change.runs(table)
         newest = sorted(filter(None, [*held, members.selectExpr("max(basetime)").first()[0]]))[-1:]
         change.drop_runs(table, set(held) - set(newest))
-        joining = members.where(in_runs(newest)).distinct()
-        if change.runs(table):
-            joining = joining.join(change.read(table), "track_id", "left_anti")
+        joining = members.where(in_runs(newest)).distinct().join(change.read(table), "track_id", "left_anti")
         change.append(table, joining, rebalance=False)
 
     return write_stream(arrivals(store.spark, landing, "storm_members"), store, table, apply, every)

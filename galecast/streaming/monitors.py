@@ -91,8 +91,6 @@ def raise_gale_alerts(
             .where(f"2 * n_members >= {size}")
             .select(*STORM_CELL)
         )
-        if change.runs(table):
-            due = due.join(change.read(table, runs), STORM_CELL, "left_anti")
-        change.append(table, due)
+        change.append(table, due.join(change.read(table, runs), STORM_CELL, "left_anti"))
 
     return write_stream(arrivals(store.spark, landing, "wind_series"), store, table, apply, every)

@@ -61,9 +61,8 @@ def upsert(change: Change, table: str, updates: DataFrame, key: Sequence[str]) -
     """Let updated rows replace those with their key. Only the runs that they belong to are rewritten."""
     updates = materialize(updates)
     runs = distinct_runs(updates)
-    if change.runs(table):
-        updates = updates.unionByName(change.read(table, runs).join(updates, list(key), "left_anti"))
-    change.replace(table, updates, runs)
+    unchanged = change.read(table, runs).join(updates, list(key), "left_anti")
+    change.replace(table, updates.unionByName(unchanged), runs)
 
 
 def accumulate(change: Change, table: str, runs: Sequence[Run], rows: DataFrame, **merges: str) -> DataFrame:
@@ -73,8 +72,6 @@ def accumulate(change: Change, table: str, runs: Sequence[Run], rows: DataFrame,
     a watermark, such a table costs nothing for the runs that a delivery does not touch.
     """
     key = [column for column in rows.columns if column not in merges]
-    if change.runs(table):
-        rows = rows.unionByName(change.read(table, runs))
     totals = named(**{column: f"{merge}({column})" for column, merge in merges.items()})
-    change.replace(table, rows.groupBy(*key).agg(*totals), runs)
+    change.replace(table, rows.unionByName(change.read(table, runs)).groupBy(*key).agg(*totals), runs)
     return change.read(table, runs)

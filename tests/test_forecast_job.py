@@ -85,6 +85,10 @@ def test_unknown_keys_publish_nothing_and_the_next_attempt_starts_afresh(spark,
     forecast.process_feed(store, feed)
     assert tuples(store.read("wind_series"), "cell_id") == [(8,)] * 3
 
+    set_grid(store, 9)
+    forecast.process_feed(store, feed, again=True)
+    assert tuples(store.read("wind_series"), "cell_id") == [(9,)] * 3
+
 
 def test_the_stream_survives_a_failed_write_and_applies_late_corrections(store, land, monkeypatch):
     append = Change.append
