@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from galecast.domain import STEP_HOURS, STORM
 from galecast.functions.columns import derived, finite, named, struct
 from galecast.functions.geometry import distance_km
-from galecast.functions.times import hours_between, plus_hours
+from galecast.functions.times import EPOCH, hours_between, plus_hours
 from galecast.operators.risk import MAP_SQUARE
 
 # 2^14 registers give distinct counts a standard error of 0.8 percent.
@@ -19,12 +19,17 @@ _QUANTILE_ACCURACY = 2000
 
 
 def track_footprints(winds: DataFrame) -> DataFrame:
-    """Each track's peak wind at every cell it reaches, when that first occurs, and at how many times gale does."""
+    """Each track's peak wind at every cell it reaches, when that first occurs, and at how many times gale does.
+
+    A time is split into one of 64 steps and what is left, so regular times merge into a bit set before the shuffle.
+    """
+    step = f"int(bigint(valid_time - {EPOCH}) DIV {3600 * STEP_HOURS} & 63)"
     return (
-        winds.groupBy("track_id", "cell_id", "valid_time")
-        .agg(*named(rank="-max(value)"))
+        winds.withColumns(derived(step=step, rank="-value"))
+        .groupBy("track_id", "cell_id", *named(origin=plus_hours("valid_time", f"-step * {STEP_HOURS}")))
+        .agg(*named(peak="min(struct(rank, valid_time))", steps="bit_or(shiftleft(1L, step))"))
         .groupBy("track_id", "cell_id")
-        .agg(*named(peak="min(struct(rank, valid_time))", n_times="count(*)"))
+        .agg(*named(peak="min(peak)", n_times="sum(bit_count(steps))"))
         .selectExpr("track_id", "cell_id", "-peak.rank AS peak_wind", "peak.valid_time AS peak_time", "n_times")
     )
 
