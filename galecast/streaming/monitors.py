@@ -12,6 +12,7 @@ from galecast.functions.columns import named
 from galecast.functions.times import plus_hours
 from galecast.operators.ensemble import MEMBER_BIT, MEMBER_WORD, gale_winds, member_winds
 from galecast.operators.hazard import STORM_CELL
+from galecast.session import setting
 from galecast.sources.store import Change, Store, distinct_runs
 from galecast.streaming.sinks import accumulate, arrivals, upsert, write_stream
 
@@ -47,7 +48,13 @@ def watch_run_progress(
             f"if(size(arrived) = {size}, array_max(arrived), NULL) AS complete_at",
         )
     )
-    return write_stream(progress, store, table, lambda change, updated: upsert(change, table, updated, STORM), every)
+
+    def apply(change: Change, updated: DataFrame) -> None:
+        upsert(change, table, updated, STORM)
+
+    # A stream keeps the partition count it starts with, and every partition writes state files for every delivery.
+    with setting(store.spark, "spark.sql.shuffle.partitions", store.spark.sparkContext.defaultParallelism):
+        return write_stream(progress, store, table, apply, every)
 
 
 def watch_country_peaks(landing: str, store: Store, every: str | None = None, window_hours: int = 6) -> StreamingQuery:

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from galecast.session import build_session
+from galecast.session import build_session, setting
 from galecast.sources.store import Store
 from tests.awkward import write_awkward_tables
 
@@ -51,6 +51,5 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def no_broadcasts(spark):
     """Make every table count as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield
