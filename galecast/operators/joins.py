@@ -1,4 +1,4 @@
-"""Join strategies for joins that multiply rows.
+"""Join strategies, above all for joins that multiply rows.
 
 Spark sizes an exploded frame like its source and sizes tasks by their input. Left alone, it may broadcast the
 exploded side and run the whole expansion in one task. These helpers decide from checked sizes instead.
@@ -76,6 +76,16 @@ def expanding_join(probes: DataFrame, lookup: DataFrame, key: str, n_keys: int)
     return salted_join(probes, lookup, key, n_keys)
 
 
+def within_key_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Narrow a large table to the range of the keys that it is about to be joined with.
+
+    The range reaches the scan. A run's tracks are numbered and stored together, so it skips nearly all of an archive.
+    """
+    if fits_broadcast(rows):
+        return rows
+    return rows.where(F.col(key).between(*(wanted.selectExpr(f"{end}({key})").scalar() for end in ("min", "max"))))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on key columns in which null equals null. The result keeps the left side's keys."""
     renamed = {key: f"_right_{key}" for key in keys}

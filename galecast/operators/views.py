@@ -11,7 +11,7 @@ from galecast.functions.columns import finite, is_finite, named, strict_int
 from galecast.functions.times import epoch_seconds, in_runs
 from galecast.operators.ensemble import count_members, gale_winds, is_member
 from galecast.operators.hex_geometry import with_hex_cell
-from galecast.operators.joins import fits_broadcast
+from galecast.operators.joins import within_key_range
 
 
 def cell_exposures(exposure: DataFrame) -> DataFrame:
@@ -53,16 +53,9 @@ def latest_members(members: DataFrame, run: datetime | str | None = None) -> Dat
 
 
 def series_of(series: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The series rows of some tracks, with the tracks' columns in place of any of the same name.
-
-    A run's tracks are numbered together and stored together. So the range of the wanted ids, pushed down to the
-    scan, skips nearly all of a large archive.
-    """
-    rows = series.drop(*(set(tracks.columns) - {"track_id"}))
-    if not fits_broadcast(series):
-        first, last = (tracks.selectExpr(f"{end}(track_id)").scalar() for end in ("min", "max"))
-        rows = rows.where(F.col("track_id").between(first, last))
-    return rows.join(tracks, "track_id")
+    """The series rows of some tracks, with the tracks' columns in place of any of the same name."""
+    own = series.drop(*(set(tracks.columns) - {"track_id"}))
+    return within_key_range(own, tracks, "track_id").join(tracks, "track_id")
 
 
 def latest_intensity(

@@ -49,3 +49,9 @@ class Folder:
         self._files.mkdirs(path)
         self._files.deleteOnExit(path)
         return location
+
+    def discard_temporary(self) -> None:
+        """Remove this folder early if it came from `make_temporary` in this application, and otherwise do nothing."""
+        path = self._new_path(self.location)
+        if self._files.cancelDeleteOnExit(path):
+            self._files.delete(path, True)

@@ -1,15 +1,20 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from galecast.functions.columns import named
 from galecast.sources.folders import Folder
 
+_MADE_IN_SCOPE: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
+    """A new folder under `spark.checkpoint.dir` that lasts until its `scratch_scope` or the application ends."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -17,7 +22,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="galecast-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, shared).make_temporary(f"galecast-{label}")
+    folder = Folder(spark, shared).make_temporary(f"galecast-{label}")
+    _MADE_IN_SCOPE.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in a `with` block when it ends, so that a long-running job piles none up."""
+    made: list[str] = []
+    token = _MADE_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(token)
+        for folder in made:
+            Folder(spark, folder).discard_temporary()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from galecast.functions.columns import named
 from galecast.functions.times import Run
 from galecast.schemas import TABLES
-from galecast.sources.scratch import materialize
+from galecast.sources.scratch import materialize, scratch_scope
 from galecast.sources.store import Change, Store, distinct_runs
 
 BatchWriter = Callable[[Change, DataFrame], None]
@@ -25,12 +25,13 @@ def _apply_once(store: Store, job: str, apply: BatchWriter, batch: DataFrame, ba
     A replayed batch is still computed, since Spark commits a batch's state only once its rows have been consumed.
     """
     topic = f"stream_{job}"
-    with store.change() as change:
-        if change.notes(topic).get("batch_id") == batch_id:
+    progress = {"query_id": store.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), "batch_id": batch_id}
+    with scratch_scope(store.spark), store.change() as change:
+        if change.notes(topic) == progress:
             batch.write.format("noop").mode("append").save()
         else:
             apply(change, batch)
-            change.note(topic, {"batch_id": batch_id})
+            change.note(topic, progress)
 
 
 def write_stream(

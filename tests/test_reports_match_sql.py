@@ -22,6 +22,7 @@ SIZE_DEPENDENT = [
     "country_lookup",
     "latest_intensity",
     "warning_regions",
+    "run_reload",
 ]
 
 

@@ -45,6 +45,7 @@ def test_each_series_row_is_stored_once(store, deliver):
     deliver(ingest.load_series, "series_staging", [wind(1, 1), odd, wind(1, 1, 21.0)])
     assert store.read("wind_series").count() == 3
     assert tuples(store.read("rejected_series"), "track_id", "reason") == [(999, "unknown_track_id")]
+    assert store.snapshot().notes("stream_series")["query_id"]
 
 
 def test_the_latest_run_is_replaced_extended_or_left_alone(store, deliver):
