@@ -147,6 +147,7 @@ def report_command(store: Store, args: Arguments) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job. The first argument of each is the store."""
     parser = argparse.ArgumentParser(prog="galecast", description="Ensemble forecasts of tropical-cyclone wind risk.")
     commands = parser.add_subparsers(required=True, metavar="command")
 

@@ -7,6 +7,7 @@ from galecast.functions.columns import double, struct
 
 
 def is_position(lon: str = "lon", lat: str = "lat") -> str:
+    """True for coordinates on the globe, which rules out null and NaN."""
     return f"({lon} BETWEEN -180 AND 180 AND {lat} BETWEEN -90 AND 90)"
 
 

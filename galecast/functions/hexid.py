@@ -75,6 +75,7 @@ def descendant_count(cell: str, level: Level) -> str:
 
 
 def is_valid(cell: str) -> str:
+    """True for a number that keeps every rule of the id layout, at any resolution."""
     digits, unused = path(cell), _unused_digits(resolution(cell))
     sevens = f"{digits} & shiftright({digits}, 1) & shiftright({digits}, 2) & {_LOW_BIT_OF_EACH_DIGIT}"
     return (

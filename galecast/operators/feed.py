@@ -38,6 +38,7 @@ def _newest_per(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
+    """Each message once, however often it arrived."""
     return _newest_per(feed, ["message_id"])
 
 

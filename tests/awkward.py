@@ -97,9 +97,8 @@ def _feed(rng: random.Random) -> list[dict]:
         messages.append(
             message(len(messages) - 5, fixes, storm[0], number, at(run), storm_name=storm[1], received_at=late)
         )
-    stationary, opposite = [fix(0, 180.0, 15.0), fix(6, -180.0, 15.0)], [
-        fix(0, 10.3, -9.1), None, fix(12, -169.7, -9.1)
-    ]
+    stationary = [fix(0, 180.0, 15.0), fix(6, -180.0, 15.0)]
+    opposite = [fix(0, 10.3, -9.1), None, fix(12, -169.7, -9.1)]
     _spoil(rng, messages, 0.06, sid=[None, "07WX"], is_ensemble=[None], fixes=[None, [], [None], stationary[:1]])
     brief = message(102, [fix(12, 175.1, 12.3), fix(13, 175.2, 12.3)], "brf", run=at(12))
     return _with_copies(rng, [message(100, stationary, "sta"), message(101, opposite, "opp"), brief, *messages])

@@ -47,9 +47,8 @@ def test_from_raw_inputs_to_an_impact_map(spark, store, inputs, run):
     features = [
         json.loads(line) for (line,) in spark.read.text(run("report", "storm_impact", *options).strip()).collect()
     ]
-    assert [
-        (feature["properties"]["probability"], feature["properties"]["exposure"]) for feature in features
-    ] == [(0.04, 7)] * 3
+    properties = [feature["properties"] for feature in features]
+    assert [(found["probability"], found["exposure"]) for found in properties] == [(0.04, 7)] * 3
 
     for name in ("impacts", "repair", "refresh", "archive"):
         run(name)

@@ -4,7 +4,7 @@ import pytest
 from galecast.operators.quality import ConstraintViolation
 from galecast.plans import forecast
 from galecast.sources.store import Change, Store
-from galecast.streaming.ingest import ingest_forecasts
+from galecast.streaming.ingest import ingest_forecasts, ingested_tracks
 from tests.compare import assert_same_rows
 from tests.rows import arrow_table, at, fix, message, table, tuples
 
@@ -105,6 +105,7 @@ def test_the_stream_survives_a_failed_write_and_applies_late_corrections(store,
 
     ingest_forecasts(land(*MESSAGES), store).awaitTermination()
     assert store.read("track_feed").count() == 5
-    assert tuples(forecast.stored_tracks(store.snapshot()), "sid", "n_points", "n_winds") == [
-        ("01L", 5, 5), ("clm", 3, 0)
+    assert tuples(ingested_tracks(store.snapshot()), "sid", "message_id", "n_points", "n_winds") == [
+        ("01L", 5, 5, 5),
+        ("clm", 4, 3, 0),
     ]

@@ -135,9 +135,8 @@ def test_hexagon_impact_merges_the_cells_of_each_hexagon(spark, data_dir):
         exposures = {step["cell_id"]: step["exposure"] for step in group}
         assert row.intensity == pytest.approx(np.mean([step["wind"] for step in group]))
         assert row.probability == len({step["ensemble_no"] for step in group}) / 50
-        assert (row.n_cells, row.exposure or 0) == (
-            len(exposures), pytest.approx(sum(filter(None, exposures.values())))
-        )
+        assert row.n_cells == len(exposures)
+        assert (row.exposure or 0) == pytest.approx(sum(filter(None, exposures.values())))
 
 
 def test_assets_go_to_the_hexagon_around_them_and_none_is_lost(spark, awkward_dir):

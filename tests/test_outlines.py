@@ -14,6 +14,10 @@ from tests.rows import tuples
 AROUND_THE_GLOBE = (-360, 0, 360)
 
 
+def area(polygons) -> float:
+    return sum(signed_area(ring) for rings in polygons for ring in rings)
+
+
 def assert_well_formed(polygons):
     rings = [ring for polygon in polygons for ring in polygon]
     vertices = [(vertex["lon"], vertex["lat"]) for ring in rings for vertex in ring[:-1]]
@@ -34,9 +38,7 @@ def test_rings_enclose_exactly_the_selected_squares(selection, smooth):
     assert_well_formed(polygons)
     assert times_held(polygons, centres, AROUND_THE_GLOBE).tolist() == chosen.astype(int).tolist()
     if not smooth:
-        assert sum(signed_area(ring) for rings in polygons for ring in rings) == pytest.approx(
-            900 * chosen.sum(), rel=1e-4
-        )
+        assert area(polygons) == pytest.approx(900 * chosen.sum(), rel=1e-4)
 
 
 def test_corridor_outlines_lie_between_five_and_a_half_and_six_degrees(spark, data_dir):
@@ -74,9 +76,7 @@ def test_contours_enclose_exactly_the_squares_with_a_likely_enough_cell(spark, d
             polygons = [polygon for row in contours.pop((*storm, percent), []) for polygon in row["polygons"]]
             assert_well_formed(polygons)
             assert times_held(polygons, centres, AROUND_THE_GLOBE).tolist() == [centre in squares for centre in centres]
-            assert sum(signed_area(ring) for rings in polygons for ring in rings) == pytest.approx(
-                len(squares) / 4, rel=1e-4
-            )
+            assert area(polygons) == pytest.approx(len(squares) / 4, rel=1e-4)
     assert not contours
 
 
