@@ -53,6 +53,8 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     ends_word = ((mark == ord(",")) | (mark == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[marks] = ends_word | (_ASCII_SPACE[mark] & ~_MAY_BEGIN_SPACE[after])
+    # What follows a text's last byte belongs to the next text.
+    is_cut[bounds - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts, pa.string()), np.searchsorted(cuts, bounds)
