@@ -89,7 +89,7 @@ def _hinted(text: Column, part: Part) -> Column:
 
 
 def _may_report(text: Column, parts: Sequence[Part]) -> Column:
-    """Whether a text has a strong part, or a weak one together with a part that it needs."""
+    """Whether a text has a strong part, or two weak ones that need each other."""
 
     def holds(part: Part) -> Column:
         return _hinted(text, part) & text.rlike(part.pattern)
@@ -97,7 +97,7 @@ def _may_report(text: Column, parts: Sequence[Part]) -> Column:
     weak = [part for part in parts if part.needs]
     # A part with hints is tested first, which spares most texts any search.
     couples = (sorted([part, other], key=lambda side: "" in side.hints) for part, other in combinations(weak, 2))
-    linked = (holds(one) & holds(other) for one, other in couples if one.role in other.needs or other.role in one.needs)
+    linked = (holds(one) & holds(other) for one, other in couples if one.role in other.needs and other.role in one.needs)
     return reduce(or_, [*(holds(part) for part in parts if not part.needs), *linked], F.lit(False))
 
 
@@ -139,8 +139,9 @@ def _candidates(texts: DataFrame, parts: Sequence[Part]) -> DataFrame:
 
 
 def _linked(candidates: DataFrame, reach: int) -> DataFrame:
-    """The weak candidates with a part that they need at most `reach` characters away in their scope.
+    """The weak candidates with a partner at most `reach` characters away in their scope.
 
+    A partner has a role that the candidate needs, and is either strong or needs the candidate in turn.
     Both sides are cut into stretches, so a candidate only meets the few parts around it, however many its text has.
     """
 
@@ -153,6 +154,7 @@ def _linked(candidates: DataFrame, reach: int) -> DataFrame:
     complementary = F.expr(
         "weak.doc = partner.doc AND weak.scope = partner.scope AND weak.stretch = partner.stretch "
         "AND array_contains(weak.needs, partner.role) "
+        "AND (size(partner.needs) = 0 OR array_contains(partner.needs, weak.role)) "
         f"AND partner.span.start <= weak.span.end + {reach} AND weak.span.start <= partner.span.end + {reach}"
     )
     return weak.join(partners.hint("merge"), complementary, "left_semi")
