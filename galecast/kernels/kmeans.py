@@ -1,37 +1,56 @@
-"""Starting centres for one storm's scenarios, from a bounded number of its tracks."""
+"""Weighted summaries of a storm's tracks, and the starting centres of its scenarios."""
 
 import numpy as np
 import pyarrow as pa
 
 _RESTARTS = 4
-_MAX_STEPS = 300
 
 
-def _squared_distances(features: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((features[:, None] - centres) ** 2).sum(axis=2)
+def _weighted_points(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `features` in sorted order, each with its total `weight`."""
+    features = rows["features"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    points, places = np.unique(features, axis=0, return_inverse=True)
+    return points, np.bincount(places, rows["weight"].to_numpy())
 
 
-def _converged(features: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Lloyd's algorithm from k-means++ seeds (Arthur and Vassilvitskii 2007). Equal rows give fewer centres."""
-    centres = features[[random.integers(len(features))]]
-    while len(centres) < k and (gaps := _squared_distances(features, centres).min(axis=1)).any():
-        centres = np.vstack([centres, features[random.choice(len(features), p=gaps / gaps.sum())]])
-    groups = None
-    for _ in range(_MAX_STEPS):
-        nearest = _squared_distances(features, centres).argmin(axis=1)
-        if np.array_equal(nearest, groups):
-            break
-        groups = nearest
-        centres = np.array([features[groups == group].mean(axis=0) for group in np.unique(groups)])
-    return centres
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None] - centres) ** 2).sum(axis=2)
 
 
-def starting_centres(tracks: pa.Table, keys: list[str], k: int) -> pa.Table:
-    """One row with the group's keys, the best `centres` of a few restarts, and `n_seen`, the tracks they rest on."""
-    ordered = tracks.sort_by("track_id")
-    features = ordered["features"].combine_chunks().flatten().to_numpy().reshape(len(ordered), -1)
+def _group_means(points: np.ndarray, weights: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    _, groups = np.unique(groups, return_inverse=True)
+    totals = np.bincount(groups, weights)
+    return np.column_stack([np.bincount(groups, weights * axis) / totals for axis in points.T]), totals
+
+
+def summarise(rows: pa.Table, keys: list[str], size: int) -> pa.Table:
+    """At most `size` weighted means that stand for all the rows. Farthest-point seeds give any outlier its own."""
+    points, weights = _weighted_points(rows)
+    gaps, groups = np.full(len(points), np.inf), np.zeros(len(points), int)
+    for group in range(min(size, len(points))):
+        distances = _squared_distances(points, points[[gaps.argmax()]])[:, 0]
+        groups[distances < gaps] = group
+        gaps = np.minimum(gaps, distances)
+    means, totals = _group_means(points, weights, groups)
+    summary = rows.select(keys).slice(0, len(means))
+    return summary.append_column("features", pa.array(means.tolist())).append_column("weight", pa.array(totals))
+
+
+def _converged(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, list]:
+    """Lloyd's algorithm from k-means++ seeds (Arthur and Vassilvitskii 2007), until its cost stops falling."""
+    centres, odds = points[:0], weights
+    while len(centres) < k and odds.any():
+        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
+        odds = weights * _squared_distances(points, centres).min(axis=1)
+    least = np.inf
+    while (cost := weights @ (distances := _squared_distances(points, centres)).min(axis=1)) < least:
+        least, (centres, _) = cost, _group_means(points, weights, distances.argmin(axis=1))
+    return least, centres.tolist()
+
+
+def starting_centres(rows: pa.Table, keys: list[str], k: int) -> pa.Table:
+    """One row with the group's keys and the best `centres` of a few restarts. Equal rows give fewer than `k`."""
+    points, weights = _weighted_points(rows)
     random = np.random.default_rng(0)
-    trials = [_converged(features, k, random) for _ in range(_RESTARTS)]
-    best = min(trials, key=lambda centres: _squared_distances(features, centres).min(axis=1).sum())
-    row = tracks.select(keys).slice(0, 1)
-    return row.append_column("centres", pa.array([best.tolist()])).append_column("n_seen", pa.array([len(tracks)]))
+    _, best = min(_converged(points, weights, k, random) for _ in range(_RESTARTS))
+    return rows.select(keys).slice(0, 1).append_column("centres", pa.array([best]))

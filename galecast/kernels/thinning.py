@@ -1,71 +1,84 @@
-"""Line simplification with the fewest vertices (Imai and Iri 1988; Chan and Chin 1996), for many tracks at once."""
+"""Line simplification with the fewest vertices (Imai and Iri 1988; Chan and Chin 1996), for many tracks at once.
+
+The result is a shortest path along the shortcuts that pass near all the points they skip. It is found breadth first,
+with shortcuts worked out as they are needed, so memory grows only linearly with the length of a track.
+"""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-# A longer track is simplified in pieces of this many points, which bounds the memory of a task.
-PIECE_POINTS = 1024
+_PAIRS_AT_ONCE = 1 << 18
+_FIRST_LOOK_AHEAD = 16
 _ROUNDING_MARGIN = 1e-9
 
 
-def _ray_shortcuts(points: np.ndarray, pieces: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs (i, j) of one piece for which the ray from i through j passes near all the points between them.
+def _ray_shortcuts(
+    points: np.ndarray, last: np.ndarray, starts: np.ndarray, tolerance: float, look_ahead: int = _FIRST_LOOK_AHEAD
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs (i, j) whose ray passes near all the points between them, and whether none of those lies beyond j.
 
-    Each point further than the tolerance from i narrows the wedge of directions that such a ray can have.
+    Each point further than the tolerance from i narrows the wedge of directions that such a ray can have. Starts whose
+    wedge is still open after `look_ahead` points look further.
     """
-    axis = np.zeros(len(points), dtype=complex)
-    low, high = np.full(len(points), -np.pi), np.full(len(points), np.pi)
-    pieces = np.append(pieces, -1)
-    starts, ends, active, span = [], [], np.arange(len(points)), 0
-    while len(active):
-        span += 1
-        active = active[pieces[active + span] == pieces[active]]
-        step = points[active + span] - points[active]
-        is_far, is_free = np.abs(step) > tolerance, axis[active] == 0
-        axis[active[is_far & is_free]] = step[is_far & is_free]
-        angle = np.angle(step * axis[active].conj())
-        fits = is_free | ((step != 0) & (low[active] <= angle) & (angle <= high[active]))
-        starts.append(active[fits])
-        ends.append(active[fits] + span)
-
-        narrowed, leeway = active[is_far], np.arcsin(tolerance / np.abs(step[is_far]))
-        low[narrowed] = np.maximum(low[narrowed], angle[is_far] - leeway)
-        high[narrowed] = np.minimum(high[narrowed], angle[is_far] + leeway)
-        active = active[low[active] <= high[active]]
-    return np.concatenate(starts), np.concatenate(ends)
+    at_once = max(_PAIRS_AT_ONCE // look_ahead, 1)
+    for some in (starts[first : first + at_once, None] for first in range(0, len(starts), at_once)):
+        ahead = some + np.arange(1, look_ahead + 1)
+        steps = points[np.minimum(ahead, last[some])] - points[some]
+        lengths = np.abs(steps)
+        is_far = lengths > tolerance
+        angles = np.angle(steps * np.take_along_axis(steps, is_far.argmax(axis=1, keepdims=True), axis=1).conj())
+        leeway = np.where(is_far, np.arcsin(tolerance / np.where(is_far, lengths, np.inf)), np.inf)
+        low, high = np.maximum.accumulate(angles - leeway, axis=1), np.minimum.accumulate(angles + leeway, axis=1)
+        fits = (ahead <= last[some]) & (low <= angles) & (angles <= high) & ((lengths > 0) | np.isinf(low))
+        is_furthest = lengths >= np.maximum.accumulate(lengths * is_far, axis=1)
+        yield np.broadcast_to(some, fits.shape)[fits], ahead[fits], is_furthest[fits]
+
+        is_open = (low <= high)[:, -1] & (ahead < last[some])[:, -1]
+        yield from _ray_shortcuts(points, last, some[is_open, 0], tolerance, 4 * look_ahead)
+
+
+def _pass_near_all(points: np.ndarray, starts: np.ndarray, ends: np.ndarray, tolerance: float) -> np.ndarray:
+    """Which of some ray shortcuts also fit as segments: all skipped points beyond the end are near the end."""
+    fits, active, skipped = np.ones(len(starts), bool), np.arange(len(starts)), 1
+    while len(active := active[fits[active] & (ends[active] - skipped > starts[active])]):
+        end = points[ends[active]]
+        offsets = points[ends[active] - skipped] - end
+        fits[active] = (np.abs(offsets) <= tolerance) | ((offsets * (end - points[starts[active]]).conj()).real <= 0)
+        skipped += 1
+    return fits
 
 
 def fewest_points(points: np.ndarray, is_first: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which points to keep: the shortest path through each piece along shortcuts that fit from both ends."""
-    n, pieces = len(points), is_first.cumsum()
-    forward = _ray_shortcuts(points, pieces, tolerance)
-    backward = [n - 1 - places for places in _ray_shortcuts(points[::-1], pieces[::-1], tolerance)]
-    both = np.intersect1d(forward[0] * n + forward[1], backward[1] * n + backward[0], assume_unique=True)
-    starts, ends = np.divmod(both, n)
-
-    previous = np.where(is_first, np.arange(n), -1)
-    while len(starts):
-        usable = previous[starts] >= 0
-        np.maximum.at(previous, ends[usable], starts[usable])
-        starts, ends = starts[previous[ends] < 0], ends[previous[ends] < 0]
-
-    keep, cursor = np.zeros(n, dtype=bool), np.flatnonzero(np.roll(is_first, -1))
+    """Which points of consecutive whole tracks to keep."""
+    lasts = np.flatnonzero(np.roll(is_first, -1))
+    last, previous = lasts[is_first.cumsum() - 1], np.where(is_first, np.arange(len(points)), -1)
+    front, is_settled = np.flatnonzero(is_first), is_first.copy()
+    while len(front := front[~is_settled[last[front]]]):
+        reached = []
+        for starts, ends, fits in _ray_shortcuts(points, last, front, tolerance):
+            starts, ends, fits = (column[~is_settled[ends]] for column in (starts, ends, fits))
+            fits[~fits] = _pass_near_all(points, starts[~fits], ends[~fits], tolerance)
+            reached.append(np.unique(ends[fits & (previous[ends] < 0)]))
+            np.maximum.at(previous, ends[fits], starts[fits])
+        front = np.concatenate(reached)
+        is_settled[front] = True
+
+    keep, cursor = np.zeros(len(points), dtype=bool), lasts
     while not keep[cursor].all():
         keep[cursor] = True
         cursor = previous[cursor]
     return keep
 
 
-def _piece_starts(rows: pa.RecordBatch) -> np.ndarray:
-    tracks, places = rows["track_id"].to_numpy(), np.arange(len(rows))
-    track_start = np.maximum.accumulate(np.where(tracks != np.roll(tracks, 1), places, 0))
-    return (places - track_start) % PIECE_POINTS == 0
+def _track_starts(rows: pa.RecordBatch) -> np.ndarray:
+    tracks = rows["track_id"].to_numpy()
+    return np.append(True, tracks[1:] != tracks[:-1])
 
 
 def _thin(rows: pa.RecordBatch, tolerance: float) -> pa.RecordBatch:
-    lon, is_first = rows["lon"].to_numpy(), _piece_starts(rows)
+    lon, is_first = rows["lon"].to_numpy(), _track_starts(rows)
     turns = np.rint(np.diff(lon, prepend=lon[0]) / 360).cumsum()
     turns -= turns[is_first][is_first.cumsum() - 1]
     points = lon - 360 * turns + 1j * rows["lat"].to_numpy()
@@ -73,11 +86,11 @@ def _thin(rows: pa.RecordBatch, tolerance: float) -> pa.RecordBatch:
 
 
 def thin_tracks(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
-    """Simplify points sorted by track and time. A batch's last piece waits, as the next batch may continue it."""
+    """Simplify points sorted by track and time. A batch's last track waits, as the next batch may continue it."""
     waiting = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*waiting, batch])
-        cut = int(np.flatnonzero(_piece_starts(rows))[-1])
+        cut = int(np.flatnonzero(_track_starts(rows))[-1])
         waiting = [rows.slice(cut)]
         if cut:
             yield _thin(rows.slice(0, cut), tolerance)

@@ -1,6 +1,6 @@
 """Small statistical models learned from the archive.
 
-Spark reduces the training rows to sufficient statistics of a fixed greatest size. Only those are collected, and each
+Spark reduces the training rows to sufficient statistics that do not grow with them. Only those are collected, and each
 fit returns its model as a formula that Spark applies to any number of rows. Without training rows it gives null.
 """
 
@@ -15,13 +15,17 @@ from galecast.operators.hazard import STORM_CELL
 
 NO_MODEL = "double(NULL)"
 
-# Lead times are pooled by time step, and all beyond 15 days share the last pool.
-_LAST_LEAD_STEP = 15 * 24 // STEP_HOURS
-_LEAD_STEP = f"int(least(ceil(lead_hours / {STEP_HOURS}), {_LAST_LEAD_STEP}))"
+# Lead times are pooled by time step, so the length of the forecasts bounds the number of pools.
+_LEAD_STEP = f"ceil(lead_hours / {STEP_HOURS})"
 # Errors are pooled in classes one percent wide, of which fewer than a thousand reach around the globe.
 _CLASSES_PER_LOG_KM = 100
 _RIDGE = 1.0
-_NEWTON_STEPS = 100
+_NEWTON_STEPS = 200
+_SETTLED_LOG_ODDS = 1e-7
+
+
+class NotSettled(ArithmeticError):
+    """An iterative fit used up its steps without converging."""
 
 
 def with_held_out(rows: DataFrame, id_column: str, one_in: int = 5) -> DataFrame:
@@ -74,21 +78,21 @@ def fit_cone(errors: DataFrame, coverage: float = 2 / 3) -> str:
     counts = np.array(errors.groupBy(*named(step=_LEAD_STEP, error_class=error_class)).count().collect())
     if not len(counts):
         return NO_MODEL
-    histograms = np.zeros((_LAST_LEAD_STEP + 1, counts[:, 1].max() + 1))
-    histograms[counts[:, 0], counts[:, 1]] = counts[:, 2]
+    steps, rows = np.unique(counts[:, 0], return_inverse=True)
+    histograms = np.zeros((len(steps), counts[:, 1].max() + 1))
+    histograms[rows, counts[:, 1]] = counts[:, 2]
 
-    def radius(steps: list[int]) -> float:
-        cumulative = histograms[steps].sum(axis=0).cumsum()
+    def radius(pool: list[int]) -> float:
+        cumulative = histograms[pool].sum(axis=0).cumsum()
         return np.expm1(np.searchsorted(cumulative, coverage * cumulative[-1]) / _CLASSES_PER_LOG_KM)
 
     pools: list[list[int]] = []
-    for step in np.unique(counts[:, 0]):
-        pools.append([step])
-        while len(pools) > 1 and radius(pools[-2]) > radius(pools[-1]):
+    for row in range(len(steps)):
+        pools.append([row])
+        while len(pools) > 1 and radius(pools[-2]) >= radius(pools[-1]):
             pools[-2:] = [pools[-2] + pools[-1]]
-    seen = {step: radius(pool) for pool in pools for step in pool}
-    radii = np.interp(np.arange(_LAST_LEAD_STEP + 1), list(seen), list(seen.values()))
-    return f"get(array({', '.join(map(double, radii))}), {_LEAD_STEP})"
+    cases = " ".join(f"WHEN {_LEAD_STEP} <= {steps[pool[-1]]} THEN {double(radius(pool))}" for pool in pools)
+    return f"CASE {cases} ELSE {double(radius(pools[-1]))} END"
 
 
 def gale_outcomes(series: DataFrame, members: DataFrame, size: int = ENSEMBLE_SIZE) -> DataFrame:
@@ -118,14 +122,17 @@ def _logistic_weights(design: np.ndarray, hits: np.ndarray, trials: np.ndarray)
         slope = design.T @ (hits - trials * chance) - _RIDGE * weights
         curvature = (design.T * trials * chance * (1 - chance)) @ design + _RIDGE * np.eye(len(weights))
         step = np.linalg.solve(curvature, slope)
-        weights += step / max(1.0, np.abs(design @ step).max())
-    return weights
+        change = np.abs(design @ step).max()
+        weights += step / max(1.0, change)
+        if change < _SETTLED_LOG_ODDS:
+            return weights
+    raise NotSettled(f"The calibration still changed after {_NEWTON_STEPS} steps")
 
 
 def fit_calibration(outcomes: DataFrame, size: int = ENSEMBLE_SIZE) -> str:
     """The chance of `observed` by logistic regression on the ensemble's log-odds, the lead time and their product."""
-    agreeing = f"least(n_members, {size})"
-    odds, lead = f"ln(({agreeing} + 1) / ({size} - {agreeing} + 1))", f"ln({_LEAD_STEP} * {STEP_HOURS} / 24)"
+    odds = f"ln((n_members + 1) / (greatest({size} - n_members, 0) + 1))"
+    lead = f"ln({_LEAD_STEP} * {STEP_HOURS} / 24)"
     features = ["1D", odds, lead, f"{odds} * {lead}"]
     table = sorted(
         outcomes.groupBy(*named(features=f"array({', '.join(features)})"))

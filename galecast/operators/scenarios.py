@@ -8,12 +8,14 @@ from galecast.domain import STORM
 from galecast.functions.columns import derived, evaluated_once, named, none_null, struct
 from galecast.functions.geometry import unit_vector
 from galecast.functions.times import plus_hours
-from galecast.kernels.kmeans import starting_centres
+from galecast.kernels.kmeans import starting_centres, summarise
 from galecast.operators.joins import spread
+from galecast.operators.models import NotSettled
 from galecast.operators.tracks import IS_POINT
 from galecast.sources.scratch import materialize, materialize_counted
 
-_MAX_STEPS = 100
+# Each level of summaries has about this many times fewer rows than the one below.
+_SHRINKAGE = 16
 # A storm has settled when fewer than one track in this many would change its group.
 _SETTLED_ONE_IN = 200
 
@@ -64,29 +66,36 @@ def _lloyd_step(tracks: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
-def cluster_tracks(features: DataFrame, k: int = 3, pilot_tracks: int = 500) -> DataFrame:
+def _seed_centres(tracks: DataFrame, k: int, task_tracks: int) -> DataFrame:
+    """Starting centres from all the tracks of each storm, which are condensed in blocks until they fit in one task."""
+    rows, size = tracks.selectExpr(*STORM, "features", "1D AS weight"), max(task_tracks // _SHRINKAGE, k)
+    while not (crowded := rows.groupBy(*STORM).count().where(f"count > {task_tracks}")).isEmpty():
+        block = f"pmod(xxhash64(features), ceil(count / {task_tracks}))"
+        merged = rows.join(crowded, STORM).groupBy(*STORM, "features", *named(block=block)).agg(*named(weight="sum(weight)"))
+        blocks = spread(merged, *STORM, "block").groupBy(*STORM, "block")
+        summaries = blocks.applyInArrow(lambda group: summarise(group, STORM, size), rows.schema.toNullable())
+        rows = materialize(rows.join(crowded, STORM, "left_anti").unionByName(summaries))
+    schema = "basetime timestamp_ntz, sid string, centres array<array<double>>"
+    return spread(rows, *STORM).groupBy(*STORM).applyInArrow(lambda group: starting_centres(group, STORM, k), schema)
+
+
+def cluster_tracks(features: DataFrame, k: int = 3, task_tracks: int = 8192, max_steps: int = 100) -> DataFrame:
     """Put every track into one of its storm's `k` scenarios at most, named by their least track id.
 
-    Each storm's centres are first fitted in one task to at most `pilot_tracks` of its tracks, which for an ordinary
-    ensemble is all of them. For larger storms, distributed steps over all their tracks follow until they settle.
+    Every track weighs in the starting centres, and no task holds much more than `task_tracks` of them. Distributed
+    steps over all tracks follow until each storm has settled; if one has not after `max_steps`, this raises.
     """
-    tracks = materialize(features)
-    draw = "row_number() OVER (PARTITION BY basetime, sid ORDER BY xxhash64(track_id))"
-    pilot = (
-        spread(tracks.withColumns(derived(draw=draw)).where(f"draw <= {pilot_tracks}"), *STORM)
-        .groupBy(*STORM)
-        .applyInArrow(
-            lambda group: starting_centres(group, STORM, k),
-            "basetime timestamp_ntz, sid string, centres array<array<double>>, n_seen bigint",
-        )
-        .selectExpr(*STORM, "centres", f"n_seen = {pilot_tracks} AS is_open")
-    )
-    centres, n_open = materialize_counted(pilot, "is_open")
-    for _ in range(_MAX_STEPS):
-        if not n_open:
-            break
+    if task_tracks < 4 * k:
+        raise ValueError(f"Summaries of {k} scenarios need tasks of at least {4 * k} tracks")
+    tracks = materialize(features.where(none_null(*STORM)))
+    centres = materialize(_seed_centres(tracks, k, task_tracks)).withColumns(derived(is_open="true"))
+    for _ in range(max_steps):
         stepped = _lloyd_step(tracks, centres.where("is_open"))
         centres, n_open = materialize_counted(centres.where("NOT is_open").unionByName(stepped), "is_open")
+        if not n_open:
+            break
+    else:
+        raise NotSettled(f"Some storms' scenarios still changed after {max_steps} steps")
 
     grouped = tracks.join(centres, STORM).select("track_id", *STORM, evaluated_once(number=_nearest("centres")))
     groups = (

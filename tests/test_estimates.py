@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from galecast.operators.models import fit_calibration, fit_cone, fit_radius
+from galecast.operators.models import NotSettled, fit_calibration, fit_cone, fit_radius
 from galecast.queries import footprints, models
 from galecast.queries.sql_parts import WINDS
 from galecast.queries.tracks import POSITION_ERRORS_SQL
@@ -91,3 +91,18 @@ def test_models_learn_nothing_from_no_rows_and_something_from_one(spark, fit):
     )
     unlearned, learned = row.selectExpr(fit(row.where("false")), fit(row)).first()
     assert unlearned is None and 0 < learned < 100
+
+
+def test_the_cone_keeps_growing_at_long_lead_times(spark):
+    errors = spark.range(3, 663, 3).selectExpr("double(id) AS lead_hours", "double(id) AS error_km")
+    leads, radii = np.array(errors.selectExpr("lead_hours", fit_cone(errors)).collect()).T
+    np.testing.assert_allclose(radii, leads, rtol=0.02)
+
+
+def test_calibration_tells_long_lead_times_apart_or_says_that_it_did_not_settle(spark, monkeypatch):
+    outcomes = spark.range(4000).selectExpr("if(id % 2 = 0, 400, 4000) AS lead_hours", "25 AS n_members", "id % 2 = 0 AS observed")
+    chance = dict(outcomes.selectExpr("lead_hours", fit_calibration(outcomes)).distinct().collect())
+    assert chance[400] > 0.9 > 0.1 > chance[4000]
+    monkeypatch.setattr("galecast.operators.models._NEWTON_STEPS", 1)
+    with pytest.raises(NotSettled):
+        fit_calibration(outcomes)

@@ -1,5 +1,7 @@
 import numpy as np
+import pytest
 
+from galecast.operators.models import NotSettled
 from galecast.operators.scenarios import cluster_tracks
 from galecast.queries.sql_parts import POINTS
 from galecast.queries.tracks import track_scenarios
@@ -39,10 +41,23 @@ def test_scenarios_of_stored_storms(spark, data_dir):
     assert_good_scenarios(track_scenarios(spark, data_dir).collect(), features)
 
 
-def test_a_storm_larger_than_its_pilot_settles_over_all_its_tracks(spark):
-    random = np.random.default_rng(4)
-    storms = {"big": random.normal(size=(900, 2)) * (3, 1), "same": np.ones((50, 2)), "one": np.ones((1, 2))}
+def tracks_of(spark, **storms: np.ndarray):
     labelled = [(sid, place) for sid, places in storms.items() for place in places]
     rows = [(track_id, RUN, sid, place.tolist()) for track_id, (sid, place) in enumerate(labelled)]
     tracks = spark.createDataFrame(rows, "track_id long, basetime timestamp_ntz, sid string, features array<double>")
-    assert_good_scenarios(cluster_tracks(tracks, pilot_tracks=20).collect(), {row[0]: row[3] for row in rows})
+    return tracks, {row[0]: row[3] for row in rows}
+
+
+def test_a_storm_larger_than_a_task_settles_over_all_its_tracks_or_says_so(spark):
+    cloud = np.random.default_rng(4).normal(size=(900, 2)) * (3, 1)
+    tracks, features = tracks_of(spark, big=cloud, same=np.ones((50, 2)), one=np.ones((1, 2)))
+    assert_good_scenarios(cluster_tracks(tracks, task_tracks=20).collect(), features)
+    with pytest.raises(NotSettled):
+        cluster_tracks(tracks, task_tracks=20, max_steps=1)
+
+
+@pytest.mark.parametrize("task_tracks", [100, 8192])
+def test_a_few_distant_tracks_get_their_own_scenario(spark, task_tracks):
+    tracks, _ = tracks_of(spark, storm=np.repeat([[0.0, 1.0], [1.0, 0.0]], [4995, 5], axis=0))
+    found = cluster_tracks(tracks, task_tracks=task_tracks).select("scenario", "share").distinct()
+    assert sorted(found.collect()) == [(0, 0.999), (4995, 0.001)]

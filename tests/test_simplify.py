@@ -1,9 +1,10 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from galecast.kernels.thinning import PIECE_POINTS, fewest_points, thin_tracks
+from galecast.kernels.thinning import fewest_points, thin_tracks
 from galecast.queries.sql_parts import POINTS
 from galecast.queries.tracks import simplify_tracks
 from tests.brute import distance_to_segment, grouped, planar_line
@@ -36,12 +37,20 @@ def test_fewest_points_even_with_loops_and_stops(positions):
 
 
 def test_batch_borders_do_not_matter():
-    steps = np.arange(3 * PIECE_POINTS)
+    steps = np.arange(3072)
     rows = pa.table({"track_id": np.minimum(steps // 70, 9), "lon": (steps / 5) % 360 - 180, "lat": np.sin(steps / 9)})
     whole, cut = (pa.Table.from_batches(thin_tracks(iter(rows.to_batches(size)), 0.1)) for size in (len(rows), 333))
     assert whole.equals(cut)
 
 
+@pytest.mark.parametrize(("n_points", "corners"), [(1026, [0, 1025]), (200_000, [0, 199_999]), (5001, [0, 2500, 5000])])
+def test_long_tracks_keep_only_their_corners(n_points, corners):
+    steps = np.arange(n_points)
+    lat = np.interp(steps, corners, [0, 80, 0][: len(corners)])
+    rows = pa.table({"track_id": 0 * steps, "step": steps, "lon": (100 + 150 * steps / n_points + 180) % 360 - 180, "lat": lat})
+    assert pa.Table.from_batches(thin_tracks(iter(rows.to_batches(999)), 0.001))["step"].to_pylist() == corners
+
+
 def test_stored_tracks_keep_their_shape_with_the_fewest_points(spark, data_dir):
     tracks = grouped(
         answer(data_dir, f"WITH {POINTS} SELECT * FROM points ORDER BY valid_time").to_pylist(), "track_id"
