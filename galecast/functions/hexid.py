@@ -59,6 +59,11 @@ def ancestor(cell: str, level: Level) -> str:
     return f"({cell} & ~{15 << 52}L | shiftleft(bigint({level}), 52) | {_unused_digits(level)})"
 
 
+def child(parent: str, level: int, last_digit: str) -> str:
+    """The cell at a resolution whose path is its parent's and one more digit."""
+    return f"({parent} + {1 << 52}L - shiftleft(7L - {last_digit}, {_unused_bits(level)}))"
+
+
 def lineage(cell: str, level: int) -> str:
     """An array of a cell of resolution `level` and all its ancestors."""
     return "array(" + ", ".join(ancestor(cell, coarser) for coarser in range(level + 1)) + ")"

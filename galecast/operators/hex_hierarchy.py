@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from galecast.domain import HEX_RESOLUTION
 from galecast.functions import hexid
-from galecast.functions.columns import derived, evaluated_once, named
+from galecast.functions.columns import derived, evaluated_once, is_finite, named
 from galecast.operators.joins import broadcast_if_small
 from galecast.operators.numbering import number_rows
+from galecast.sources.scratch import materialize
 
 _IDS_PER_TASK = 20_000_000
+_HAS_CENTRE = f"({is_finite('lon')} AND {is_finite('lat')})"
 
 
 def parse_ids(rows: DataFrame, text: str = "idx") -> DataFrame:
@@ -44,16 +46,17 @@ def delivered_ids(delivery: DataFrame, resolution: int = HEX_RESOLUTION) -> Data
 
 
 def delivered_cells(delivery: DataFrame, resolution: int = HEX_RESOLUTION) -> DataFrame:
-    """Each valid cell of a delivered list once, at the least of the centres given for it."""
-    cells = _of_resolution(delivery, resolution).groupBy("cell_id").agg(*named(at="min(struct(lon, lat))"))
-    return cells.selectExpr("cell_id", "at.*")
+    """Each valid cell of a delivered list once, at the least of the finite centres given for it."""
+    placed = _of_resolution(delivery.where(_HAS_CENTRE), resolution)
+    return placed.groupBy("cell_id").agg(*named(at="min(struct(lon, lat))")).selectExpr("cell_id", "at.*")
 
 
 def rejected_ids(delivery: DataFrame, resolution: int = HEX_RESOLUTION) -> DataFrame:
     """The rows of a delivered list that name no cell of the grid, with the `reason`."""
     reason = (
         "CASE WHEN cell_id IS NULL THEN 'invalid_id'"
-        f" WHEN {hexid.resolution('cell_id')} != {resolution} THEN 'other_resolution' END"
+        f" WHEN {hexid.resolution('cell_id')} != {resolution} THEN 'other_resolution'"
+        f" WHEN {_HAS_CENTRE} IS NOT TRUE THEN 'no_centre' END"
     )
     return parse_ids(delivery).select(*delivery.columns, evaluated_once(reason=reason)).where("reason IS NOT NULL")
 
@@ -85,16 +88,32 @@ def delivery_progress(world: DataFrame, delivered: DataFrame) -> DataFrame:
 def compact(cells: DataFrame, keys: Sequence[str] = (), resolution: int = HEX_RESOLUTION) -> DataFrame:
     """Per key, the fewest ids of mixed resolution that stand for a set of distinct cells, with their `n_cells`.
 
-    An ancestor is full if it counts as many cells as can lie under it, so all levels take one aggregation. A full
-    cell stays unless all its siblings are full too.
+    Cells are first merged into one bit set per parent, which settles those with a missing sibling. An ancestor is full
+    if it counts as many cells as can lie under it, so all other levels take one aggregation. A full cell stays unless
+    all its siblings are full too.
     """
+    if resolution == 0:
+        return cells.selectExpr(*keys, "cell_id", "1L AS n_cells")
     level = hexid.resolution("cell_id")
     siblings = f"count(*) OVER (PARTITION BY {', '.join([*keys, 'level', 'parent'])})"
-    return (
-        cells.selectExpr(*keys, f"explode({hexid.lineage('cell_id', resolution)}) AS cell_id")
+    is_full = f"n_cells = {hexid.descendant_count('cell_id', resolution)}"
+    families = materialize(
+        cells.selectExpr(*keys, f"{hexid.ancestor('cell_id', resolution - 1)} AS parent", "cell_id AS child")
+        .groupBy(*keys, *named(cell_id="parent"))
+        .agg(*named(n_cells="count(*)", digits=f"bit_or(shiftleft(1, int({hexid.digit('child', resolution)})))"))
+    )
+    single = (
+        families.where(f"NOT ({is_full})")
+        .withColumns(derived(digit="explode(sequence(0L, 6L))"))
+        .where("getbit(digits, int(digit)) = 1")
+        .selectExpr(*keys, f"{hexid.child('cell_id', resolution, 'digit')} AS cell_id", "1L AS n_cells")
+    )
+    return single.unionByName(
+        families.where(is_full)
+        .selectExpr(*keys, "n_cells", f"explode({hexid.lineage('cell_id', resolution - 1)}) AS cell_id")
         .groupBy(*keys, "cell_id")
-        .agg(*named(n_cells="count(*)"))
-        .where(f"n_cells = {hexid.descendant_count('cell_id', resolution)}")
+        .agg(*named(n_cells="sum(n_cells)"))
+        .where(is_full)
         .withColumns(derived(level=level, parent=hexid.ancestor("cell_id", "greatest(level - 1, 0)")))
         .withColumns(derived(siblings=siblings))
         .where(f"level = 0 OR siblings < {hexid.descendant_count('parent', 'level')}")
@@ -102,6 +121,25 @@ def compact(cells: DataFrame, keys: Sequence[str] = (), resolution: int = HEX_RE
     )
 
 
+def describe_covers(cells: DataFrame, countries: DataFrame, resolution: int = HEX_RESOLUTION) -> DataFrame:
+    """A whole grid in compact form: the countries' covers, and the cells in no country compacted likewise.
+
+    Each `idx` comes with the number of cells under it, of those with a distance to coast, and the least one's columns.
+    """
+    listed = countries.selectExpr("country_id AS cover_country", "explode(cover) AS idx")
+    entries = listed.selectExpr("cover_country", f"{hexid.from_clean_text('idx')} AS entry").unionByName(
+        compact(cells.where("country_id IS NULL"), (), resolution).selectExpr("cell_id AS entry"), allowMissingColumns=True
+    )
+    least = {column: f"min_by({column}, cell_id)" for column in ("lon", "lat", "dist_coast", "country_id")}
+    return (
+        cells.withColumns(derived(entry=f"explode({hexid.lineage('cell_id', resolution)})"))
+        .join(broadcast_if_small(entries), "entry")
+        .groupBy("cover_country", "entry")
+        .agg(*named(n_cells="count(*)", n_with_dist="count(dist_coast)", **least))
+        .selectExpr("cover_country", f"{hexid.to_text('entry')} AS idx", "n_cells", "n_with_dist", *least)
+    )
+
+
 def covers(fills: DataFrame, key: str, resolution: int = HEX_RESOLUTION) -> DataFrame:
     """Each key's compacted `cover` as sorted text. Its length grows with the border, not with the area."""
     cover = f"sort_array(collect_list({hexid.to_text('cell_id')}))"
@@ -117,7 +155,7 @@ def countries_by_cover(cells: DataFrame, countries: DataFrame, resolution: int =
     )
     return (
         cells.selectExpr("cell_id", f"explode({hexid.lineage('cell_id', resolution)}) AS entry_id")
-        .join(broadcast_if_small(entries, growth=4), "entry_id")
+        .join(broadcast_if_small(entries), "entry_id")
         .groupBy("cell_id", "country_id", "iso_a3")
         .agg(*named(matched_id="max(entry_id)"))
     )

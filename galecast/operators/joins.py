@@ -5,83 +5,122 @@ exploded side and run the whole expansion in one task. These helpers decide from
 """
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from galecast.functions.columns import derived, named
+from galecast.sources.scratch import materialize_observed
 
 TASK_BYTES = 128 << 20
-MAX_TASKS_PER_CORE = 16
 LANE_ROWS = 5_000
-MAX_BROADCAST_KEYS = 500_000
+LANES_PER_TASK = 16
+
+# Spark holds its broadcast threshold against compressed sizes. Unpacked rows may be this many times larger.
+_UNPACKED_ALLOWANCE = 4
 
 
 def source_bytes(rows: DataFrame) -> int:
-    """Total size of the sources that a frame reads. A source of unknown size counts as huge."""
+    """Total size of the sources that a frame reads, as far as Spark knows it."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(position).stats().sizeInBytes()) for position in range(leaves.size()))
+    sizes = (int(leaves.apply(position).stats().sizeInBytes()) for position in range(leaves.size()))
+    return sum(size for size in sizes if size < unknown)
 
 
-def fits_broadcast(rows: DataFrame, growth: float = 1) -> bool:
-    """Whether the frame's sources, grown by a factor, stay within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return source_bytes(rows) * growth <= limit
+def _value_bytes(value: str, kind: T.DataType) -> str:
+    """Formula for what a value takes in Spark's row format: a word, and behind it anything of variable length."""
+    if isinstance(kind, T.StructType):
+        return f"16 + {_fields_bytes(kind, f'{value}.')}"
+    if isinstance(kind, T.ArrayType):
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {_value_bytes('item', kind.elementType)}), 8)"
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    return "8"
 
 
-def broadcast_if_small(rows: DataFrame, growth: float = 1) -> DataFrame:
-    """Mark a join side for broadcast if it passes the size check, and otherwise for a sort-merge join."""
-    return F.broadcast(rows) if fits_broadcast(rows, growth) else rows.hint("merge")
+def _fields_bytes(fields: T.StructType, prefix: str = "") -> str:
+    return " + ".join(["8L", *(_value_bytes(f"{prefix}`{field.name}`", field.dataType) for field in fields)])
 
 
-def task_count(rows: DataFrame, growth: float = 1) -> int:
-    """Enough tasks to use every core, and more when the work on the sources would make them long.
+def _may_broadcast(spark: SparkSession, n_bytes: int | None) -> bool:
+    return (n_bytes or 0) <= _UNPACKED_ALLOWANCE * spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the frame's own rows are small enough to broadcast. This computes them, so they should be cheap."""
+    return _may_broadcast(rows.sparkSession, rows.selectExpr(f"sum({_fields_bytes(rows.schema)})").first()[0])
+
+
+def _written_join_side(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict]:
+    written, found = materialize_observed(rows, n_bytes=f"sum({_fields_bytes(rows.schema)})", **totals)
+    return F.broadcast(written) if _may_broadcast(rows.sparkSession, found["n_bytes"]) else written.hint("merge"), found
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Write a join side while measuring it, and mark it for broadcast if it is small, else for a sort-merge join."""
+    return _written_join_side(rows)[0]
+
+
+def _whole_waves(spark: SparkSession, n_tasks: float) -> int:
+    """At least so many tasks, in a multiple of the cores.
 
     It is never the session's own number of shuffle partitions: Spark would drop such a repartitioning after a
     shuffle on the same keys, and then merge that shuffle's small partitions into one task.
     """
-    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    count = cores * min(1 + int(source_bytes(rows) * growth / (cores * TASK_BYTES)), MAX_TASKS_PER_CORE)
+    count = cores * max(ceil(n_tasks / cores), 1)
     return count + cores if count == int(spark.conf.get("spark.sql.shuffle.partitions")) else count
 
 
+def task_count(rows: DataFrame, growth: float = 1) -> int:
+    """Enough tasks to use every core, and beyond that one for every `TASK_BYTES` of the sources times `growth`."""
+    return _whole_waves(rows.sparkSession, source_bytes(rows) * growth / TASK_BYTES)
+
+
 def spread(rows: DataFrame, *keys: str, growth: float = 1) -> DataFrame:
     """Distribute rows by key ahead of a step that does far more work than their size suggests."""
     return rows.repartition(task_count(rows, growth), *keys)
 
 
-def salted_join(probes: DataFrame, lookup: DataFrame, key: str, n_keys: int, lane_rows: int = LANE_ROWS) -> DataFrame:
-    """Inner shuffle join in which a hot key's probes are dealt into lanes, each with a copy of its lookup rows.
+def in_lanes(
+    probes: DataFrame, lookup: DataFrame, keys: Sequence[str], work: str, lane_work: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join, partitioned alike by the keys and a `lane`, in as many tasks as the work calls for.
 
-    The probes are counted per key first. `n_keys` is how many values the key can take; if that proves the counts
-    small, they are broadcast, and lookup rows that no probe wants are dropped before the shuffle.
+    The `work` of the probes is added up per key first. A hot key's probes are dealt into lanes of about `lane_work`,
+    each with a copy of its lookup rows. Lookup rows that no probe wants are dropped.
     """
-    loads = probes.groupBy(key).agg(*named(lanes=f"int(ceil(count(*) / {lane_rows}))"))
-    loads = F.broadcast(loads) if n_keys <= MAX_BROADCAST_KEYS else loads.hint("merge")
-    tasks = task_count(probes, growth=1000)
+    loads, found = _written_join_side(probes.groupBy(*keys).agg(*named(load=f"sum({work})")), work="sum(load)")
+    tasks = _whole_waves(probes.sparkSession, (found["work"] or 0) / (lane_work * LANES_PER_TASK))
+    lanes = f"int(ceil(load / {lane_work}))"
 
     def with_lane(rows: DataFrame, lane: str) -> DataFrame:
-        return rows.join(loads, key).withColumns(derived(lane=lane)).drop("lanes").repartition(tasks, key, "lane")
+        return rows.join(loads, list(keys)).withColumns(derived(lane=lane)).drop("load").repartition(tasks, *keys, "lane")
+
+    dealt = with_lane(probes, f"pmod(hash({', '.join(probes.columns)}), {lanes})")
+    return dealt, with_lane(lookup, f"explode(sequence(0, {lanes} - 1))")
+
 
-    dealt = with_lane(probes, f"pmod(hash({', '.join(probes.columns)}), lanes)")
-    copied = with_lane(lookup, "explode(sequence(0, lanes - 1))")
+def salted_join(probes: DataFrame, lookup: DataFrame, key: str, lane_rows: int = LANE_ROWS) -> DataFrame:
+    """Inner shuffle join in which no task gets much more than `lane_rows` probes of any one key."""
+    dealt, copied = in_lanes(probes, lookup, [key], "1", lane_rows)
     return dealt.join(copied.hint("merge"), [key, "lane"]).drop("lane")
 
 
-def expanding_join(probes: DataFrame, lookup: DataFrame, key: str, n_keys: int) -> DataFrame:
+def expanding_join(probes: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Inner join in which each probe meets many lookup rows: broadcast if the lookup is small, else salted."""
-    if fits_broadcast(lookup):
-        return probes.join(F.broadcast(lookup), key)
-    return salted_join(probes, lookup, key, n_keys)
+    return probes.join(F.broadcast(lookup), key) if fits_broadcast(lookup) else salted_join(probes, lookup, key)
 
 
 def within_key_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Narrow a large table to the range of the keys that it is about to be joined with.
 
-    The range reaches the scan. A run's tracks are numbered and stored together, so it skips nearly all of an archive.
+    The range reaches the scan, where it skips row groups. Files of a few megabytes are not worth finding it for.
     """
-    if fits_broadcast(rows):
+    if _may_broadcast(rows.sparkSession, _UNPACKED_ALLOWANCE * source_bytes(rows)):
         return rows
     return rows.where(F.col(key).between(*(wanted.selectExpr(f"{end}({key})").scalar() for end in ("min", "max"))))
 

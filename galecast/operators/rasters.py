@@ -147,7 +147,7 @@ def totals_by_nearest_cell(points: DataFrame, cells: DataFrame, max_km: float =
     pixels = points.select(*PIXEL, "value", *named(tile=tiling.tile(), **unit_vector("pixel_")))
     is_near = F.expr(f"tile = cell_tile AND {within_km('pixel_', 'cell_', max_km)}")
     return (
-        pixels.join(broadcast_if_small(reach, growth=16), is_near, "left")
+        pixels.join(broadcast_if_small(reach), is_near, "left")
         .select(*PIXEL, "value", "candidate", *named(km=arc_km(squared_chord("pixel_", "cell_"))))
         .withColumns(derived(least_km="min(km) OVER (PARTITION BY px_row, px_col)"))
         .where(f"km <= least_km + {double(_TIE_KM)}")

@@ -28,7 +28,7 @@ class Tiling:
 
     def join(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
         """Pair rows that have the same `tile`, however many of the probes share one."""
-        return expanding_join(probes, targets, "tile", n_keys=self.columns**2)
+        return expanding_join(probes, targets, "tile")
 
     def _step(self, coordinate: str) -> str:
         return f"floor(({coordinate}) * {double(self.columns / 360)})"

@@ -19,8 +19,7 @@ def points_and(spark: SparkSession, data_dir: str, *names: str) -> list[DataFram
 def assign_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored track point, as it is, with the one country that it lies in."""
     points, countries = read_tables(spark, data_dir, "track_points", "countries")
-    named_points = with_country(points, countries).join(countries.select("country_id", "iso_a3"), "country_id", "left")
-    return named_points.select("track_id", "valid_time", "lon", "lat", "country_id", "iso_a3")
+    return with_country(points.select("track_id", "valid_time", "lon", "lat"), countries, ["iso_a3"])
 
 
 ASSIGN_COUNTRY_SQL = f"""

@@ -11,6 +11,7 @@ from galecast.functions.columns import named
 from galecast.sources.folders import Folder
 
 _MADE_IN_SCOPE: ContextVar[list[str]] = ContextVar("scratch folders")
+_MAY_WRITE: ContextVar[bool] = ContextVar("intermediate results may be written", default=True)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -40,15 +41,35 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Folder(spark, folder).discard_temporary()
 
 
+@contextmanager
+def writing_nothing() -> Iterator[None]:
+    """For dry runs: within a `with` block, intermediate results are computed again when needed instead of written."""
+    token = _MAY_WRITE.set(False)
+    try:
+        yield
+    finally:
+        _MAY_WRITE.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows once and read them back, which cuts their lineage and tells the planner their true size."""
+    if not _MAY_WRITE.get():
+        return rows
     location = f"{scratch_folder(rows.sparkSession, 'rows')}/rows"
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def materialize_observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """`materialize`, and compute some aggregates of all the rows in the same pass."""
+    if not _MAY_WRITE.get():
+        return rows, rows.agg(*named(**aggregates)).first().asDict()
+    observation = Observation()
+    written = materialize(rows.observe(observation, *named(**aggregates)))
+    return written, observation.get
+
+
 def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """`materialize`, and count in the same pass the rows that meet a condition."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, *named(n=f"count_if({condition})")))
-    return written, observation.get["n"]
+    written, found = materialize_observed(rows, n=f"count_if({condition})")
+    return written, found["n"]
