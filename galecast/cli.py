@@ -4,24 +4,27 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from galecast.operators.feed import current_tracks
 from galecast.operators.wind import WindModel
-from galecast.plans import archive, catalog, exports, forecast, geography, staging, track_loads
+from galecast.plans import archive, catalog, exports, forecast, geography, migration, operations, staging, track_loads
+from galecast.plans.integrity import guarded_change, replace_parent
 from galecast.plans.series_types import register_types
 from galecast.queries.index import REPORTS
 from galecast.schemas import TABLES
 from galecast.session import build_session
-from galecast.sources.formats import FORMATS, read_files
+from galecast.sources.formats import FORMATS, read_files, write_files
+from galecast.sources.hex_lists import read_hex_list
 from galecast.sources.store import Store
 from galecast.sources.tables import import_tables, open_tables
 from galecast.sources.track_files import read_feed
 from galecast.streaming import ingest, monitors
 
 STREAMS = {
-    "forecasts": ingest.ingest_forecasts,
+    "forecasts": partial(ingest.ingest_forecasts, afterwards=catalog.refresh_store),
     "series": ingest.load_series,
     "latest-run": ingest.follow_latest_run,
     "run-progress": monitors.watch_run_progress,
@@ -30,33 +33,65 @@ STREAMS = {
 }
 EXPORTS = {"csv": exports.export_csv, "geojson": exports.export_geojson}
 SHOWN_ROWS = 50
+SHOWN_WIDTH = 80
 
 Arguments = argparse.Namespace
 
 
+def _deliver(rows: DataFrame, args: Arguments) -> None:
+    """Write the whole result if a folder was named, and otherwise show its first rows."""
+    if args.output:
+        write_files(rows, args.output, args.output_format)
+    else:
+        rows.show(SHOWN_ROWS, truncate=SHOWN_WIDTH)
+
+
+def _read_pixels(store: Store, args: Arguments) -> DataFrame:
+    return read_files(store.spark, args.pixels, "parquet", TABLES["raster_pixels"])
+
+
 def import_command(store: Store, args: Arguments) -> None:
     """Copy tables from a folder of Parquet tables, or from another store."""
     import_tables(open_tables(store.spark, args.source), store, *(args.tables or catalog.CATALOG_TABLES))
 
 
 def countries_command(store: Store, args: Arguments) -> None:
-    """Load the countries from GeoJSON files with one feature per line."""
-    geography.import_countries(store, args.features)
+    """Load the countries from GeoJSON, and with --pixels bring every cell's country and coast distance up to date."""
+    if args.pixels:
+        geography.update_geography(store, args.features, _read_pixels(store, args))
+    else:
+        geography.import_countries(store, args.features)
 
 
 def grid_command(store: Store, args: Arguments) -> None:
     """Build the grid and its exposure from raster pixels: square by default, or hexagonal with country covers."""
-    pixels = read_files(store.spark, args.pixels, "parquet", TABLES["raster_pixels"])
-    countries = store.read("countries")
-    if args.hex_list:
-        cells = geography.build_hex_grid(store, args.hex_list, pixels, countries)
-        geography.update_covers(store, cells)
-    elif args.world_resolution is not None:
-        cells = geography.build_world_grid(store, pixels, countries, args.world_resolution)
-        geography.update_covers(store, cells, args.world_resolution)
-    else:
-        cells = geography.build_square_grid(store, pixels, countries)
-    geography.build_exposure(store, cells, pixels)
+    delivery = read_hex_list(store.spark, args.hex_list, with_centres=True) if args.hex_list else None
+    with guarded_change(store, "grid_cells") as change:
+        geography.write_geography(change, _read_pixels(store, args), delivery, args.world_resolution)
+
+
+def replace_command(store: Store, args: Arguments) -> None:
+    """Replace the grid or the countries with Parquet rows, unless stored rows would lose their parent."""
+    offer = replace_parent(store, args.table, read_files(store.spark, args.rows, "parquet", TABLES[args.table]))
+    if not offer.published:
+        raise SystemExit(f"Refused, because of the ids in {exports.export_csv(store, 'blocking_ids', offer.blocking)}")
+
+
+def migrate_command(store: Store, args: Arguments) -> None:
+    """Move the store, with its exposure and all its series, to the global hexagons."""
+    migration.migrate_to_hexagons(store)
+    catalog.refresh_store(store)
+
+
+def bootstrap_command(store: Store, args: Arguments) -> None:
+    """Set up a store from a folder of delivered tables, and forecast the newest landed run."""
+    operations.bootstrap_store(store, open_tables(store.spark, args.source), args.run)
+
+
+def cycle_command(store: Store, args: Arguments) -> None:
+    """Forecast each landed run, and after each one renew the snapshots and the impact export."""
+    for run in operations.run_cycle(args.landing, store, args.exports):
+        print(run.isoformat())
 
 
 def forecast_command(store: Store, args: Arguments) -> None:
@@ -66,8 +101,8 @@ def forecast_command(store: Store, args: Arguments) -> None:
         feed = read_feed(store.spark, args.landing, args.run, args.flat)
         result = forecast.dry_run(feed, store.read("grid_cells"), args.run, model)
     else:
-        result = forecast.run_forecast(args.landing, store, args.run, model, args.flat, args.again)
-    result.show(SHOWN_ROWS)
+        result = forecast.run_forecast(args.landing, store, args.run, model, args.flat, args.again, catalog.refresh_store)
+    _deliver(result, args)
 
 
 def tracks_command(store: Store, args: Arguments) -> None:
@@ -87,7 +122,7 @@ def stage_command(store: Store, args: Arguments) -> None:
 def promote_command(store: Store, args: Arguments) -> None:
     """Move staged rows into the series table."""
     if args.merge:
-        staging.merge_staging(store).show(SHOWN_ROWS)
+        _deliver(staging.merge_staging(store), args)
     elif blocked := staging.promote(store).blocked:
         raise SystemExit(f"Blocked by the rows in staging_orphans: {', '.join(map(str, blocked))}")
 
@@ -105,13 +140,12 @@ def impacts_command(store: Store, args: Arguments) -> None:
 
 def repair_command(store: Store, args: Arguments) -> None:
     """Delete the older loads of members that were loaded twice."""
-    track_loads.remove_double_loads(store).show(SHOWN_ROWS)
+    _deliver(track_loads.remove_double_loads(store), args)
 
 
 def refresh_command(store: Store, args: Arguments) -> None:
     """Rewrite the snapshots of the latest run."""
-    names = ("storm_members", "wind_series", "grid_cells", "cell_exposure", "countries")
-    catalog.refresh_snapshots(store, *map(store.snapshot().read, names))
+    catalog.refresh_store(store)
 
 
 def archive_command(store: Store, args: Arguments) -> None:
@@ -134,7 +168,7 @@ def stream_command(store: Store, args: Arguments) -> None:
 def sql_command(store: Store, args: Arguments) -> None:
     """Run a SQL statement on the tables and views."""
     catalog.open_catalog(open_tables(store.spark, args.store), args.storm_name)
-    store.spark.sql(args.statement).show(SHOWN_ROWS, truncate=False)
+    _deliver(store.spark.sql(args.statement), args)
 
 
 def report_command(store: Store, args: Arguments) -> None:
@@ -143,7 +177,7 @@ def report_command(store: Store, args: Arguments) -> None:
     if args.export_to:
         print(EXPORTS[args.format](Store(store.spark, args.export_to), args.name, rows))
     else:
-        rows.show(SHOWN_ROWS)
+        _deliver(rows, args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -160,13 +194,15 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     command(import_command, "source").add_argument("--tables", nargs="+", choices=TABLES)
-    command(countries_command, "features")
+    command(countries_command, "features").add_argument("--pixels", help="update the cells too, with this coast raster")
+    command(replace_command, "rows").add_argument("table", choices=("grid_cells", "countries"))
+    command(cycle_command, "landing", "exports")
     kind = command(grid_command, "pixels").add_mutually_exclusive_group()
     kind.add_argument("--hex-list", help="CSV files of hexagon ids with their centres")
     kind.add_argument("--world-resolution", type=int, help="use every hexagon of the world at this resolution")
 
     forecasting, loading = command(forecast_command, "landing"), command(tracks_command, "landing")
-    for sub in (forecasting, loading, command(archive_command)):
+    for sub in (forecasting, loading, command(archive_command), command(bootstrap_command, "source")):
         sub.add_argument("--run", help="only this basetime, such as 2023-10-04T00")
     for sub in (forecasting, loading):
         sub.add_argument("--flat", choices=FORMATS, help="the files have one row per fix, in this format")
@@ -177,14 +213,16 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(register_command, "kind", "description")
     command(stage_command, "vectors")
-    command(promote_command).add_argument("--merge", action="store_true", help="replace stored rows of the same key")
-    for action in (impacts_command, repair_command, refresh_command, unused_command):
+    promoting = command(promote_command)
+    promoting.add_argument("--merge", action="store_true", help="replace stored rows of the same key")
+    for action in (impacts_command, migrate_command, refresh_command, unused_command):
         command(action)
 
     streaming = command(stream_command, "landing")
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    command(sql_command, "statement").add_argument("--storm-name", default="", help="the storm of storm_impact")
+    querying = command(sql_command, "statement")
+    querying.add_argument("--storm-name", default="", help="the storm of storm_impact")
 
     summaries = "\n".join(f"  {name}: {inspect.getdoc(report).splitlines()[0]}" for name, report in REPORTS.items())
     reporting = command(report_command, epilog=f"reports:\n{summaries}", formatter_class=argparse.RawTextHelpFormatter)
@@ -192,6 +230,10 @@ def build_parser() -> argparse.ArgumentParser:
     reporting.add_argument("--parameters", type=json.loads, default={}, help='as JSON, such as {"storm_name": "ana"}')
     reporting.add_argument("--export-to", help="the store that receives the files")
     reporting.add_argument("--format", choices=EXPORTS, default="csv")
+
+    for sub in (forecasting, promoting, command(repair_command), querying, reporting):
+        sub.add_argument("--output", help=f"write all rows to this new folder instead of showing {SHOWN_ROWS}")
+        sub.add_argument("--output-format", choices=FORMATS, default="parquet")
     return parser
 
 

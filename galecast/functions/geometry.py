@@ -61,6 +61,18 @@ def box_ring(west: str, south: str, east: str, north: str) -> str:
     return f"array({', '.join(struct(lon=lon, lat=lat) for lon, lat in corners)})"
 
 
+def unbroken_ring(ring: str) -> str:
+    """A small closed ring whose longitudes run on past the antimeridian. One around a pole is closed along the pole."""
+    onward = struct(lon="vertex.lon - 360 * rint((vertex.lon - element_at(line, -1).lon) / 360)", lat="vertex.lat")
+    pole = "90 * sign(line[0].lat)"
+    cap = f"array({struct(lon='element_at(line, -1).lon', lat=pole)}, {struct(lon='line[0].lon', lat=pole)}, line[0])"
+    start = f"cast(slice({ring}, 1, 1) AS array<struct<lon: double, lat: double>>)"
+    return (
+        f"aggregate(slice({ring}, 2, size({ring})), {start}, (line, vertex) -> array_append(line, {onward}),"
+        f" line -> if(element_at(line, -1) = line[0], line, concat(line, {cap})))"
+    )
+
+
 def squared_segment_distance(x: str, y: str, dx: str, dy: str) -> str:
     """Squared planar distance from (x, y) to the segment from the origin to (dx, dy), which may have no length."""
     share = f"coalesce(try_divide({x} * {dx} + {y} * {dy}, {dx} * {dx} + {dy} * {dy}), 0D)"

@@ -59,6 +59,11 @@ def flatten_fixes(messages: DataFrame) -> DataFrame:
     return listed.selectExpr("message_id", "fix_no", *MEMBER_ATTRIBUTES, "fix.*")
 
 
+def by_message(rows: DataFrame) -> DataFrame:
+    """Spread rows by message, over enough tasks for the winds and corridors that will be computed from them."""
+    return spread(rows, "message_id", growth=1000)
+
+
 def usable_fixes(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per message and time: the first listed fix that has a time and a position on the globe.
 
@@ -66,7 +71,7 @@ def usable_fixes(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """
     place = "row_number() OVER (PARTITION BY message_id, valid_time ORDER BY fix_no)"
     return (
-        spread(messages.selectExpr("message_id", *carry, "fixes"), "message_id", growth=1000)
+        by_message(messages.selectExpr("message_id", *carry, "fixes"))
         .selectExpr("message_id", *carry, "posexplode(fixes) AS (fix_no, fix)")
         .where(_GOOD_FIX)
         .selectExpr("message_id", *carry, "fix_no", "fix.*")

@@ -28,17 +28,16 @@ def broken_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 def orphan_values(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """For each key column, the values that its parent table lacks and how many rows have them. Nulls pass.
 
-    Values are counted before they are looked up, so a key shared by most rows costs one row in the join.
+    All columns are counted in one pass before they are looked up, so a key shared by most rows costs one row in the join.
     """
-    missing = [
-        child.where(none_null(column))
-        .groupBy(column)
-        .count()
-        .join(parent.select(column), column, "left_anti")
-        .selectExpr(f"'{column}' AS child_column", f"{column} AS missing_id", "count AS n_rows")
-        for column, parent in parents.items()
-    ]
-    return reduce(DataFrame.unionByName, missing)
+    known = labelled_union("child_column", {key: rows.selectExpr(f"{key} AS missing_id") for key, rows in parents.items()})
+    return (
+        child.unpivot([], list(parents), "child_column", "missing_id")
+        .groupBy("child_column", "missing_id")
+        .agg(*named(n_rows="count(*)"))
+        .where("missing_id IS NOT NULL")
+        .join(known, ["child_column", "missing_id"], "left_anti")
+    )
 
 
 def with_unknown_key(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from galecast.domain import ENSEMBLE_SIZE, IMPACT_TYPE, STORM
+from galecast.functions import hexid
 from galecast.functions.columns import derived, named
-from galecast.operators.ensemble import MEMBER_BIT, MEMBER_WORD, count_members, gale_winds
+from galecast.functions.geometry import is_position
+from galecast.functions.times import epoch_seconds
+from galecast.operators.ensemble import MEMBER_BIT, MEMBER_WORD, count_members, gale_winds, is_member
 from galecast.operators.hazard import STORM_CELL, member_steps
-from galecast.operators.views import cell_exposures
+from galecast.operators.hex_geometry import with_boundary, with_hex_cell
+from galecast.operators.views import cell_exposures, series_of
 from galecast.operators.wind import as_series
 
 MAP_SQUARE = {"west": "int(floor(lon))", "south": "int(floor(lat))"}
@@ -24,12 +28,18 @@ def _member_cells(winds: DataFrame, exposure: DataFrame) -> DataFrame:
 
 
 def impact_by_area(
-    winds: DataFrame, areas: DataFrame, area_keys: Sequence[str], exposure: DataFrame, size: int = ENSEMBLE_SIZE
+    winds: DataFrame,
+    areas: DataFrame,
+    area_keys: Sequence[str],
+    exposure: DataFrame,
+    size: int = ENSEMBLE_SIZE,
+    **over_cells: str,
 ) -> DataFrame:
     """Wind, agreement and exposure per storm, time and map area, over the cells that have exposure.
 
     `areas` gives each `cell_id` its area. A member counts once per area and a cell's exposure once however many
-    members reach it, so rows are first rolled up both by cell and by set of members.
+    members reach it, so rows are first rolled up both by cell and by set of members. `over_cells` are further
+    aggregates of the distinct `cell_id` values.
     """
     place = [*STORM, *area_keys, "valid_time"]
     exposed = areas.select("cell_id", *area_keys).join(cell_exposures(exposure), "cell_id")
@@ -46,11 +56,27 @@ def impact_by_area(
                 probability=f"sum(bit_count(members)) FILTER (WHERE cell_id IS NULL) / {size}",
                 n_cells="count(cell_id)",
                 exposure="sum(exposure) FILTER (WHERE cell_id IS NOT NULL)",
+                **over_cells,
             )
         )
     )
 
 
+def impact_hexagons(latest: DataFrame, series: DataFrame, cells: DataFrame, exposure: DataFrame) -> DataFrame:
+    """A run's impact per storm, global hexagon and time, with the hexagon's `boundary` and its windy `cell_ids`."""
+    tracks = latest.where(is_member()).select("track_id", *STORM, "ensemble_no")
+    areas = with_hex_cell(cells.where(is_position()), "map_cell")
+    winds = series_of(gale_winds(series), tracks)
+    impact = impact_by_area(winds, areas, ["map_cell"], exposure, cell_ids="sort_array(collect_list(cell_id))")
+    return with_boundary(impact, "map_cell").selectExpr(
+        "sid",
+        f"{hexid.to_text('map_cell')} AS idx",
+        "valid_time",
+        f"{epoch_seconds('valid_time')} AS epoch_s",
+        *("cell_ids", "intensity", "probability", "exposure", "boundary"),
+    )
+
+
 def country_totals(
     winds: DataFrame, cells: DataFrame, exposure: DataFrame, countries: DataFrame, size: int = ENSEMBLE_SIZE
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Exports for map and BI tools. Each is written to a store, by default a scratch one, and returned as read back."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from galecast.functions.columns import derived
@@ -7,28 +9,21 @@ from galecast.functions.geotext import wkt_position
 from galecast.operators.ensemble import gale_winds
 from galecast.operators.footprints import square_footprints
 from galecast.operators.tracks import clean_points, lines
-from galecast.operators.views import latest_members, run_impact
-from galecast.plans.exports import export_csv, export_geojson, points_as_wkt
+from galecast.plans.exports import export_geojson, export_impact, export_impact_map, points_as_wkt, through_csv
 from galecast.queries.sql_parts import EXPOSURES, LATEST, POINTS, WINDS
-from galecast.sources.formats import read_files
 from galecast.sources.geojson import read_features
 from galecast.sources.scratch import scratch_folder
 from galecast.sources.store import Store
-from galecast.sources.tables import read_table, read_tables
+from galecast.sources.tables import open_tables, read_table, read_tables
 
 
 def _target(spark: SparkSession, export_store: str | None) -> Store:
     return Store(spark, export_store or scratch_folder(spark, "exports"))
 
 
-def _through_csv(store: Store, name: str, rows: DataFrame) -> DataFrame:
-    return read_files(store.spark, export_csv(store, name, rows), "csv", rows.schema).select(*rows.columns)
-
-
 def export_impact_csv(spark: SparkSession, data_dir: str, export_store: str | None = None) -> DataFrame:
     """The latest run's wind, agreement and exposure as CSV, in a folder per storm."""
-    members, *others = read_tables(spark, data_dir, "storm_members", "wind_series", "grid_cells", "cell_exposure")
-    return _through_csv(_target(spark, export_store), "impact", run_impact(latest_members(members), *others))
+    return export_impact(_target(spark, export_store), open_tables(spark, data_dir))
 
 
 EXPORT_IMPACT_CSV_SQL = f"""
@@ -40,6 +35,17 @@ WHERE is_ensemble AND ensemble_no <= 50 GROUP BY ALL
 """
 
 
+def export_impact_geojson(
+    spark: SparkSession,
+    data_dir: str,
+    export_store: str | None = None,
+    run: datetime | str | None = None,
+    storm_name: str | None = None,
+) -> DataFrame:
+    """The latest run's impact as hexagon polygons in GeoJSON, in a folder per storm."""
+    return export_impact_map(_target(spark, export_store), open_tables(spark, data_dir), run, storm_name)
+
+
 def export_footprint_geojson(spark: SparkSession, data_dir: str, export_store: str | None = None) -> DataFrame:
     """Each storm's peak wind per one-degree square as GeoJSON polygons, in a folder per run."""
     series, cells = read_tables(spark, data_dir, "wind_series", "grid_cells")
@@ -76,7 +82,7 @@ FROM storm_members JOIN points USING (track_id) GROUP BY ALL HAVING n_points >=
 def track_points_wkt(spark: SparkSession, data_dir: str, export_store: str | None = None) -> DataFrame:
     """The track points as well-known text for spatial tools, with the coordinates parsed back from the files."""
     points = points_as_wkt(read_table(spark, data_dir, "track_points"))
-    return _through_csv(_target(spark, export_store), "points", points).withColumns(derived(**wkt_position("wkt")))
+    return through_csv(_target(spark, export_store), "points", points).withColumns(derived(**wkt_position("wkt")))
 
 
 FINITE_POSITIONS_SQL = """

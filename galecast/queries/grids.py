@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from galecast.domain import HEX_RESOLUTION
 from galecast.functions import hexid
 from galecast.functions.columns import derived
 from galecast.operators import hex_hierarchy
@@ -28,6 +29,22 @@ FROM coast LEFT JOIN holder USING (lon, lat)
 """
 
 
+HEX_GRID_SQL = f"""
+WITH {HEXAGONS}, {PIXELS}, {holders("hexagons")}
+SELECT cell_id, idx, h.lon, h.lat, value AS dist_coast, country_id
+FROM hexagons h LEFT JOIN holder USING (lon, lat)
+LEFT JOIN pixels ON layer = 'coast' AND px_row = floor((h.lat + 90) * 24) AND px_col = floor((h.lon + 180) * 24)
+"""
+
+
+def world_hex_grid_build(spark: SparkSession, data_dir: str, resolution: int = HEX_RESOLUTION) -> DataFrame:
+    """The grid of all the world's hexagons, built and saved, in compact form: by country, and for the open sea."""
+    tables = open_tables(spark, data_dir)
+    store = scratch_store(tables, "countries")
+    countries = geography.build_world_grid(store, tables.read("raster_pixels"), resolution)
+    return hex_hierarchy.describe_covers(store.read("grid_cells"), countries.where("n_cells > 0"), resolution)
+
+
 def exposure_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exposure table of a new grid: assets summed to 150 arc seconds and sampled at each cell's centre."""
     tables = open_tables(spark, data_dir)

@@ -13,6 +13,7 @@ from galecast.queries import (
     grids,
     hazard,
     models,
+    operations,
     rasters,
     risk,
     tracks,
@@ -20,6 +21,8 @@ from galecast.queries import (
     views,
 )
 
+_TOPICS = (views, feed, forecast, operations, hazard, risk, footprints, tracks, models, grids, rasters, upkeep, exports)
+
 
 def _is_report(function: Callable) -> bool:
     signature = inspect.signature(function)
@@ -28,7 +31,7 @@ def _is_report(function: Callable) -> bool:
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (views, feed, forecast, hazard, risk, footprints, tracks, models, grids, rasters, upkeep, exports)
+    for module in _TOPICS
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_report(function)
 }

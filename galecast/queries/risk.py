@@ -10,11 +10,12 @@ from galecast.functions.columns import derived
 from galecast.operators import risk
 from galecast.operators.ensemble import gale_winds
 from galecast.operators.hex_geometry import with_centre, with_hex_cell
-from galecast.operators.views import latest_members, named_ensemble, series_of
+from galecast.operators.views import named_ensemble, series_of
+from galecast.plans.catalog import latest_run
 from galecast.queries.hazard import winds_and
 from galecast.queries.sql_parts import EXPOSURES, MEMBER_WINDS
 from galecast.queries.views import DEFAULT_STORM_NAME
-from galecast.sources.tables import read_tables
+from galecast.sources.tables import open_tables
 
 _MEMBER_CELLS = f"""{MEMBER_WINDS}, {EXPOSURES},
 member_cells AS (
@@ -45,10 +46,8 @@ def impact_by_hex_cell(
     spark: SparkSession, data_dir: str, storm_name: str = DEFAULT_STORM_NAME, run: datetime | str | None = None
 ) -> DataFrame:
     """One storm's latest wind, agreement and exposure on the global hexagons, one row per hexagon and time."""
-    members, series, cells, exposure = read_tables(
-        spark, data_dir, "storm_members", "wind_series", "grid_cells", "cell_exposure"
-    )
-    tracks = named_ensemble(latest_members(members, run), storm_name).select("track_id", *STORM, "ensemble_no")
+    latest, series, cells, exposure = latest_run(open_tables(spark, data_dir), run, "grid_cells", "cell_exposure")
+    tracks = named_ensemble(latest, storm_name).select("track_id", *STORM, "ensemble_no")
     impact = risk.impact_by_area(
         series_of(gale_winds(series), tracks), with_hex_cell(cells, "map_cell"), ["map_cell"], exposure
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from galecast.domain import ENSEMBLE_SIZE, STORM
 from galecast.operators import views
-from galecast.plans.catalog import CATALOG_TABLES, open_catalog
+from galecast.plans.catalog import CATALOG_TABLES, latest_run, open_catalog
 from galecast.queries.sql_parts import LATEST
 from galecast.sources.tables import open_tables, read_table, read_tables
 
@@ -21,10 +21,8 @@ def storm_impact(
     ensemble_size: int = ENSEMBLE_SIZE,
 ) -> DataFrame:
     """Where and when the latest ensemble puts one named storm's wind over exposed assets."""
-    members, series, cells, exposure = read_tables(
-        spark, data_dir, "storm_members", "wind_series", "grid_cells", "cell_exposure"
-    )
-    return views.storm_impact(views.latest_members(members, run), series, cells, exposure, storm_name, ensemble_size)
+    inputs = latest_run(open_tables(spark, data_dir), run, "grid_cells", "cell_exposure")
+    return views.storm_impact(*inputs, storm_name, ensemble_size)
 
 
 # Every column but `map_cell`, whose numbering is this library's own.
@@ -49,10 +47,8 @@ LATEST_MEMBERS_SQL = f"WITH {LATEST} SELECT *, basetime AS latest FROM latest"
 
 def latest_intensity(spark: SparkSession, data_dir: str, run: datetime | str | None = None) -> DataFrame:
     """Every wind value of the latest run, with position, country, exposure and member attributes."""
-    members, *others = read_tables(
-        spark, data_dir, "storm_members", "wind_series", "grid_cells", "cell_exposure", "countries"
-    )
-    return views.latest_intensity(views.latest_members(members, run), *others)
+    inputs = latest_run(open_tables(spark, data_dir), run, "grid_cells", "cell_exposure", "countries")
+    return views.latest_intensity(*inputs)
 
 
 LATEST_INTENSITY_SQL = f"""

@@ -50,17 +50,19 @@ TABLES = {
 # The tables of a store. Those with a basetime have a folder per run, which is why stored points carry their member's.
 STORED_TABLES = TABLES | {
     "track_points": record(**_POINT, basetime=TIME),
-    "storm_outcomes": record(**_STORM, n_cells=LONG),
+    "storm_outcomes": record(**_STORM, n_cells=LONG, edition=TEXT),
+    "cell_moves": record(old_cell_id=LONG, cell_id=LONG),
     "hex_shapes": record(cell_id=LONG, **_POSITION, boundary=RING),
     "series_archive": record(**_VALUE, storm=TEXT),
     # Computed by the forecast job and not yet published.
     "pending_members": record(**_MEMBER),
     "pending_points": record(**_POINT, basetime=TIME),
-    "pending_outcomes": record(**_STORM, n_cells=LONG),
+    "pending_outcomes": record(**_STORM, n_cells=LONG, edition=TEXT),
     # Input that was set aside.
     "rejected_messages": record(**_MESSAGE, reason=TEXT),
     "rejected_vectors": record(**_VECTORS, **_STORM, reason=TEXT),
     "rejected_series": record(**_VALUE, reason=TEXT),
+    "rejected_exposure": record(cell_id=LONG, exposure=DOUBLE, reason=TEXT),
     "rejected_hex_ids": record(idx=TEXT, **_POSITION, reason=TEXT),
     "staging_orphans": record(**_VALUE, unknown_key=TEXT),
     # Snapshots for map tools.
@@ -73,12 +75,16 @@ STORED_TABLES = TABLES | {
     "run_progress": record(
         **_STORM, n_messages=LONG, n_late=LONG, n_members=LONG, last_received=TIME, complete_at=TIME
     ),
+    "run_progress_messages": record(**_STORM, message_id=LONG, member=SHORT, received_at=TIME),
     "country_peaks": record(**_STORM, country_id=LONG, window_start=TIME, peak_wind=DOUBLE, n_cells=LONG),
     "country_peak_cells": record(**_STORM, country_id=LONG, window_start=TIME, word=LONG, cells=LONG, value=DOUBLE),
     "gale_alerts": record(**_STORM, cell_id=LONG),
     "gale_alert_members": record(**_STORM, cell_id=LONG, word=INT, members=LONG),
 }
 
+# The store records which track ids lie in each folder of these tables.
+FOUND_BY_TRACK = ("storm_members", "track_points", "wind_series", "pending_members", "pending_points", "series_staging")
+
 COLUMN_DEFAULTS = {"insert_time": NOW}
 
 _SERIES_KEYS = ["cell_id", "track_id", "type_id"]

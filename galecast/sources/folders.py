@@ -42,6 +42,13 @@ class Folder:
             raise OSError(f"Could not create {self / name}")
         return False
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a subfolder to a name that is not taken."""
+        target = self._new_path(self / new_name)
+        self._files.mkdirs(target.getParent())
+        if self.has(new_name) or not self._files.rename(self._new_path(self / name), target):
+            raise OSError(f"Could not move {self / name} to {self / new_name}")
+
     def make_temporary(self, label: str) -> str:
         """Create a subfolder with a fresh name that lasts until the Spark application ends."""
         location = self / f"{label}-{uuid4().hex}"

@@ -1,23 +1,25 @@
-"""GeoJSON with one feature per line, which Spark can split over tasks."""
+"""GeoJSON. It is written with one feature per line, which Spark can split over tasks; collections are read too."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from galecast.functions.columns import named, struct
+from galecast.functions.columns import evaluated_once, named, struct
 from galecast.functions.geotext import feature_json
 from galecast.schemas import LONG, TEXT, record
 
 COUNTRY_PROPERTIES = record(country_id=LONG, iso_a3=TEXT, iso_n3=TEXT)
 
 
-def write_features(rows: DataFrame, folder: str, geometry: str, properties: list[str]) -> None:
+def write_features(rows: DataFrame, folder: str, geometry: str, properties: list[str], **subfolders: str) -> None:
     """Write a feature per row to a new folder, in subfolders by run if the rows have one.
 
-    `geometry` is a formula for the geometry's JSON, such as `geotext.geometry_json` makes.
+    `geometry` is a formula for the geometry's JSON, such as `geotext.geometry_json` makes. `subfolders` are formulas
+    that name further levels of folders.
     """
-    layout = ["basetime"] if "basetime" in rows.columns else []
-    features = rows.select(*layout, *named(feature=feature_json(geometry, properties)))
-    features.hint("rebalance", *layout).write.partitionBy(layout).text(folder)
+    layout = ({"basetime": "basetime"} if "basetime" in rows.columns else {}) | subfolders
+    features = rows.select(*named(**layout, feature=feature_json(geometry, properties)))
+    features.hint("rebalance", *layout).write.partitionBy(list(layout)).text(folder)
 
 
 def read_features(spark: SparkSession, folder: str, properties: StructType) -> DataFrame:
@@ -27,12 +29,30 @@ def read_features(spark: SparkSession, folder: str, properties: StructType) -> D
     return lines.select(*named(properties=parsed, feature="value")).select("properties.*", "feature")
 
 
+def _json_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A `value` for each line of the files that have a whole object on every line, and for each other file."""
+    with_file = ["value", "_metadata.file_path AS file"]
+    lines = spark.read.text(str(folder)).selectExpr(*with_file).where(r"value RLIKE r'\S'")
+    broken = lines.where("(get_json_object(value, '$.type') IN ('Feature', 'FeatureCollection')) IS NOT TRUE")
+    spans_lines = F.col("file").isin([row.file for row in broken.select("file").distinct().collect()])
+    files = spark.read.text(str(folder), wholetext=True).selectExpr(*with_file)
+    documents = lines.where(~spans_lines).union(files.where(spans_lines))
+    return documents.select(F.ltrim("value", F.lit("\ufeff")).alias("value"), spans_lines.alias("spans_lines"))
+
+
 def read_countries(spark: SparkSession, folder: str) -> DataFrame:
-    """Country features as codes and `polygons`. A Polygon becomes a multipolygon of one part.
+    """Country features as codes, `polygons` and `geometry_type`. A Polygon becomes a multipolygon of one part.
 
+    A file has a feature on every line, or one FeatureCollection on any number of lines; anything else is an error.
     The two geometry types nest their coordinates to different depths, so these are read as text first.
     """
-    schema = record(properties=COUNTRY_PROPERTIES, geometry=record(type=TEXT, coordinates=TEXT))
+    feature = dict(properties=COUNTRY_PROPERTIES, geometry=record(type=TEXT, coordinates=TEXT))
+    schema = record(type=TEXT, features=ArrayType(record(**feature)), **feature).simpleString()
+    listed = (
+        "CASE WHEN document.type = 'FeatureCollection' THEN document.features"
+        " WHEN NOT spans_lines THEN array(struct(document.properties, document.geometry))"
+        " ELSE raise_error('A GeoJSON file needs a feature on every line, or one FeatureCollection') END"
+    )
     nested = (
         "CASE geometry.type WHEN 'MultiPolygon' THEN geometry.coordinates"
         " WHEN 'Polygon' THEN concat('[', geometry.coordinates, ']') END"
@@ -40,5 +60,9 @@ def read_countries(spark: SparkSession, folder: str) -> DataFrame:
     parts = f"from_json({nested}, 'array<array<array<array<double>>>>', map('mode', 'FAILFAST'))"
     vertex = struct(lon="position[0]", lat="position[1]")
     polygons = f"transform({parts}, part -> transform(part, ring -> transform(ring, position -> {vertex})))"
-    features = spark.read.schema(schema).json(str(folder), mode="FAILFAST")
-    return features.select("properties.*", *named(polygons=polygons))
+    return (
+        _json_documents(spark, folder)
+        .select("spans_lines", evaluated_once(document=f"from_json(value, '{schema}', map('mode', 'FAILFAST'))"))
+        .selectExpr(f"inline({listed})")
+        .select("properties.*", *named(polygons=polygons, geometry_type="nvl2(geometry, nvl(geometry.type, ''), NULL)"))
+    )

@@ -13,9 +13,9 @@ def write_hex_ids(cells: DataFrame, folder: str) -> None:
 
 
 def read_hex_list(spark: SparkSession, folder: str, with_centres: bool = False) -> DataFrame:
-    """The unchecked `idx` of every line, followed by `lon` and `lat` in a list with centres.
+    """The unchecked `idx` of every record, followed by `lon` and `lat` in a list with centres.
 
-    A record is one line, so that Spark can split a large file over tasks.
+    A quoted field may hold line breaks, so each file is read by one task. A coordinate that is no number is null.
     """
     schema = TABLES["hex_cells"] if with_centres else HEX_ID_LIST
-    return spark.read.schema(schema).csv(str(folder), header=True, escape='"')
+    return spark.read.schema(schema).csv(str(folder), header=True, escape='"', multiLine=True)

@@ -5,14 +5,18 @@ write goes to a new folder, and readers only see the folders named in the newest
 
     <root>/data/load=<table>-<id>/basetime=<run>/part-*.parquet
     <root>/manifests/<version>.json
+    <root>/exports/<name>/
 
 A job that fails before it writes its manifest has changed nothing. Files are never altered or deleted, so a running
 query keeps its view; `Store.unused_folders` tells a retention job what has been superseded.
+
+The manifest also has the range of track ids in each folder of members, points and series. So the rows of some tracks
+are found without opening the rest of the archive, under whichever run they were filed.
 """
 
 import copy
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from urllib.parse import unquote
@@ -21,13 +25,17 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from galecast.functions.columns import named
 from galecast.functions.times import Run, as_run
-from galecast.schemas import COLUMN_DEFAULTS, STORED_TABLES
+from galecast.schemas import COLUMN_DEFAULTS, FOUND_BY_TRACK, STORED_TABLES
 from galecast.sources.folders import Folder
 
 _NO_RUN = "none"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# For each store's root, what this process does after it has published a change there, by purpose.
+_FOLLOWERS: dict[str, dict[object, Callable[[set[str]], None]]] = {}
+
 
 class ConcurrentChange(RuntimeError):
     """Another job changed a table that this one used. Nothing was published; run the job again."""
@@ -49,6 +57,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def stop_following(purpose: object) -> None:
+    """Undo `Store.follow`."""
+    for followers in _FOLLOWERS.values():
+        followers.pop(purpose, None)
+
+
 def _run_key(run: Run | str) -> str:
     return _NO_RUN if run is None else as_run(run).isoformat()
 
@@ -64,13 +78,49 @@ class Snapshot:
     def _entry(self, name: str) -> dict:
         return self._manifest.get(name, {})
 
+    def _folders(self, table: str, runs: Iterable[Run | str] | None = None) -> list[str]:
+        by_run = self._entry(table).get("runs", {})
+        keys = by_run if runs is None else {_run_key(run) for run in runs}
+        return [folder for key in sorted(keys) for folder in by_run.get(key, [])]
+
+    def has(self, table: str) -> bool:
+        """Whether a table has any files. One without has no rows, which takes no job to find out."""
+        return bool(self._folders(table) or self._entry(table).get("attached"))
+
     def read(self, table: str, runs: Iterable[Run | str] | None = None) -> DataFrame:
         """A whole table, or some of its runs without so much as listing the files of the others."""
-        schema, entry = STORED_TABLES[table], self._entry(table)
-        by_run = entry.get("runs", {})
-        keys = by_run if runs is None else {_run_key(run) for run in runs}
-        folders = [self._root / folder for key in sorted(keys) for folder in by_run.get(key, [])]
-        folders += entry.get("attached", [])
+        return self._read_folders(table, self._folders(table, runs))
+
+    def read_tracks(self, table: str, tracks: DataFrame) -> DataFrame:
+        """A table's rows from the least to the greatest `track_id` of some tracks. Other folders are not listed."""
+        least, greatest = tracks.selectExpr("min(track_id)", "max(track_id)").first()
+        if least is None:
+            return self._read_folders(table, [])
+        folders = [name for name, (first, last) in self._track_ranges(table).items() if first <= greatest and least <= last]
+        return self._read_folders(table, folders).where(f"track_id BETWEEN {least}L AND {greatest}L")
+
+    def last_track_id(self, table: str) -> int:
+        """The greatest `track_id` in a table, or 0 if it has none."""
+        return max((last for _, last in self._track_ranges(table).values()), default=0)
+
+    def _measure_tracks(self, table: str, load: dict[Run, str]) -> dict[str, list[int]]:
+        """The least and greatest track id in the folder of each run of one load, or nothing if it has no ids."""
+        rows = self._read_folders(table, list(load.values())).where("track_id IS NOT NULL")
+        ends = dict(rows.groupBy("basetime").agg(*named(ends="array(min(track_id), max(track_id))")).collect())
+        return {folder: ends.get(run, []) for run, folder in load.items()}
+
+    def _track_ranges(self, table: str) -> dict[str, list[int]]:
+        """The recorded range of each folder that has one. Folders from before these were recorded are measured now."""
+        ranges = dict(self._entry(table).get("track_ids", {}))
+        for run in self.runs(table):
+            for folder in set(self._folders(table, [run])) - ranges.keys():
+                ranges |= self._measure_tracks(table, {run: folder})
+                self._entry(table)["track_ids"] = ranges
+        return {folder: ends for folder, ends in ranges.items() if ends}
+
+    def _read_folders(self, table: str, names: list[str]) -> DataFrame:
+        schema = STORED_TABLES[table]
+        folders = [self._root / name for name in names] + self._entry(table).get("attached", [])
         if not folders:
             return conform(self.spark.range(0).where("false").select(), schema)
         reader = self.spark.read.schema(schema)
@@ -87,16 +137,13 @@ class Snapshot:
         """Progress that a job recorded together with its rows."""
         return self._entry(topic).get("notes", {})
 
-    def export_folder(self, name: str) -> str:
-        """Where the current edition of an export lies."""
-        return self._root / self._entry(name)["export"]
-
 
 class Change(Snapshot):
-    """Writes that will be published together. Reading through a change shows them already."""
+    """Writes that will be published together. Reading through a change shows them already; `before` does not."""
 
     def __init__(self, spark: SparkSession, root: Folder, manifest: dict):
         super().__init__(spark, root, manifest)
+        self.before = Snapshot(spark, root, manifest)
         self.entries: dict[str, dict] = {}
 
     def _entry(self, name: str) -> dict:
@@ -131,6 +178,8 @@ class Change(Snapshot):
         by_run = self._entry(table).setdefault("runs", {})
         for run, folder in written.items():
             by_run.setdefault(_run_key(run), []).append(folder)
+        if written and table in FOUND_BY_TRACK:
+            self._entry(table).setdefault("track_ids", {}).update(self._measure_tracks(table, written))
         return list(written)
 
     def _run_folders(self, load: str) -> dict[Run, str]:
@@ -146,17 +195,24 @@ class Change(Snapshot):
             self.drop_runs(table, runs)
         return self.append(table, rows, **layout)
 
+    def _take_run(self, table: str, key: str) -> tuple[list[str], dict[str, list[int]]]:
+        """Remove a run from a table, and return its folders and their recorded ranges of track ids."""
+        folders, ranges = self._entry(table).get("runs", {}).pop(key, []), self._entry(table).get("track_ids", {})
+        return folders, {folder: ranges.pop(folder) for folder in folders if folder in ranges}
+
     def drop_runs(self, table: str, runs: Iterable[Run]) -> None:
-        for run in runs:
-            self._entry(table).get("runs", {}).pop(_run_key(run), None)
+        for key in map(_run_key, runs):
+            self._take_run(table, key)
 
     def move_runs(self, source: str, target: str, runs: Iterable[Run]) -> None:
         """Append runs of one table to another with the same columns and drop them from the first, copying nothing."""
         if STORED_TABLES[source] != STORED_TABLES[target]:
             raise ValueError(f"{source} and {target} have different columns")
         for key in map(_run_key, runs):
-            if folders := self._entry(source).get("runs", {}).pop(key, None):
+            folders, ranges = self._take_run(source, key)
+            if folders:
                 self._entry(target).setdefault("runs", {}).setdefault(key, []).extend(folders)
+                self._entry(target).setdefault("track_ids", {}).update(ranges)
 
     def attach(self, table: str, location: str) -> None:
         """Let Parquet files that lie elsewhere, such as a shared grid, stand for a table without runs."""
@@ -167,11 +223,6 @@ class Change(Snapshot):
     def note(self, topic: str, notes: dict) -> None:
         self._entry(topic)["notes"] = notes
 
-    def new_export_folder(self, name: str) -> str:
-        """A fresh folder whose files take the place of the export's earlier edition."""
-        self._entry(name)["export"] = f"exports/{name}-{uuid4().hex}"
-        return self.export_folder(name)
-
 
 class Store:
     """The tables under one root folder. An absent folder is an empty store."""
@@ -219,13 +270,38 @@ class Store:
                 raise ConcurrentChange(f"Changed by another job: {', '.join(overtaken)}")
             if self.root.publish_text(self._manifest_name(version + 1), json.dumps(current | altered)):
                 break
+        for follower in list(_FOLLOWERS.get(self.root.location, {}).values()):
+            follower(set(altered))
+
+    def follow(self, purpose: object, follower: Callable[[set[str]], None]) -> None:
+        """Pass the names of the altered tables to a function after each change that this process makes here.
+
+        It takes the place of any earlier follower for the same purpose, at whichever store.
+        """
+        stop_following(purpose)
+        _FOLLOWERS.setdefault(self.root.location, {})[purpose] = follower
+
+    def export_folder(self, name: str) -> str:
+        """The stable path of an export, which holds its newest edition and nothing else."""
+        return self.root / f"exports/{name}"
+
+    @contextmanager
+    def new_export(self, name: str) -> Iterator[str]:
+        """A folder to write an edition to, which moves to `export_folder` if the `with` block ends well.
+
+        The edition before it is kept in `editions`, where `unused_folders` lists it.
+        """
+        draft, current = f"editions/{name}-{uuid4().hex}", f"exports/{name}"
+        yield self.root / draft
+        if self.root.has(current):
+            self.root.move(current, f"editions/{name}-{uuid4().hex}")
+        self.root.move(draft, current)
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest manifest does not use. Those of jobs still running are among them."""
         entries = self._manifest(self.version()).values()
         used = {folder for entry in entries for folders in entry.get("runs", {}).values() for folder in folders}
-        used |= {entry["export"] for entry in entries if "export" in entry}
-        found = [f"exports/{name}" for name in self.root.children("exports")]
+        found = [f"editions/{name}" for name in self.root.children("editions")]
         for load in (f"data/{name}" for name in self.root.children("data")):
             found += [f"{load}/{name}" for name in self.root.children(load) if name.startswith("basetime=")] or [load]
         return [self.root / folder for folder in found if folder not in used]

@@ -1,9 +1,11 @@
 """Opening a set of tables, and copying it into a store."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from galecast.functions.times import Run, in_runs
 from galecast.schemas import STORED_TABLES, TABLES
 from galecast.session import in_parallel
 from galecast.sources.scratch import scratch_folder
@@ -20,8 +22,13 @@ class TableFolder:
     def path(self, table: str) -> str:
         return f"{self.location}/{table}.parquet"
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+    def read(self, table: str, runs: Iterable[Run | str] | None = None) -> DataFrame:
+        rows = self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+        return rows if runs is None else rows.where(in_runs(runs))
+
+    def read_tracks(self, table: str, tracks: DataFrame) -> DataFrame:
+        """The whole table: unlike a store, a plain folder does not know where the rows of a track lie."""
+        return self.read(table)
 
 
 Tables = TableFolder | Snapshot

@@ -1,5 +1,6 @@
 """Streams that load the store."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,12 +23,17 @@ _TOUCHED = "ingest_touched"
 
 
 def ingest_forecasts(
-    landing: str, store: Store, every: str | None = None, model: WindModel = WindModel()
+    landing: str,
+    store: Store,
+    every: str | None = None,
+    model: WindModel = WindModel(),
+    afterwards: Callable[[Store], object] | None = None,
 ) -> StreamingQuery:
     """Run the forecast job on track messages as they land.
 
     A late message or a correction can change its whole storm's corridor. So messages are kept in the store's
-    `track_feed`, and each run that received some is computed again from all of its messages and replaced.
+    `track_feed`, and each storm whose tracks have changed is computed again from all of its messages and replaced.
+    `afterwards`, such as a refresh of the snapshots, follows every delivery.
     """
 
     def keep(change: Change, messages: DataFrame) -> None:
@@ -36,7 +42,7 @@ def ingest_forecasts(
 
     def recompute() -> None:
         tables = store.snapshot()
-        process_feed(store, tables.read("track_feed", tables.notes(_TOUCHED)["runs"]), model)
+        process_feed(store, tables.read("track_feed", tables.notes(_TOUCHED)["runs"]), model, afterwards=afterwards)
 
     return write_stream(arrivals(store.spark, landing, "track_feed"), store, "forecasts", keep, every, recompute)
 
@@ -51,14 +57,16 @@ def ingested_tracks(tables: Snapshot) -> DataFrame:
 def load_series(landing: str, store: Store, every: str | None = None) -> StreamingQuery:
     """Append arriving series rows whose keys exist, each distinct row once, and keep the others in `rejected_series`.
 
-    Copies are found in the stored rows of the same runs. Stream state would have to hold the whole table.
+    Copies are found in the stored rows of the same runs and tracks. Stream state would have to hold the whole table.
     """
 
     def apply(change: Change, rows: DataFrame) -> None:
         checked = with_unknown_key(rows, parents_of(change, "wind_series"))
         judged = checked.withColumns(derived(reason="concat('unknown_', unknown_key)")).drop("unknown_key")
         accepted = judged.where("reason IS NULL").drop("reason").distinct()
-        unseen = null_safe_join(accepted, change.read("wind_series", distinct_runs(rows)), SERIES.names, "left_anti")
+        stored = change.read("wind_series", distinct_runs(rows))
+        of_these_tracks = null_safe_join(stored, rows.select("track_id").distinct(), ["track_id"], "left_semi")
+        unseen = null_safe_join(accepted, of_these_tracks, SERIES.names, "left_anti")
         in_parallel(
             store.spark,
             partial(change.append, "wind_series", unseen),

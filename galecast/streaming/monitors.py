@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from galecast.domain import ENSEMBLE_SIZE, STORM
-from galecast.functions.columns import named
+from galecast.functions.columns import derived, named
 from galecast.functions.times import plus_hours
 from galecast.operators.ensemble import MEMBER_BIT, MEMBER_WORD, gale_winds, member_winds
 from galecast.operators.hazard import STORM_CELL
-from galecast.session import setting
 from galecast.sources.store import Change, Store, distinct_runs
-from galecast.streaming.sinks import accumulate, arrivals, upsert, write_stream
+from galecast.streaming.sinks import accumulate, arrivals, write_stream
 
 LATE_AFTER_HOURS = 12
 
@@ -22,39 +21,31 @@ LATE_AFTER_HOURS = 12
 def watch_run_progress(
     landing: str, store: Store, every: str | None = None, size: int = ENSEMBLE_SIZE
 ) -> StreamingQuery:
-    """Keep in `run_progress` how many messages and members each storm has, and when its ensemble became complete."""
+    """Keep in `run_progress` how many messages and members each storm has, and when its ensemble became complete.
+
+    The messages seen so far are kept by run, so a delivery costs nothing for the runs that it does not touch.
+    """
     table = "run_progress"
     firsts = (f"min(if(member = {number}, received_at, NULL))" for number in range(1, size + 1))
-    progress = (
+    totals = named(
+        n_messages="count(*)",
+        n_late=f"count_if(received_at > {plus_hours('basetime', LATE_AFTER_HOURS)})",
+        last_received="max(received_at)",
+        arrived=f"array_compact(array({', '.join(firsts)}))",
+    )
+    members = derived(n_members="size(arrived)", complete_at=f"if(size(arrived) = {size}, array_max(arrived), NULL)")
+
+    def apply(change: Change, messages: DataFrame) -> None:
+        runs = distinct_runs(messages)
+        seen = accumulate(change, "run_progress_messages", runs, messages, received_at="min")
+        change.replace(table, seen.groupBy(*STORM).agg(*totals).withColumns(members).drop("arrived"), runs)
+
+    arriving = (
         arrivals(store.spark, landing, "track_feed")
         .where("sid IS NOT NULL")
         .selectExpr("message_id", "received_at", *STORM, "if(is_ensemble, ensemble_no, NULL) AS member")
-        .dropDuplicates(["message_id"])
-        .groupBy(*STORM)
-        .agg(
-            *named(
-                n_messages="count(*)",
-                n_late=f"count_if(received_at > {plus_hours('basetime', LATE_AFTER_HOURS)})",
-                last_received="max(received_at)",
-                arrived=f"array_compact(array({', '.join(firsts)}))",
-            )
-        )
-        .selectExpr(
-            *STORM,
-            "n_messages",
-            "n_late",
-            "bigint(size(arrived)) AS n_members",
-            "last_received",
-            f"if(size(arrived) = {size}, array_max(arrived), NULL) AS complete_at",
-        )
     )
-
-    def apply(change: Change, updated: DataFrame) -> None:
-        upsert(change, table, updated, STORM)
-
-    # A stream keeps the partition count it starts with, and every partition writes state files for every delivery.
-    with setting(store.spark, "spark.sql.shuffle.partitions", store.spark.sparkContext.defaultParallelism):
-        return write_stream(progress, store, table, apply, every)
+    return write_stream(arriving, store, table, apply, every)
 
 
 def watch_country_peaks(landing: str, store: Store, every: str | None = None, window_hours: int = 6) -> StreamingQuery:

@@ -43,6 +43,8 @@ def test_from_raw_inputs_to_an_impact_map(spark, store, inputs, run):
 
     assert "done" in run("forecast", inputs / "tracks")
     assert "AAA" in run("sql", "SELECT DISTINCT iso_a3 FROM latest_intensity")
+    run("sql", "SELECT * FROM range(500)", "--output", inputs / "all")
+    assert pq.read_table(inputs / "all").num_rows == 500
     options = ["--parameters", '{"storm_name": "ana"}', "--format", "geojson", "--export-to", inputs / "maps"]
     features = [
         json.loads(line) for (line,) in spark.read.text(run("report", "storm_impact", *options).strip()).collect()

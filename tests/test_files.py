@@ -4,20 +4,22 @@ from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
 from galecast.functions.geotext import area_json
 from galecast.operators.feed import flatten_fixes
+from galecast.operators.hex_geometry import with_boundary, with_hex_cell
 from galecast.operators.quality import ConstraintViolation
 from galecast.plans.exports import export_csv, export_geojson
 from galecast.plans.geography import import_countries
 from galecast.queries import exports
-from galecast.queries.sql_parts import POINTS
+from galecast.queries.sql_parts import EXPOSURES, LATEST, POINTS, WINDS
 from galecast.sources.formats import FORMATS
 from galecast.sources.geojson import COUNTRY_PROPERTIES, write_features
 from galecast.sources.tables import read_table
 from galecast.sources.track_files import read_feed, read_flat_tracks, write_flat_tracks
-from tests.brute import grouped
+from tests.brute import grouped, signed_area
 from tests.compare import answer, assert_same_rows
 from tests.rows import at, fix, message, table, tuples
 
@@ -68,9 +70,10 @@ def test_repeated_country_ids_are_refused(store, tmp_path):
 
 
 def test_a_new_export_replaces_the_old_one(spark, store):
-    export_csv(store, "impact", spark.sql("SELECT '01L' AS sid, 'old' AS name"))
+    first = export_csv(store, "impact", spark.sql("SELECT '01L' AS sid, 'old' AS name"))
     folder = export_csv(store, "impact", spark.sql("SELECT '02L' AS sid, 'né' AS name"))
-    assert store.snapshot().export_folder("impact") == folder
+    assert store.export_folder("impact") == first == folder and store.root.children("exports") == ["impact"]
+    assert [spark.read.csv(old, header=True).first().name for old in store.unused_folders()] == ["old"]
     written = {file.parent.name: file.read_text("utf-8") for file in Path(urlparse(folder).path).glob("*/*.csv")}
     assert written == {"storm=02L": "sid,name\n02L,né\n"}
 
@@ -91,6 +94,40 @@ def test_footprint_features_are_anticlockwise_squares(spark, data_dir):
         }
 
 
+def outline(geometry: dict) -> list[dict]:
+    (ring,) = geometry["coordinates"]
+    assert geometry["type"] == "Polygon" and ring[0] == ring[-1]
+    return [dict(lon=lon, lat=lat) for lon, lat in ring]
+
+
+def test_hexagons_stay_whole_at_the_antimeridian_and_the_poles(spark, store):
+    cells = table(spark, "grid_cells", [(0, 0.0, 90.0), (0, 0.0, -90.0), *((1, 180.0, lat / 3) for lat in range(-99, 99))])
+    for (line,) in tuples(spark.read.text(export_geojson(store, "shapes", with_boundary(with_hex_cell(cells, "map"), "map")))):
+        ring = outline(json.loads(line)["geometry"])
+        assert signed_area(ring) > 0
+        assert np.ptp([vertex["lon"] for vertex in ring]) < 0.2 or abs(ring[-2]["lat"]) == 90
+
+
+def test_impact_features_are_hexagons_with_the_winds_of_their_cells(spark, data_dir):
+    peaks = answer(
+        data_dir,
+        f"""WITH {LATEST}, {WINDS}, {EXPOSURES}
+        SELECT latest.sid, valid_time, cell_id, ensemble_no, lon, lat, exposure, max(value) AS wind
+        FROM latest JOIN winds USING (track_id) JOIN grid_cells USING (cell_id) JOIN exposures USING (cell_id)
+        WHERE is_ensemble AND ensemble_no <= 50 GROUP BY ALL""",
+    )
+    by_cell = grouped(peaks.to_pylist(), "sid", "valid_time", "cell_id")
+    for row in exports.export_impact_geojson(spark, data_dir).toArrow().to_pylist():
+        cells = [by_cell.pop((row["sid"], row["valid_time"], cell)) for cell in row["cell_ids"]]
+        winds, ring = sum(cells, []), outline(parsed_feature(row))
+        assert row["intensity"] == pytest.approx(np.mean([found["wind"] for found in winds]))
+        assert row["probability"] == len({found["ensemble_no"] for found in winds}) / 50
+        assert (row["exposure"] or 0) == pytest.approx(sum(found[0]["exposure"] or 0 for found in cells))
+        assert 15 < signed_area(ring) * 111.195**2 * math.cos(math.radians(ring[0]["lat"])) < 46
+        assert abs(ring[0]["lat"] - winds[0]["lat"]) < 0.1 and abs(math.remainder(ring[0]["lon"] - winds[0]["lon"], 360)) < 1
+    assert peaks.num_rows and not by_cell
+
+
 def test_track_features_have_every_point_and_never_jump(spark, data_dir):
     features = exports.export_track_geojson(spark, data_dir).toArrow()
     assert_same_rows(features.drop_columns("feature"), answer(data_dir, exports.TRACK_PROPERTIES_SQL))

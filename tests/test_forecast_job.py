@@ -3,10 +3,14 @@ import pytest
 
 from galecast.operators.quality import ConstraintViolation
 from galecast.plans import forecast
+from galecast.plans.catalog import open_catalog
+from galecast.plans.operations import run_cycle
+from galecast.queries.views import latest_intensity
+from galecast.sources import scratch
 from galecast.sources.store import Change, Store
 from galecast.streaming.ingest import ingest_forecasts, ingested_tracks
 from tests.compare import assert_same_rows
-from tests.rows import arrow_table, at, fix, message, table, tuples
+from tests.rows import arrow_table, at, fix, member, message, table, tuples, wind
 
 NEAR = [fix(0, 10, 20), fix(6, 11, 20)]
 MESSAGES = [
@@ -109,3 +113,62 @@ def test_the_stream_survives_a_failed_write_and_applies_late_corrections(store,
         ("01L", 5, 5, 5),
         ("clm", 4, 3, 0),
     ]
+
+
+def test_a_late_message_recomputes_only_its_storm_and_resamples_once(spark, store, monkeypatch):
+    other = message(7, NEAR, sid="02L")
+    forecast.process_feed(store, table(spark, "track_feed", [*MESSAGES, other]))
+    untouched = {name: tuples(store.read(name).where("sid = '02L'")) for name in ("storm_members", "wind_series")}
+    resampled, track_steps = [], forecast.track_steps
+
+    def watched(tracks, *settings):
+        resampled.append(tuples(tracks, "sid"))
+        return track_steps(tracks, *settings)
+
+    monkeypatch.setattr(forecast, "track_steps", watched)
+    withdrawal = message(8, [], sid="clm")
+    forecast.process_feed(store, table(spark, "track_feed", [*MESSAGES, other, CORRECTION, withdrawal]))
+    assert resampled == [[("01L",)]]
+    assert all(rows and tuples(store.read(name).where("sid = '02L'")) == rows for name, rows in untouched.items())
+    assert tuples(forecast.storm_outcomes(store.snapshot()), "sid", "n_winds") == [("01L", 5), ("02L", 3), ("far", 0)]
+    assert store.read("track_points").count() == 5 + 3
+
+
+def test_rows_that_another_job_staged_are_set_aside(spark, store):
+    with store.change() as change:
+        change.append("series_staging", table(spark, "series_staging", [wind(7, 1), wind(7, 2, run=at(12))]))
+    forecast.process_feed(store, table(spark, "track_feed", MESSAGES))
+    assert tuples(store.read("rejected_series"), "track_id", "reason") == [(1, "run_recomputed")]
+    assert tuples(store.read("series_staging"), "track_id") == [(2,)]
+
+
+def test_a_dry_run_writes_nothing_even_near_the_pole(spark, no_broadcasts, monkeypatch):
+    monkeypatch.delattr(scratch, "scratch_folder")
+    feed = table(spark, "track_feed", [message(1, [fix(0, 10, 80), fix(6, 11, 80)])])
+    assert forecast.dry_run(feed, table(spark, "grid_cells", [(1, 10.5, 80.4)])).count() == 3
+
+
+def test_latest_views_open_only_the_folders_of_their_tracks(spark, store):
+    runs = [at(12 * number) for number in range(6)]
+    misfiled = wind(7, 5, 33.0, run=runs[2])
+    with store.change() as change:
+        change.append("storm_members", table(spark, "storm_members", [member(n, run=run) for n, run in enumerate(runs)]))
+        change.append("wind_series", table(spark, "wind_series", [misfiled, *(wind(7, n, run=run) for n, run in enumerate(runs))]))
+    view = latest_intensity(spark, store.root.location)
+    assert tuples(view, "intensity") == [(20,), (33,)]
+    opened = {file for file in view.inputFiles() if "wind_series" in file}
+    assert opened == set(store.read("wind_series", [runs[2], runs[5]]).inputFiles())
+
+
+def test_the_cycle_replaces_a_run_by_track_and_open_views_follow(spark, store, land, tmp_path):
+    with store.change() as change:
+        change.append("storm_members", table(spark, "storm_members", [member(1), member(2, run=at(-12))]))
+        change.append("wind_series", table(spark, "wind_series", [wind(7, 1, run=at(-12)), wind(7, 2), wind(7, 3)]))
+    open_catalog(store, "ana")
+    landing = land(LATER_RUN, message(9, NEAR, received_at=at(99)), message(10, [], run=at(-12)))
+    for _ in range(2):
+        assert run_cycle(landing, store, str(tmp_path / "maps")) == [at(12), at(0)]
+        assert tuples(spark.sql("SELECT track_id, count(*) FROM wind_series GROUP BY 1")) == [(2, 1), (3, 1), (4, 3), (5, 3)]
+    assert tuples(spark.table("latest_members"), "track_id", "latest") == [(4, at(12))]
+    exported = spark.read.csv(str(tmp_path / "maps/exports/impact"), header=True)
+    assert store.read("latest_intensity").count() == exported.count() == 3
