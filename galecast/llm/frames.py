@@ -4,12 +4,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galecast.llm.kernels.blocks import BLOCK_SCHEMA, add_blocks, from_blocks
 
 HOT_KEYS = 4096
+BATCH_BYTES = 4 << 20
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:
@@ -31,12 +32,22 @@ def document_key(id_col: str, text_col: str) -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text_of(text_col)).alias("text"))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's size limit for Arrow batches to `BATCH_BYTES`. No result depends on it.
+
+    Spark's default suits narrow rows. With long texts, each task would hold several such batches outside the heap.
+    """
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def batch_function(kernel: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], returns: str) -> Callable[..., Column]:
     """A column function from a kernel that maps a task's Arrow arrays to one value per row."""
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from kernel(batches)
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(over_batches, returns)
 
 

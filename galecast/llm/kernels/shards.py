@@ -10,6 +10,7 @@ A shard is one Zstandard frame with a checksum. Inside, all numbers are little-e
 """
 
 import struct
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 import zstandard
 
 from galecast.llm.kernels.text import bounds_of, runs_of
-from galecast.llm.kernels.tokens import packed_ids, unpacked_ids
+from galecast.llm.kernels.tokens import DocumentEncoder, packed_ids, unpacked_ids
 from galecast.llm.kernels.wavelet import BitPlane, WaveletMatrix, plane_bytes
 
 SHARD_SCHEMA = "range_no long, range_offset long, n_tokens long, shard binary"
@@ -59,6 +60,20 @@ class Shard:
         return cls(pa.array(doc_ids.view("<i8"), mask=unnamed.view(bool)), lengths.view("<i8"), matrix)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], encode: DocumentEncoder) -> Iterator[pa.RecordBatch]:
+    """The same documents with `n_tokens` and `ids` in place of their `text`."""
+    waiting = deque()
+
+    def texts() -> Iterator[pa.Array]:
+        for batch in batches:
+            waiting.extend(batch["doc_id"].to_pylist())
+            yield batch["text"]
+
+    for tokens in encode(texts()):
+        doc_ids = pa.array([waiting.popleft() for _ in range(len(tokens))], pa.int64())
+        yield pa.RecordBatch.from_struct_array(tokens).append_column("doc_id", doc_ids)
+
+
 def _shard_of(parts: list[pa.RecordBatch]) -> Shard:
     docs = pa.concat_batches(parts)
     ids, lengths = unpacked_ids(docs["ids"])
@@ -81,10 +96,12 @@ def _cut_shards(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterato
         yield _shard_of(parts)
 
 
-def write_range(batches: Iterator[pa.RecordBatch], range_no: int, shard_tokens: int) -> Iterator[pa.RecordBatch]:
-    """One row per shard for a sorted range of `doc_id`, `n_tokens` and `ids`."""
+def write_range(
+    batches: Iterator[pa.RecordBatch], range_no: int, encode: DocumentEncoder, shard_tokens: int
+) -> Iterator[pa.RecordBatch]:
+    """One row per shard for a sorted range of `doc_id` and `text`."""
     offset = 0
-    for shard in _cut_shards(batches, shard_tokens):
+    for shard in _cut_shards(_encoded(batches, encode), shard_tokens):
         row = {"range_no": range_no, "range_offset": offset, "n_tokens": shard.matrix.length, "shard": shard.to_bytes()}
         yield pa.RecordBatch.from_pylist([row])
         offset += shard.matrix.length

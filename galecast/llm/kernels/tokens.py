@@ -15,8 +15,9 @@ from tokenizers import Tokenizer
 from galecast.llm.kernels.text import bounds_of, cut_bytes, distinct_values, raw_bytes, record, text_slices
 
 Encode = Callable[[list[str]], pa.BinaryArray]
+DocumentEncoder = Callable[[Iterable[pa.Array]], Iterator[pa.StructArray]]
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _CALL_BYTES = 1 << 13
 _CACHED_WORDS = 1 << 20
 

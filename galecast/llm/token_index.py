@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galecast.llm.frames import text_of
+from galecast.llm.frames import limit_batches, text_of
 from galecast.llm.kernels.shards import (
     SHARD_SCHEMA,
     Shard,
@@ -25,7 +25,7 @@ from galecast.llm.kernels.shards import (
     read_stretch,
     write_range,
 )
-from galecast.llm.tokenizing import with_token_ids
+from galecast.llm.tokenizing import document_encoder
 from galecast.operators.joins import task_count
 
 # Text takes about twice its size on disk once it is unpacked for sorting.
@@ -91,10 +91,8 @@ def write_token_index(
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
     order = ["doc_id", F.xxhash64("text")]
     ranges = texts.repartitionByRange(task_count(texts, _UNPACKED), *order).sortWithinPartitions(*order)
-    shards = (
-        with_token_ids(ranges, tokenizer, end_id)
-        .drop("text")
-        .mapInArrow(lambda batches: write_range(batches, TaskContext.get().partitionId(), shard_tokens), SHARD_SCHEMA)
-    )
+    write = partial(write_range, encode=document_encoder(tokenizer, end_id), shard_tokens=shard_tokens)
+    limit_batches(docs.sparkSession)
+    shards = ranges.mapInArrow(lambda batches: write(batches, TaskContext.get().partitionId()), SHARD_SCHEMA)
     shards.write.option("maxRecordsPerFile", 1).parquet(location, compression="none")
     return TokenIndex(docs.sparkSession, location)

@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from galecast.llm.frames import batch_function, text_of, with_fields
-from galecast.llm.kernels.tokens import encode_documents
+from galecast.llm.kernels.tokens import DocumentEncoder, encode_documents
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -15,11 +15,16 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
+def document_encoder(tokenizer: str | Path, end_id: int) -> DocumentEncoder:
+    """The step behind `with_token_ids`, for tasks that go on working with the ids."""
+    return partial(encode_documents, definition=Path(tokenizer).read_text(encoding="utf-8"), end_id=end_id)
+
+
 def with_token_ids(docs: DataFrame, tokenizer: str | Path, end_id: int, text_col: str = "text") -> DataFrame:
     """Add `n_tokens` and `ids`: the text by a `tokenizers` JSON file, then `end_id`, as little-endian 32-bit integers.
 
     No special tokens are added, and their spellings are ordinary text. Texts are never truncated. A null or empty
     text is the end id alone. Columns of the same names are replaced.
     """
-    kernel = partial(encode_documents, definition=Path(tokenizer).read_text(encoding="utf-8"), end_id=end_id)
-    return with_fields(docs, batch_function(kernel, "n_tokens long, ids binary")(text_of(text_col)))
+    encode = batch_function(document_encoder(tokenizer, end_id), "n_tokens long, ids binary")
+    return with_fields(docs, encode(text_of(text_col)))
