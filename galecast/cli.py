@@ -101,7 +101,9 @@ def forecast_command(store: Store, args: Arguments) -> None:
         feed = read_feed(store.spark, args.landing, args.run, args.flat)
         result = forecast.dry_run(feed, store.read("grid_cells"), args.run, model)
     else:
-        result = forecast.run_forecast(args.landing, store, args.run, model, args.flat, args.again, catalog.refresh_store)
+        result = forecast.run_forecast(
+            args.landing, store, args.run, model, args.flat, args.again, afterwards=catalog.refresh_store
+        )
     _deliver(result, args)
 
 

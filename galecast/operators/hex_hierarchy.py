@@ -128,7 +128,8 @@ def describe_covers(cells: DataFrame, countries: DataFrame, resolution: int = HE
     """
     listed = countries.selectExpr("country_id AS cover_country", "explode(cover) AS idx")
     entries = listed.selectExpr("cover_country", f"{hexid.from_clean_text('idx')} AS entry").unionByName(
-        compact(cells.where("country_id IS NULL"), (), resolution).selectExpr("cell_id AS entry"), allowMissingColumns=True
+        compact(cells.where("country_id IS NULL"), (), resolution).selectExpr("cell_id AS entry"),
+        allowMissingColumns=True,
     )
     least = {column: f"min_by({column}, cell_id)" for column in ("lon", "lat", "dist_coast", "country_id")}
     return (

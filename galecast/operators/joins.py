@@ -35,7 +35,8 @@ def _value_bytes(value: str, kind: T.DataType) -> str:
     if isinstance(kind, T.StructType):
         return f"16 + {_fields_bytes(kind, f'{value}.')}"
     if isinstance(kind, T.ArrayType):
-        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {_value_bytes('item', kind.elementType)}), 8)"
+        item = _value_bytes("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {item}), 8)"
     if isinstance(kind, T.StringType | T.BinaryType):
         return f"16 + coalesce(octet_length({value}), 0)"
     return "8"
@@ -46,7 +47,8 @@ def _fields_bytes(fields: T.StructType, prefix: str = "") -> str:
 
 
 def _may_broadcast(spark: SparkSession, n_bytes: int | None) -> bool:
-    return (n_bytes or 0) <= _UNPACKED_ALLOWANCE * spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return (n_bytes or 0) <= _UNPACKED_ALLOWANCE * threshold
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -98,7 +100,8 @@ def in_lanes(
     lanes = f"int(ceil(load / {lane_work}))"
 
     def with_lane(rows: DataFrame, lane: str) -> DataFrame:
-        return rows.join(loads, list(keys)).withColumns(derived(lane=lane)).drop("load").repartition(tasks, *keys, "lane")
+        laned = rows.join(loads, list(keys)).withColumns(derived(lane=lane)).drop("load")
+        return laned.repartition(tasks, *keys, "lane")
 
     dealt = with_lane(probes, f"pmod(hash({', '.join(probes.columns)}), {lanes})")
     return dealt, with_lane(lookup, f"explode(sequence(0, {lanes} - 1))")

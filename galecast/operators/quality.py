@@ -28,9 +28,10 @@ def broken_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 def orphan_values(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """For each key column, the values that its parent table lacks and how many rows have them. Nulls pass.
 
-    All columns are counted in one pass before they are looked up, so a key shared by most rows costs one row in the join.
+    Values are counted, in one pass, before they are looked up, so a key shared by most rows costs one row in the join.
     """
-    known = labelled_union("child_column", {key: rows.selectExpr(f"{key} AS missing_id") for key, rows in parents.items()})
+    parent_ids = {key: rows.selectExpr(f"{key} AS missing_id") for key, rows in parents.items()}
+    known = labelled_union("child_column", parent_ids)
     return (
         child.unpivot([], list(parents), "child_column", "missing_id")
         .groupBy("child_column", "missing_id")

@@ -71,7 +71,8 @@ def _seed_centres(tracks: DataFrame, k: int, task_tracks: int) -> DataFrame:
     rows, size = tracks.selectExpr(*STORM, "features", "1D AS weight"), max(task_tracks // _SHRINKAGE, k)
     while not (crowded := rows.groupBy(*STORM).count().where(f"count > {task_tracks}")).isEmpty():
         block = f"pmod(xxhash64(features), ceil(count / {task_tracks}))"
-        merged = rows.join(crowded, STORM).groupBy(*STORM, "features", *named(block=block)).agg(*named(weight="sum(weight)"))
+        dealt = rows.join(crowded, STORM).withColumns(derived(block=block))
+        merged = dealt.groupBy(*STORM, "block", "features").agg(*named(weight="sum(weight)"))
         blocks = spread(merged, *STORM, "block").groupBy(*STORM, "block")
         summaries = blocks.applyInArrow(lambda group: summarise(group, STORM, size), rows.schema.toNullable())
         rows = materialize(rows.join(crowded, STORM, "left_anti").unionByName(summaries))

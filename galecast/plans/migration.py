@@ -45,7 +45,8 @@ def _move_series(change: Change, moves: DataFrame) -> None:
     for table in filter(change.has, ("wind_series", "series_staging")):
         moving, rejected = _sort_out(change.read(table), "value", moves)
         merged = moving.withColumns(derived(cell_id="hexagon")).groupBy(*SERIES_KEY).agg(*named(value="avg(value)"))
-        in_parallel(change.spark, partial(change.append, "rejected_series", rejected), partial(change.replace, table, merged))
+        set_aside = partial(change.append, "rejected_series", rejected)
+        in_parallel(change.spark, set_aside, partial(change.replace, table, merged))
 
 
 def migrate_to_hexagons(store: Store, resolution: int = HEX_RESOLUTION) -> None:
@@ -53,7 +54,7 @@ def migrate_to_hexagons(store: Store, resolution: int = HEX_RESOLUTION) -> None:
 
     A hexagon adds up its cells' mean exposures, averages their series values and coast distances, and lies in their
     most common country. `cell_moves` keeps the mapping of ids. Rows with a null, a number that is not finite or no cell
-    on the globe go to `rejected_series` and `rejected_exposure`. Snapshots and the archive copy need a refresh afterwards.
+    on the globe go to `rejected_series` and `rejected_exposure`. Snapshots and the archive copy are left as they are.
     """
     with store.change() as change:
         cells = change.read("grid_cells").where(is_position())

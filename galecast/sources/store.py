@@ -96,7 +96,8 @@ class Snapshot:
         least, greatest = tracks.selectExpr("min(track_id)", "max(track_id)").first()
         if least is None:
             return self._read_folders(table, [])
-        folders = [name for name, (first, last) in self._track_ranges(table).items() if first <= greatest and least <= last]
+        ranges = self._track_ranges(table)
+        folders = [name for name, (first, last) in ranges.items() if first <= greatest and least <= last]
         return self._read_folders(table, folders).where(f"track_id BETWEEN {least}L AND {greatest}L")
 
     def last_track_id(self, table: str) -> int:

@@ -100,7 +100,9 @@ def test_the_cone_keeps_growing_at_long_lead_times(spark):
 
 
 def test_calibration_tells_long_lead_times_apart_or_says_that_it_did_not_settle(spark, monkeypatch):
-    outcomes = spark.range(4000).selectExpr("if(id % 2 = 0, 400, 4000) AS lead_hours", "25 AS n_members", "id % 2 = 0 AS observed")
+    outcomes = spark.range(4000).selectExpr(
+        "if(id % 2 = 0, 400, 4000) AS lead_hours", "25 AS n_members", "id % 2 = 0 AS observed"
+    )
     chance = dict(outcomes.selectExpr("lead_hours", fit_calibration(outcomes)).distinct().collect())
     assert chance[400] > 0.9 > 0.1 > chance[4000]
     monkeypatch.setattr("galecast.operators.models._NEWTON_STEPS", 1)

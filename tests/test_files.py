@@ -19,7 +19,7 @@ from galecast.sources.formats import FORMATS
 from galecast.sources.geojson import COUNTRY_PROPERTIES, write_features
 from galecast.sources.tables import read_table
 from galecast.sources.track_files import read_feed, read_flat_tracks, write_flat_tracks
-from tests.brute import grouped, signed_area
+from tests.brute import grouped, signed_area, times_held
 from tests.compare import answer, assert_same_rows
 from tests.rows import at, fix, message, table, tuples
 
@@ -101,8 +101,9 @@ def outline(geometry: dict) -> list[dict]:
 
 
 def test_hexagons_stay_whole_at_the_antimeridian_and_the_poles(spark, store):
-    cells = table(spark, "grid_cells", [(0, 0.0, 90.0), (0, 0.0, -90.0), *((1, 180.0, lat / 3) for lat in range(-99, 99))])
-    for (line,) in tuples(spark.read.text(export_geojson(store, "shapes", with_boundary(with_hex_cell(cells, "map"), "map")))):
+    cells = table(spark, "grid_cells", [(0, 0, 90), (0, 0, -90), *((1, 180, lat / 3) for lat in range(-99, 99))])
+    folder = export_geojson(store, "shapes", with_boundary(with_hex_cell(cells, "map_cell"), "map_cell"))
+    for (line,) in tuples(spark.read.text(folder)):
         ring = outline(json.loads(line)["geometry"])
         assert signed_area(ring) > 0
         assert np.ptp([vertex["lon"] for vertex in ring]) < 0.2 or abs(ring[-2]["lat"]) == 90
@@ -123,8 +124,10 @@ def test_impact_features_are_hexagons_with_the_winds_of_their_cells(spark, data_
         assert row["intensity"] == pytest.approx(np.mean([found["wind"] for found in winds]))
         assert row["probability"] == len({found["ensemble_no"] for found in winds}) / 50
         assert (row["exposure"] or 0) == pytest.approx(sum(found[0]["exposure"] or 0 for found in cells))
-        assert 15 < signed_area(ring) * 111.195**2 * math.cos(math.radians(ring[0]["lat"])) < 46
-        assert abs(ring[0]["lat"] - winds[0]["lat"]) < 0.1 and abs(math.remainder(ring[0]["lon"] - winds[0]["lon"], 360)) < 1
+        equal_area = [dict(lon=math.radians(v["lon"]), lat=math.sin(math.radians(v["lat"]))) for v in ring]
+        assert 15 < signed_area(equal_area) * 6371**2 < 46
+        places = np.array([complex(found["lon"], min(found["lat"], 89.9999)) for found in winds])
+        assert times_held([[ring]], places, shifts=(-360, 0, 360)).all()
     assert peaks.num_rows and not by_cell
 
 

@@ -152,8 +152,9 @@ def test_latest_views_open_only_the_folders_of_their_tracks(spark, store):
     runs = [at(12 * number) for number in range(6)]
     misfiled = wind(7, 5, 33.0, run=runs[2])
     with store.change() as change:
-        change.append("storm_members", table(spark, "storm_members", [member(n, run=run) for n, run in enumerate(runs)]))
-        change.append("wind_series", table(spark, "wind_series", [misfiled, *(wind(7, n, run=run) for n, run in enumerate(runs))]))
+        members, winds = zip(*((member(n, run=run), wind(7, n, run=run)) for n, run in enumerate(runs)))
+        change.append("storm_members", table(spark, "storm_members", members))
+        change.append("wind_series", table(spark, "wind_series", [misfiled, *winds]))
     view = latest_intensity(spark, store.root.location)
     assert tuples(view, "intensity") == [(20,), (33,)]
     opened = {file for file in view.inputFiles() if "wind_series" in file}
@@ -168,7 +169,8 @@ def test_the_cycle_replaces_a_run_by_track_and_open_views_follow(spark, store, l
     landing = land(LATER_RUN, message(9, NEAR, received_at=at(99)), message(10, [], run=at(-12)))
     for _ in range(2):
         assert run_cycle(landing, store, str(tmp_path / "maps")) == [at(12), at(0)]
-        assert tuples(spark.sql("SELECT track_id, count(*) FROM wind_series GROUP BY 1")) == [(2, 1), (3, 1), (4, 3), (5, 3)]
+        rows_by_track = spark.sql("SELECT track_id, count(*) FROM wind_series GROUP BY 1")
+        assert tuples(rows_by_track) == [(2, 1), (3, 1), (4, 3), (5, 3)]
     assert tuples(spark.table("latest_members"), "track_id", "latest") == [(4, at(12))]
     exported = spark.read.csv(str(tmp_path / "maps/exports/impact"), header=True)
     assert store.read("latest_intensity").count() == exported.count() == 3

@@ -88,20 +88,23 @@ def test_line_breaks_and_unreadable_centres_are_set_aside(spark, store, land):
 def test_a_grid_that_would_orphan_rows_is_refused_and_a_safe_one_published(spark, filled):
     cells = filled.read("grid_cells")
     with pytest.raises(ConstraintViolation, match="would lose"):
-        geography.build_square_grid(filled, table(spark, "raster_pixels", [("coast", 1, 1, 1.0)]), filled.read("countries"))
+        pixels = table(spark, "raster_pixels", [("coast", 1, 1, 1.0)])
+        geography.build_square_grid(filled, pixels, filled.read("countries"))
     refused = replace_parent(filled, "grid_cells", cells.where("cell_id = 10"))
     assert not refused.published and filled.version() == 1
-    assert tuples(refused.blocking, "child_table", "lost_id", "n_rows") == [("cell_exposure", 11, 2), ("wind_series", 11, 2)]
+    blocking = tuples(refused.blocking, "child_table", "lost_id", "n_rows")
+    assert blocking == [("cell_exposure", 11, 2), ("wind_series", 11, 2)]
 
     accepted = replace_parent(filled, "grid_cells", cells.where("cell_id < 12"))
     assert accepted.published and tuples(accepted.lost) == [(12,), (13,)] and filled.read("grid_cells").count() == 2
 
 
 def test_new_borders_and_coasts_reach_the_cells_in_one_change(spark, filled, land):
-    pixels = table(spark, "raster_pixels", [("coast", 91 * 24, 181 * 24, 3.0)] * 2 + [("coast", 91 * 24, 210 * 24, None)])
+    coast = [("coast", 91 * 24, 181 * 24, 3.0)] * 2 + [("coast", 91 * 24, 210 * 24, None)]
+    pixels = table(spark, "raster_pixels", coast)
     for version in (2, 3):
         cells = geography.update_geography(filled, land(collection(feature(8), feature(6))), pixels)
-        assert tuples(cells, "cell_id", "dist_coast", "country_id") == [(10, 3, 6), (11, 3, 6), (12, 9, None), (13, None, None)]
+        assert tuples(cells.drop("lon", "lat")) == [(10, 3, 6), (11, 3, 6), (12, 9, None), (13, None, None)]
         assert filled.version() == version
 
 
@@ -109,9 +112,10 @@ def test_cells_merge_into_hexagons_with_their_exposure_and_series(filled):
     migrate_to_hexagons(filled)
     moves = dict(tuples(filled.read("cell_moves")))
     assert filled.version() == 2 and moves.keys() == {10, 11, 12} and moves[10] == moves[11]
-    assert set(tuples(filled.read("grid_cells"), "cell_id", "dist_coast", "country_id")) == {(moves[10], 6, 1), (moves[12], 9, None)}
+    assert set(tuples(filled.read("grid_cells").drop("lon", "lat"))) == {(moves[10], 6, 1), (moves[12], 9, None)}
     assert tuples(filled.read("cell_exposure")) == [(moves[10], 3 + 5)]
-    assert tuples(filled.read("wind_series"), "basetime", "cell_id", "value") == [(at(0), moves[10], 22), (at(12), moves[10], 20)]
+    series = tuples(filled.read("wind_series"), "basetime", "cell_id", "value")
+    assert series == [(at(0), moves[10], 22), (at(12), moves[10], 20)]
     assert tuples(filled.read("rejected_exposure"), "reason") == [("not_finite",), ("null",)]
     assert tuples(filled.read("rejected_series"), "cell_id", "reason") == [(99, "unknown_cell_id")]
 

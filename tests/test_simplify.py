@@ -47,7 +47,8 @@ def test_batch_borders_do_not_matter():
 def test_long_tracks_keep_only_their_corners(n_points, corners):
     steps = np.arange(n_points)
     lat = np.interp(steps, corners, [0, 80, 0][: len(corners)])
-    rows = pa.table({"track_id": 0 * steps, "step": steps, "lon": (100 + 150 * steps / n_points + 180) % 360 - 180, "lat": lat})
+    lon = (100 + 150 * steps / n_points + 180) % 360 - 180
+    rows = pa.table({"track_id": 0 * steps, "step": steps, "lon": lon, "lat": lat})
     assert pa.Table.from_batches(thin_tracks(iter(rows.to_batches(999)), 0.001))["step"].to_pylist() == corners
 
 

@@ -22,7 +22,11 @@ HALF_DEGREE_KM = pytest.approx(6371 * math.pi / 360)
 ROWS = {
     "grid_cells": [(1, 0, 0, 1, 7), (2, 0.5, 0, 1, 8), (3, 20, 0), (4, 40, 0)],
     "cell_exposure": [(1, 50), (1, 150), (2, 10), (4, 0)],
-    "countries": [(7, "AAA", "007", [[box(0, -1, 3, 1), box(1, -0.5, 2, 0.5)]]), (8, "BBB", None, [[box(3, -2, 4, 1)]]), (9,)],
+    "countries": [
+        (7, "AAA", "007", [[box(0, -1, 3, 1), box(1, -0.5, 2, 0.5)]]),
+        (8, "BBB", None, [[box(3, -2, 4, 1)]]),
+        (9,),
+    ],
     "storm_members": [*(member(n, n) for n in [*range(31), 51]), *(member(100 + n, n, run=at(12)) for n in range(3))],
     "track_points": [(1, at(3 * step), lon, 0) for step, lon in enumerate([0.5, -1, 0.5, 1.5, 2.5, 3.5])] * 2,
     "wind_series": [
@@ -37,7 +41,11 @@ ROWS = {
 ANSWERS = {
     "gale_arrival": (
         "hour(basetime) = 0",
-        [(*FIRST, 1, 30, at(0), at(3), at(12), 0), (*FIRST, 2, 5, at(0), at(6), at(6), 0), (*FIRST, 3, 4, *[at(15)] * 3, 15)],
+        [
+            (*FIRST, 1, 30, at(0), at(3), at(12), 0),
+            (*FIRST, 2, 5, at(0), at(6), at(6), 0),
+            (*FIRST, 3, 4, at(15), at(15), at(15), 15),
+        ],
     ),
     "gale_episodes": (
         "track_id = 1 AND cell_id < 3",
@@ -53,7 +61,10 @@ ANSWERS = {
     "warning_regions": ("true", [(*FIRST, 1, 2, 30)]),
     "exposure_timeline": (
         "hour(basetime) = 0",
-        [(*FIRST, at(hour), *sums) for hour, *sums in [(0, 2.2, 2.2), (3, 30, 30.2), (6, 1, 31), (12, 30, 61), (15, 0, 61)]],
+        [
+            (*FIRST, at(hour), now, so_far)
+            for hour, now, so_far in [(0, 2.2, 2.2), (3, 30, 30.2), (6, 1, 31), (12, 30, 61), (15, 0, 61)]
+        ],
     ),
     "exposure_exceedance": (
         "true",
@@ -64,7 +75,12 @@ ANSWERS = {
     "landfalls": ("true", [(1, 1, at(6), 0.5, 0, 7), (1, 2, at(12), 2.5, 0, 7)]),
     "duplicate_keys": (
         "n_rows > 0",
-        [("cell_exposure", 4, 1, 1, 1), ("storm_members", 35, 0, 0, 0), ("track_points", 12, 6, 6, 0), ("wind_series", 50, 2, 2, 0)],
+        [
+            ("cell_exposure", 4, 1, 1, 1),
+            ("storm_members", 35, 0, 0, 0),
+            ("track_points", 12, 6, 6, 0),
+            ("wind_series", 50, 2, 2, 0),
+        ],
     ),
 }
 
