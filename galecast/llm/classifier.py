@@ -57,7 +57,7 @@ def train_classifier(
     text_col: str = "text",
     label_col: str = "quality",
 ) -> QualityClassifier:
-    """Fit a classifier on at most `max_examples` of the documents that `labels` marks 0 or 1, drawn by a hash of the id.
+    """Fit a classifier on at most `max_examples` of the documents that `labels` marks 0 or 1, drawn by their id's hash.
 
     In each epoch, shards of about `shard_examples` make online FTRL updates side by side from the same state, and
     their accumulators are averaged. Shards and their order follow from the rows, not from the partitioning.

@@ -24,7 +24,7 @@ def clean_lines(
     Words are runs of characters between ASCII white space. These columns are added, replacing any of the same name:
 
     - `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` and `n_repeat_words` (words in a run of `repeat_window` words
-      that occurs twice or more) describe the text as it came, and `base_failed` says that it is too short or repetitive;
+      that occurs twice or more) describe the text as it came; `base_failed` says that it is too short or repetitive;
     - `n_punctuation_lines`, `n_navigation_lines` and `n_boilerplate_lines` count the failures of each rule;
     - `clean_text` is the text without those lines, and `lost_chars` the word characters that went with them;
     - `kept` is true unless the base failed or more than `max_lost_percent` of the word characters were lost.

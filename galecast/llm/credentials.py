@@ -97,7 +97,7 @@ def _may_report(text: Column, parts: Sequence[Part]) -> Column:
     weak = [part for part in parts if part.needs]
     # A part with hints is tested first, which spares most texts any search.
     couples = (sorted([part, other], key=lambda side: "" in side.hints) for part, other in combinations(weak, 2))
-    linked = (holds(one) & holds(other) for one, other in couples if one.role in other.needs and other.role in one.needs)
+    linked = (holds(a) & holds(b) for a, b in couples if a.role in b.needs and b.role in a.needs)
     return reduce(or_, [*(holds(part) for part in parts if not part.needs), *linked], F.lit(False))
 
 

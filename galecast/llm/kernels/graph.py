@@ -79,7 +79,9 @@ def beam_search(
         beam, near = np.hstack([beam, found]), np.hstack([near, _nearness(points, found, targets)])
 
 
-def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, alpha: float, degree: int) -> np.ndarray:
+def robust_prune(
+    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, alpha: float, degree: int
+) -> np.ndarray:
     """Each node's edges: its nearest candidate, then the nearest that no chosen one covers, and so on."""
     blank, rows = len(points) - 1, np.arange(len(nodes))
     distance = 1 - _nearness(points, np.where(candidates == nodes[:, None], blank, candidates), points[nodes])

@@ -81,7 +81,7 @@ def build_index(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> GraphIndex:
-    """Index every usable row, in shards of about `shard_rows`. Repeated rows count once, and every node is reachable."""
+    """Index every usable row, in shards of about `shard_rows`. Repeated rows count once; every node is reachable."""
     n_shards = max(ceil(rows.count() / shard_rows), 1)
     vectors = _usable(rows, id_col, vector_col).withColumns({"dims": F.size("vector"), "shard": _dealt(n_shards)})
     shards = vectors.repartition(_TASKS_PER_GROUP * n_shards, "dims", "shard").groupBy("dims", "shard")

@@ -36,7 +36,7 @@ class Rule(NamedTuple):
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url") -> DataFrame:
-    """Add each URL's `host` and `path`, the longest `rule` that fits, and that rule's `verdict`; both null if none does.
+    """Add each URL's `host` and `path`, and the longest `rule` that fits with its `verdict`, both null if none does.
 
     The host follows the first `://`, has A-Z in lower case and ends at `/`, `?` or `#`. The path ends at `?` or `#`.
     Both are empty if the URL is null or has no `://`. Of equally long rules the first listed wins. Columns of the
@@ -52,7 +52,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url") -
 
 
 def seed_labels(spam_words: Sequence[str] = SPAM_WORDS) -> Column:
-    """Labels for want of hand-made ones, after `apply_rules`: the rule's verdict, else bad on a spam host, else null."""
+    """Labels for want of hand-made ones, after `apply_rules`: the rule's verdict, else bad on a spam host, or null."""
     spam_host = F.arrays_overlap(F.split("host", "[^a-z]+"), F.array(*map(F.lit, spam_words)))
     return F.coalesce(F.col("verdict") == BLOCK, F.when(spam_host, True))
 
@@ -85,7 +85,8 @@ def _merge_similar(steps: DataFrame, z_score: float) -> DataFrame:
     variance = "labelled * share * (1 - share) * (1 - labelled / fork_labelled)"
     similar = f"labelled < fork_labelled AND pow(bad - labelled * share, 2) <= {double(z_score**2)} * {variance}"
     merging = with_lookup(branches, F.col("parent"), forks, F.col("key")).where(similar)
-    merged = with_lookup(steps, F.col("node"), materialize(merging.selectExpr("key", "uses", "'*' AS merged")), F.col("shape"))
+    wildcards = materialize(merging.selectExpr("key", "uses", "'*' AS merged"))
+    merged = with_lookup(steps, F.col("node"), wildcards, F.col("shape"))
     return merged.withColumn("segment", F.coalesce("merged", "segment"))
 
 

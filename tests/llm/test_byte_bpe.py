@@ -23,7 +23,8 @@ def library(ranks):
 def test_ids_match_tiktoken_and_decode_to_the_text(spark, name):
     ranks = read_ranks(vocabulary_file(name))
     tokenizer, expected, rows = ByteBpe(ranks), library(ranks), ODD_ROWS + list(enumerate(tricky_texts(3000)))
-    found = tokenizer.decode(tokenizer.encode(documents(spark, rows))).select("doc_id", "text", "ids", "decoded").collect()
+    round_trip = tokenizer.decode(tokenizer.encode(documents(spark, rows)))
+    found = round_trip.select("doc_id", "text", "ids", "decoded").collect()
     assert Counter(row[:2] for row in found) == Counter(rows)
     for _, text, ids, decoded in found:
         assert ids == expected(text or "")

@@ -36,7 +36,7 @@ def test_odd_rows_match_the_plain_counts(spark):
 
 def test_failing_lines_go_and_the_rest_stays_as_it_was(spark):
     body = prose(1, 400) + "\n\nA claim needs a source. [12]"
-    junk = ["Home | News | Sport | Weather.", "Skip to content", "BUY!! NOW!! CHEAP!!", "© Somebody. All rights reserved."]
+    junk = ["Home | News | Sport | Weather.", "Skip to content", "BUY!! NOW!! CHEAP!!", "All rights reserved."]
     text = "\n".join([*junk[:2], body, *junk[2:], body.split("\n")[0]])
     (row,) = clean_lines(documents(spark, [(1, text)])).collect()
     assert (row.n_punctuation_lines, row.n_navigation_lines, row.n_boilerplate_lines) == (2, 2, 2)

@@ -23,7 +23,7 @@ LINKS = {
     "user=alice\n\npwd=abc": [],
     "user=alice" + " " * 201 + "pwd=abc": [],
     "user=alice" + " " * 200 + "pwd=abc": [("account", "user=alice"), ("passcode", "pwd=abc")],
-    "😀 DB_HOST: db.example.test:5432\nDB_PASS='a!b'": [("host", "HOST: db.example.test:5432"), ("passcode", "PASS='a!b")],
+    "😀 DB_HOST: db.test:5432\nDB_PASS='a!b'": [("host", "HOST: db.test:5432"), ("passcode", "PASS='a!b")],
     f"{ACCESS} {OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
     "login: bob password=abcdefg": [("account", "login: bob"), ("assign", "password=abcdefg")],
     "sql://bob:abc@example.test/db": [("url", "sql://bob:abc@example.test"), ("userinfo", "bob:abc")],
@@ -42,7 +42,8 @@ def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 def test_strong_parts_match_plain_regular_expressions(spark):
     chance = random.Random(0)
-    bits = ["token", "PassWord", "api_key", "ſecret", *"==::  \"'\n😀é", "\n\n", "abcdef", HEX[:11], "AKIA", "ABCD1234", "user"]
+    bits = ["token", "PassWord", "api_key", "ſecret", *"==::  \"'\n😀é", "\n\n"]
+    bits += ["abcdef", HEX[:11], "AKIA", "ABCD1234", "user"]
     rows = [(n, "".join(chance.choices(bits, k=40))) for n in range(3000)] + ODD_ROWS
     rows += [(1, "token=token : abcdefgh"), (None, HEX), (None, HEX), (2, ACCESS[:-1]), (2, ACCESS), (3, HEX[:23])]
     found = find_secrets(documents(spark, rows)).select("doc_id", "text", "spans").collect()

@@ -19,7 +19,7 @@ def plain_scores(training: list[str | None], texts: list[str | None]) -> list[tu
     counts = Counter(token for text in training for token in tokens_of(text))
     mass = counts.total() + len(counts) + 1
     return [
-        (len(tokens), sum(token in counts for token in tokens), sum(log10((counts[token] + 1) / mass) for token in tokens))
+        (len(tokens), sum(t in counts for t in tokens), sum(log10((counts[t] + 1) / mass) for t in tokens))
         for tokens in map(tokens_of, texts)
     ]
 

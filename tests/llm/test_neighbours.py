@@ -53,7 +53,7 @@ def test_recall_over_shards_and_blocks_with_a_third_of_the_rows_alike(spark):
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
-    usable = [(0, [1.0, 0.0]), (9, [0.0, 1e300]), (8, [0.0, -1e-300]), (7, [2.0, 0.0]), (7, [2.0, 0.0]), (7, [-1.0, 0.0])]
+    usable = [(0, [1, 0]), (9, [0, 1e300]), (8, [0, -1e-300]), (7, [2, 0]), (7, [2, 0]), (7, [-1, 0])]
     rows = embeddings(spark, [*enumerate(unusable, 20), *usable, (None, [1.0, 0.0]), (5, [1.0, 0.0, 0.0])])
     found = build_index(rows).search(rows.where("vec_id NOT BETWEEN 7 AND 9"), 5)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 7, 1.0), (0, 2, 8, 0.0), (0, 3, 9, 0.0)]

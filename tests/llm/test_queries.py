@@ -62,7 +62,8 @@ def test_url_verdicts(spark, sample_dir):
     urls = column_by_id(sample_dir, "pages", "url")
     for row, url in zip(sorted(queries.url_verdicts(spark, sample_dir).collect()), urls.values(), strict=True):
         assert row.host + row.path == url.split("://")[1].split("?")[0].split("#")[0]
-        fitting = [r for r in queries.URL_RULES if f".{row.host}".endswith(f".{r.host}") and row.path.startswith(r.path)]
+        on_host = [r for r in queries.URL_RULES if f".{row.host}".endswith(f".{r.host}")]
+        fitting = [r for r in on_host if row.path.startswith(r.path)]
         rule = max(fitting, key=lambda r: len(r.host + r.path), default=None)
         learned = None, "block" if row.purity > 0.8 else "allow"
         assert (row.rule, row.verdict) == ((rule.host + rule.path, rule.verdict) if rule else learned)
@@ -71,7 +72,8 @@ def test_url_verdicts(spark, sample_dir):
 def test_quality_scores(spark, sample_dir, texts):
     rows, quality = queries.quality_scores(spark, sample_dir).collect(), column_by_id(sample_dir, "labels", "quality")
     assert sorted(row[:2] for row in rows) == [(doc_id, fold(doc_id, 4) == 2) for doc_id in texts]
-    assert np.mean([row.predicted == quality[row.doc_id] for row in rows if row.held_out and row.doc_id in quality]) > 0.97
+    unseen = [row for row in rows if row.held_out and row.doc_id in quality]
+    assert np.mean([row.predicted == quality[row.doc_id] for row in unseen]) > 0.97
 
 
 def test_bpe_round_trip(spark, sample_dir, texts):

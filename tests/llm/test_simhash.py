@@ -27,7 +27,8 @@ def crowded_keys() -> np.ndarray:
     chance = np.random.default_rng(0)
     keys = [0, 2**64 - 1, 2**63, *chance.integers(2**64, size=300, dtype=np.uint64).tolist()]
     for source in [*range(3, 600), *[5] * 300]:
-        keys.append(keys[source] ^ sum(1 << bit for bit in set(chance.integers(64, size=chance.integers(1, 6)).tolist())))
+        flipped = set(chance.integers(64, size=chance.integers(1, 6)).tolist())
+        keys.append(keys[source] ^ sum(1 << bit for bit in flipped))
     return np.unique(np.array(keys, np.uint64))
 
 

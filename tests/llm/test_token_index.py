@@ -64,7 +64,7 @@ def test_the_index_is_searched_across_shards(spark, folder, stored):
     assert dict(index.counts([2, token, 99_999]).collect()) == {t: sequence.count(t) for t in (2, token, 99_999)}
     assert sorted(map(tuple, index.tokens(5000, 20_000).collect())) == list(enumerate(sequence))[5000:20_000]
     assert index.tokens(len(sequence) - 1, len(sequence) + 5).collect() == [(len(sequence) - 1, 2)]
-    places = [(start + n, doc_id, n) for doc_id, start, _, ids in stored for n, found in enumerate(ids) if found == token]
+    places = [(start + n, doc_id, n) for doc_id, start, _, ids in stored for n in range(len(ids)) if ids[n] == token]
     assert sorted(map(tuple, index.occurrences(token).collect())) == places
 
 

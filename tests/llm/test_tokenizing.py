@@ -9,7 +9,7 @@ from galecast.llm.kernels.tokens import encode_by_words, encode_documents, packe
 from galecast.llm.tokenizing import vocabulary_file
 from tests.llm.texts import library_ids
 
-_FRAGMENTS = [*"   \n\n\t\r\v\f\x1c\x85\xa0   　..,,'!-1", *"aestZéΣİ́日😀", "'s", "'ll", "the", "<|endoftext|>"]
+_FRAGMENTS = [*"   \n\n\t\r\v\f\x1c\x85\xa0   \u3000..,,'!-1", *"aestZéΣİ\u0301日😀", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 def tricky_texts(count: int) -> list[str]:
@@ -25,7 +25,7 @@ def encoded(texts: list[str], definition: str) -> list[list[int]]:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_words_equals_encoding_whole_texts(name):
-    texts = tricky_texts(20_000)
+    texts = tricky_texts(20_000) + [f"{c} {c}{c} x{c} {c}y\n{c}É" for c in map(chr, range(0x3100))]
     assert encoded(texts, vocabulary_file(name).read_text()) == library_ids(name, texts, 2)
 
 

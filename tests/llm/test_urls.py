@@ -51,7 +51,8 @@ def judged(spark):
         *((f"tie.test/{n}", True) for n in range(3)),
         ("lone.test/1", True),
     ]
-    unlabelled = ["shop.test/item/99.html", "shop.test//cart/99", "other.test/cart/99", "blog.test/zoe/ads", "blog.test/zoe/post"]
+    unlabelled = ["shop.test/item/99.html", "shop.test//cart/99", "other.test/cart/99"]
+    unlabelled += ["blog.test/zoe/ads", "blog.test/zoe/post"]
     rows = [(n, f"x://{url}", junk) for n, (url, junk) in enumerate(labelled + [(url, None) for url in unlabelled])]
     found = judge_urls(pages(spark, rows), [Rule("allow", "shop.test", "/cart/7")], F.col("junk")).collect()
     return {row.url.removeprefix("x://"): (row.template, pytest.approx(row.purity), row.verdict) for row in found}

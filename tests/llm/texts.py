@@ -17,7 +17,8 @@ _TO_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 # Names that the operators use for their results or while they work.
 CLASHING = """score predicted ids decoded kept clean_text n_words n_tokens spans span doc row key uses start end offset
     piece item node size bin shift host path rule verdict template purity shape bad pages fingerprint component first
-    word count label id vector shard block rank original pos col _record _key _hot _cold _doc _spans _stop _copy a.b""".split()
+    word count label id vector shard block rank original pos col a.b
+    _record _key _hot _cold _doc _spans _stop _copy""".split()
 
 
 def prose(seed: int, n_words: int = 120) -> str:
@@ -34,7 +35,7 @@ ODD_ROWS = [
     (902, " \t\n\v\f\r "),
     (903, "one"),
     (904, "Two WORDS"),
-    (905, "İstanbul ΣΑΣ Ǆ é 😀𝒳 日本語、テスト。 a  b  　c \x00\x1c\x85 d"),
+    (905, "İstanbul ΣΑΣ Ǆ é 😀𝒳 日本語、テスト。 a  b  \u3000c \x00\x1c\x85 d"),
     (906, "it's  we'll\n\n\nI'M <|endoftext|> 12345 3.14, e.g., x.,y...  \r\n end \n"),
     (907, prose(907, 150_000)),
     (908, "z" * 5000),
