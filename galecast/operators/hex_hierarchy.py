@@ -10,7 +10,6 @@ from galecast.functions import hexid
 from galecast.functions.columns import derived, evaluated_once, is_finite, named
 from galecast.operators.joins import broadcast_if_small
 from galecast.operators.numbering import number_rows
-from galecast.sources.scratch import materialize
 
 _IDS_PER_TASK = 20_000_000
 _HAS_CENTRE = f"({is_finite('lon')} AND {is_finite('lat')})"
@@ -97,10 +96,11 @@ def compact(cells: DataFrame, keys: Sequence[str] = (), resolution: int = HEX_RE
     level = hexid.resolution("cell_id")
     siblings = f"count(*) OVER (PARTITION BY {', '.join([*keys, 'level', 'parent'])})"
     is_full = f"n_cells = {hexid.descendant_count('cell_id', resolution)}"
-    families = materialize(
+    families = (
         cells.selectExpr(*keys, f"{hexid.ancestor('cell_id', resolution - 1)} AS parent", "cell_id AS child")
         .groupBy(*keys, *named(cell_id="parent"))
-        .agg(*named(n_cells="count(*)", digits=f"bit_or(shiftleft(1, int({hexid.digit('child', resolution)})))"))
+        .agg(*named(digits=f"bit_or(shiftleft(1, int({hexid.digit('child', resolution)})))"))
+        .withColumns(derived(n_cells="bigint(bit_count(digits))"))
     )
     single = (
         families.where(f"NOT ({is_full})")

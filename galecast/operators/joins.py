@@ -87,29 +87,28 @@ def spread(rows: DataFrame, *keys: str, growth: float = 1) -> DataFrame:
     return rows.repartition(task_count(rows, growth), *keys)
 
 
-def in_lanes(
-    probes: DataFrame, lookup: DataFrame, keys: Sequence[str], work: str, lane_work: int
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a join, partitioned alike by the keys and a `lane`, in as many tasks as the work calls for.
+def in_lanes(probes: DataFrame, lookup: DataFrame, keys: Sequence[str], n_tasks: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join, which know each key's number of `lanes`, partitioned alike by the keys and a `lane`.
 
-    The `work` of the probes is added up per key first. A hot key's probes are dealt into lanes of about `lane_work`,
-    each with a copy of its lookup rows. Lookup rows that no probe wants are dropped.
+    A key's probes are dealt into its lanes, and each lane gets a copy of the key's lookup rows.
     """
-    loads, found = _written_join_side(probes.groupBy(*keys).agg(*named(load=f"sum({work})")), work="sum(load)")
-    tasks = _whole_waves(probes.sparkSession, (found["work"] or 0) / (lane_work * LANES_PER_TASK))
-    lanes = f"int(ceil(load / {lane_work}))"
 
     def with_lane(rows: DataFrame, lane: str) -> DataFrame:
-        laned = rows.join(loads, list(keys)).withColumns(derived(lane=lane)).drop("load")
-        return laned.repartition(tasks, *keys, "lane")
+        return rows.withColumns(derived(lane=lane)).drop("lanes").repartition(n_tasks, *keys, "lane")
 
-    dealt = with_lane(probes, f"pmod(hash({', '.join(probes.columns)}), {lanes})")
-    return dealt, with_lane(lookup, f"explode(sequence(0, {lanes} - 1))")
+    dealt = with_lane(probes, f"pmod(hash({', '.join(probes.columns)}), lanes)")
+    return dealt, with_lane(lookup, "explode(sequence(0, lanes - 1))")
 
 
 def salted_join(probes: DataFrame, lookup: DataFrame, key: str, lane_rows: int = LANE_ROWS) -> DataFrame:
-    """Inner shuffle join in which no task gets much more than `lane_rows` probes of any one key."""
-    dealt, copied = in_lanes(probes, lookup, [key], "1", lane_rows)
+    """Inner shuffle join in which a hot key's probes are dealt into lanes of about `lane_rows`.
+
+    The probes are counted per key first. That sets the number of tasks, and drops lookup rows that no probe wants.
+    """
+    counted = probes.groupBy(key).agg(*named(_rows="count(*)", lanes=f"int(ceil(count(*) / {lane_rows}))"))
+    loads, found = _written_join_side(counted, n_rows="sum(_rows)")
+    n_tasks = _whole_waves(probes.sparkSession, (found["n_rows"] or 0) / (lane_rows * LANES_PER_TASK))
+    dealt, copied = in_lanes(*(side.join(loads, key).drop("_rows") for side in (probes, lookup)), [key], n_tasks)
     return dealt.join(copied.hint("merge"), [key, "lane"]).drop("lane")
 
 
