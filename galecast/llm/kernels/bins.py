@@ -8,7 +8,7 @@ import pyarrow as pa
 
 PLACEMENT = "bin long, shift long, open_fill long"
 _WINDOW_ITEMS = 1 << 18
-_WINDOW_BYTES = 48 << 20
+_WINDOW_BYTES = 16 << 20
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
