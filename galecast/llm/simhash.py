@@ -60,7 +60,7 @@ def link_fingerprints(
     crowded, links = f"size > {max(task_fingerprints, 2)}", []
     for depth in range(_STRIDE, 65, _STRIDE):
         level, n_crowded = materialize_counted(_child_pairs(pairs, paths, depth, max_distance), crowded)
-        ready = level.where(f"NOT {crowded}").selectExpr("turn", "a", "b", "explode(array_distinct(array(a, b))) AS node")
+        ready = level.where(f"NOT {crowded}").select("turn", *"ab", *named(node="explode(array_distinct(array(a, b)))"))
         subtrees = paths.select("*", *named(node=_node_at(depth))).join(ready, ["turn", "node"]).drop("node")
         groups = spread(subtrees, "turn", "a", "b", growth=_WALK_COST).groupBy("turn", "a", "b")
         links.append(groups.applyInArrow(lambda rows: link_subtrees(rows, max_distance), "a long, b long"))
@@ -120,10 +120,11 @@ def drop_near_duplicates(
     """Keep, with all its columns, exactly one row of each group of `near_duplicate_groups`: one with the least id."""
     _, _, firsts = _grouped(docs, shingle_words, max_distance, task_fingerprints, id_col, text_col)
     key, copy = spare_name(docs, "_doc"), spare_name(docs, "_copy")
+    # As text, the key has the same type on both sides, so the window and the join share one shuffle of the documents.
     return (
-        docs.withColumn(key, document_key(id_col, text_col))
+        docs.withColumn(key, F.to_json(document_key(id_col, text_col)))
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(F.col(copy) == 1)
-        .join(firsts.select(F.col("first").alias(key)), key, "left_semi")
+        .join(firsts.select(F.to_json("first").alias(key)), key, "left_semi")
         .drop(key, copy)
     )
