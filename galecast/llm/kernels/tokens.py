@@ -4,8 +4,11 @@ Ids are passed around packed: one binary value of little-endian unsigned 32-bit
 """
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import compress
+from functools import cached_property
+from itertools import chain, compress, repeat
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +20,21 @@ from galecast.llm.kernels.text import bounds_of, cut_bytes, distinct_values, raw
 Encode = Callable[[list[str]], pa.BinaryArray]
 DocumentEncoder = Callable[[Iterable[pa.Array]], Iterator[pa.StructArray]]
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 5 << 20
 _CALL_BYTES = 1 << 13
 _CACHED_WORDS = 1 << 20
 
 _ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_ASCII_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_ENDS_WORD = np.isin(np.arange(256), list(b'!"#$%&()*+,-.'))
 # Every byte with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = _ASCII_SPACE | np.isin(np.arange(256), list(b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"))
-_PROBE = "One  two's,\nthree.\n\n  4 56\tΣΑΣ é ́x  　y of the New York (e.g., etc.) \r\nz "
+# The Latin, Greek and Cyrillic letters, none of which combines with its neighbours.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+_PROBE = (
+    "a! b\" c# d$ e% f& g( h) i* j+ k-l\n's One  two's,\nthree.\n\n  4 56\tΣΑΣ é \N{COMBINING ACUTE ACCENT}x"
+    "\N{NO-BREAK SPACE} \N{IDEOGRAPHIC SPACE}y of the New York (e.g., etc.) \r\nz "
+)
 
 
 def packed_ids(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
@@ -44,16 +54,17 @@ def packed_lists(lists: list[list[int]]) -> pa.BinaryArray:
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut texts before the last white space ahead of a word, and between a letter and a comma or full stop.
+    """Cut texts before the last white space ahead of a word, between a letter and a mark, and at the start of a line.
 
     Returns the parts and each text's bounds among them.
     """
     data, bounds = raw_bytes(texts)
     marks = np.flatnonzero(data[1:-1] <= ord(".")) + 1
     before, mark, after = data[marks - 1], data[marks], data[marks + 1]
-    ends_word = ((mark == ord(",")) | (mark == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
+    begins_word = _ASCII_SPACE[mark] & ~_MAY_BEGIN_SPACE[after]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[marks] = ends_word | (_ASCII_SPACE[mark] & ~_MAY_BEGIN_SPACE[after])
+    is_cut[marks] = begins_word | (_ASCII_LETTER[before] & _ENDS_WORD[mark])
+    is_cut[marks[begins_word & (mark == ord("\n"))] + 1] = True
     # What follows a text's last byte belongs to the next text.
     is_cut[bounds - 1] = False
     is_cut[bounds] = True
@@ -101,17 +112,36 @@ class _LibraryTokenizer:
     def encode(self, texts: list[str]) -> pa.BinaryArray:
         return packed_lists([found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """What the tokenizer makes of a leading space, and of each letter that it leaves within a word."""
+        found = {ord(letter): self._pre_tokens(f"a{letter}a") for letter in _LETTERS}
+        inside = {code: pieces[0][1:-1] for code, pieces in found.items() if len(pieces) == 1}
+        return inside | {ord(" "): self._pre_tokens(" a")[-1][:-1]}
+
+    @cached_property
+    def _is_plain(self) -> Callable[[str], object]:
+        return re.compile(f" ?[{''.join(map(chr, self._spellings)).strip()}]+").fullmatch
+
     def encode_words(self, words: list[str]) -> pa.BinaryArray:
-        """`encode`, at about half the cost: the words that begin at a cut are passed as one text."""
-        joinable = np.array([word[:1] in " \n" and word[1:2].isalnum() for word in words])
-        joined = list(compress(words, joinable))
-        found = self._tokenizer.encode("".join(joined), add_special_tokens=False)
-        owners = np.searchsorted(np.cumsum(list(map(len, joined))), [end for _, end in found.offsets])
-        together = packed_ids(np.array(found.ids), np.bincount(owners, minlength=len(joined)))
-        encoded = pa.concat_arrays([together, self.encode(list(compress(words, ~joinable)))])
-        return encoded.take(np.argsort(np.argsort(~joinable, kind="stable")))
+        """A cheaper `encode`: a word of plain letters is one pre-token, and goes straight to the model."""
+        plain = np.array(list(map(self._is_plain, words)), bool)
+        spelled = map(str.translate, compress(words, plain), repeat(self._spellings))
+        merged = list(map(self._tokenizer.model.tokenize, spelled))
+        ids = np.fromiter([token.id for token in chain.from_iterable(merged)], np.uint32)
+        direct = packed_ids(ids, np.fromiter(map(len, merged), np.int64))
+        encoded = pa.concat_arrays([direct, self.encode(list(compress(words, ~plain)))])
+        return encoded.take(np.argsort(np.argsort(~plain, kind="stable")))
 
     def works_word_by_word(self) -> bool:
+        """Whether no added token could match ordinary text, and some awkward cases come out the same in parts."""
+        if not all(token.special for token in self._tokenizer.get_added_tokens_decoder().values()):
+            return False
         return next(encode_by_words([pa.array([_PROBE])], self.encode_words)).equals(self.encode([_PROBE]))
 
 
