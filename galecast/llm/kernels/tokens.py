@@ -22,7 +22,7 @@ DocumentEncoder = Callable[[Iterable[pa.Array]], Iterator[pa.StructArray]]
 
 _SLICE_BYTES = 5 << 20
 _CALL_BYTES = 1 << 13
-_CACHED_WORDS = 1 << 20
+_CACHED_BYTES = 12 << 20
 
 _ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _ASCII_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
@@ -77,11 +77,11 @@ def _encode_each(texts: pa.Array, encode: Encode) -> list[pa.BinaryArray]:
 
 
 def encode_by_words(
-    batches: Iterable[pa.Array], encode: Encode, cached_words: int = _CACHED_WORDS
+    batches: Iterable[pa.Array], encode: Encode, cached_bytes: int = _CACHED_BYTES
 ) -> Iterator[pa.BinaryArray]:
     """The packed ids of each text, for a tokenizer whose tokens never span the cuts between words.
 
-    The ids of the first `cached_words` different words are kept, which are mostly the frequent ones.
+    The ids of the first different words, which are mostly the frequent ones, are kept up to `cached_bytes` of text.
     """
     known, known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
     for texts in text_slices(batches, _SLICE_BYTES):
@@ -95,7 +95,9 @@ def encode_by_words(
         ids = pa.concat_arrays([known_ids, *_encode_each(new, encode)])
         data, word_bounds = raw_bytes(ids.take(places).take(codes))
         yield cut_bytes(data, word_bounds[bounds])
-        known, known_ids = pa.concat_arrays([known, new])[:cached_words], ids[:cached_words]
+        seen = pa.concat_arrays([known, new])
+        n_kept = np.searchsorted(raw_bytes(seen)[1], cached_bytes, "right") - 1
+        known, known_ids = seen[:n_kept], ids[:n_kept]
 
 
 class _LibraryTokenizer:

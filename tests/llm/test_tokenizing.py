@@ -42,6 +42,6 @@ def test_a_full_cache_only_costs_more_calls():
         calls.extend(words)
         return packed_lists([[len(word)] for word in words])
 
-    results = list(encode_by_words([pa.array(["a bb ccc bb"])] * 2, lengths, cached_words=2))
+    results = list(encode_by_words([pa.array(["a bb ccc bb"])] * 2, lengths, cached_bytes=5))
     assert results == [packed_lists([[1, 3, 4, 3]])] * 2
     assert calls == ["a", " bb", " ccc", " ccc"]
