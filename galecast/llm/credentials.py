@@ -5,11 +5,12 @@ reported wherever they stand. The others, such as a user name, a short password
 only when an interval join finds a complementary part close by in the same paragraph.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,21 +85,22 @@ WEAK_PARTS = (
 _PARAGRAPH_BREAK = Part("paragraph break", "", r"\n[ \t\r]*+\n")
 
 
-def _hinted(text: Column, part: Part) -> Column:
-    return reduce(or_, (text.contains(hint) for hint in part.hints))
+def _holds_any(text: Column, hints: Sequence[str]) -> Column:
+    return reduce(or_, map(text.contains, hints))
 
 
 def _may_report(text: Column, parts: Sequence[Part]) -> Column:
     """Whether a text has a strong part, or two weak ones that need each other."""
-
-    def holds(part: Part) -> Column:
-        return _hinted(text, part) & text.rlike(part.pattern)
-
     weak = [part for part in parts if part.needs]
-    # A part with hints is tested first, which spares most texts any search.
-    couples = (sorted([part, other], key=lambda side: "" in side.hints) for part, other in combinations(weak, 2))
-    linked = (holds(a) & holds(b) for a, b in couples if a.role in b.needs and b.role in a.needs)
-    return reduce(or_, [*(holds(part) for part in parts if not part.needs), *linked], F.lit(False))
+    enough = [(part,) for part in parts if not part.needs]
+    enough += [(a, b) for a, b in combinations(weak, 2) if a.role in b.needs and b.role in a.needs]
+    # Searches are grouped behind a hint that they share, which spares most texts most of them.
+    searches = defaultdict(list)
+    for together in enough:
+        hints = max(part.hints for part in together)
+        searches[hints].append(reduce(and_, (text.rlike(part.pattern) for part in together)))
+    gated = (_holds_any(text, hints) & reduce(or_, found) for hints, found in searches.items())
+    return reduce(or_, gated, F.lit(False))
 
 
 def _matches(text: Column, part: Part, order: int) -> Column:
@@ -117,7 +119,7 @@ def _matches(text: Column, part: Part, order: int) -> Column:
             F.octet_length(gap).alias("gap_bytes"),
         )
 
-    searched = F.when(_hinted(text, part), text).otherwise("")
+    searched = F.when(_holds_any(text, part.hints), text).otherwise("")
     return F.zip_with(F.regexp_extract_all(searched, F.lit(part.pattern), 0), F.split(searched, part.pattern), measured)
 
 
@@ -207,5 +209,5 @@ def redact_spans(docs: DataFrame, marker: str = "[REDACTED]", text_col: str = "t
         return F.array_join(kept.cast("array<string>"), marker)
 
     # Passing the bytes as a lambda's argument encodes the text once instead of once per gap.
-    redacted = F.transform(F.array(F.col(text_col).cast("binary")), joined)[0]
+    redacted = F.transform(F.array(text_of(text_col).cast("binary")), joined)[0]
     return docs.withColumn(text_col, F.when(F.size("spans") > 0, redacted).otherwise(F.col(text_col)))
