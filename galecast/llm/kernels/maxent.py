@@ -151,7 +151,8 @@ def learn_texts(
     The gradient's expected counts are estimated by one draw from the softmax, which is unbiased and touches two weights
     per feature. A bucket's step starts at `rate` and has halved after `patience` gradients.
     """
-    weights, uses, biases = start.values.copy(), np.zeros(len(start.seen)), slots.biases()
+    # An unpickled array has its own copy of its dtype, for which `ufunc.at` is many times slower.
+    weights, uses, biases = start.values.astype(np.float32), np.zeros(len(start.seen)), slots.biases()
     for texts in text_slices((batch["text"] for batch in batches), _SLICE_BYTES):
         vocabulary, codes, lengths = _tokenise(texts)
         hashes, targets = hash_texts(vocabulary), slots.of(vocabulary)[codes]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galecast.functions.columns import double, named
-from galecast.llm.frames import batch_function, summed_array, text_of, with_fields
+from galecast.llm.frames import batch_function, limit_batches, summed_array, text_of, with_fields
 from galecast.llm.kernels import maxent
 from galecast.llm.kernels.blocks import BLOCK_SCHEMA
 from galecast.llm.kernels.maxent import OWN_SLOTS, SHARED_SLOTS, Slots, Weights
@@ -79,7 +79,7 @@ def train_language_model(
     longest_frequent: int = 64,
     text_col: str = "text",
 ) -> LanguageModel:
-    """Count and learn from every token: the words between ASCII white space, with A-Z in lower case, and each text's end.
+    """Count and learn from every token: the words between ASCII white space, with A-Z in lower case, and texts' ends.
 
     Each of the four features has 2**`bits` buckets of weights. The texts are dealt into `steps` shares. In each step
     every task runs gradient updates over its part of one share, and the executors average the results. Tasks hold the
@@ -88,6 +88,7 @@ def train_language_model(
     Null texts count as empty and repeated rows as often as they occur. Equally frequent words rank alphabetically.
     No rows give a model that knows no word. Counts are exact; the weights vary a little with the partitioning.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(text_of(text_col).alias("text"))
     tallies = texts.mapInArrow(maxent.count_words, maxent.COUNT_SCHEMA)
     counts = materialize(tallies.groupBy("word", "shared_slot").agg(*named(count="sum(count)")))
