@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from galecast.llm.frames import batch_function, summed_array, text_of, with_fields
 from galecast.llm.kernels.blocks import BLOCK_SCHEMA
 from galecast.llm.kernels.ftrl import Learner, learn_shard, score_texts
-from galecast.sources.scratch import materialize_counted, scratch_scope
+from galecast.sources.scratch import materialize_observed, scratch_scope
+
+_SHARD_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -59,8 +61,8 @@ def train_classifier(
 ) -> QualityClassifier:
     """Fit a classifier on at most `max_examples` of the documents that `labels` marks 0 or 1, drawn by their id's hash.
 
-    In each epoch, shards of about `shard_examples` make online FTRL updates side by side from the same state, and
-    their accumulators are averaged. Shards and their order follow from the rows, not from the partitioning.
+    In each epoch, shards of about `shard_examples`, or fewer if they are long, make online FTRL updates side by side
+    from the same state, and their accumulators are averaged. The result does not depend on the partitioning.
 
     Other labels, null ids and labels without a document are ignored. Repeated rows count once, and a null text counts
     as empty. Without any example every text scores 0.5.
@@ -69,8 +71,9 @@ def train_classifier(
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).try_cast("double").alias("label"))
     state = np.zeros((2, learner.size), np.float32)
     with scratch_scope(docs.sparkSession):
-        examples, n_examples = materialize_counted(_drawn_examples(texts, marks, max_examples))
-        if n_shards := ceil(n_examples / shard_examples):
+        loads = f"greatest(count(*) / {shard_examples}, sum(octet_length(text)) / {_SHARD_BYTES})"
+        examples, found = materialize_observed(_drawn_examples(texts, marks, max_examples), loads=loads)
+        if n_shards := ceil(found["loads"]):
             shards = examples.withColumn("shard", F.pmod("draw", F.lit(n_shards))).repartition(n_shards, "shard")
             for _ in range(epochs):
                 state = state + _one_epoch(shards, state, learner) / n_shards
