@@ -16,6 +16,7 @@ from galecast.functions.geometry import unit_vector, within_km
 from galecast.functions.times import hours_between, plus_hours
 from galecast.operators.components import with_component
 from galecast.operators.ensemble import count_members, gale_winds, is_member
+from galecast.operators.joins import BALANCED_LANES, broadcast_if_small, semi_join_in_lanes
 from galecast.operators.outlines import outline_spans
 from galecast.operators.rasters import SquareGrid
 from galecast.operators.tiles import tiling_for
@@ -143,16 +144,16 @@ def contiguous_regions(winds: DataFrame, cells: DataFrame, min_members: int = 5,
     """Merge the cells that enough members reach into regions, through chains of cells at most `link_km` apart.
 
     Tiles are small enough for all cells in one to be linked, so the graph has tiles for nodes. A cell only looks
-    for its first partner in each nearby tile, and pairs of cells are never listed.
+    for its first partner in each nearby tile, and pairs of cells are never listed. Crowded tiles are salted.
     """
     tiling = tiling_for(link_km, tiles_per_radius=1.42)
     counted = _gale_counts(winds, cells).where(f"n_members >= {min_members}")
     warned = materialize(counted.withColumns(derived(home=tiling.tile())))
-    probes = tiling.cover_discs(warned.withColumns(derived(**unit_vector("own_"))), double(link_km))
-    partners = warned.select(*named(their_run="basetime", their_sid="sid", their_home="home", **unit_vector("their_")))
+    reach = tiling.cover_discs(warned.withColumns(derived(**unit_vector("own_"))), double(link_km)).where("tile > home")
+    residents, key = warned.select(*STORM, *named(tile="home", **unit_vector("their_"))), [*STORM, "tile"]
+    lanes = broadcast_if_small(residents.groupBy(*key).agg(*named(lanes=BALANCED_LANES)))
     is_near = within_km("own_", "their_", link_km)
-    is_linked = f"basetime = their_run AND sid = their_sid AND tile = their_home AND {is_near}"
-    linked = probes.where("tile > home").join(partners, F.expr(is_linked), "left_semi")
+    linked = semi_join_in_lanes(reach.join(lanes, key), residents.join(lanes, key), key, is_near)
     links = linked.selectExpr(*STORM, "home AS a", "tile AS b")
     return (
         with_component(warned, "home", links, STORM)

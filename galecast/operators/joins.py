@@ -17,6 +17,8 @@ from galecast.sources.scratch import materialize_observed
 TASK_BYTES = 128 << 20
 LANE_ROWS = 5_000
 LANES_PER_TASK = 16
+# Lanes for a key, from its lookup rows. The square root balances their copies against the work in each lane.
+BALANCED_LANES = "int(ceil(sqrt(count(*)) / 2))"
 
 # Spark holds its broadcast threshold against compressed sizes. Unpacked rows may be this many times larger.
 _UNPACKED_ALLOWANCE = 4
@@ -100,6 +102,14 @@ def in_lanes(probes: DataFrame, lookup: DataFrame, keys: Sequence[str], n_tasks:
     return dealt, with_lane(lookup, "explode(sequence(0, lanes - 1))")
 
 
+def semi_join_in_lanes(probes: DataFrame, lookup: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
+    """The probes that meet a costly condition with some lookup row of their key. Each stops at its first such row."""
+    dealt, copied = in_lanes(probes, lookup, keys, task_count(probes, growth=100))
+    same_lane = " AND ".join(f"probe.{key} = partner.{key}" for key in [*keys, "lane"])
+    matches = F.expr(f"{same_lane} AND ({condition})")
+    return dealt.alias("probe").join(copied.alias("partner").hint("merge"), matches, "left_semi").drop("lane")
+
+
 def salted_join(probes: DataFrame, lookup: DataFrame, key: str, lane_rows: int = LANE_ROWS) -> DataFrame:
     """Inner shuffle join in which a hot key's probes are dealt into lanes of about `lane_rows`.
 
