@@ -7,6 +7,7 @@ frequent enough to overload a task.
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from math import log10
 
 import numpy as np
@@ -59,6 +60,15 @@ class LanguageModel:
         return partly.join(rare, "row", "left").select("doc_id", "n_tokens", *scores)
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """At most `limit` words, most frequent first. A small histogram sets the cut, so no task has to merge rankings."""
+    level = F.floor(8 * F.log2("count"))
+    histogram = dict(sorted(counts.groupBy(level).count().collect(), reverse=True))
+    fitting = [number for number, so_far in zip(histogram, accumulate(histogram.values())) if so_far <= limit]
+    frequent = counts.where(level.isin(fitting)).toArrow()
+    return frequent.sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks()
+
+
 def _fill_slots(frequent: pa.Table, shared: pa.Table) -> Slots:
     """Give the top words their own slots. Each shared slot keeps the rest of its words, and one that was never seen."""
     own, mass = frequent[:OWN_SLOTS], np.concatenate([np.zeros(OWN_SLOTS), np.ones(SHARED_SLOTS)])
@@ -92,8 +102,7 @@ def train_language_model(
     texts = docs.select(text_of(text_col).alias("text"))
     tallies = texts.mapInArrow(maxent.count_words, maxent.COUNT_SCHEMA)
     counts = materialize(tallies.groupBy("word", "shared_slot").agg(*named(count="sum(count)")))
-    short = counts.where(F.octet_length("word") <= longest_frequent)
-    frequent = short.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow().combine_chunks()
+    frequent = _most_frequent(counts.where(F.octet_length("word") <= longest_frequent), frequent_words)
     shared = counts.groupBy("shared_slot").agg(*named(tokens="sum(count)", types="count(*)")).toArrow()
     slots, weights = _fill_slots(frequent, shared), Weights.zeros(bits)
 
