@@ -69,14 +69,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def _whole_waves(spark: SparkSession, n_tasks: float) -> int:
-    """At least so many tasks, in a multiple of the cores.
-
-    It is never the session's own number of shuffle partitions: Spark would drop such a repartitioning after a
-    shuffle on the same keys, and then merge that shuffle's small partitions into one task.
-    """
+    """At least so many tasks, in a multiple of the cores."""
     cores = spark.sparkContext.defaultParallelism
-    count = cores * max(ceil(n_tasks / cores), 1)
-    return count + cores if count == int(spark.conf.get("spark.sql.shuffle.partitions")) else count
+    return cores * max(ceil(n_tasks / cores), 1)
 
 
 def task_count(rows: DataFrame, growth: float = 1) -> int:
@@ -85,8 +80,15 @@ def task_count(rows: DataFrame, growth: float = 1) -> int:
 
 
 def spread(rows: DataFrame, *keys: str, growth: float = 1) -> DataFrame:
-    """Distribute rows by key ahead of a step that does far more work than their size suggests."""
-    return rows.repartition(task_count(rows, growth), *keys)
+    """Distribute rows by key ahead of a step that does far more work than their size suggests.
+
+    The count is never the session's own number of shuffle partitions: Spark would drop such a repartitioning after a
+    shuffle on the same keys, and then merge that shuffle's small partitions into one task.
+    """
+    count = task_count(rows, growth)
+    if count == int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        count = max(count - 1, 1)
+    return rows.repartition(count, *keys)
 
 
 def in_lanes(probes: DataFrame, lookup: DataFrame, keys: Sequence[str], n_tasks: int) -> tuple[DataFrame, DataFrame]:

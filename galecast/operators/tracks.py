@@ -58,15 +58,18 @@ def resample(fixes: DataFrame, step_hours: int = STEP_HOURS) -> DataFrame:
     )
 
 
-def segments(fixes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The planar step (`dx`, `dy`) from each fix to the next, the short way round. A lone fix gives a zero step."""
+def with_segment(fixes: DataFrame) -> DataFrame:
+    """Add the planar step (`dx`, `dy`) to the next fix, the short way round: null at the end, zero for a lone fix."""
     ahead = {f"next_{axis}": f"lead({axis}) {ALONG_MESSAGE}" for axis in ("lon", "lat")}
-    start = ["message_id", *carry, "valid_time", "lon", "lat"]
-    return (
-        fixes.select(*start, *named(**ahead, place=f"row_number() {ALONG_MESSAGE}"))
-        .where("next_lon IS NOT NULL OR place = 1")
-        .select(*start, *named(dx=f"coalesce({wrap('(next_lon - lon)')}, 0D)", dy="coalesce(next_lat - lat, 0D)"))
-    )
+    steps = named(dx=f"coalesce({wrap('(next_lon - lon)')}, alone)", dy="coalesce(next_lat - lat, alone)")
+    alone = f"if(row_number() {ALONG_MESSAGE} = 1, 0D, NULL)"
+    return fixes.select("*", *named(**ahead, alone=alone)).select(*fixes.columns, *steps)
+
+
+def segments(fixes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The fixes at which a segment of `with_segment` starts."""
+    starts = with_segment(fixes).where("dx IS NOT NULL")
+    return starts.select("message_id", *carry, "valid_time", "lon", "lat", "dx", "dy")
 
 
 def buffer_vertices(steps: DataFrame, degrees: float = CORRIDOR_DEGREES, quarter_edges: int = 2) -> DataFrame:

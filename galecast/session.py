@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -46,3 +48,14 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def once[Result](action: Callable[[], Result]) -> Callable[[], Result]:
+    """An action that parallel steps share: the first to need it runs it, and the others wait for its result."""
+    lock, remembered = Lock(), cache(action)
+
+    def shared() -> Result:
+        with lock:
+            return remembered()
+
+    return shared
