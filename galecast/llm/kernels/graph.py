@@ -54,6 +54,12 @@ def _best(values: np.ndarray, count: int) -> np.ndarray:
     return np.argpartition(-values, min(count, values.shape[1]) - 1, axis=1)[:, :count]
 
 
+def _without_padding(nodes: np.ndarray, blank: int) -> np.ndarray:
+    """The same lists of nodes, hardly wider than the longest."""
+    ordered = np.sort(nodes, axis=1)
+    return ordered[:, : np.searchsorted(ordered.min(axis=0), blank) + 1]
+
+
 def beam_search(
     points: np.ndarray, edges: np.ndarray, entries: np.ndarray, targets: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -72,10 +78,11 @@ def beam_search(
         expanded[rows, picked] = True
         trail.append(picked)
         fresh = []
-        for nodes in edges[picked.T]:
-            fresh.append(np.where(seen[rows, nodes], blank, nodes))
-            seen[rows, nodes] = True
-        found = np.hstack(fresh)
+        for nodes in edges.take(picked.T, axis=0):
+            marks = nodes + rows * len(points)
+            fresh.append(np.maximum(nodes, seen.take(marks) * np.int32(blank)))
+            seen.ravel()[marks] = True
+        found = _without_padding(np.hstack(fresh), blank)
         beam, near = np.hstack([beam, found]), np.hstack([near, _nearness(points, found, targets)])
 
 
@@ -107,8 +114,7 @@ class _GrowingGraph:
         self.edges[nodes] = self.blank
         for start in range(0, len(nodes), _SEARCHES_AT_ONCE):
             part = slice(start, start + _SEARCHES_AT_ONCE)
-            listed = np.sort(candidates[part], axis=1)
-            listed = listed[:, : (listed != self.blank).sum(axis=1).max() + 1]
+            listed = _without_padding(candidates[part], self.blank)
             self.edges[nodes[part], : self.degree] = robust_prune(self.points, nodes[part], listed, alpha, self.degree)
 
     def link_back(self, nodes: np.ndarray, alpha: float) -> None:
