@@ -5,7 +5,7 @@ exploded side and run the whole expansion in one task. These helpers decide from
 """
 
 from collections.abc import Sequence
-from math import ceil
+from math import ceil, inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ def source_bytes(rows: DataFrame) -> int:
 def _value_bytes(value: str, kind: T.DataType) -> str:
     """Formula for what a value takes in Spark's row format: a word, and behind it anything of variable length."""
     if isinstance(kind, T.StructType):
-        return f"16 + {_fields_bytes(kind, f'{value}.')}"
+        return f"16 + {row_bytes(kind, f'{value}.')}"
     if isinstance(kind, T.ArrayType):
         item = _value_bytes("item", kind.elementType)
         return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {item}), 8)"
@@ -44,28 +44,32 @@ def _value_bytes(value: str, kind: T.DataType) -> str:
     return "8"
 
 
-def _fields_bytes(fields: T.StructType, prefix: str = "") -> str:
+def row_bytes(fields: T.StructType, prefix: str = "") -> str:
+    """Formula for the size in memory of a row with these fields."""
     return " + ".join(["8L", *(_value_bytes(f"{prefix}`{field.name}`", field.dataType) for field in fields)])
 
 
-def _may_broadcast(spark: SparkSession, n_bytes: int | None) -> bool:
+def _may_broadcast(spark: SparkSession, n_bytes: float | None) -> bool:
     threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return (n_bytes or 0) <= _UNPACKED_ALLOWANCE * threshold
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the frame's own rows are small enough to broadcast. This computes them, so they should be cheap."""
-    return _may_broadcast(rows.sparkSession, rows.selectExpr(f"sum({_fields_bytes(rows.schema)})").first()[0])
+    return _may_broadcast(rows.sparkSession, rows.selectExpr(f"sum({row_bytes(rows.schema)})").first()[0])
 
 
 def _written_join_side(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict]:
-    written, found = materialize_observed(rows, n_bytes=f"sum({_fields_bytes(rows.schema)})", **totals)
+    written, found = materialize_observed(rows, n_bytes=f"sum({row_bytes(rows.schema)})", **totals)
     return F.broadcast(written) if _may_broadcast(rows.sparkSession, found["n_bytes"]) else written.hint("merge"), found
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Write a join side while measuring it, and mark it for broadcast if it is small, else for a sort-merge join."""
-    return _written_join_side(rows)[0]
+def broadcast_if_small(rows: DataFrame, most_bytes: float = inf) -> DataFrame:
+    """Mark a join side for broadcast if it is small, and otherwise for a sort-merge join.
+
+    Unless a proven bound on its size settles that, the side is written while it is measured, and read from there.
+    """
+    return F.broadcast(rows) if _may_broadcast(rows.sparkSession, most_bytes) else _written_join_side(rows)[0]
 
 
 def _whole_waves(spark: SparkSession, n_tasks: float) -> int:
