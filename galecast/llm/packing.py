@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from galecast.llm.frames import spare_name, with_fields
+from galecast.llm.frames import spare_name
 from galecast.llm.kernels.bins import PLACEMENT, place_items, windows
 from galecast.sources.scratch import materialize
 
