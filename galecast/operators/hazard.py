@@ -8,7 +8,6 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from galecast.domain import ENSEMBLE_SIZE, STORM, WIND_LEVELS
 from galecast.functions.columns import derived, double, is_finite, named, struct
