@@ -66,15 +66,17 @@ def with_lookup(rows: DataFrame, key: Column, table: DataFrame, spread: Column)
 
     The table has one row per `key`, its number of `uses`, and the columns to add. It is read twice, so it should be
     materialised. Its `HOT_KEYS` most used rows are broadcast, and the rows that they answer cross the shuffle by the
-    hash of `spread`. No key left to the shuffle join can hold more than one in `HOT_KEYS` of the rows.
+    hash of `spread` and of the partition that they come from, which parts even equal rows and is the same when a task
+    is retried. No key left to the shuffle join can hold more than one in `HOT_KEYS` of the rows.
     """
     slot, hot, cold = (spare_name(rows, stem) for stem in ("_key", "_hot", "_cold"))
     entry = F.struct(*table.drop("key", "uses").columns)
     busiest = table.orderBy(F.desc("uses"), "key").limit(HOT_KEYS)
+    salted = F.xxhash64(slot, spread, F.spark_partition_id())
     joined = (
         rows.withColumn(slot, key)
         .join(F.broadcast(busiest.select(F.col("key").alias(slot), entry.alias(hot))), slot, "left")
-        .withColumn(slot, F.when(F.col(hot).isNull(), F.col(slot)).otherwise(F.xxhash64(slot, spread)))
+        .withColumn(slot, F.when(F.col(hot).isNull(), F.col(slot)).otherwise(salted))
         .join(table.select(F.col("key").alias(slot), entry.alias(cold)), slot, "left")
     )
     return with_fields(joined, F.coalesce(hot, cold)).drop(slot, hot, cold)

@@ -24,3 +24,13 @@ def test_arrays_of_many_tasks_are_summed(spark):
     arrays[:, 1:, :3500] = 0
     blocks = spark.createDataFrame(pa.Table.from_batches(map(as_blocks, arrays)))
     np.testing.assert_array_equal(frames.summed_array(blocks, (3, 4000)), arrays.sum(axis=0))
+
+
+def test_lookup_spreads_rows_that_are_equal_in_every_column(spark, no_broadcasts):
+    rows = spark.range(6400, numPartitions=64).selectExpr("id DIV 6400 AS key")
+    table = spark.range(5).selectExpr("id AS key", "if(id = 0, 6400, 0) AS uses", "id + 1 AS next")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = frames.with_lookup(rows, F.col("key"), table, F.col("key"))
+        loads = bag(joined.withColumn("task", F.spark_partition_id()), "task", "next")
+    assert loads.total() == 6400 and {found for _, found in loads} == {1}
+    assert max(loads.values()) < 6400 / 3
