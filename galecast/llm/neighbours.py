@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by cosine, from a robust-pruned directed graph in each shard.
 
-Rows are dealt to shards by a hash of their id, so shards are even however the vectors crowd together. A vector that is
+Rows are dealt to shards by a hash of id and vector, so shards are even however many rows share either. A vector that is
 null, empty or zero, or has a null or non-finite component, takes no part, and neither does a row without an id.
 Vectors are only compared with those of the same length. Other columns are ignored.
 """
@@ -26,7 +26,7 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def _dealt(count: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(count))
+    return F.pmod(F.xxhash64("id", "vector"), F.lit(count))
 
 
 def _every(count: int) -> Column:

@@ -59,3 +59,12 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 1, 7, 1.0), (0, 2, 8, 0.0), (0, 3, 9, 0.0)]
     assert build_index(embeddings(spark, [])).search(rows, 5).isEmpty()
     assert build_index(rows).search(embeddings(spark, []), 5).isEmpty()
+
+
+def test_an_id_with_a_third_of_the_vectors_does_not_crowd_a_shard(spark):
+    vectors = np.random.default_rng(3).normal(size=(1200, 8)).tolist()
+    index = build_index(embeddings(spark, [(n if n % 3 else 0, v) for n, v in enumerate(vectors)]), shard_rows=200)
+    sizes = [size for _, size in index.nodes.groupBy("shard").count().collect()]
+    assert sum(sizes) == 1200 and max(sizes) < 260
+    found = sorted(index.search(embeddings(spark, [(5000, vectors[3])]), 5).collect())
+    assert found[0].vec_id == 0 and len({row.vec_id for row in found}) == 5
