@@ -35,11 +35,11 @@ class QualityClassifier:
 
 
 def _drawn_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The labelled texts that come first in hash order. Only ids are shuffled, and only the drawn ones broadcast."""
+    """One text for each label that comes first in hash order. The draw shuffles only ids, and is broadcast."""
     usable = labels.where("label IN (0, 1)").join(texts.select("id"), "id", "left_semi").distinct()
     drawn = usable.orderBy(F.xxhash64("id"), "id", "label").limit(max_examples)
-    examples = texts.join(F.broadcast(drawn), "id")
-    return examples.select(F.xxhash64("id", "text", "label").alias("draw"), "text", "label").distinct()
+    examples = texts.join(F.broadcast(drawn), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    return examples.select(F.xxhash64("id", "text", "label").alias("draw"), "text", "label")
 
 
 def _one_epoch(shards: DataFrame, state: np.ndarray, learner: Learner) -> np.ndarray:
@@ -64,8 +64,8 @@ def train_classifier(
     In each epoch, shards of about `shard_examples`, or fewer if they are long, make online FTRL updates side by side
     from the same state, and their accumulators are averaged. The result does not depend on the partitioning.
 
-    Other labels, null ids and labels without a document are ignored. Repeated rows count once, and a null text counts
-    as empty. Without any example every text scores 0.5.
+    Other labels, null ids and labels without a document are ignored. Repeated rows count once, an id with several
+    texts gives the alphabetically first, and a null text counts as empty. Without any example every text scores 0.5.
     """
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).try_cast("double").alias("label"))

@@ -58,3 +58,10 @@ def test_without_examples_everything_scores_a_half(spark, marks):
     model = train_classifier(documents(spark, []), marks)
     assert bag(model.score(documents(spark, ROWS[:3]), threshold=0.5), "score", "predicted") == {(0.5, 1): 3}
     assert model.score(documents(spark, [])).isEmpty()
+
+
+def test_an_id_with_many_texts_gives_one_example(spark, marks):
+    others = [(1, f"{ROWS[1][1]} {prose(n)}") for n in range(300)]
+    alone = train_classifier(documents(spark, ROWS), marks, epochs=1)
+    crowded = train_classifier(documents(spark, ROWS + others), marks, epochs=1)
+    np.testing.assert_array_equal(alone.weights, crowded.weights)
