@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galecast.functions.columns import derived, named
-from galecast.llm.frames import document_key, spare_name, text_of
+from galecast.llm.frames import spare_name, text_of
 from galecast.sources.scratch import materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -130,8 +130,7 @@ def _candidates(texts: DataFrame, parts: Sequence[Part]) -> DataFrame:
     so_far = "OVER (PARTITION BY doc, order ORDER BY pos)"
     places = derived(end=f"sum(gap_chars + chars) {so_far}", end_byte=f"sum(gap_bytes + bytes) {so_far}")
     return (
-        matches.distinct()
-        .repartition("doc")
+        matches.repartition("doc")
         .withColumns(places)
         .withColumns(derived(start="end - chars", start_byte="end_byte - bytes"))
         .withColumns(derived(scope=f"count_if(order = {len(parts)}) OVER (PARTITION BY doc ORDER BY start)"))
@@ -163,31 +162,27 @@ def _linked(candidates: DataFrame, reach: int) -> DataFrame:
 
 
 def find_secrets(
-    docs: DataFrame,
-    parts: Sequence[Part] = STRONG_PARTS + WEAK_PARTS,
-    *,
-    reach: int = 200,
-    id_col: str = "doc_id",
-    text_col: str = "text",
+    docs: DataFrame, parts: Sequence[Part] = STRONG_PARTS + WEAK_PARTS, *, reach: int = 200, text_col: str = "text"
 ) -> DataFrame:
     """Add `spans`, in place of any column of that name: the strong parts and the linked weak ones of the whole text.
 
     A span has a `kind`, and a `start` and exclusive `end` in code points and in bytes. Spans may overlap, and are
-    sorted by start and then by the `order` of their parts. Only documents that may have one are shuffled.
+    sorted by start and then by the `order` of their parts. Only rows that may have one are shuffled. These are
+    written with a number each, so no id or group of copies, however large, gathers in one task.
 
     A null or empty text has no spans. Every row is returned and is judged by its own text, also if it is repeated or
     its id is null or used twice. An empty table gives an empty table.
     """
-    text, doc = text_of(text_col), document_key(id_col, text_col)
+    text, key, found = text_of(text_col), spare_name(docs, "_doc"), spare_name(docs, "_spans")
     suspicious = _may_report(text, parts)
-    suspects = docs.where(suspicious)
-    candidates = materialize(_candidates(suspects.select(doc.alias("doc"), text.alias("text")), parts))
+    suspects = materialize(docs.where(suspicious).withColumn(key, F.monotonically_increasing_id()))
+    candidates = materialize(_candidates(suspects.select(F.col(key).alias("doc"), text.alias("text")), parts))
     reported = candidates.where("size(needs) = 0").select("doc", "span")
     reported = reported.union(_linked(candidates, reach).select("doc", "span"))
 
-    key, found, none = spare_name(docs, "_doc"), spare_name(docs, "_spans"), F.array().cast(f"array<{_SPAN}>")
+    none = F.array().cast(f"array<{_SPAN}>")
     spans = reported.groupBy(F.col("doc").alias(key)).agg(F.sort_array(F.collect_set("span")).alias(found))
-    joined = suspects.withColumn(key, doc).join(spans, key, "left").withColumn("spans", F.coalesce(found, none))
+    joined = suspects.join(spans, key, "left").withColumn("spans", F.coalesce(found, none))
     return joined.drop(key, found).union(docs.where(~suspicious).withColumn("spans", none))
 
 
