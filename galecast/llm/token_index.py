@@ -70,6 +70,16 @@ class TokenIndex:
         return self._ask(shards, partial(read_stretch, wanted=range(start, stop)), "position long, token long")
 
 
+def _sorted_ranges(texts: DataFrame) -> DataFrame:
+    order = ["doc_id", F.xxhash64("text")]
+    return (
+        texts.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(task_count(texts, _UNPACKED), *order, "origin")
+        .drop("origin")
+        .sortWithinPartitions(*order)
+    )
+
+
 def write_token_index(
     docs: DataFrame,
     location: str,
@@ -83,14 +93,14 @@ def write_token_index(
     """Tokenise documents as `with_token_ids` does, write them to a new folder in ascending order of id, and open it.
 
     The documents are shuffled once, into sorted ranges. Each task streams its range into shards of about
-    `shard_tokens`; a longer document stays whole and makes its shard larger.
+    `shard_tokens`; a longer document stays whole and makes its shard larger. Equal rows sort by the partition that
+    they come from, so a range can end among them.
 
     Every row is stored, repeated ones too. Null ids come first, and rows with equal ids are ordered by a hash of their
     text. A null or empty text is the end id alone. Other columns are ignored, and an empty table gives an empty index.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
-    order = ["doc_id", F.xxhash64("text")]
-    ranges = texts.repartitionByRange(task_count(texts, _UNPACKED), *order).sortWithinPartitions(*order)
+    ranges = _sorted_ranges(texts)
     write = partial(write_range, encode=document_encoder(tokenizer, end_id), shard_tokens=shard_tokens)
     limit_batches(docs.sparkSession)
     shards = ranges.mapInArrow(lambda batches: write(batches, TaskContext.get().partitionId()), SHARD_SCHEMA)

@@ -71,3 +71,12 @@ def test_the_index_is_searched_across_shards(spark, folder, stored):
 def test_an_empty_table_gives_an_empty_index(spark, tmp_path):
     index = write_token_index(documents(spark, []), str(tmp_path / "shards"), vocabulary_file(NAME), 2)
     assert index.n_tokens == 0 and index.documents().isEmpty() and index.tokens(0, 5).isEmpty()
+
+
+def test_equal_rows_are_written_by_several_tasks_without_gaps(spark, tmp_path):
+    copies = spark.range(640, numPartitions=32).selectExpr("id DIV 640 AS doc_id", "'one text' AS text")
+    index = write_token_index(copies, str(tmp_path / "shards"), vocabulary_file(NAME), 2)
+    length = len(library_ids(NAME, ["one text"], 2)[0])
+    assert sorted(row.start for row in index.documents().collect()) == list(range(0, 640 * length, length))
+    loads = spark.read.parquet(str(tmp_path / "shards")).groupBy("range_no").sum("n_tokens").collect()
+    assert max(load for _, load in loads) <= 2 * index.n_tokens / min(spark.sparkContext.defaultParallelism, 32)
