@@ -2,7 +2,8 @@
 
 Word counts are exact and stay in a table, however large the vocabulary grows. Tasks hold only the weights and the
 counts of the most frequent words, both of a fixed size. The other words are joined to the table, and none of them is
-frequent enough to overload a task.
+frequent enough in the training texts to overload a task. One that abounds only in the scored texts is left to Spark's
+adaptive skew join.
 """
 
 from dataclasses import dataclass
@@ -22,6 +23,10 @@ from galecast.llm.kernels.blocks import BLOCK_SCHEMA
 from galecast.llm.kernels.maxent import OWN_SLOTS, SHARED_SLOTS, Slots, Weights
 from galecast.sources.scratch import materialize
 
+_PLACE_BYTES = 64
+# A single word may take at most one in so many of the places.
+_LARGEST_SHARE = 16
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -61,9 +66,10 @@ class LanguageModel:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` words, most frequent first. A small histogram sets the cut, so no task has to merge rankings."""
-    level = F.floor(8 * F.log2("count"))
-    histogram = dict(sorted(counts.groupBy(level).count().collect(), reverse=True))
+    """The most frequent words that fit `limit` places, in that order. A small histogram sets the cut."""
+    level, places = F.floor(8 * F.log2("count")), F.expr(f"octet_length(word) DIV {_PLACE_BYTES} + 1")
+    counts = counts.where(places <= max(limit // _LARGEST_SHARE, 1))
+    histogram = dict(sorted(counts.groupBy(level).agg(F.sum(places)).collect(), reverse=True))
     fitting = [number for number, so_far in zip(histogram, accumulate(histogram.values())) if so_far <= limit]
     frequent = counts.where(level.isin(fitting)).toArrow()
     return frequent.sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks()
@@ -86,14 +92,13 @@ def train_language_model(
     rate: float = 0.1,
     patience: float = 100,
     frequent_words: int = 1 << 18,
-    longest_frequent: int = 64,
     text_col: str = "text",
 ) -> LanguageModel:
     """Count and learn from every token: the words between ASCII white space, with A-Z in lower case, and texts' ends.
 
     Each of the four features has 2**`bits` buckets of weights. The texts are dealt into `steps` shares. In each step
     every task runs gradient updates over its part of one share, and the executors average the results. Tasks hold the
-    counts of up to `frequent_words` words of at most `longest_frequent` bytes; the rest are looked up by a join.
+    counts of up to `frequent_words` words, a long one taking a place per 64 bytes; the rest are looked up by a join.
 
     Null texts count as empty and repeated rows as often as they occur. Equally frequent words rank alphabetically.
     No rows give a model that knows no word. Counts are exact; the weights vary a little with the partitioning.
@@ -102,7 +107,7 @@ def train_language_model(
     texts = docs.select(text_of(text_col).alias("text"))
     tallies = texts.mapInArrow(maxent.count_words, maxent.COUNT_SCHEMA)
     counts = materialize(tallies.groupBy("word", "shared_slot").agg(*named(count="sum(count)")))
-    frequent = _most_frequent(counts.where(F.octet_length("word") <= longest_frequent), frequent_words)
+    frequent = _most_frequent(counts, frequent_words)
     shared = counts.groupBy("shared_slot").agg(*named(tokens="sum(count)", types="count(*)")).toArrow()
     slots, weights = _fill_slots(frequent, shared), Weights.zeros(bits)
 

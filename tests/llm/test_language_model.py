@@ -70,3 +70,14 @@ def test_empty_tables(spark):
     assert (model.n_tokens, row.n_tokens, row.n_known, row.base_score) == (0, 3, 0, 0)
     assert row.score == pytest.approx(-3 * log10(maxent.SHARED_SLOTS))
     assert model.score(documents(spark, [])).isEmpty()
+
+
+def test_a_long_word_in_every_text_is_held_by_the_tasks_within_their_budget(spark):
+    rule = "=" * 200
+    rows = [(n, f"{rule} {prose(n, 20)} {rule}") for n in range(60)]
+    model = train_language_model(documents(spark, rows), steps=0, frequent_words=64)
+    held = model.frequent["word"].to_pylist()
+    assert rule in held and sum(len(word.encode()) // 64 + 1 for word in held) <= 64
+    texts = [text for _, text in rows]
+    found = sorted(row[1:4] for row in model.score(documents(spark, rows)).collect())
+    np.testing.assert_allclose(found, sorted(plain_scores(texts, texts)), rtol=1e-10)
