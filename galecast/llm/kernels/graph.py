@@ -200,9 +200,12 @@ def _nearest_ids(own_id: int, id_lists: list[list[int]], scores: list[float], k:
     return list(best.items())[:k]
 
 
-def search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam: int) -> pa.Table:
-    """Each query's k nearest in one shard: a beam search, then the exact cosine of everything in the beam."""
-    found = []
+def search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam: int, exhaustive: bool) -> pa.Table:
+    """Each query's k nearest in one shard: a beam search, then the exact cosine of everything in the beam.
+
+    An `exhaustive` search ignores the edges and fills the beam from all nodes.
+    """
+    found, width = [], max(beam, k + 1)
     if nodes.num_rows and queries.num_rows:
         nodes = nodes.sort_by("node")
         vectors, wanted = _scaled(_matrix(nodes["vector"])), _scaled(_matrix(queries["vector"]))
@@ -210,7 +213,10 @@ def search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam: int) -> pa.Ta
         edges, entries, ids = _padded(nodes["edges"]), np.flatnonzero(nodes["entry"]), nodes["ids"].to_pylist()
         for start in range(0, len(targets), _SEARCHES_AT_ONCE):
             part = slice(start, start + _SEARCHES_AT_ONCE)
-            beams, _ = beam_search(points, edges, entries, targets[part], max(beam, k + 1))
+            if exhaustive:
+                beams = _best(targets[part] @ points[:-1].T, width)
+            else:
+                beams, _ = beam_search(points, edges, entries, targets[part], width)
             for query_id, query, reached in zip(queries["id"][part].to_pylist(), wanted[part], beams):
                 reached = reached[reached < len(ids)]
                 scores = _cosines(vectors[reached], query).tolist()

@@ -47,6 +47,7 @@ class GraphIndex:
         *,
         beam: int = 96,
         block_queries: int = 16_384,
+        exhaustive: bool = False,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
     ) -> DataFrame:
@@ -55,6 +56,7 @@ class GraphIndex:
         Every block of queries searches every shard. The score is the exact cosine in double precision, ties go to the
         smaller id, and a query never finds its own id. An id that is used twice, on either side, appears once with its
         best score. With fewer than `k` candidates all are returned, and with no queries or no candidates no rows.
+        An `exhaustive` search compares each block with every vector instead of following edges; `recall` needs that.
         """
         wanted, n_queries = materialize_counted(_usable(queries, id_col, vector_col))
         n_blocks = max(ceil(n_queries / block_queries), 1)
@@ -66,12 +68,19 @@ class GraphIndex:
             graphs.repartition(tasks, *keys)
             .groupBy(*keys)
             .cogroup(probes.repartition(tasks, *keys).groupBy(*keys))
-            .applyInArrow(lambda nodes, block: search_shard(nodes, block, k, beam), MATCH_SCHEMA)
+            .applyInArrow(lambda nodes, block: search_shard(nodes, block, k, beam, exhaustive), MATCH_SCHEMA)
         )
         best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
+    def recall(self, queries: DataFrame, k: int, **options) -> float:
+        """The share of the queries' true `k` nearest that `search` finds with these options, or 1 if there are none."""
+        pair = ["query_id", "vec_id"]
+        true = self.search(queries, k, exhaustive=True, **options).select(*pair)
+        compared = true.join(self.search(queries, k, **options), pair, "left")
+        return compared.selectExpr("coalesce(avg(int(rank IS NOT NULL)), 1D)").first()[0]
+
 
 def build_index(
     rows: DataFrame,

@@ -51,6 +51,15 @@ def test_recall_over_shards_and_blocks_with_a_third_of_the_rows_alike(spark):
     assert [row.vec_id for row in sorted(found) if row.query_id == 0] == [6, 12, 18, 24, 30]
 
 
+def test_the_index_measures_its_recall_as_brute_force_does(spark):
+    vectors = np.random.default_rng(4).normal(size=(1500, 32))
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    index, queries = build_index(rows, GraphShape(degree=4, beam=8), shard_rows=800), rows.where("vec_id % 50 = 0")
+    expected = recall(index.search(queries, 5, beam=6).collect(), vectors, range(0, 1500, 50), 5)
+    assert expected < 0.9 and index.recall(queries, 5, beam=6) == pytest.approx(expected)
+    assert index.recall(embeddings(spark, []), 5) == 1
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     usable = [(0, [1, 0]), (9, [0, 1e300]), (8, [0, -1e-300]), (7, [2, 0]), (7, [2, 0]), (7, [-1, 0])]
