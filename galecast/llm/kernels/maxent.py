@@ -10,7 +10,7 @@ The end of a text is the empty word, which no other token can be.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,6 @@ _SLICES_PER_TALLY = 12
 _STEP_TOKENS = 4096
 # No sum of weights within this bound overflows a single-precision exponential.
 _MAX_WEIGHT = 8.0
-_RUNNING_SUM = np.triu(np.ones((WIDTH, WIDTH), np.float32))
 
 
 @dataclass(frozen=True)
@@ -143,6 +142,14 @@ def _choices(
             yield batch, buckets, np.exp(logits, out=logits), chosen
 
 
+def draw_columns(odds: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """For each row, the column at which its running sum first exceeds the given share of its total."""
+    running = odds.T.copy()
+    for earlier, column in pairwise(running):
+        column += earlier
+    return (running[:-1] <= chances * running[-1]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+
+
 def learn_texts(
     batches: Iterator[pa.RecordBatch], slots: Slots, start: Weights, rate: float, patience: float
 ) -> Iterator[pa.RecordBatch]:
@@ -158,8 +165,7 @@ def learn_texts(
         hashes, targets = hash_texts(vocabulary), slots.of(vocabulary)[codes]
         random = np.random.default_rng(np.bitwise_xor.reduce(hashes))
         for _, buckets, odds, chosen in _choices(_contexts(hashes[codes], targets, lengths), targets, weights, biases):
-            running = odds @ _RUNNING_SUM
-            drawn = (running > random.random((len(odds), 1), np.float32) * running[:, -1:]).argmax(axis=1)
+            drawn = draw_columns(odds, random.random(len(odds), np.float32))
             np.add.at(uses, buckets.ravel(), 1.0)
             steps = (rate * patience / (patience + start.seen[buckets] + uses[buckets])).astype(np.float32).ravel()
             np.add.at(weights.ravel(), (WIDTH * buckets + chosen).ravel(), steps)

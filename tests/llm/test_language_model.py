@@ -81,3 +81,8 @@ def test_a_long_word_in_every_text_is_held_by_the_tasks_within_their_budget(spar
     texts = [text for _, text in rows]
     found = sorted(row[1:4] for row in model.score(documents(spark, rows)).collect())
     np.testing.assert_allclose(found, sorted(plain_scores(texts, texts)), rtol=1e-10)
+
+
+def test_columns_are_drawn_in_proportion_to_their_odds():
+    odds, chances = np.tile(np.float32([0, 1, 0, 5, 2, 0]), (8, 1)), np.arange(8, dtype=np.float32) / 8
+    assert maxent.draw_columns(odds, chances).tolist() == [1, 3, 3, 3, 3, 3, 4, 4]
