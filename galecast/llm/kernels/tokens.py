@@ -15,14 +15,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from galecast.llm.kernels.text import bounds_of, cut_bytes, distinct_values, raw_bytes, record, text_slices
+from galecast.llm.kernels.text import bounds_of, cut_bytes, distinct_values, raw_bytes, record, runs_of, text_slices
 
 Encode = Callable[[list[str]], pa.BinaryArray]
+Cut = Callable[[pa.Array], tuple[pa.StringArray, np.ndarray]]
 DocumentEncoder = Callable[[Iterable[pa.Array]], Iterator[pa.StructArray]]
 
 _SLICE_BYTES = 5 << 20
 _CALL_BYTES = 1 << 13
 _CACHED_BYTES = 12 << 20
+_DECODED_IDS = 1 << 19
 
 _ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _ASCII_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
@@ -53,6 +55,23 @@ def packed_lists(lists: list[list[int]]) -> pa.BinaryArray:
     return packed_ids(ids.values.to_numpy(), ids.value_lengths().to_numpy())
 
 
+def id_runs(lists: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few lists at a time: their ids, unsigned and with null as the greatest, and each list's bounds among them."""
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    for run in runs_of(lengths, _DECODED_IDS):
+        yield lists[run].flatten().fill_null(-1).to_numpy().view(np.uint32), bounds_of(lengths[run])
+
+
+def round_trips(
+    batches: Iterable[pa.Array],
+    encode: Callable[[Iterable[pa.Array]], Iterator[pa.ListArray]],
+    decode: Callable[[pa.ListArray], pa.Array],
+) -> Iterator[pa.StructArray]:
+    """The `ids` of each text, and what they are `decoded` to."""
+    for ids in encode(batches):
+        yield record(ids=ids, decoded=decode(ids))
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """Cut texts before the last white space ahead of a word, between a letter and a mark, and at the start of a line.
 
@@ -77,7 +96,7 @@ def _encode_each(texts: pa.Array, encode: Encode) -> list[pa.BinaryArray]:
 
 
 def encode_by_words(
-    batches: Iterable[pa.Array], encode: Encode, cached_bytes: int = _CACHED_BYTES
+    batches: Iterable[pa.Array], encode: Encode, cached_bytes: int = _CACHED_BYTES, cut: Cut = _cut_into_words
 ) -> Iterator[pa.BinaryArray]:
     """The packed ids of each text, for a tokenizer whose tokens never span the cuts between words.
 
@@ -85,7 +104,7 @@ def encode_by_words(
     """
     known, known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
     for texts in text_slices(batches, _SLICE_BYTES):
-        words, bounds = _cut_into_words(texts)
+        words, bounds = cut(texts)
         vocabulary, codes = distinct_values(words)
         places, seen_as = np.full(len(vocabulary), -1), pc.index_in(known, vocabulary)
         places[seen_as.drop_null().to_numpy()] = pc.indices_nonzero(seen_as.is_valid()).to_numpy()
