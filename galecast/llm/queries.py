@@ -7,13 +7,17 @@ from galecast.llm.byte_bpe import ByteBpe, read_ranks
 from galecast.llm.classifier import QualityClassifier, train_classifier
 from galecast.llm.cleaning import clean_lines
 from galecast.llm.credentials import STRONG_PARTS, find_secrets
+from galecast.llm.kernels.postings import Bm25
 from galecast.llm.language_model import train_language_model
+from galecast.llm.lexical_search import search_documents
 from galecast.llm.neighbours import build_index
 from galecast.llm.packing import cut_into_pieces, pack_pieces
+from galecast.llm.sentence_pieces import SentencePieceBpe
 from galecast.llm.simhash import near_duplicate_groups
 from galecast.llm.token_index import write_token_index
 from galecast.llm.tokenizing import vocabulary_file, with_token_ids
 from galecast.llm.urls import ALLOW, BLOCK, Rule, judge_urls, seed_labels
+from galecast.llm.whitening import exact_deviation, fit_whitening, is_sound
 from galecast.sources.scratch import scratch_folder
 
 END_ID = 2
@@ -21,6 +25,8 @@ SEQUENCE_TOKENS = 1024
 QUALITY_THRESHOLD = 0.7
 SHINGLE_WORDS = 3
 MAX_DIFFERING_BITS = 3
+WHITENED_COMPONENTS = 8
+BENCHMARK_RANKING = Bm25(k1_tenths=8, b_percent=90)
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -130,3 +136,61 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the least id in its group of near-duplicates."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir), SHINGLE_WORDS, MAX_DIFFERING_BITS)
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode each document with a sentencepiece model, with digests of its ids and of the text returned."""
+    tokenizer = SentencePieceBpe(vocabulary_file("piece_bpe_32k.model", tokenizer_dir).read_bytes())
+    return tokenizer.round_trip(read_corpus_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's place along the eight leading components, with their shares of the variance and two checks.
+
+    Entries are first made whole numbers far from zero, so the `deviation` is exact and careless centring would show.
+    """
+    sound = read_corpus_table(spark, data_dir, "embeddings").where(is_sound(F.col("embedding")))
+    whole = sound.selectExpr("vec_id", "transform(embedding, c -> try_add(floor(1024 * double(c)), 100000)) AS x")
+    model = fit_whitening(whole, WHITENED_COMPONENTS, vector_col="x")
+    fitted = whole.where(model.fits(F.col("x")))
+    rows = model.transform(fitted.withColumn("deviation", exact_deviation(fitted, "x")), "x")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained), "place").alias("explained"),
+        F.lit(model.identity_error(rows)).alias("identity_error"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, which is where a leaked item would turn up."""
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    return search_documents(read_corpus_table(spark, data_dir), items, 10, BENCHMARK_RANKING)
+
+
+_TERMS = r"""regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"""
+BENCHMARK_MATCHES_SQL = f"""
+WITH counts AS (SELECT *, count(*) AS tf FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents) GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS length FROM counts GROUP BY ALL),
+corpus AS (SELECT count(*) AS n_docs, sum(length) AS n_terms FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM counts, corpus GROUP BY term, n_docs),
+wanted AS (SELECT DISTINCT * FROM (SELECT item_id, unnest({_TERMS}) AS term FROM benchmark)),
+scores AS (
+    SELECT item_id, doc_id,
+           sum(weight * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * length * n_docs // n_terms))))::BIGINT AS score
+    FROM wanted JOIN weights USING (term) JOIN counts USING (term) JOIN lengths USING (doc_id), corpus GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

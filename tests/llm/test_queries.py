@@ -4,9 +4,11 @@ import zlib
 from collections import Counter
 from hashlib import sha256
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from galecast.llm import queries
 from galecast.llm.byte_bpe import read_ranks
@@ -18,6 +20,7 @@ from tests.llm.test_language_model import plain_scores, tokens_of
 from tests.llm.test_neighbours import recall
 from tests.llm.test_packing import sequences_of
 from tests.llm.test_simhash import plain_fingerprint, plain_groups
+from tests.llm.test_whitening import plain_whitening
 from tests.llm.texts import library_ids
 
 
@@ -117,3 +120,35 @@ def test_simhash_groups(spark, sample_dir, texts):
     keys, ids = np.array(list(map(plain_fingerprint, texts.values())), np.uint64), list(texts)
     expected = [(doc_id, f"{key:016x}", ids[first]) for doc_id, key, first in zip(ids, keys, plain_groups(keys, 3))]
     assert sorted(map(tuple, queries.simhash_groups(spark, sample_dir).collect())) == expected
+
+
+def test_sentence_piece_round_trip(spark, sample_dir, texts):
+    model = SentencePieceProcessor(model_file=str(vocabulary_file("piece_bpe_32k.model")))
+    encoded = zip(texts, model.encode(list(texts.values())))
+    expected = [(n, len(ids), digest(",".join(map(str, ids))), digest(model.decode(ids))) for n, ids in encoded]
+    assert sorted(map(tuple, queries.sentence_piece_round_trip(spark, sample_dir).collect())) == expected
+
+
+def test_whitened_embeddings(spark, sample_dir):
+    vectors = column_by_id(sample_dir, "embeddings", "embedding")
+    whole = np.floor(1024 * np.array(list(vectors.values()))).astype(np.int64) + 100_000
+    (whitened, explained), deviations = plain_whitening(whole, 8), np.square(len(whole) * whole - whole.sum(axis=0))
+    rows = sorted(queries.whitened_embeddings(spark, sample_dir).collect())
+    exact = [(n, c + 1, len(whole), total) for n, total in zip(vectors, deviations.sum(axis=1)) for c in range(8)]
+    assert [row[:4] for row in rows] == exact
+    np.testing.assert_allclose([row.whitened for row in rows], whitened.ravel(), atol=1e-10)
+    np.testing.assert_allclose([row.explained for row in rows], np.tile(explained, len(whole)), rtol=1e-12)
+    assert max(row.identity_error for row in rows) < 1e-12
+
+
+def test_whitened_embeddings_of_an_empty_table(spark, sample_dir, tmp_path):
+    pq.write_table(pq.read_table(f"{sample_dir}/embeddings.parquet")[:0], tmp_path / "embeddings.parquet")
+    assert queries.whitened_embeddings(spark, str(tmp_path)).isEmpty()
+
+
+def test_benchmark_matches(spark, sample_dir):
+    with duckdb.connect() as database:
+        for table in ("documents", "benchmark"):
+            database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
+        expected = database.sql(queries.BENCHMARK_MATCHES_SQL).fetchall()
+    assert expected and sorted(map(tuple, queries.benchmark_matches(spark, sample_dir).collect())) == sorted(expected)
