@@ -1,5 +1,7 @@
 """From SQL fragments to columns."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,19 @@ def double(number: float) -> str:
     return f"({float(number)!r}D)"
 
 
+def text_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quoted_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def row_hash(columns: Iterable[str]) -> str:
+    """A 64-bit fingerprint of some columns that also tells which of them are null."""
+    return f"xxhash64({', '.join(f'{column} IS NULL, {column}' for column in columns) or 0})"
+
+
 def is_finite(number: str) -> str:
     """True unless the number is null, NaN or infinite. Spark orders NaN above infinity."""
     return f"({number} > double('-inf') AND {number} < double('inf'))"

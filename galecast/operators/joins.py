@@ -148,3 +148,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     match = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), match, how).drop(*renamed.values())
+
+
+def left_join_by_id(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Left join on an id that may be null. Rows without one are dealt over the tasks instead of meeting in one."""
+    dealt = f"coalesce({key}, xxhash64({', '.join(rows.columns)}, spark_partition_id()))"
+    match = F.expr(f"_dealt = _parent AND {key} IS NOT NULL")
+    joined = rows.withColumns(derived(_dealt=dealt)).join(parents.withColumnRenamed(key, "_parent"), match, "left")
+    return joined.drop("_dealt", "_parent")

@@ -53,6 +53,9 @@ STORED_TABLES = TABLES | {
     "storm_outcomes": record(**_STORM, n_cells=LONG, edition=TEXT),
     "cell_moves": record(old_cell_id=LONG, cell_id=LONG),
     "hex_shapes": record(cell_id=LONG, **_POSITION, boundary=RING),
+    "hexagon_exposure": record(cell_id=LONG, boundary=RING, n_pixels=DOUBLE, exposure=DOUBLE),
+    "country_mask": record(per_degree=INT, px_row=INT, first_col=INT, last_col=INT, country_id=LONG),
+    "series_revisions": record(track_id=LONG, type_id=LONG, n_keys=LONG, **_STORM),
     "series_archive": record(**_VALUE, storm=TEXT),
     # Computed by the forecast job and not yet published.
     "pending_members": record(**_MEMBER),
@@ -61,6 +64,8 @@ STORED_TABLES = TABLES | {
     # Input that was set aside.
     "rejected_messages": record(**_MESSAGE, reason=TEXT),
     "rejected_vectors": record(**_VECTORS, **_STORM, reason=TEXT),
+    "rejected_lines": record(dump=TEXT, line=TEXT, reason=TEXT),
+    "rejected_points": record(**_POINT, basetime=TIME, reason=TEXT),
     "rejected_series": record(**_VALUE, reason=TEXT),
     "rejected_exposure": record(cell_id=LONG, exposure=DOUBLE, reason=TEXT),
     "rejected_hex_ids": record(idx=TEXT, **_POSITION, reason=TEXT),
@@ -71,6 +76,8 @@ STORED_TABLES = TABLES | {
         track_id=LONG, **_ATTRIBUTES, **_POSITION, iso_a3=TEXT, valid_time=TIME, intensity=DOUBLE, exposure=DOUBLE
     ),
     # Kept current by streams.
+    "waiting_messages": record(**_MESSAGE),
+    "forecast_editions": record(**_STORM, edition_no=INT, released_at=TIME, reason=TEXT, n_messages=LONG),
     "latest_run": record(**_MEMBER),
     "run_progress": record(
         **_STORM, n_messages=LONG, n_late=LONG, n_members=LONG, last_received=TIME, complete_at=TIME

@@ -16,16 +16,17 @@ are found without opening the rest of the archive, under whichever run they were
 
 import copy
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from hashlib import sha256
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from galecast.functions.columns import named
+from galecast.functions.columns import derived, named
 from galecast.functions.times import Run, as_run
 from galecast.schemas import COLUMN_DEFAULTS, FOUND_BY_TRACK, STORED_TABLES
 from galecast.sources.folders import Folder
@@ -78,31 +79,35 @@ class Snapshot:
     def _entry(self, name: str) -> dict:
         return self._manifest.get(name, {})
 
-    def _folders(self, table: str, runs: Iterable[Run | str] | None = None) -> list[str]:
+    def folders(self, table: str, runs: Iterable[Run | str] | None = None) -> list[str]:
         by_run = self._entry(table).get("runs", {})
         keys = by_run if runs is None else {_run_key(run) for run in runs}
         return [folder for key in sorted(keys) for folder in by_run.get(key, [])]
 
+    def edition(self, table: str, runs: Iterable[Run | str] | None = None) -> str:
+        """A text that changes whenever the files of a table, or of some of its runs, do."""
+        return sha256(str(self.folders(table, runs) + self._entry(table).get("attached", [])).encode()).hexdigest()[:16]
+
     def has(self, table: str) -> bool:
         """Whether a table has any files. One without has no rows, which takes no job to find out."""
-        return bool(self._folders(table) or self._entry(table).get("attached"))
+        return bool(self.folders(table) or self._entry(table).get("attached"))
 
     def read(self, table: str, runs: Iterable[Run | str] | None = None) -> DataFrame:
         """A whole table, or some of its runs without so much as listing the files of the others."""
-        return self._read_folders(table, self._folders(table, runs))
+        return self._read_folders(table, self.folders(table, runs))
 
     def read_tracks(self, table: str, tracks: DataFrame) -> DataFrame:
         """A table's rows from the least to the greatest `track_id` of some tracks. Other folders are not listed."""
         least, greatest = tracks.selectExpr("min(track_id)", "max(track_id)").first()
         if least is None:
             return self._read_folders(table, [])
-        ranges = self._track_ranges(table)
+        ranges = self.track_ranges(table)
         folders = [name for name, (first, last) in ranges.items() if first <= greatest and least <= last]
         return self._read_folders(table, folders).where(f"track_id BETWEEN {least}L AND {greatest}L")
 
     def last_track_id(self, table: str) -> int:
         """The greatest `track_id` in a table, or 0 if it has none."""
-        return max((last for _, last in self._track_ranges(table).values()), default=0)
+        return max((last for _, last in self.track_ranges(table).values()), default=0)
 
     def _measure_tracks(self, table: str, load: dict[Run, str]) -> dict[str, list[int]]:
         """The least and greatest track id in the folder of each run of one load, or nothing if it has no ids."""
@@ -110,11 +115,11 @@ class Snapshot:
         ends = dict(rows.groupBy("basetime").agg(*named(ends="array(min(track_id), max(track_id))")).collect())
         return {folder: ends.get(run, []) for run, folder in load.items()}
 
-    def _track_ranges(self, table: str) -> dict[str, list[int]]:
+    def track_ranges(self, table: str) -> dict[str, list[int]]:
         """The recorded range of each folder that has one. Folders from before these were recorded are measured now."""
         ranges = dict(self._entry(table).get("track_ids", {}))
         for run in self.runs(table):
-            for folder in set(self._folders(table, [run])) - ranges.keys():
+            for folder in set(self.folders(table, [run])) - ranges.keys():
                 ranges |= self._measure_tracks(table, {run: folder})
                 self._entry(table)["track_ids"] = ranges
         return {folder: ends for folder, ends in ranges.items() if ends}
@@ -156,24 +161,26 @@ class Change(Snapshot):
         self,
         table: str,
         rows: DataFrame,
-        subfolders: Sequence[str] = (),
+        subfolders: Mapping[str, str] | None = None,
         order: Sequence[str] = (),
         rebalance: bool = True,
+        options: Mapping[str, object] | None = None,
     ) -> list[Run]:
         """Add rows by column name, and return the runs that received some.
 
-        Each run gets a folder, split further by `subfolders`, with files sorted by `order`. Rebalancing merges small
-        folders' rows and splits large ones over tasks; turn it off to save the shuffle of evenly spread rows.
+        Each run gets a folder, split further by the formulas of `subfolders`, with files sorted by `order` and written
+        with Parquet's `options`. Rebalancing merges small folders' rows and splits large ones over tasks; turn it off
+        to save the shuffle of evenly spread rows.
         """
-        schema = STORED_TABLES[table]
+        schema, subfolders = STORED_TABLES[table], subfolders or {}
         layout = ["basetime", *subfolders] if "basetime" in schema.names else []
-        rows = conform(rows, schema)
+        rows = conform(rows, schema).withColumns(derived(**subfolders))
         if rebalance and layout:
             rows = rows.hint("rebalance", *layout)
         if order:
             rows = rows.sortWithinPartitions(*layout, *order)
         load = f"data/load={table}-{uuid4().hex}"
-        rows.write.partitionBy(layout).parquet(self._root / load)
+        rows.write.options(**options or {}).partitionBy(layout).parquet(self._root / load)
 
         written = {None: load} if not layout else self._run_folders(load)
         by_run = self._entry(table).setdefault("runs", {})
@@ -205,6 +212,14 @@ class Change(Snapshot):
         for key in map(_run_key, runs):
             self._take_run(table, key)
 
+    def keep_subfolders(self, table: str, names: set[str]) -> None:
+        """Drop all of a table but the subfolders of these names, copying nothing."""
+        for key in list(self._entry(table).get("runs", {})):
+            folders, _ = self._take_run(table, key)
+            inner = [f"{folder}/{name}" for folder in folders for name in self._root.children(folder)]
+            if kept := [folder for folder in folders + inner if folder.rpartition("/")[2] in names]:
+                self._entry(table)["runs"][key] = kept
+
     def move_runs(self, source: str, target: str, runs: Iterable[Run]) -> None:
         """Append runs of one table to another with the same columns and drop them from the first, copying nothing."""
         if STORED_TABLES[source] != STORED_TABLES[target]:
@@ -305,4 +320,6 @@ class Store:
         found = [f"editions/{name}" for name in self.root.children("editions")]
         for load in (f"data/{name}" for name in self.root.children("data")):
             found += [f"{load}/{name}" for name in self.root.children(load) if name.startswith("basetime=")] or [load]
-        return [self.root / folder for folder in found if folder not in used]
+        partly_used = set(found) & {folder.rpartition("/")[0] for folder in used}
+        found += [f"{folder}/{name}" for folder in sorted(partly_used) for name in self.root.children(folder)]
+        return [self.root / folder for folder in found if folder not in used and folder not in partly_used]
