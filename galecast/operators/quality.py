@@ -6,7 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galecast.functions.columns import derived, named, none_null
+from galecast.functions.columns import derived, named, none_null, row_hash
+from galecast.operators.joins import broadcast_if_small, left_join_by_id
+from galecast.sources.scratch import materialize_observed
+
+_ID_ROW_BYTES = 24
 
 
 class ConstraintViolation(ValueError):
@@ -42,12 +46,19 @@ def orphan_values(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFra
 
 
 def with_unknown_key(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add `unknown_key`: the first key column whose value its parent lacks, or null. Parent keys must be unique."""
-    joined = child
-    for column, parent in parents.items():
-        joined = joined.join(parent.selectExpr(column, f"true AS _has_{column}"), column, "left")
-    cases = " ".join(f"WHEN {column} IS NOT NULL AND _has_{column} IS NULL THEN '{column}'" for column in parents)
-    return joined.selectExpr(*child.columns, f"CASE {cases} END AS unknown_key")
+    """Add `unknown_key`: the first key column whose value its parent lacks, or null.
+
+    Only the distinct values meet the parents, which happens at once. The rows then meet the values that are missing,
+    usually few or none, so they are not shuffled however large the parents are.
+    """
+    counts = {key: f"count_if(child_column = '{key}')" for key in parents}
+    missing, n_missing = materialize_observed(orphan_values(child, parents), **counts)
+    joined, verdicts = child, []
+    for key in filter(n_missing.get, parents):
+        verdicts.append(f"_lacks_{key}")
+        ids = missing.where(f"child_column = '{key}'").selectExpr(f"missing_id AS {key}", f"'{key}' AS {verdicts[-1]}")
+        joined = left_join_by_id(joined, broadcast_if_small(ids, _ID_ROW_BYTES * n_missing[key]), key)
+    return joined.selectExpr(*child.columns, f"coalesce({', '.join([*verdicts, 'string(NULL)'])}) AS unknown_key")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -60,10 +71,8 @@ def key_audit(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Rows are compared by a 64-bit fingerprint of their other columns, which saves a second shuffle of the table.
     """
-    others = ", ".join(f"{column} IS NULL, {column}" for column in rows.columns if column not in key) or "0"
-    keys = rows.groupBy(*key).agg(
-        *named(_rows="count(*)", _differ=f"min(xxhash64({others})) < max(xxhash64({others}))")
-    )
+    others = row_hash(column for column in rows.columns if column not in key)
+    keys = rows.groupBy(*key).agg(*named(_rows="count(*)", _differ=f"min({others}) < max({others})"))
     complete = none_null(*key)
     return keys.agg(
         *named(
