@@ -1,18 +1,24 @@
 """Audits of the store, and trial runs of the jobs that maintain it."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from galecast.domain import IMPACT_TYPE, STORM
-from galecast.functions.columns import finite, named
+from galecast.functions.columns import finite, is_finite, named
 from galecast.functions.times import in_runs
 from galecast.operators.footprints import series_manifest
 from galecast.operators.quality import key_audit, labelled_union, orphan_values
+from galecast.operators.views import cell_exposures, latest_members
 from galecast.plans.archive import archive_series, read_archive
+from galecast.plans.series_index import lookup_series
 from galecast.plans.staging import derive_impacts, merge_staging, parents_of, promote, storm_counts
 from galecast.plans.track_loads import remove_double_loads, with_child_counts
-from galecast.queries.sql_parts import EXPOSURES, IS_ORPHAN, WINDS
+from galecast.queries.sql_parts import EXPOSURES, IS_ORPHAN, LATEST, WINDS
 from galecast.schemas import FOREIGN_KEYS, NATURAL_KEYS, PARENTS
+from galecast.sources.scratch import scratch_folder
 from galecast.sources.tables import open_tables, scratch_store
+from galecast.sources.workspace import Workspace
 
 _STAGING_TABLES = ("series_staging", "wind_series", "grid_cells", "storm_members", "series_types")
 
@@ -76,6 +82,72 @@ FROM judged FULL JOIN held USING (basetime, sid)
 """
 
 
+def series_lookup(
+    spark: SparkSession, data_dir: str, cell_ids: list[int] | None = None, track_ids: list[int] | None = None
+) -> DataFrame:
+    """The whole time series of some places and tracks, from the live table right after a promotion.
+
+    By default those are each country's most exposed cell and the deterministic tracks of the latest run.
+    """
+    tables = open_tables(spark, data_dir)
+    store = scratch_store(tables, *_STAGING_TABLES)
+    promote(store)
+    live = store.snapshot()
+    if cell_ids is None:
+        valued = tables.read("cell_exposure").where(is_finite("exposure")).join(live.read("grid_cells"), "cell_id")
+        by_country = valued.where("country_id IS NOT NULL").groupBy("country_id")
+        cell_ids = by_country.agg(*named(cell_id="min(struct(-exposure, cell_id)).cell_id"))
+    if track_ids is None:
+        track_ids = latest_members(live.read("storm_members")).where("NOT is_ensemble")
+    found = {"cell": lookup_series(live, "cell_id", cell_ids), "track": lookup_series(live, "track_id", track_ids)}
+    return labelled_union("request", found)
+
+
+SERIES_LOOKUP_SQL = f"""
+WITH {LATEST},
+live AS (
+    FROM wind_series
+    UNION ALL FROM series_staging WHERE basetime NOT IN (SELECT basetime FROM series_staging WHERE {IS_ORPHAN})),
+places AS (
+    SELECT first(cell_id ORDER BY exposure DESC, cell_id) AS cell_id FROM grid_cells JOIN cell_exposure USING (cell_id)
+    WHERE country_id IS NOT NULL AND isfinite(exposure) GROUP BY country_id)
+SELECT 'cell' AS request, * FROM live SEMI JOIN places USING (cell_id)
+UNION ALL SELECT 'track', * FROM live WHERE track_id IN (SELECT track_id FROM latest WHERE NOT is_ensemble)
+"""
+
+
+def save_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell's exposure and series totals, as a second session computes them from tables saved by name."""
+    tables = open_tables(spark, data_dir)
+    workspace = Workspace(spark, scratch_folder(spark, "tables"), f"trial_{uuid4().hex}")
+    values = cell_exposures(tables.read("cell_exposure")).select("cell_id", "exposure")
+    temporary = workspace.save(values, "cell_values", temporary=True)
+    try:
+        valued = tables.read("grid_cells").join(spark.table(temporary), "cell_id", "left")
+        cells = workspace.save(valued, "valued_cells", join_key="cell_id")
+        reader = spark.newSession()
+        sees_temporary = reader.catalog.tableExists(temporary)
+    finally:
+        spark.catalog.dropTempView(temporary)
+    workspace.save(tables.read("series_staging"), "saved_series", join_key="cell_id")
+    series = workspace.save(tables.read("wind_series"), "saved_series", replace=True, join_key="cell_id")
+    return reader.sql(f"""
+        SELECT cells.*, coalesce(n_rows, 0) AS n_rows, value_sum, last_time, {sees_temporary} AS sees_temporary
+        FROM {cells} AS cells LEFT JOIN (
+            SELECT cell_id, count(*) AS n_rows, sum({finite("value")}) AS value_sum, max(valid_time) AS last_time
+            FROM {series} GROUP BY cell_id) USING (cell_id)""")
+
+
+SAVE_TABLE_SQL = f"""
+WITH {EXPOSURES},
+totals AS (
+    SELECT cell_id, count(*) AS n_rows, sum(value) FILTER (isfinite(value)) AS value_sum, max(valid_time) AS last_time
+    FROM wind_series GROUP BY cell_id)
+SELECT * REPLACE (coalesce(n_rows, 0) AS n_rows), false AS sees_temporary
+FROM grid_cells LEFT JOIN exposures USING (cell_id) LEFT JOIN totals USING (cell_id)
+"""
+
+
 def series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging recomputed values from staging by key does to each storm's series."""
     store = scratch_store(open_tables(spark, data_dir), *_STAGING_TABLES)
