@@ -26,6 +26,8 @@ _EDGE_ANGLE = math.atan(2)
 OUTWARD = math.sin(_EDGE_ANGLE) * math.cos(SPHERE_SECTOR / 2) / 3
 SIDEWAYS = math.sin(_EDGE_ANGLE) * math.sin(SPHERE_SECTOR / 2) / math.sqrt(3)
 DOWNWARD = (1 - math.cos(_EDGE_ANGLE)) / 3
+# How far a face lies from the centre of the sphere.
+_FACE_HEIGHT = math.sqrt((1 + 2 * math.cos(_EDGE_ANGLE)) / 3)
 
 # The usual orientation, symmetric about the equator, with a corner at 11.25 E, 58.28 N.
 _FIRST_CORNER_LON = math.radians(11.25)
@@ -52,6 +54,21 @@ def scale(level: int) -> complex:
     return math.prod((a + b * SIXTH for a, b in map(refinement, range(1, level + 1))), start=1 + 0j)
 
 
+def widest_step(level: int) -> float:
+    """An upper bound, in radians, on the distance between neighbouring centres. The middle of a face stretches most."""
+    return SIDEWAYS / _FACE_HEIGHT / abs(scale(level))
+
+
+def shortest_side(level: int) -> float:
+    """A lower bound, in radians, on the length of a cell's side. The corners of a face shrink most."""
+    return SIDEWAYS * _FACE_HEIGHT / abs(scale(level)) / math.sqrt(3)
+
+
+def descendant_reach(level: int) -> float:
+    """An upper bound, in radians, on the distance from a cell's centre to any descendant's: a step at every level."""
+    return widest_step(level) / (math.sqrt(7) - 1)
+
+
 @cache
 def frames() -> np.ndarray:
     """For each corner three unit vectors: towards the middle of its sector 0, to the left of that, and up."""

@@ -6,16 +6,19 @@ ids from other tools must come with their centres. At resolution 6 a cell covers
 
 import cmath
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from galecast.domain import HEX_RESOLUTION
 from galecast.functions import hexid, icosahedron
-from galecast.functions.columns import derived, double, evaluated_once, is_finite, struct
+from galecast.functions.columns import derived, double, evaluated_once, is_finite, named, struct
 from galecast.functions.geometry import direction, unit_vector
 from galecast.functions.icosahedron import CHART_SECTOR, DOWNWARD, OUTWARD, SIDEWAYS, SIXTH, SPHERE_SECTOR
 
+_MOST_PARTITIONS = 2**31 - 1
+_CHART_COLUMNS = ("_corner", "_sector", "_re", "_im")
+
 
 def _lookup(values: Iterable[float], index: str) -> str:
     literals = (str(value) if isinstance(value, int) else double(value) for value in values)
@@ -84,16 +87,21 @@ def _with_own_stage(rows: DataFrame, formulas: dict[str, str]) -> DataFrame:
     Fused with its neighbours, the method would be too large for the JVM to compile and run ten times slower.
     Coalescing to more partitions than there are separates them and moves no rows.
     """
-    return rows.coalesce(2**31 - 1).selectExpr("*", *(f"{formula} AS {name}" for name, formula in formulas.items()))
+    return rows.coalesce(_MOST_PARTITIONS).selectExpr("*", *_aliased(formulas))
 
 
-def with_hex_cell(points: DataFrame, name: str = "cell_id", resolution: int = HEX_RESOLUTION) -> DataFrame:
-    """Add the id of the hexagon that holds each `lon`, `lat`, or null where that is no position."""
-    levels = range(1, resolution + 1)
+def _aliased(formulas: dict[str, str]) -> list[str]:
+    return [f"{formula} AS {name}" for name, formula in formulas.items()]
+
+
+def _position_to_chart() -> dict[str, str]:
     on_globe = f"{is_finite('lon')} AND lat BETWEEN -90 AND 90"
-    charted = _with_own_stage(
-        points, {"_lat": f"if({on_globe}, lat, NULL)"} | unit_vector("_", lat="_lat") | _chart_position()
-    )
+    return {"_lat": f"if({on_globe}, lat, NULL)"} | unit_vector("_", lat="_lat") | _chart_position()
+
+
+def _chart_to_cell(resolution: int) -> tuple[dict[str, str], str]:
+    """The steps from a chart position towards the cell there, and the formula for its id that follows them."""
+    levels = range(1, resolution + 1)
     formulas = _nearest_lattice_point(resolution)
     for level in reversed(levels):
         formulas |= _parent_step(level)
@@ -109,9 +117,23 @@ def with_hex_cell(points: DataFrame, name: str = "cell_id", resolution: int = HE
     digits = [
         f"shiftleft(coalesce(pmod(_d{level} + _turn, 6) + 1L, 0L), {3 * (resolution - level)})" for level in levels
     ]
-    cell = hexid.compose("_nearby DIV 6", " | ".join(["0L", *digits]), resolution)
-    working = _with_own_stage(charted.select(*points.columns, "_corner", "_sector", "_re", "_im"), formulas)
-    return working.select(*points.columns, evaluated_once(**{name: cell}))
+    return formulas, hexid.compose("_nearby DIV 6", " | ".join(["0L", *digits]), resolution)
+
+
+def with_hex_cell(points: DataFrame, name: str = "cell_id", resolution: int = HEX_RESOLUTION) -> DataFrame:
+    """Add the id of the hexagon that holds each `lon`, `lat`, or null where that is no position."""
+    steps, cell = _chart_to_cell(resolution)
+    charted = _with_own_stage(points, _position_to_chart()).select(*points.columns, *_CHART_COLUMNS)
+    return _with_own_stage(charted, steps).select(*points.columns, evaluated_once(**{name: cell}))
+
+
+def hex_cell_query(query: str, columns: Sequence[str], name: str, resolution: int = HEX_RESOLUTION) -> str:
+    """`with_hex_cell` for the SQL text of a query with these columns, as a view of the catalog needs it."""
+    steps, cell = _chart_to_cell(resolution)
+    for kept, formulas in ((columns, _position_to_chart()), ([*columns, *_CHART_COLUMNS], steps)):
+        query = f"SELECT {', '.join([*kept, *_aliased(formulas)])} FROM ({query})"
+        query = f"SELECT /*+ COALESCE({_MOST_PARTITIONS}) */ * FROM ({query})"
+    return f"SELECT {', '.join(columns)}, {cell} AS {name} FROM ({query})"
 
 
 def _with_chart_position(cells: DataFrame, cell: str) -> DataFrame:
@@ -183,3 +205,16 @@ def with_boundary(cells: DataFrame, cell: str = "cell_id") -> DataFrame:
         .select(*cells.columns, evaluated_once(_corners=corners))
         .selectExpr(*cells.columns, "concat(_corners, slice(_corners, 1, 1)) AS boundary")
     )
+
+
+def neighbour_cells(cells: DataFrame, resolution: int = HEX_RESOLUTION) -> DataFrame:
+    """Each `cell_id` of one resolution with every `neighbour`, found by mirroring its centre in each of its sides."""
+    sides = "inline(arrays_zip(slice(boundary, 1, size(boundary) - 1), slice(boundary, 2, size(boundary)))) AS (a, b)"
+    a, b, centre = (unit_vector(lon=f"{at}lon", lat=f"{at}lat") for at in ("a.", "b.", ""))
+    mirrored = (
+        with_boundary(with_centre(cells.select("cell_id")))
+        .selectExpr("cell_id", "lon", "lat", sides)
+        .select("cell_id", evaluated_once(**{axis: f"{a[axis]} + {b[axis]} - {centre[axis]}" for axis in "xyz"}))
+        .select("cell_id", *named(**direction("x", "y", "z")))
+    )
+    return with_hex_cell(mirrored, "neighbour", resolution).select("cell_id", "neighbour")

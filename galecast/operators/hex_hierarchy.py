@@ -121,6 +121,23 @@ def compact(cells: DataFrame, keys: Sequence[str] = (), resolution: int = HEX_RE
     )
 
 
+def compact_disjoint(cells: DataFrame, keys: Sequence[str], resolution: hexid.Level) -> DataFrame:
+    """`compact` for cells of mixed resolution, none of which lies under another. They are never expanded."""
+    level, n_cells = hexid.resolution("cell_id"), hexid.descendant_count("cell_id", resolution)
+    parent = f"if({level} > 0, {hexid.ancestor('cell_id', f'{level} - 1')}, NULL)"
+    sized = cells.selectExpr(*keys, "cell_id", f"{n_cells} AS n_cells")
+    families = sized.groupBy(*keys, *named(parent=parent)).agg(*named(n_cells="sum(n_cells)"))
+    full = (
+        families.withColumns(derived(coarser=f"explode(sequence(0, {hexid.resolution('parent')}))"))
+        .groupBy(*keys, *named(cell_id=hexid.ancestor("parent", "coarser")))
+        .agg(*named(n_cells="sum(n_cells)"))
+        .where(f"n_cells = {n_cells}")
+    )
+    merged = full.selectExpr(*keys, "cell_id AS parent")
+    stays = sized.unionByName(full).withColumns(derived(parent=parent)).join(merged, [*keys, "parent"], "left_anti")
+    return stays.drop("parent")
+
+
 def describe_covers(cells: DataFrame, countries: DataFrame, resolution: int = HEX_RESOLUTION) -> DataFrame:
     """A whole grid in compact form: the countries' covers, and the cells in no country compacted likewise.
 
@@ -141,10 +158,15 @@ def describe_covers(cells: DataFrame, countries: DataFrame, resolution: int = HE
     )
 
 
-def covers(fills: DataFrame, key: str, resolution: int = HEX_RESOLUTION) -> DataFrame:
-    """Each key's compacted `cover` as sorted text. Its length grows with the border, not with the area."""
+def as_covers(compacted: DataFrame, key: str) -> DataFrame:
+    """Each key's compacted cells as a `cover` of sorted text. Its length grows with the border, not with the area."""
     cover = f"sort_array(collect_list({hexid.to_text('cell_id')}))"
-    return compact(fills, [key], resolution).groupBy(key).agg(*named(n_cells="sum(n_cells)", cover=cover))
+    return compacted.groupBy(key).agg(*named(n_cells="sum(n_cells)", cover=cover))
+
+
+def covers(fills: DataFrame, key: str, resolution: int = HEX_RESOLUTION) -> DataFrame:
+    """`as_covers` for each key's distinct cells of one resolution."""
+    return as_covers(compact(fills, [key], resolution), key)
 
 
 def countries_by_cover(cells: DataFrame, countries: DataFrame, resolution: int = HEX_RESOLUTION) -> DataFrame:
