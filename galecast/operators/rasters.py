@@ -25,6 +25,10 @@ class SquareGrid:
 
     per_degree: int
 
+    @property
+    def rows(self) -> int:
+        return 180 * self.per_degree
+
     @property
     def columns(self) -> int:
         return 360 * self.per_degree
@@ -70,7 +74,7 @@ class Raster(SquareGrid):
     merge: str
 
     def at(self, per_degree: int) -> "Raster":
-        """The same layer on a coarser grid."""
+        """The same layer on a grid of whole blocks of its pixels. `overlay.regrid` takes any other step."""
         if self.per_degree % per_degree:
             raise ValueError(f"{self.per_degree} pixels per degree do not divide into {per_degree} blocks")
         return replace(self, per_degree=per_degree)

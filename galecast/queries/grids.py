@@ -1,15 +1,18 @@
 """Hexagon lists, covers, and trial builds of grids."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from galecast.domain import HEX_RESOLUTION
 from galecast.functions import hexid
 from galecast.functions.columns import derived
 from galecast.operators import hex_hierarchy
-from galecast.operators.hex_geometry import with_hex_cell
+from galecast.operators.hex_fill import fill_with_hexagons
+from galecast.operators.hex_geometry import with_centre, with_hex_cell
 from galecast.operators.quality import labelled_union
 from galecast.plans import geography
-from galecast.queries.sql_parts import HEXAGONS, PENTAGON_BASES, PIXELS, holders, valid_ids
+from galecast.queries.sql_parts import EDGES, HEXAGONS, PENTAGON_BASES, PIXELS, holders, valid_ids
 from galecast.sources.hex_lists import read_hex_list
 from galecast.sources.tables import open_tables, read_table, read_tables, scratch_store
 
@@ -185,3 +188,36 @@ SELECT country_id, iso_a3, len(cover)::INT AS n_entries,
        (row_number() OVER (ORDER BY len(cover) NULLS LAST, country_id))::INT AS position
 FROM countries
 """
+
+
+def polygon_hex_fill(spark: SparkSession, data_dir: str, resolutions: Sequence[int] = (6, 7)) -> DataFrame:
+    """Each country's compacted cover on the global hexagons at several resolutions, from its borders alone.
+
+    A cell shares its centre with its least descendant.
+    """
+    fills = fill_with_hexagons(read_table(spark, data_dir, "countries"), "country_id", resolutions)
+    return with_centre(fills).selectExpr("fill_resolution", "country_id", _IDX, "n_cells", "lon", "lat")
+
+
+def country_mask(spark: SparkSession, data_dir: str, per_degree: int = 24) -> DataFrame:
+    """The countries of the whole world as spans of pixels, from their borders alone."""
+    store = scratch_store(open_tables(spark, data_dir), "countries")
+    return geography.build_country_mask(store, per_degree).drop("per_degree")
+
+
+# Counts the crossings east of every pixel centre that lies among a polygon's crossings of its row.
+COUNTRY_MASK_SQL = f"""
+WITH {EDGES},
+lines AS (SELECT range::INT AS px_row, (range + 0.5e0) / 24 - 90 AS y FROM range(4320)),
+crossings AS (
+    SELECT px_row, country_id, list(s.lon + (y - s.lat) * (n.lon - s.lon) / (n.lat - s.lat)) AS xs
+    FROM lines JOIN edges ON s.lat <= y AND y < n.lat GROUP BY px_row, country_id, part),
+candidates AS (
+    SELECT *, unnest(range(((list_min(xs) + 180) * 24)::INT - 1, ((list_max(xs) + 180) * 24)::INT + 1))::INT AS px_col
+    FROM crossings),
+held AS (
+    SELECT px_row, px_col, min(country_id) AS country_id FROM candidates
+    WHERE px_col BETWEEN 0 AND 8639 AND len([x FOR x IN xs IF x > (px_col + 0.5e0) / 24 - 180]) % 2 = 1 GROUP BY ALL),
+runs AS (SELECT *, px_col - row_number() OVER (PARTITION BY px_row, country_id ORDER BY px_col) AS run FROM held)
+SELECT px_row, min(px_col) AS first_col, max(px_col) AS last_col, country_id FROM runs GROUP BY px_row, country_id, run
+"""

@@ -1,15 +1,19 @@
 """Reports on the coast-distance and asset rasters."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from galecast.functions import hexid
 from galecast.operators import rasters
 from galecast.operators.hex_hierarchy import delivered_cells
+from galecast.operators.overlay import regrid
 from galecast.operators.quality import labelled_union
 from galecast.operators.raster_regions import fill_gaps, settlements
 from galecast.operators.rasters import ASSETS, COAST, layer_pixels, pixel_points
+from galecast.plans.geography import build_hexagon_exposure
 from galecast.queries.sql_parts import HEXAGONS, PIXELS, holders, km_between
-from galecast.sources.tables import read_table, read_tables
+from galecast.sources.tables import open_tables, read_table, read_tables, scratch_store
 
 OVERVIEW_LEVELS = (24, 4, 1)
 
@@ -33,6 +37,39 @@ FROM levels GROUP BY 1, 2, 3, 4
 """
 
 
+def regrid_rasters(spark: SparkSession, data_dir: str, per_degree: Sequence[int] = (25, 9)) -> DataFrame:
+    """Both rasters on grids of any step, with pixels split by overlap: asset totals and mean distances are kept."""
+    pixels, layers = read_table(spark, data_dir, "raster_pixels"), {}
+    for raster in (COAST, ASSETS):
+        distinct = layer_pixels(pixels, raster)
+        layers[raster.layer] = labelled_union("per_degree", {n: regrid(distinct, raster, n) for n in per_degree})
+    return labelled_union("layer", layers)
+
+
+REGRID_RASTERS_SQL = f"""
+WITH {PIXELS},
+sides AS (
+    SELECT n, per_degree, i, j::INT AS j,
+           (least((i + 1) * per_degree, (j + 1) * n) - greatest(i * per_degree, j * n)) / per_degree AS share
+    FROM (SELECT px_row::BIGINT AS i FROM pixels UNION SELECT px_col FROM pixels),
+         (VALUES (24), (120)) sources(n), (VALUES (25), (9)) targets(per_degree),
+         LATERAL (SELECT i * per_degree // n + unnest([-1, 0, 1, 2]) AS j)
+    WHERE share > 0)
+SELECT layer, y.per_degree, y.j AS px_row, x.j AS px_col,
+       coalesce(sum(y.share * x.share) FILTER (value IS NOT NULL), 0) AS n_pixels,
+       sum(y.share * x.share * value) / if(layer = 'coast', n_pixels, 1) AS value
+FROM pixels JOIN sides y ON y.i = px_row AND y.n = if(layer = 'coast', 24, 120)
+JOIN sides x ON x.i = px_col AND x.n = y.n AND x.per_degree = y.per_degree GROUP BY 1, 2, 3, 4
+"""
+
+
+def exposure_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The asset raster shared among the global hexagons by the area inside their boundaries, which keeps its total."""
+    tables = open_tables(spark, data_dir)
+    saved = build_hexagon_exposure(scratch_store(tables), tables.read("raster_pixels"))
+    return saved.selectExpr(f"{hexid.to_text('cell_id')} AS idx", "boundary", "n_pixels", "exposure")
+
+
 def exposure_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset raster totalled within each country's borders, as the base for shares at risk."""
     pixels, countries = read_tables(spark, data_dir, "raster_pixels", "countries")

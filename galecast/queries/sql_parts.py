@@ -84,14 +84,16 @@ hexagons AS (
     SELECT cell_id, idx, lon, lat FROM valid_lines WHERE resolution = 6
     QUALIFY row_number() OVER (PARTITION BY cell_id ORDER BY lon, lat) = 1)"""
 
-
-def holders(source: str) -> str:
-    """`holds`, every position of `source` with each country that holds it, and `holder`, with the least."""
-    return f"""parts AS (
+EDGES = """parts AS (
     SELECT country_id, generate_subscripts(polygons, 1) AS part, unnest(polygons) AS rings FROM countries),
 rings AS (SELECT country_id, part, unnest(rings) AS ring FROM parts),
 pairs AS (SELECT country_id, part, unnest(ring[:-2]) AS a, unnest(ring[2:]) AS b FROM rings),
-edges AS (SELECT country_id, part, if(a.lat < b.lat, a, b) AS s, if(a.lat < b.lat, b, a) AS n FROM pairs),
+edges AS (SELECT country_id, part, if(a.lat < b.lat, a, b) AS s, if(a.lat < b.lat, b, a) AS n FROM pairs)"""
+
+
+def holders(source: str) -> str:
+    """`holds`, every position of `source` with each country that holds it, and `holder`, with the least."""
+    return f"""{EDGES},
 holds AS (
     SELECT DISTINCT p.lon, p.lat, country_id
     FROM (SELECT DISTINCT lon, lat FROM {source} WHERE isfinite(lon) AND isfinite(lat)) p

@@ -77,6 +77,22 @@ def test_a_bad_country_file_leaves_the_store_unchanged(filled, land, text, compl
     assert filled.version() == 1
 
 
+@pytest.mark.parametrize("cell_id", [hex_id(15, 1, 2, 3, 4, 5, 6), 10])
+def test_an_import_keeps_the_covers_of_unchanged_borders_and_fills_the_others(spark, store, land, cell_id):
+    stored = [dict(country_id=n, polygons=[[box(0, 0, 2, 2)]], cover=["old"]) for n in (1, 2, 3)]
+    with store.change() as change:
+        change.replace("countries", table(spark, "countries", stored))
+        change.replace("grid_cells", table(spark, "grid_cells", [(cell_id, 5.5, 0.5)]))
+    moved = feature(2, coordinates=[[[5 + lon / 2, lat / 2] for lon, lat in SQUARE[0]]])
+    text = collection(feature(1), moved, feature(3) | {"geometry": None})
+    kept, refilled, emptied = (row.cover for row in sorted(geography.import_countries(store, land(text)).collect()))
+    assert (kept, emptied) == (["old"], None)
+    if cell_id == 10:
+        assert 20 < 111.2**2 / sum(7 ** (6 - int(idx[1])) for idx in refilled) < 46
+    else:
+        assert refilled == [f"{cell_id:x}"]
+
+
 def test_line_breaks_and_unreadable_centres_are_set_aside(spark, store, land):
     good, other = (hex_id(15, 1, 2, 3, 4, 5, digit) for digit in (6, 5))
     text = f'idx,lon,lat\n{good:x},1.5,2.5\n{good:x},n/a,2.5\n"{good:x}\nx",0,0\n"{other:x}\nx",0,0\n{other:x},NaN,0\n'
