@@ -4,10 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from galecast.domain import HEX_RESOLUTION
+from galecast.domain import HEX_RESOLUTION, STORM
 from galecast.functions.columns import derived, finite, is_finite, named, none_null
 from galecast.functions.geometry import is_position
 from galecast.operators.hex_geometry import with_centre, with_hex_cell
+from galecast.operators.joins import left_join_by_id
+from galecast.plans.archive import ARCHIVE, write_archive
 from galecast.plans.staging import SERIES_KEY
 from galecast.session import in_parallel
 from galecast.sources.store import Change, Store
@@ -20,7 +22,7 @@ def _sort_out(rows: DataFrame, number: str, moves: DataFrame) -> tuple[DataFrame
         " WHEN hexagon IS NULL THEN 'unknown_cell_id' END"
     )
     targets = moves.selectExpr("old_cell_id AS cell_id", "cell_id AS hexagon")
-    judged = rows.join(targets, "cell_id", "left").withColumns(derived(reason=reason))
+    judged = left_join_by_id(rows, targets, "cell_id").withColumns(derived(reason=reason))
     return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL").drop("hexagon")
 
 
@@ -41,20 +43,46 @@ def _move_exposure(change: Change, moves: DataFrame) -> None:
     change.replace("cell_exposure", means.groupBy(*named(cell_id="hexagon")).agg(*named(exposure="sum(exposure)")))
 
 
+def _merged_series(moving: DataFrame) -> DataFrame:
+    return moving.withColumns(derived(cell_id="hexagon")).groupBy(*SERIES_KEY).agg(*named(value="avg(value)"))
+
+
 def _move_series(change: Change, moves: DataFrame) -> None:
     for table in filter(change.has, ("wind_series", "series_staging")):
         moving, rejected = _sort_out(change.read(table), "value", moves)
-        merged = moving.withColumns(derived(cell_id="hexagon")).groupBy(*SERIES_KEY).agg(*named(value="avg(value)"))
         set_aside = partial(change.append, "rejected_series", rejected)
-        in_parallel(change.spark, set_aside, partial(change.replace, table, merged))
+        in_parallel(change.spark, set_aside, partial(change.replace, table, _merged_series(moving)))
+    if change.has(ARCHIVE):
+        moving, _ = _sort_out(change.read(ARCHIVE).drop("storm"), "value", moves)
+        write_archive(change, _merged_series(moving))
+
+
+def _move_stream_tables(change: Change, moves: DataFrame) -> None:
+    """Rename the cells that the streams remember, so that they neither alert nor count a place a second time."""
+
+    def moved(rows: DataFrame) -> DataFrame:
+        return rows.withColumnRenamed("cell_id", "old_cell_id").join(moves, "old_cell_id").drop("old_cell_id")
+
+    if change.has("gale_alert_members"):
+        members = moved(change.read("gale_alert_members")).groupBy(*STORM, "cell_id", "word")
+        change.replace("gale_alert_members", members.agg(*named(members="bit_or(members)")))
+        change.replace("gale_alerts", moved(change.read("gale_alerts")).distinct())
+    if change.has("country_peak_cells"):
+        listed = "explode(filter(sequence(64 * word, 64 * word + 63), id -> getbit(cells, int(id & 63)) = 1))"
+        key = [*STORM, "country_id", "window_start"]
+        cells = moved(change.read("country_peak_cells").selectExpr(*key, "value", f"{listed} AS cell_id"))
+        bit_sets = named(cells="bit_or(shiftleft(1L, int(cell_id & 63)))", value="max(value)")
+        change.replace("country_peak_cells", cells.groupBy(*key, *named(word="shiftright(cell_id, 6)")).agg(*bit_sets))
+        peaks = named(peak_wind="max(value)", n_cells="sum(bit_count(cells))")
+        change.replace("country_peaks", change.read("country_peak_cells").groupBy(*key).agg(*peaks))
 
 
 def migrate_to_hexagons(store: Store, resolution: int = HEX_RESOLUTION) -> None:
-    """Move each cell to the hexagon that holds it, and switch grid, exposure, series and staging over all at once.
+    """Move each cell to the hexagon that holds it, and switch every table that names cells over all at once.
 
     A hexagon adds up its cells' mean exposures, averages their series values and coast distances, and lies in their
     most common country. `cell_moves` keeps the mapping of ids. Rows with a null, a number that is not finite or no cell
-    on the globe go to `rejected_series` and `rejected_exposure`. Snapshots and the archive copy are left as they are.
+    on the globe go to `rejected_series` and `rejected_exposure`. The next refresh rewrites the snapshots.
     """
     with store.change() as change:
         cells = change.read("grid_cells").where(is_position())
@@ -66,4 +94,5 @@ def migrate_to_hexagons(store: Store, resolution: int = HEX_RESOLUTION) -> None:
             partial(_move_cells, change, cells, moves),
             partial(_move_exposure, change, moves),
             partial(_move_series, change, moves),
+            partial(_move_stream_tables, change, moves),
         )
