@@ -171,6 +171,9 @@ def test_the_cycle_replaces_a_run_by_track_and_open_views_follow(spark, store, l
         assert run_cycle(landing, store, str(tmp_path / "maps")) == [at(12), at(0)]
         rows_by_track = spark.sql("SELECT track_id, count(*) FROM wind_series GROUP BY 1")
         assert tuples(rows_by_track) == [(2, 1), (3, 1), (4, 3), (5, 3)]
+    version, files = store.version(), sorted((tmp_path / "maps").rglob("*"))
+    run_cycle(landing, store, str(tmp_path / "maps"))
+    assert (store.version(), sorted((tmp_path / "maps").rglob("*"))) == (version, files)
     assert tuples(spark.table("latest_members"), "track_id", "latest") == [(4, at(12))]
     exported = spark.read.csv(str(tmp_path / "maps/exports/impact"), header=True)
     assert store.read("latest_intensity").count() == exported.count() == 3

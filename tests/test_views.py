@@ -4,7 +4,8 @@ import pytest
 
 from galecast.functions.times import epoch_seconds
 from galecast.operators import views
-from galecast.plans.catalog import open_catalog, refresh_snapshots
+from galecast.plans.catalog import open_catalog
+from galecast.plans.snapshots import refresh_snapshots
 from galecast.queries.index import REPORTS
 from galecast.sources.tables import open_tables
 from tests.rows import at, member, table, tuples, wind

@@ -11,7 +11,7 @@ import pytest
 
 from galecast.operators.hex_hierarchy import id_report
 from galecast.operators.polygons import shape_summary
-from galecast.plans.catalog import refresh_store, snapshot_summary
+from galecast.plans.snapshots import refresh_store, snapshot_summary
 from galecast.queries.index import REPORTS
 from galecast.schemas import TABLES
 from galecast.sources.tables import open_tables, scratch_store
