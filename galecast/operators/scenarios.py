@@ -67,15 +67,16 @@ def _lloyd_step(tracks: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def _seed_centres(tracks: DataFrame, k: int, task_tracks: int) -> DataFrame:
-    """Starting centres from all the tracks of each storm, which are condensed in blocks until they fit in one task."""
+    """Starting centres from a summary of all the tracks of each storm, which is condensed block by block."""
     rows, size = tracks.selectExpr(*STORM, "features", "1D AS weight"), max(task_tracks // _SHRINKAGE, k)
-    while not (crowded := rows.groupBy(*STORM).count().where(f"count > {task_tracks}")).isEmpty():
-        block = f"pmod(xxhash64(features), ceil(count / {task_tracks}))"
-        dealt = rows.join(crowded, STORM).withColumns(derived(block=block))
+    most_blocks = None
+    while most_blocks not in (0, 1):
+        counted = rows.groupBy(*STORM).agg(*named(n_blocks=f"ceil(count(*) / {task_tracks})"))
+        dealt = rows.join(counted, STORM).withColumns(derived(block="pmod(xxhash64(features), n_blocks)"))
         merged = dealt.groupBy(*STORM, "block", "features").agg(*named(weight="sum(weight)"))
         blocks = spread(merged, *STORM, "block").groupBy(*STORM, "block")
-        summaries = blocks.applyInArrow(lambda group: summarise(group, STORM, size), rows.schema.toNullable())
-        rows = materialize(rows.join(crowded, STORM, "left_anti").unionByName(summaries))
+        (most_blocks,) = counted.selectExpr("coalesce(max(n_blocks), 0)").first()
+        rows = materialize(blocks.applyInArrow(lambda group: summarise(group, STORM, size), rows.schema.toNullable()))
     schema = "basetime timestamp_ntz, sid string, centres array<array<double>>"
     return spread(rows, *STORM).groupBy(*STORM).applyInArrow(lambda group: starting_centres(group, STORM, k), schema)
 
