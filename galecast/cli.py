@@ -4,27 +4,40 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from galecast.domain import HEX_RESOLUTION
 from galecast.operators.feed import current_tracks
 from galecast.operators.wind import WindModel
 from galecast.plans import archive, catalog, exports, forecast, geography, migration, operations, staging, track_loads
-from galecast.plans.integrity import guarded_change, replace_parent
+from galecast.plans.integrity import KEY_OF, guarded_change, load_parent
+from galecast.plans.series_index import LOOKUP_KEYS, index_series, lookup_series
 from galecast.plans.series_types import register_types
+from galecast.plans.shared_views import publish_views
+from galecast.plans.snapshots import refresh_store
+from galecast.plans.takeover import export_dumps, import_dumps
 from galecast.queries.index import REPORTS
-from galecast.schemas import TABLES
+from galecast.schemas import STORED_TABLES, TABLES
 from galecast.session import build_session
 from galecast.sources.formats import FORMATS, read_files, write_files
 from galecast.sources.hex_lists import read_hex_list
 from galecast.sources.store import Store
 from galecast.sources.tables import import_tables, open_tables
 from galecast.sources.track_files import read_feed
-from galecast.streaming import ingest, monitors
+from galecast.sources.workspace import Workspace
+from galecast.streaming import ingest, monitors, releases
+
+
+def _after_load(store: Store) -> None:
+    index_series(store)
+    refresh_store(store)
+
 
 STREAMS = {
-    "forecasts": partial(ingest.ingest_forecasts, afterwards=catalog.refresh_store),
+    "forecasts": partial(ingest.ingest_forecasts, afterwards=_after_load),
     "series": ingest.load_series,
     "latest-run": ingest.follow_latest_run,
     "run-progress": monitors.watch_run_progress,
@@ -70,17 +83,53 @@ def grid_command(store: Store, args: Arguments) -> None:
         geography.write_geography(change, _read_pixels(store, args), delivery, args.world_resolution)
 
 
-def replace_command(store: Store, args: Arguments) -> None:
-    """Replace the grid or the countries with Parquet rows, unless stored rows would lose their parent."""
-    offer = replace_parent(store, args.table, read_files(store.spark, args.rows, "parquet", TABLES[args.table]))
+def _offer(store: Store, args: Arguments, replace: bool) -> None:
+    offer = load_parent(store, args.table, read_files(store.spark, args.rows, "parquet", TABLES[args.table]), replace)
     if not offer.published:
-        raise SystemExit(f"Refused, because of the ids in {exports.export_csv(store, 'blocking_ids', offer.blocking)}")
+        flawed = exports.export_csv(store, "key_violations", offer.violations.drop("polygons", "cover"))
+        blocking = exports.export_csv(store, "blocking_ids", offer.blocking)
+        raise SystemExit(f"Refused, because of the rows in {flawed} or the ids in {blocking}")
+
+
+def append_command(store: Store, args: Arguments) -> None:
+    """Add Parquet rows to the grid, countries, members or series types, unless they break that table's keys."""
+    _offer(store, args, replace=False)
+
+
+def replace_command(store: Store, args: Arguments) -> None:
+    """Replace one of those tables, unless the rows break its keys or stored rows would lose their parent."""
+    _offer(store, args, replace=True)
+
+
+def restore_command(store: Store, args: Arguments) -> None:
+    """Load a relational archive's text dumps of members, points and series into a store that has its grid and types."""
+    import_dumps(args.dumps, store)
+
+
+def dump_command(store: Store, args: Arguments) -> None:
+    """Write members, points and series as text dumps for a relational database."""
+    export_dumps(store.snapshot(), args.dumps)
+
+
+def covers_command(store: Store, args: Arguments) -> None:
+    """Fill every country with the global hexagons of any resolution, from its borders alone."""
+    geography.fill_covers(store, args.resolution)
+
+
+def mask_command(store: Store, args: Arguments) -> None:
+    """Rasterise the countries over the whole world into the run-length table country_mask."""
+    geography.build_country_mask(store, args.per_degree)
+
+
+def exposure_command(store: Store, args: Arguments) -> None:
+    """Share the asset raster among the global hexagons by area, as the table hexagon_exposure."""
+    geography.build_hexagon_exposure(store, _read_pixels(store, args), args.resolution)
 
 
 def migrate_command(store: Store, args: Arguments) -> None:
     """Move the store, with its exposure and all its series, to the global hexagons."""
     migration.migrate_to_hexagons(store)
-    catalog.refresh_store(store)
+    _after_load(store)
 
 
 def bootstrap_command(store: Store, args: Arguments) -> None:
@@ -101,9 +150,7 @@ def forecast_command(store: Store, args: Arguments) -> None:
         feed = read_feed(store.spark, args.landing, args.run, args.flat)
         result = forecast.dry_run(feed, store.read("grid_cells"), args.run, model)
     else:
-        result = forecast.run_forecast(
-            args.landing, store, args.run, model, args.flat, args.again, afterwards=catalog.refresh_store
-        )
+        result = forecast.run_forecast(args.landing, store, args.run, model, args.flat, args.again, _after_load)
     _deliver(result, args)
 
 
@@ -146,8 +193,19 @@ def repair_command(store: Store, args: Arguments) -> None:
 
 
 def refresh_command(store: Store, args: Arguments) -> None:
-    """Rewrite the snapshots of the latest run."""
-    catalog.refresh_store(store)
+    """Bring the snapshots of the latest run up to date, and show what that meant for each storm."""
+    for basetime, sid, action in refresh_store(store):
+        print(basetime.isoformat(), sid, action)
+
+
+def index_command(store: Store, args: Arguments) -> None:
+    """Cluster the runs of the series table that have changed, so that lookups skip most of them."""
+    index_series(store)
+
+
+def lookup_command(store: Store, args: Arguments) -> None:
+    """Fetch the whole series of some cells or tracks."""
+    _deliver(lookup_series(store.snapshot(), args.key, args.ids), args)
 
 
 def archive_command(store: Store, args: Arguments) -> None:
@@ -167,10 +225,25 @@ def stream_command(store: Store, args: Arguments) -> None:
     STREAMS[args.job](args.landing, store, args.every).awaitTermination()
 
 
+def release_command(store: Store, args: Arguments) -> None:
+    """Follow landing tracks, and forecast each storm once its ensemble is complete or its wait has run out."""
+    if args.complete_until:
+        releases.mark_feed_complete(store, args.complete_until)
+    wait = timedelta(hours=args.wait_hours)
+    releases.forecast_on_release(args.landing, store, args.every, wait, afterwards=_after_load).awaitTermination()
+
+
 def sql_command(store: Store, args: Arguments) -> None:
-    """Run a SQL statement on the tables and views."""
-    catalog.open_catalog(open_tables(store.spark, args.store), args.storm_name)
-    _deliver(store.spark.sql(args.statement), args)
+    """Run a SQL statement on the tables, the views and the tables saved in a workspace."""
+    opened, tables = catalog.open_catalog(open_tables(store.spark, args.store), args.storm_name), store.snapshot()
+    for name in filter(tables.has, STORED_TABLES.keys() - opened.keys()):
+        tables.read(name).createOrReplaceTempView(name)
+    workspace = Workspace(store.spark, args.workspace or store.root / "workspace")
+    rows = store.spark.sql(args.statement)
+    if args.save_as:
+        workspace.save(rows, args.save_as, replace=args.replace, join_key=args.join_key)
+    else:
+        _deliver(rows, args)
 
 
 def report_command(store: Store, args: Arguments) -> None:
@@ -185,6 +258,7 @@ def report_command(store: Store, args: Arguments) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job. The first argument of each is the store."""
     parser = argparse.ArgumentParser(prog="galecast", description="Ensemble forecasts of tropical-cyclone wind risk.")
+    parser.add_argument("--share-as", metavar="DATABASE", help="keep the store's views in this database of the catalog")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(action: Callable[[Store, Arguments], None], *paths: str, **options) -> argparse.ArgumentParser:
@@ -197,7 +271,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(import_command, "source").add_argument("--tables", nargs="+", choices=TABLES)
     command(countries_command, "features").add_argument("--pixels", help="update the cells too, with this coast raster")
-    command(replace_command, "rows").add_argument("table", choices=("grid_cells", "countries"))
+    for action in (append_command, replace_command):
+        command(action, "rows").add_argument("table", choices=KEY_OF)
+    for action in (restore_command, dump_command):
+        command(action, "dumps")
+    for sub in (command(covers_command), command(exposure_command, "pixels")):
+        sub.add_argument("--resolution", type=int, default=HEX_RESOLUTION)
+    command(mask_command).add_argument("per_degree", type=int, help="pixels to a degree, such as 24")
     command(cycle_command, "landing", "exports")
     kind = command(grid_command, "pixels").add_mutually_exclusive_group()
     kind.add_argument("--hex-list", help="CSV files of hexagon ids with their centres")
@@ -217,14 +297,26 @@ def build_parser() -> argparse.ArgumentParser:
     command(stage_command, "vectors")
     promoting = command(promote_command)
     promoting.add_argument("--merge", action="store_true", help="replace stored rows of the same key")
-    for action in (impacts_command, migrate_command, refresh_command, unused_command):
+    for action in (impacts_command, index_command, migrate_command, refresh_command, unused_command):
         command(action)
 
     streaming = command(stream_command, "landing")
     streaming.add_argument("job", choices=STREAMS)
-    streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    releasing = command(release_command, "landing")
+    releasing.add_argument("--wait-hours", type=float, default=releases.WAIT / timedelta(hours=1))
+    releasing.add_argument("--complete-until", help="every message received up to this time has landed")
+    for sub in (streaming, releasing):
+        sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
+    looking_up = command(lookup_command)
+    looking_up.add_argument("key", choices=LOOKUP_KEYS)
+    looking_up.add_argument("ids", type=int, nargs="+")
     querying = command(sql_command, "statement")
     querying.add_argument("--storm-name", default="", help="the storm of storm_impact")
+    querying.add_argument("--workspace", help="the folder of saved tables, by default one within the store")
+    querying.add_argument("--save-as", metavar="NAME", help="save the result as a table for later statements")
+    querying.add_argument("--replace", action="store_true", help="let it replace a saved table of that name")
+    querying.add_argument("--join-key", help="lay it out for joins on this column")
 
     summaries = "\n".join(f"  {name}: {inspect.getdoc(report).splitlines()[0]}" for name, report in REPORTS.items())
     reporting = command(report_command, epilog=f"reports:\n{summaries}", formatter_class=argparse.RawTextHelpFormatter)
@@ -233,7 +325,7 @@ def build_parser() -> argparse.ArgumentParser:
     reporting.add_argument("--export-to", help="the store that receives the files")
     reporting.add_argument("--format", choices=EXPORTS, default="csv")
 
-    for sub in (forecasting, promoting, command(repair_command), querying, reporting):
+    for sub in (forecasting, promoting, command(repair_command), looking_up, querying, reporting):
         sub.add_argument("--output", help=f"write all rows to this new folder instead of showing {SHOWN_ROWS}")
         sub.add_argument("--output-format", choices=FORMATS, default="parquet")
     return parser
@@ -242,4 +334,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    args.action(Store(spark, args.store), args)
+    store = Store(spark, args.store)
+    if args.share_as:
+        publish_views(store, args.share_as)
+    args.action(store, args)

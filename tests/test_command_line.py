@@ -43,6 +43,7 @@ def test_from_raw_inputs_to_an_impact_map(spark, store, inputs, run):
 
     assert "done" in run("forecast", inputs / "tracks")
     assert "AAA" in run("sql", "SELECT DISTINCT iso_a3 FROM latest_intensity")
+    assert run("lookup", "track_id", 2).count("01L") == 3
     run("sql", "SELECT * FROM range(500)", "--output", inputs / "all")
     assert pq.read_table(inputs / "all").num_rows == 500
     options = ["--parameters", '{"storm_name": "ana"}', "--format", "geojson", "--export-to", inputs / "maps"]
@@ -71,3 +72,21 @@ def test_a_blocked_promotion_fails_the_command(inputs, run):
     run("stage", inputs / "vectors")
     with pytest.raises(SystemExit, match="2023-03-12"):
         run("promote")
+
+
+def test_borders_alone_give_masks_and_covers_and_results_can_be_saved(store, inputs, run):
+    run("mask", 1)
+    run("covers", "--resolution", 1)
+    run("exposure", inputs / "pixels")
+    assert store.read("countries").first().cover
+    assert store.read("hexagon_exposure").groupBy().sum("exposure").first()[0] == pytest.approx(7)
+    run("sql", "SELECT px_row, last_col - first_col + 1 AS width FROM country_mask", "--save-as", "island_widths")
+    assert "100" in run("sql", "SELECT sum(width) FROM island_widths")
+
+
+def test_a_refused_append_fails_the_command(store, inputs, run):
+    pq.write_table(arrow_table("grid_cells", [(1, 10.0, 20.0, 0.0, 4)]), inputs / "cells")
+    run("append", inputs / "cells", "grid_cells")
+    with pytest.raises(SystemExit, match="key_violations"):
+        run("append", inputs / "cells", "grid_cells")
+    assert store.read("grid_cells").count() == 1
