@@ -33,10 +33,13 @@ _ENDS_WORD = np.isin(np.arange(256), list(b'!"#$%&()*+,-.'))
 _MAY_BEGIN_SPACE = _ASCII_SPACE | np.isin(np.arange(256), list(b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"))
 # The Latin, Greek and Cyrillic letters, none of which combines with its neighbours.
 _LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+# Where a word ends in text without spaces: a digit or a mark after a letter of the Latin, Thai or East Asian scripts.
+_UNSPACED_BORDER = re.compile("(?<=[A-Za-zก-ะぁ-ゖァ-ヺ一-龥가-힣])(?=[0-9/:;=?、。「」《》！（），：；？])")
+_LONG_WORD_BYTES = 256
 _PROBE = (
     "a! b\" c# d$ e% f& g( h) i* j+ k-l\n's One  two's,\nthree.\n\n  4 56\tΣΑΣ é \N{COMBINING ACUTE ACCENT}x"
     "\N{NO-BREAK SPACE} \N{IDEOGRAPHIC SPACE}y of the New York (e.g., etc.) \r\nz "
-)
+) + "ab12c/d:e;f=g?文字、かな。カナ「한글」ไทย《a》b！c（d）e，f：g；h？" * 4
 
 
 def packed_ids(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
@@ -75,7 +78,7 @@ def round_trips(
 def _cut_into_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """Cut texts before the last white space ahead of a word, between a letter and a mark, and at the start of a line.
 
-    Returns the parts and each text's bounds among them.
+    Parts that are still long are cut at each `_UNSPACED_BORDER`. Returns the parts and each text's bounds among them.
     """
     data, bounds = raw_bytes(texts)
     marks = np.flatnonzero(data[1:-1] <= ord(".")) + 1
@@ -88,6 +91,11 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     is_cut[bounds - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
+    if len(long := np.flatnonzero(np.diff(cuts) > _LONG_WORD_BYTES)):
+        for start, stop in zip(cuts[long], cuts[long + 1]):
+            words = _UNSPACED_BORDER.split(str(data[start:stop], "utf-8"))
+            is_cut[start + np.cumsum([len(word.encode()) for word in words])] = True
+        cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts, pa.string()), np.searchsorted(cuts, bounds)
 
 

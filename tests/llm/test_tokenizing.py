@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, pre_tokenizers
 
-from galecast.llm.kernels.tokens import encode_by_words, encode_documents, packed_lists
+from galecast.llm.kernels.tokens import _LibraryTokenizer, encode_by_words, encode_documents, packed_lists
 from galecast.llm.tokenizing import vocabulary_file
 from tests.llm.texts import library_ids
 
@@ -19,7 +19,7 @@ def tricky_texts(count: int) -> list[str]:
 
 
 def encoded(texts: list[str], definition: str) -> list[list[int]]:
-    packed = pa.concat_arrays(list(encode_documents([pa.array(texts[:7]), pa.array(texts[7:])], definition, 2)))
+    packed = pa.concat_arrays(list(encode_documents([pa.array(texts)[:7], pa.array(texts)[7:]], definition, 2)))
     return [np.frombuffer(ids, "<u4").tolist() for ids in packed.field("ids").to_pylist()]
 
 
@@ -29,6 +29,26 @@ def test_encoding_by_words_equals_encoding_whole_texts(name):
     assert encoded(texts, vocabulary_file(name).read_text()) == library_ids(name, texts, 2)
 
 
+def unspaced_text(length: int) -> str:
+    """A made-up jumble of letters, digits and marks from scripts that use no spaces."""
+    fragments = [*"aZ9/:;=?'|<กะ\u0e31ぁゖ\u3099ァヺ一龥文字가힣\u11a8、。「」《》！（），：；？\u0338", "'s", "<|endoftext|>"]
+    return "".join(random.Random(0).choices(fragments, k=length))
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_long_text_without_spaces_is_cut_into_short_words_and_keeps_its_ids(name):
+    text, lengths = unspaced_text(100_000), []
+    assert encoded([text], vocabulary_file(name).read_text()) == library_ids(name, [text], 2)
+    assert _LibraryTokenizer(vocabulary_file(name).read_text()).works_word_by_word()
+
+    def measure(words):
+        lengths.extend(map(len, words))
+        return packed_lists([[]] * len(words))
+
+    list(encode_by_words([pa.array([text])], measure))
+    assert max(lengths) < 200
+
+
 def test_a_tokenizer_that_looks_beyond_words_gets_whole_texts():
     tokenizer, texts = Tokenizer.from_file(str(vocabulary_file("byte_bpe_50k.json"))), tricky_texts(300)
     tokenizer.pre_tokenizer, tokenizer.encode_special_tokens = pre_tokenizers.ByteLevel(add_prefix_space=True), True
