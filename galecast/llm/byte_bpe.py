@@ -1,31 +1,49 @@
 """Byte-level BPE encoding and decoding, by a sentencepiece model that is written straight from a table of ranks."""
 
 import base64
+import sys
 from collections.abc import Mapping
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+import tiktoken
 
-from galecast.llm.frames import batch_function, text_of, with_fields
-from galecast.llm.kernels.pieces import decode_ids, encode_texts, serialise_model
+from galecast.llm.codec import Codec
+from galecast.llm.kernels.pieces import decode_ids, encode_texts, piece_bytes, serialise_model
 
 # Cuts a text into the pre-tokens within which bytes merge: contractions, letters, digits, other marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def _ranges(character_class: str) -> str:
+    """The characters that tiktoken counts in a class, which depends on the version of Unicode that it was built with."""
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("probe", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={})
+    everything = str(np.arange(sys.maxunicode + 1, dtype="<u4"), "utf-32-le", "ignore")
+    codes = np.frombuffer(bytes(probe.encode_ordinary(everything)).decode().encode("utf-32-le"), "<u4")
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+
+
+@cache
+def spelled_out_pattern() -> str:
+    """`SPLIT_PATTERN` with its classes as ranges, so that it splits alike under every version of Unicode."""
+    letter, digit, space = map(_ranges, (r"\p{L}", r"\p{N}", r"\s"))
+    words = f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{digit}]+| ?[^{space}{letter}{digit}]+"
+    return f"{words}|[{space}]+(?![^{space}])|[{space}]+"
+
+
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """A rank file: one token in base 64 and its rank on each line."""
     lines = (line.rpartition(b" ") for line in Path(path).read_bytes().splitlines() if line)
     return {base64.b64decode(token): int(rank) for token, _, rank in lines}
 
 
-class ByteBpe:
-    """A tokenizer without special tokens whose ids are the given ranks. `model` is its sentencepiece model file.
+class ByteBpe(Codec):
+    """A tokenizer without special tokens whose ids are the given ranks, and which decodes to bytes.
 
-    Both directions work row by row without a shuffle: texts of any length are taken whole, repeated rows get the same
-    result, an empty table gives an empty table, and the new column replaces any of the same name.
+    `model` is its sentencepiece model file. Of equally ranked merges the leftmost wins.
     """
 
     def __init__(self, ranks: Mapping[bytes, int]):
@@ -35,13 +53,5 @@ class ByteBpe:
         if len(by_rank) < len(ranks):
             raise ValueError("Two tokens share a rank")
         self.model = serialise_model([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)])
-
-    def encode(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add `ids`, an array of integers. A null or empty text has none."""
-        ids = batch_function(partial(encode_texts, model=self.model, pattern=SPLIT_PATTERN), "array<int>")
-        return with_fields(docs, F.struct(ids(text_of(text_col)).alias("ids")))
-
-    def decode(self, docs: DataFrame, ids_col: str = "ids") -> DataFrame:
-        """Add `decoded`, the bytes that the ids stand for. Null lists, null ids and unknown ids give no bytes."""
-        decoded = batch_function(partial(decode_ids, model=self.model), "binary")
-        return with_fields(docs, F.struct(decoded(F.col(ids_col).try_cast("array<int>")).alias("decoded")))
+        encode = partial(encode_texts, model=self.model, pattern=spelled_out_pattern())
+        super().__init__(encode, partial(decode_ids, table=piece_bytes(self.model)), "binary")

@@ -5,23 +5,21 @@ mapped to one letter and each piece scored by its negative rank, that is byte-le
 """
 
 import codecs
+import re
 import struct
 from collections.abc import Iterator, Sequence
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 from sentencepiece import SentencePieceProcessor
 
-from galecast.llm.kernels.text import bounds_of, cut_bytes, raw_bytes, runs_of
-from galecast.llm.kernels.tokens import encode_by_words, packed_lists, unpacked_ids
+from galecast.llm.kernels.text import bounds_of, cut_bytes, raw_bytes
+from galecast.llm.kernels.tokens import encode_by_words, id_runs, packed_lists, unpacked_ids
 
 # One letter per byte, from a block that holds no white space and nothing that sentencepiece reserves.
 _LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
 _BYTE_OF_LETTER = {ord(letter): byte for byte, letter in enumerate(_LETTERS)}
-_DECODED_IDS = 1 << 19
 
 # Field numbers and enumeration values of sentencepiece's model format.
 _MODEL_PIECE, _MODEL_TRAINER, _MODEL_NORMALIZER = 1, 2, 3
@@ -70,7 +68,7 @@ def encode_texts(batches: Iterator[pa.Array], model: bytes, pattern: str) -> Ite
     """The ids of each text, with every match of the pattern merged on its own. A match that is a token stays whole."""
     processor = SentencePieceProcessor(model_proto=model)
     whole = {piece: [rank] for rank, piece in enumerate(_pieces_of(processor))}
-    split = regex.compile(pattern).findall
+    split = re.compile(pattern).findall
 
     def encode(words: list[str]) -> pa.BinaryArray:
         pre_tokens = [split(word) for word in words]
@@ -82,14 +80,17 @@ def encode_texts(batches: Iterator[pa.Array], model: bytes, pattern: str) -> Ite
         yield pa.ListArray.from_arrays(bounds_of(lengths), ids.view(np.int32))
 
 
-def decode_ids(batches: Iterator[pa.ListArray], model: bytes) -> Iterator[pa.BinaryArray]:
-    """The bytes of each list of ids. An id that is null or no token's gives no bytes."""
+def piece_bytes(model: bytes) -> pa.BinaryArray:
+    """The bytes that each piece of a model stands for, and last none, for all other ids."""
     pieces = _pieces_of(SentencePieceProcessor(model_proto=model))
     tokens = [b"" if piece.startswith("<") else piece.translate(_BYTE_OF_LETTER).encode("latin-1") for piece in pieces]
-    table = pa.array([*tokens, b""], pa.binary())
-    for lists in batches:
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        for run in runs_of(lengths, _DECODED_IDS):
-            ids = lists[run].flatten().fill_null(-1).to_numpy()
-            data, bounds = raw_bytes(table.take(np.minimum(ids.view(np.uint32), len(tokens))))
-            yield cut_bytes(data, bounds[bounds_of(lengths[run])])
+    return pa.array([*tokens, b""], pa.binary())
+
+
+def decode_ids(lists: pa.ListArray, table: pa.BinaryArray) -> pa.BinaryArray:
+    """The bytes of each list of ids, by the table of `piece_bytes`."""
+    decoded = []
+    for ids, bounds in id_runs(lists):
+        data, byte_bounds = raw_bytes(table.take(np.minimum(ids, len(table) - 1)))
+        decoded.append(cut_bytes(data, byte_bounds[bounds]))
+    return pa.chunked_array(decoded, pa.binary()).combine_chunks()

@@ -1,3 +1,4 @@
+import sys
 from collections import Counter
 
 import pyarrow as pa
@@ -6,10 +7,10 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from galecast.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, read_ranks
+from galecast.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, read_ranks, spelled_out_pattern
 from galecast.llm.kernels.pieces import encode_texts
 from galecast.llm.tokenizing import vocabulary_file
-from tests.llm.test_tokenizing import tricky_texts
+from tests.llm.test_tokenizing import tricky_texts, unspaced_text
 from tests.llm.texts import ODD_ROWS, documents
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -31,11 +32,20 @@ def test_ids_match_tiktoken_and_decode_to_the_text(spark, name):
         assert decoded == (text or "").encode()
 
 
+def test_every_code_point_splits_as_in_tiktoken():
+    ranks = read_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))
+    # Whether the apostrophe begins a contraction depends on the class of the character before it.
+    texts = ["".join(f"{chr(code)}'s" for code in range(start, start + 64)) for start in range(0, sys.maxunicode, 64)]
+    texts = [text for text in texts if not "\ud800" <= text < "\ue000"] + [unspaced_text(20_000)]
+    found = encode_texts([pa.array(texts)], ByteBpe(ranks).model, spelled_out_pattern())
+    assert pa.concat_arrays(list(found)).equals(pa.array(map(library(ranks), texts), pa.list_(pa.int32())))
+
+
 @settings(deadline=None, max_examples=100)
 @given(st.lists(st.text("ab ", min_size=2, max_size=4), unique=True), st.text("ab ", max_size=30))
 def test_any_vocabulary_merges_by_rank_and_then_from_the_left(merges, text):
     ranks = BYTES | {token.encode(): 300 + rank for rank, token in enumerate(merges)}
-    (ids,) = encode_texts([pa.array([text])], ByteBpe(ranks).model, SPLIT_PATTERN)
+    (ids,) = encode_texts([pa.array([text])], ByteBpe(ranks).model, spelled_out_pattern())
     assert ids.to_pylist() == [library(ranks)(text)]
 
 
