@@ -1,13 +1,14 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman 2001; Mikolov et al. 2011).
 
-A token is predicted in three steps: its class, its slot within the class, and its word within the slot. Each of the
-most frequent words has a slot of its own; the others share slots by their first and last letters. The first two steps
-are softmaxes over log counts plus the weights of the context's features, and the last is by counts alone. With zero
-weights the model is therefore the add-one unigram model.
+Words fill the *slots* of a tree of classes, which grows with the vocabulary. Common words lie near its root, and the
+others in a branch for each spelling. A token's probability is the product of the softmaxes on its path, each over log
+counts plus the weights of the context's features. Words too rare for the tasks to hold share one slot of their branch,
+and are told apart there by their counts. With zero weights the model is therefore the add-one unigram model.
 
 The end of a text is the empty word, which no other token can be.
 """
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, pairwise
@@ -32,7 +33,6 @@ from galecast.llm.kernels.text import (
 
 WIDTH = 32
 SHARED_SLOTS = 256
-OWN_SLOTS = WIDTH * WIDTH - SHARED_SLOTS
 FEATURES = 4
 COUNT_SCHEMA = "word string, shared_slot long, count long"
 SCORE_SCHEMA = "n_tokens long, n_known long, log_counts double, log_shares double, rare_words array<string>"
@@ -40,48 +40,82 @@ SCORE_SCHEMA = "n_tokens long, n_known long, log_counts double, log_shares doubl
 _SLICE_BYTES = 2 << 20
 _SLICES_PER_TALLY = 12
 _STEP_TOKENS = 4096
+_COMMON_SHARE = 1 / 16_384
+# As context, a word that was seen less often than this says more by its spelling than by itself.
+_TELLING_COUNT = 64
 # No sum of weights within this bound overflows a single-precision exponential.
 _MAX_WEIGHT = 8.0
 
 
+def _gather(waiting: list[tuple[float, int]], classes: list[list], n_slots: int) -> tuple[float, int]:
+    """Put the rarest members, by mass and number, into a new class until one is left. That keeps paths shortest."""
+    heapq.heapify(waiting)
+    while len(waiting) > 1:
+        members = [heapq.heappop(waiting) for _ in range((len(waiting) - 2) % (WIDTH - 1) + 2)]
+        heapq.heappush(waiting, (sum(mass for mass, _ in members), n_slots + len(classes)))
+        classes.append(members)
+    return waiting[0]
+
+
 @dataclass(frozen=True)
 class Slots:
-    """The words with a slot of their own, and how often each slot occurs, with one added per word."""
+    """The shared slots, then one for each of `words`, and the classes: `n_in_branches`, then the trunk up to the root.
 
-    own_words: pa.StringArray
-    mass: np.ndarray
+    `mass` is how often each slot occurs, with one added per word. Each slot and class but the root has one of the
+    `WIDTH` `seats` of a class, and `biases` are the log shares of every class's seats by count.
+    """
 
-    def of(self, words: pa.StringArray) -> np.ndarray:
-        own = pc.index_in(words, self.own_words).fill_null(-1).to_numpy()
-        return np.where(own >= 0, own, OWN_SLOTS + _shared_slots(words))
+    words: pa.StringArray
+    mass: np.ndarray
+    seats: np.ndarray
+    biases: np.ndarray
+    n_in_branches: int
 
-    def biases(self) -> np.ndarray:
-        """Log shares by count: a row of slots for each class, and last the row of classes."""
-        by_class = self.mass.reshape(WIDTH, WIDTH)
-        masses = np.vstack([by_class, by_class.sum(axis=1)])
+    @classmethod
+    def arrange(cls, words: pa.StringArray, mass: np.ndarray) -> "Slots":
+        branches, trunk, classes = [[] for _ in range(SHARED_SLOTS)], [], []
+        spellings, common = np.append(np.arange(SHARED_SLOTS), _shared_slots(words)), _COMMON_SHARE * mass.sum()
+        for slot, (weight, spelling) in enumerate(zip(mass.tolist(), spellings.tolist())):
+            (trunk if slot >= SHARED_SLOTS and weight >= common else branches[spelling]).append((weight, slot))
+        trunk += [_gather(branch, classes, len(mass)) for branch in branches]
+        n_in_branches, (_, root) = len(classes), _gather(trunk, classes, len(mass))
+
+        seats, seated = np.empty(root, np.int64), np.zeros((len(classes), WIDTH))
+        for number, members in enumerate(classes):
+            seated[number, : len(members)], names = zip(*members)
+            seats[list(names)] = WIDTH * number + np.arange(len(members))
         with np.errstate(divide="ignore"):
-            return np.log(masses / np.maximum(masses.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+            biases = np.log(seated / seated.sum(axis=1, keepdims=True)).astype(np.float32)
+        return cls(words, mass, seats, biases, n_in_branches)
+
+    def of(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's slot as a token to predict, and as the context of others."""
+        own, shared = pc.index_in(words, self.words).fill_null(-1).to_numpy(), _shared_slots(words)
+        slots = np.where(own >= 0, SHARED_SLOTS + own, shared)
+        return slots, np.where(self.mass[slots] > _TELLING_COUNT, slots, shared)
 
 
 @dataclass(frozen=True)
 class Weights:
-    """For each hash bucket, a weight per class or slot, and how many gradients the bucket has seen per task."""
+    """For each hash bucket a weight per seat, and the curvature of the likelihood that has been seen along it."""
 
     values: np.ndarray
-    seen: np.ndarray
+    curvature: np.ndarray
 
     @classmethod
     def zeros(cls, bits: int) -> "Weights":
-        return cls(np.zeros((FEATURES << bits, WIDTH), np.float32), np.zeros(FEATURES << bits, np.float32))
+        return cls(*np.zeros((2, FEATURES << bits, WIDTH), np.float32))
 
-    def after(self, update: np.ndarray) -> "Weights":
-        """Apply the sum of the tasks' updates: the mean of their changes, weighted by each one's use of the bucket."""
-        changes, uses, tasks = update[:, :WIDTH], update[:, WIDTH], update[:, WIDTH + 1]
-        return Weights(self.values + changes / np.maximum(uses, 1)[:, None], self.seen + uses / np.maximum(tasks, 1))
+    def after(self, pulls: np.ndarray, rate: float, prior: float) -> "Weights":
+        """One step up the summed gradient of all tasks, divided by the curvature so far and the prior's."""
+        upward, downward = pulls
+        curvature = self.curvature + (upward + downward) / 2
+        values = self.values + rate * (upward - downward) / (prior + curvature)
+        return Weights(values.clip(-_MAX_WEIGHT, _MAX_WEIGHT), rate * curvature)
 
     @property
-    def update_shape(self) -> tuple[int, int]:
-        return len(self.seen), WIDTH + 2
+    def update_shape(self) -> tuple[int, ...]:
+        return 2, *self.values.shape
 
 
 def _shared_slots(words: pa.StringArray) -> np.ndarray:
@@ -114,32 +148,33 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words, "shared_slot": _shared_slots(words), "count": summed})
 
 
-def _contexts(words: np.ndarray, slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Each token's feature hashes: the last word, the last two slots, and the slots two and three tokens back."""
-    places = places_within(lengths)
-
-    def back(items: np.ndarray, distance: int) -> np.ndarray:
-        return np.roll(items, distance) * (places >= distance)
-
-    one, two, three = (back(slots.astype(np.uint64) + 1, distance) for distance in (1, 2, 3))
-    return np.stack([back(words, 1), one << np.uint64(16) | two, two, three])
+def _contexts(slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each token's features: the last word, the last two words, and the words two and three tokens back."""
+    places, items = places_within(lengths), slots.astype(np.uint64) + 1
+    one, two, three = (np.roll(items, distance) * (places >= distance) for distance in (1, 2, 3))
+    return np.stack([one, one << np.uint64(32) | two, two, three])
 
 
 def _choices(
-    contexts: np.ndarray, slots: np.ndarray, weights: np.ndarray, biases: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """For small batches of tokens, first their class and then their slot: the buckets, the odds and the true choice."""
-    region = len(weights) // FEATURES
-    regions, shift = region * np.arange(FEATURES)[:, None], np.uint64(65 - region.bit_length())
-    for start in range(0, len(slots), _STEP_TOKENS):
-        batch = slice(start, start + _STEP_TOKENS)
-        classes, members = np.divmod(slots[batch], WIDTH)
-        for softmax, chosen in ((np.full_like(classes, WIDTH), classes), (classes, members)):
-            buckets = regions + (chain_hash(contexts[:, batch], softmax.astype(np.uint64)) >> shift).view(np.int64)
-            logits = biases.take(softmax, axis=0)
+    contexts: np.ndarray, targets: np.ndarray, weights: np.ndarray, slots: Slots
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Small batches of tokens at each class on their way to the root, with the buckets, the odds and the true seat."""
+    # Trunk and branches have their own buckets, so that the many rare classes do not disturb the few common ones.
+    region = len(weights) // (2 * FEATURES)
+    regions, shift = 2 * region * np.arange(FEATURES)[:, None], np.uint64(65 - region.bit_length())
+    for start in range(0, len(targets), _STEP_TOKENS):
+        members = targets[start : start + _STEP_TOKENS]
+        tokens = start + np.arange(len(members))
+        while len(tokens):
+            classes, chosen = np.divmod(slots.seats[members], WIDTH)
+            hashes = chain_hash(contexts.take(tokens, axis=1), classes.view(np.uint64)) >> shift
+            buckets = regions + region * (classes < slots.n_in_branches) + hashes.view(np.int64)
+            logits = slots.biases.take(classes, axis=0)
             for rows in buckets:
                 logits += weights.take(rows, axis=0)
-            yield batch, buckets, np.exp(logits, out=logits), chosen
+            yield tokens, buckets, np.exp(logits, out=logits), chosen
+            rising = classes < len(slots.biases) - 1
+            tokens, members = tokens[rising], len(slots.mass) + classes[rising]
 
 
 def draw_columns(odds: np.ndarray, chances: np.ndarray) -> np.ndarray:
@@ -150,53 +185,47 @@ def draw_columns(odds: np.ndarray, chances: np.ndarray) -> np.ndarray:
     return (running[:-1] <= chances * running[-1]).view(np.uint8).sum(axis=0, dtype=np.uint8)
 
 
-def learn_texts(
-    batches: Iterator[pa.RecordBatch], slots: Slots, start: Weights, rate: float, patience: float
-) -> Iterator[pa.RecordBatch]:
-    """Stochastic gradient ascent over a task's texts. Yields its update for `Weights.after`, as blocks.
+def learn_texts(batches: Iterator[pa.RecordBatch], slots: Slots, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The gradient over a task's texts, as blocks: how often each weight is pulled up, and how often down.
 
-    The gradient's expected counts are estimated by one draw from the softmax, which is unbiased and touches two weights
-    per feature. A bucket's step starts at `rate` and has halved after `patience` gradients.
+    Expected counts are estimated by one draw from the softmax, which is unbiased and touches two weights per feature.
+    A draw depends on its text alone, so the sums are the same however the texts are spread over tasks.
     """
-    # An unpickled array has its own copy of its dtype, for which `ufunc.at` is many times slower.
-    weights, uses, biases = start.values.astype(np.float32), np.zeros(len(start.seen)), slots.biases()
+    pulls, once = np.zeros((2, weights.size), np.int32), np.int32(1)
     for texts in text_slices((batch["text"] for batch in batches), _SLICE_BYTES):
         vocabulary, codes, lengths = _tokenise(texts)
-        hashes, targets = hash_texts(vocabulary), slots.of(vocabulary)[codes]
-        random = np.random.default_rng(np.bitwise_xor.reduce(hashes))
-        for _, buckets, odds, chosen in _choices(_contexts(hashes[codes], targets, lengths), targets, weights, biases):
-            drawn = draw_columns(odds, random.random(len(odds), np.float32))
-            np.add.at(uses, buckets.ravel(), 1.0)
-            steps = (rate * patience / (patience + start.seen[buckets] + uses[buckets])).astype(np.float32).ravel()
-            np.add.at(weights.ravel(), (WIDTH * buckets + chosen).ravel(), steps)
-            np.subtract.at(weights.ravel(), (WIDTH * buckets + drawn).ravel(), steps)
-        np.clip(weights, -_MAX_WEIGHT, _MAX_WEIGHT, out=weights)
-    yield as_blocks(np.column_stack([(weights - start.values) * uses[:, None], uses, uses > 0]))
-
-
-def score_texts(
-    batches: Iterator[pa.Array], slots: Slots, weights: np.ndarray, frequent: pa.Table
-) -> Iterator[pa.StructArray]:
-    """What each text's score needs, short of the counts of its `rare_words`: those not among the `frequent` ones.
-
-    `log_counts` adds log10(count + 1) over the frequent tokens, and `log_shares` adds over all tokens the log10 of
-    their slot's probability divided by its mass.
+        targets, heard = (found[codes] for found in slots.of(vocabulary))
+        seeds = chain_hash(np.repeat(hash_texts(texts), lengths), places_within(lengths).view(np.uint64))
+        for tokens, buckets, odds, chosen in _choices(_contexts(heard, lengths), targets, weights, slots):
+            chances = (chain_hash(seeds[tokens], buckets[0].view(np.uint64)) >> np.uint64(41)).astype(np.float32)
+            drawn = draw_columns(odds, chances / 2**23)
+            missed = np.flatnonzero(drawn != chosen)
+            rows = WIDTH * buckets.take(missed, axis=1)
+            for counts, seats in zip(pulls, (chosen, drawn)):
+                np.add.at(counts, (rows + seats[missed]).ravel(), once)
+    yield as_blocks(pulls)
+
+
+def score_texts(batches: Iterator[pa.Array], slots: Slots, weights: np.ndarray) -> Iterator[pa.StructArray]:
+    """What each text's score needs, short of the counts of its `rare_words`: those without a slot of their own.
+
+    `log_counts` adds log10(count + 1) over the other tokens, and `log_shares` adds over all tokens the log10 of their
+    slot's probability divided by its mass.
     """
-    biases, log_counts = slots.biases(), np.log10(np.append(frequent["count"].to_numpy(), 0) + 1.0)
+    log_mass = np.log10(slots.mass)
     for texts in text_slices(batches, _SLICE_BYTES):
         vocabulary, codes, lengths = _tokenise(texts)
-        targets = slots.of(vocabulary)[codes]
-        contexts, shares = _contexts(hash_texts(vocabulary)[codes], targets, lengths), 1 / slots.mass[targets]
-        for batch, _, odds, chosen in _choices(contexts, targets, weights, biases):
-            shares[batch] *= odds[np.arange(len(odds)), chosen] / np.einsum("ij->i", odds)
-
-        ranks = pc.index_in(vocabulary, frequent["word"]).fill_null(-1).to_numpy()[codes]
-        owners = np.repeat(np.arange(len(texts)), lengths)
-        n_known = totals(owners, ranks >= 0, len(texts))
+        targets, heard = (found[codes] for found in slots.of(vocabulary))
+        shares = 1 / slots.mass[targets]
+        for tokens, _, odds, chosen in _choices(_contexts(heard, lengths), targets, weights, slots):
+            shares[tokens] *= odds[np.arange(len(odds)), chosen] / np.einsum("ij->i", odds)
+
+        owners, is_held = np.repeat(np.arange(len(texts)), lengths), targets >= SHARED_SLOTS
+        n_known = totals(owners, is_held, len(texts))
         yield record(
             n_tokens=lengths,
             n_known=n_known,
-            log_counts=np.bincount(owners, log_counts[ranks]),
+            log_counts=np.bincount(owners, log_mass[targets] * is_held),
             log_shares=np.bincount(owners, np.log10(shares)),
-            rare_words=pa.ListArray.from_arrays(bounds_of(lengths - n_known), vocabulary.take(codes[ranks < 0])),
+            rare_words=pa.ListArray.from_arrays(bounds_of(lengths - n_known), vocabulary.take(codes[~is_held])),
         )

@@ -1,9 +1,7 @@
 """Scoring texts by a hashed maximum-entropy language model; `kernels.maxent` describes the model itself.
 
 Word counts are exact and stay in a table, however large the vocabulary grows. Tasks hold only the weights and the
-counts of the most frequent words, both of a fixed size. The other words are joined to the table, and none of them is
-frequent enough in the training texts to overload a task. One that abounds only in the scored texts is left to Spark's
-adaptive skew join.
+tree of the most frequent words, both within sizes that are parameters. The other words are joined to the table.
 """
 
 from dataclasses import dataclass
@@ -20,12 +18,25 @@ from galecast.functions.columns import double, named
 from galecast.llm.frames import batch_function, limit_batches, summed_array, text_of, with_fields
 from galecast.llm.kernels import maxent
 from galecast.llm.kernels.blocks import BLOCK_SCHEMA
-from galecast.llm.kernels.maxent import OWN_SLOTS, SHARED_SLOTS, Slots, Weights
-from galecast.sources.scratch import materialize
+from galecast.llm.kernels.maxent import SHARED_SLOTS, Slots, Weights
+from galecast.operators.joins import task_count
+from galecast.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _PLACE_BYTES = 64
 # A single word may take at most one in so many of the places.
 _LARGEST_SHARE = 16
+# A word with more than one in so many of all lookups is looked up in as many lanes.
+_LANES = 256
+# A task's update is as large as the weights, so training tasks take several times the usual amount of text.
+_TRAINING_GROWTH = 1 / 8
+
+
+def _with_counts(words: DataFrame, counts: DataFrame) -> DataFrame:
+    """Join each `row` and `word` to the word's count. One pass with a small sketch finds every word that needs lanes."""
+    (abundant,) = words.select(F.xxhash64("word").alias("hash")).stat.freqItems(["hash"], 1 / _LANES).first()
+    lanes = F.when(F.xxhash64("word").isin(abundant), _LANES).otherwise(1)
+    copied = counts.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return words.withColumn("lane", F.pmod(F.hash("row"), lanes)).join(copied.hint("merge"), ["word", "lane"])
 
 
 @dataclass(frozen=True)
@@ -33,7 +44,6 @@ class LanguageModel:
     """The `counts` of all `n_types` words among `n_tokens` training tokens, and the model that was trained on them."""
 
     counts: DataFrame
-    frequent: pa.Table
     n_tokens: int
     n_types: int
     slots: Slots
@@ -46,13 +56,12 @@ class LanguageModel:
         the end token alone. Every row is scored by its own text, also if it is repeated or its id is null or used
         twice. Other columns are ignored, and an empty table gives an empty table.
         """
-        kernel = partial(maxent.score_texts, slots=self.slots, weights=self.weights, frequent=self.frequent)
+        kernel = partial(maxent.score_texts, slots=self.slots, weights=self.weights)
         texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
         partly = with_fields(texts, batch_function(kernel, maxent.SCORE_SCHEMA)("text")).drop("text")
         partly = materialize(partly.withColumn("row", F.monotonically_increasing_id()))
         rare = (
-            partly.select("row", F.explode("rare_words").alias("word"))
-            .join(self.counts.hint("merge"), "word")
+            _with_counts(partly.select("row", F.explode("rare_words").alias("word")), self.counts)
             .groupBy("row")
             .agg(*named(n_rare="count(*)", log_rare="sum(log10(count + 1))"))
         )
@@ -76,44 +85,55 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
 
 
 def _fill_slots(frequent: pa.Table, shared: pa.Table) -> Slots:
-    """Give the top words their own slots. Each shared slot keeps the rest of its words, and one that was never seen."""
-    own, mass = frequent[:OWN_SLOTS], np.concatenate([np.zeros(OWN_SLOTS), np.ones(SHARED_SLOTS)])
-    mass[: own.num_rows] = own["count"].to_numpy() + 1
-    mass[OWN_SLOTS + shared["shared_slot"].to_numpy()] += shared["tokens"].to_numpy() + shared["types"].to_numpy()
-    np.subtract.at(mass, OWN_SLOTS + own["shared_slot"].to_numpy(), own["count"].to_numpy() + 1)
-    return Slots(pa.array(own["word"].to_pylist(), pa.string()), mass)
+    """Give each frequent word a slot. Each shared slot keeps the rest of its words, and one that was never seen."""
+    own, rest = frequent["count"].to_numpy() + 1, np.ones(SHARED_SLOTS)
+    rest[shared["shared_slot"].to_numpy()] += shared["tokens"].to_numpy() + shared["types"].to_numpy()
+    rest -= np.bincount(frequent["shared_slot"].to_numpy(), own, SHARED_SLOTS)
+    return Slots.arrange(frequent["word"].combine_chunks(), np.append(rest, own))
+
+
+def _learn(texts: DataFrame, slots: Slots, weights: Weights, steps: int, rate: float, prior: float) -> Weights:
+    """Deal the texts once into a folder for each step, and take one step with the gradient of each."""
+    spark = texts.sparkSession
+    with scratch_scope(spark):
+        folder = f"{scratch_folder(spark, 'shares')}/texts"
+        texts.withColumn("step", F.pmod(F.hash("text"), F.lit(steps))).write.partitionBy("step").parquet(folder)
+        shares = spark.read.schema("text string, step int").parquet(folder)
+        n_tasks = task_count(shares, _TRAINING_GROWTH / steps)
+        for step in range(steps):
+            learn = partial(maxent.learn_texts, slots=slots, weights=weights.values)
+            pulls = shares.where(F.col("step") == step).coalesce(n_tasks).mapInArrow(learn, BLOCK_SCHEMA)
+            weights = weights.after(summed_array(pulls, weights.update_shape), rate, prior)
+    return weights
 
 
 def train_language_model(
     docs: DataFrame,
     *,
     bits: int = 14,
-    steps: int = 2,
-    rate: float = 0.1,
-    patience: float = 100,
+    steps: int = 4,
+    rate: float = 0.5,
+    prior: float = 6,
     frequent_words: int = 1 << 18,
     text_col: str = "text",
 ) -> LanguageModel:
     """Count and learn from every token: the words between ASCII white space, with A-Z in lower case, and texts' ends.
 
-    Each of the four features has 2**`bits` buckets of weights. The texts are dealt into `steps` shares. In each step
-    every task runs gradient updates over its part of one share, and the executors average the results. Tasks hold the
-    counts of up to `frequent_words` words, a long one taking a place per 64 bytes; the rest are looked up by a join.
+    Each of the four features has 2**`bits` buckets of weights. The texts are dealt into `steps` shares, and the
+    executors add up the gradient of each. A weight moves by `rate` of its own Newton step, damped by `prior` imagined
+    sightings. Tasks hold up to `frequent_words` words, a long one taking a place per 64 bytes, and context tells all of
+    those apart. The counts of the rest are looked up by a join.
 
     Null texts count as empty and repeated rows as often as they occur. Equally frequent words rank alphabetically.
-    No rows give a model that knows no word. Counts are exact; the weights vary a little with the partitioning.
+    No rows give a model that knows no word. Counts are exact, and the weights do not depend on the partitioning.
     """
     limit_batches(docs.sparkSession)
     texts = docs.select(text_of(text_col).alias("text"))
     tallies = texts.mapInArrow(maxent.count_words, maxent.COUNT_SCHEMA)
     counts = materialize(tallies.groupBy("word", "shared_slot").agg(*named(count="sum(count)")))
-    frequent = _most_frequent(counts, frequent_words)
     shared = counts.groupBy("shared_slot").agg(*named(tokens="sum(count)", types="count(*)")).toArrow()
-    slots, weights = _fill_slots(frequent, shared), Weights.zeros(bits)
-
-    for step in range(steps):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
-        learn = partial(maxent.learn_texts, slots=slots, start=weights, rate=rate, patience=patience)
-        weights = weights.after(summed_array(share.mapInArrow(learn, BLOCK_SCHEMA), weights.update_shape))
+    slots, weights = _fill_slots(_most_frequent(counts, frequent_words), shared), Weights.zeros(bits)
+    if steps:
+        weights = _learn(texts, slots, weights, steps, rate, prior)
     n_tokens, n_types = (sum(shared[total].to_pylist()) for total in ("tokens", "types"))
-    return LanguageModel(counts, frequent, n_tokens, n_types, slots, weights.values)
+    return LanguageModel(counts, n_tokens, n_types, slots, weights.values)

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from galecast.llm.kernels import maxent
-from galecast.llm.language_model import train_language_model
-from tests.llm.texts import ODD_ROWS, documents, lower_ascii, prose, words_of
+from galecast.llm.kernels.text import chain_hash
+from galecast.llm.language_model import _with_counts, train_language_model
+from galecast.session import setting
+from tests.llm.texts import ODD_ROWS, bag, documents, lower_ascii, prose, words_of
 
 
 def tokens_of(text: str | None) -> list[str | None]:
@@ -54,11 +56,54 @@ def test_adjacent_and_skip_features_predict_held_out_text(spark, stride):
 
     slots = np.flatnonzero(model.slots.mass)
     contexts, chances = np.full((maxent.FEATURES, len(slots)), 7, np.uint64), np.ones(len(slots))
-    for batch, _, odds, chosen in maxent._choices(contexts, slots, model.weights, model.slots.biases()):
+    for batch, _, odds, chosen in maxent._choices(contexts, slots, model.weights, model.slots):
         chances[batch] *= odds[np.arange(len(odds)), chosen] / odds.sum(axis=1)
     assert chances.sum() == pytest.approx(1, rel=1e-5)
 
 
+def plain_model_score(model, text: str) -> float:
+    """The log10 probability of a text of common words, token by token and class by class."""
+    slots, region, heard, total = model.slots, len(model.weights) // maxent.FEATURES, [0, 0, 0], 0.0
+    for token in tokens_of(text):
+        member = maxent.SHARED_SLOTS + slots.words.to_pylist().index(token or "")
+        features = np.array([heard[-1], heard[-1] << 32 | heard[-2], heard[-2], heard[-3]], np.uint64)
+        spots = [(hashed >> 32) / 2**32 for hashed in chain_hash(features, np.uint64(1)).tolist()]
+        heard.append(member + 1)
+        while member < len(slots.seats):
+            group, seat = divmod(slots.seats[member], maxent.WIDTH)
+            first, last = region * slots.borders[group : group + 2]
+            rows = [n * region + int(first + (last - first) * spot) for n, spot in enumerate(spots)]
+            odds = np.exp(slots.biases[group] + model.weights[rows].sum(axis=0, dtype=float))
+            total, member = total + log10(odds[seat] / odds.sum()), len(slots.mass) + group
+    return total
+
+
+def test_learning_ignores_the_partitioning_and_scores_follow_from_the_weights(spark):
+    rows = [(n, counting(n, 2)) for n in range(400)]
+    model, spread = (train_language_model(documents(spark, rows, partitions)) for partitions in (1, 32))
+    assert model.weights.any() and np.array_equal(model.weights, spread.weights)
+    texts = [counting(-1, 2), counting(-2, 3), ""]
+    found = [row.score for row in sorted(model.score(documents(spark, list(enumerate(texts)))).collect())]
+    assert found == pytest.approx([plain_model_score(model, text) for text in texts], rel=1e-4)
+
+
+def test_context_tells_apart_rare_words_that_are_spelled_alike(spark):
+    common = " ".join(f"common{n}" for n in range(3000))
+    rows = [(n, f"{n} {common}") for n in range(150)] + [(n, f"{n} red zzaa. green zzbb.") for n in range(120)]
+    pairs = ["red zzaa.", "red zzbb.", "green zzaa.", "green zzbb."]
+    scored = train_language_model(documents(spark, rows)).score(documents(spark, list(enumerate(pairs))))
+    red_a, red_b, green_a, green_b = (row.score for row in sorted(scored.collect()))
+    assert (red_a - red_b) - (green_a - green_b) > 1
+
+
+def test_a_word_that_abounds_only_in_the_scored_texts_is_spread_over_the_tasks(spark):
+    words = spark.range(40_000).selectExpr("id AS row", "if(id % 2 = 0, 'hot', string(id)) AS word")
+    counts = words.select("word").distinct().selectExpr("word", "length(word) AS count")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        loads = bag(_with_counts(words, counts).selectExpr("spark_partition_id() AS task"), "task")
+    assert loads.total() == 40_000 and max(loads.values()) < 1.5 * 40_000 / len(loads)
+
+
 def test_one_word_repeated_endlessly_keeps_scores_finite(spark):
     docs = documents(spark, [(1, "la " * 300_000), (2, "la di " * 1000), (3, "di la la da")])
     assert all(-np.inf < row.score <= 0 for row in train_language_model(docs).score(docs).collect())
@@ -76,7 +121,7 @@ def test_a_long_word_in_every_text_is_held_by_the_tasks_within_their_budget(spar
     rule = "=" * 200
     rows = [(n, f"{rule} {prose(n, 20)} {rule}") for n in range(60)]
     model = train_language_model(documents(spark, rows), steps=0, frequent_words=64)
-    held = model.frequent["word"].to_pylist()
+    held = model.slots.words.to_pylist()
     assert rule in held and sum(len(word.encode()) // 64 + 1 for word in held) <= 64
     texts = [text for _, text in rows]
     found = sorted(row[1:4] for row in model.score(documents(spark, rows)).collect())
