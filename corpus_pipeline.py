@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: clean, classify, deduplicate, redact and pack.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus's Parquet tables. All but the last
-return the columns of the documents that they were given.
+return the columns of the documents that they were given, whatever those are called and with their nulls. Every stage
+takes texts of any length whole, and turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from galecast.llm import queries
 from galecast.llm.cleaning import clean_lines
 from galecast.llm.credentials import find_secrets, redact_spans
-from galecast.llm.packing import pack_pieces
 from galecast.llm.simhash import drop_near_duplicates
 from galecast.sources.scratch import materialize
 
@@ -30,29 +30,44 @@ def _closed(docs: DataFrame) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are not prose, and the documents that are too short, repetitive or damaged by that."""
+    """Remove the lines that are not prose, and the documents that are too short, repetitive or damaged by that.
+
+    Null and empty texts are too short. Each row is judged by its own text, so repeated rows and null ids stay.
+    """
     return _closed(clean_lines(_opened(docs)).where("kept").withColumn("text", F.col("clean_text")))
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that score well. The classifier learns from the raw corpus, which still has the bad ones."""
+    """Keep the documents that score well. The classifier learns from the raw corpus, which still has the bad ones.
+
+    A score equal to the threshold passes. Null and empty texts get the intercept's score, and repeated rows the same.
+    """
     scored = queries.quality_classifier(spark, sf_dir).score(_opened(docs), queries.QUALITY_THRESHOLD)
     return _closed(scored.where("predicted = 1"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-duplicates."""
+    """Keep the document with the least id of each group of near-duplicates.
+
+    Null ids come last, one of several repeated rows stays, and null and empty texts are copies of each other.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a marker in place of each credential."""
+    """Keep every document, with a marker in place of each credential.
+
+    Null and empty texts, repeated rows and null ids stay as they are.
+    """
     return _closed(redact_spans(find_secrets(_opened(docs))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, and its place in a training sequence."""
-    return pack_pieces(queries.training_pieces(docs), queries.SEQUENCE_TOKENS).selectExpr("* EXCEPT (ids)", "ids")
+    """One row per piece of a document: its token ids, and its place in a training sequence.
+
+    A null or empty text is the end id alone. Repeated rows and those without an id are each packed on their own.
+    """
+    return queries.training_sequences(docs)
 
 
 STAGES = [

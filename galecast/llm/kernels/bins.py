@@ -1,12 +1,18 @@
 """Best-fit-decreasing packing of the items that one task holds."""
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
+from galecast.llm.kernels.text import places_within, record
+from galecast.llm.kernels.tokens import DocumentEncoder, packed_ids, unpacked_ids
+
+PIECE = "doc_id long, piece int, start long, length long, ids binary"
 PLACEMENT = "bin long, shift long, open_fill long"
+_ITEM_BITS = 33
 _WINDOW_ITEMS = 1 << 18
 _WINDOW_BYTES = 16 << 20
 
@@ -31,27 +37,46 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def place_items(items: pa.Table, capacity: int, full: int, carried: int) -> pa.Table:
+def place_items(items: pa.Table, capacity: int, full: int) -> pa.Table:
     """Add the `PLACEMENT` of rows with an `item` number and a `size`. A bin takes the number of its first item.
 
-    The `carried` emptiest bins that hold less than `full` stay open, and their rows have their fill in `open_fill`.
+    Every bin that holds less than `full` stays open, and its rows have its fill in `open_fill`.
     """
     sizes = items["size"].to_numpy()
     if len(sizes) and not 0 <= sizes.min() <= sizes.max() <= capacity:
         raise ValueError(f"Lengths must lie between 0 and the capacity of {capacity}")
     bins, offsets = best_fit(sizes, capacity)
-    fills = np.bincount(bins, sizes, len(sizes)).astype(np.int64)
-    underfull = np.flatnonzero((bins == np.arange(len(sizes))) & (fills < full))
-    closed = np.ones(len(sizes), bool)
-    closed[underfull[np.argsort(fills[underfull], kind="stable")[:carried]]] = False
+    fills = np.bincount(bins, sizes, len(sizes)).astype(np.int64)[bins]
     return (
         items.append_column("bin", items["item"].take(bins))
         .append_column("shift", pa.array(offsets))
-        .append_column("open_fill", pa.array(fills[bins], mask=closed[bins]))
+        .append_column("open_fill", pa.array(fills, mask=fills >= full))
     )
 
 
-def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def cut_documents(
+    batches: Iterator[pa.RecordBatch], encode: DocumentEncoder, capacity: int
+) -> Iterator[pa.RecordBatch]:
+    """Tokenise rows of `doc_id` and `text`, and cut them into rows of `PIECE`. Only a first piece can be short."""
+    doc_ids = deque()
+
+    def texts() -> Iterator[pa.Array]:
+        for batch in batches:
+            doc_ids.extend(batch["doc_id"].to_pylist())
+            yield batch["text"]
+
+    for encoded in encode(texts()):
+        ids, n_tokens = unpacked_ids(encoded.field("ids"))
+        n_pieces = -(-n_tokens // capacity)
+        owners, piece = np.repeat(np.arange(len(encoded)), n_pieces), places_within(n_pieces)
+        stop = n_tokens[owners] - capacity * (n_pieces[owners] - 1 - piece)
+        start = np.maximum(stop - capacity, 0)
+        names = pa.array([doc_ids.popleft() for _ in range(len(encoded))], pa.int64())
+        columns = dict(doc_id=names.take(owners), piece=piece.astype(np.int32), start=start, length=stop - start)
+        yield pa.record_batch({"size": stop - start, "row": record(**columns, ids=packed_ids(ids, stop - start))})
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """A task's rows in stretches that are large enough to pack well and small enough to hold."""
     held, rows, size = [], 0, 0
     for batch in batches:
@@ -62,3 +87,13 @@ def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             held, rows, size = [], 0, 0
     if held:
         yield pa.Table.from_batches(held)
+
+
+def pack_leaf(batches: Iterator[pa.RecordBatch], place: Callable[[pa.Table], pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Give a task's rows of `size` their `node` and a unique `item` number, and place them window by window."""
+    node = TaskContext.get().partitionId()
+    first = node << _ITEM_BITS
+    for window in _windows(batches):
+        numbered = window.append_column("node", pa.repeat(node, len(window)))
+        yield from place(numbered.append_column("item", pa.array(first + np.arange(len(window))))).to_batches()
+        first += len(window)

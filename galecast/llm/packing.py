@@ -5,18 +5,22 @@ underfull bins climb a tree: each node packs those of its children again, as ite
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from math import ceil
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from galecast.llm.frames import spare_name
-from galecast.llm.kernels.bins import PLACEMENT, place_items, windows
+from galecast.llm.frames import limit_batches, spare_name, text_of
+from galecast.llm.kernels.bins import PIECE, PLACEMENT, cut_documents, pack_leaf, place_items
+from galecast.llm.tokenizing import document_encoder
 from galecast.sources.scratch import materialize
 
+Batches = Iterator[pa.RecordBatch]
 Place = Callable[[pa.Table], pa.Table]
 
 
@@ -40,74 +44,111 @@ def cut_into_pieces(docs: DataFrame, capacity: int) -> DataFrame:
     return docs.withColumn(stop, F.explode(F.when(n_tokens > 0, stops))).withColumns(piece).drop(stop)
 
 
-def _with_placement(items: DataFrame) -> StructType:
-    return StructType([*items.schema, *StructType.fromDDL(PLACEMENT)]).toNullable()
+@dataclass(frozen=True)
+class MergeTree:
+    """A bin is final once it is `nearly_full`. A node merges `fan_in` others, in lanes of about `node_items` bins."""
 
+    nearly_full: float = 0.99
+    fan_in: int = 16
+    node_items: int = 1 << 16
 
-def _pack_partitions(items: DataFrame, place: Place) -> DataFrame:
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for window in windows(batches):
-            yield from place(window).to_batches()
+    def __post_init__(self):
+        if self.fan_in < 2:
+            raise ValueError("A node must merge at least two others")
 
-    return materialize(items.mapInArrow(placed, _with_placement(items)))
+    def placer(self, capacity: int) -> Place:
+        return partial(place_items, capacity=capacity, full=ceil(self.nearly_full * capacity))
 
 
-def _open_bins(placed: DataFrame, fan_in: int) -> DataFrame:
-    """The bins that are still open, as items for the next level's nodes."""
-    leaders = placed.where("open_fill IS NOT NULL AND item = bin")
-    return leaders.selectExpr(f"node div {fan_in} AS node", "item", "open_fill AS size")
+def _pack_leaves(rows: DataFrame, itemise: Callable[[Batches], Batches], row: StructType, place: Place) -> DataFrame:
+    """Let each task turn its rows into items of a `size` and a `row`, and place them."""
+    numbered = StructType().add("size", "long").add("row", row).add("node", "long").add("item", "long")
+    schema = StructType([*numbered, *StructType.fromDDL(PLACEMENT)]).toNullable()
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: pack_leaf(itemise(batches), place), schema)
 
 
-def _merge_up(leaves: DataFrame, place: Place, fan_in: int) -> DataFrame:
-    """For each open `bin` of the leaves, the bin that it ends in (`root`) and its `root_shift` there."""
-    last_node = leaves.agg(F.max("node")).first()[0] or 0
-    levels: list[DataFrame] = []
-    while last_node or not levels:
-        items = _open_bins(levels[-1] if levels else leaves, fan_in)
-        merged = items.groupBy("node").applyInArrow(lambda node: place(node.sort_by("item")), _with_placement(items))
-        levels.append(materialize(merged))
-        last_node //= fan_in
+def _merge_level(placed: DataFrame, capacity: int, tree: MergeTree) -> tuple[DataFrame, bool]:
+    """Pack all open bins of a level again, as the items of their parent nodes, and tell whether that was the root.
+
+    A crowded node is split into lanes. Two bins only fit together if one is at most half full, and best fit leaves one
+    such bin at most; so those are few, and all meet in their node's first lane.
+    """
+    leaders = placed.where("open_fill IS NOT NULL AND item = bin")
+    items = leaders.selectExpr(f"node div {tree.fan_in} AS node", "item", "open_fill AS size")
+    last_node, most_items = items.groupBy("node").count().agg(F.max("node"), F.max("count")).first()
+    n_lanes, place = ceil((most_items or 1) / tree.node_items), tree.placer(capacity)
+    dealt = items.withColumn("lane", F.expr(f"if(2 * size <= {capacity}, 0, pmod(xxhash64(node, item), {n_lanes}))"))
+    schema = f"node long, item long, size long, lane long, {PLACEMENT}"
+    merged = dealt.groupBy("node", "lane").applyInArrow(lambda lane: place(lane.sort_by("item")), schema)
+    return materialize(merged), not last_node
+
+
+def _merge_up(leaves: DataFrame, capacity: int, tree: MergeTree) -> DataFrame:
+    """The columns of each placed `row`, with the sequence that its bin ends in and its offset there."""
+    leaves = level = materialize(leaves)
+    levels, is_root = [], False
+    while not is_root:
+        level, is_root = _merge_level(level, capacity, tree)
+        levels.append(level)
 
     moves = levels.pop().selectExpr("item AS bin", "bin AS root", "shift AS root_shift")
     for level in reversed(levels):
         moves = level.join(moves, "bin", "left").selectExpr(
             "item AS bin", "coalesce(root, bin) AS root", "shift + coalesce(root_shift, 0) AS root_shift"
         )
-    return moves
+    final = leaves.where("open_fill IS NULL").select("row", "bin", "shift")
+    moved = leaves.where("open_fill IS NOT NULL").join(moves, "bin")
+    placed = final.union(moved.selectExpr("row", "root", "root_shift + shift"))
+    row = F.col("row").withField("sequence_id", F.col("bin")).withField("offset", F.col("shift"))
+    return placed.select(row.alias("row")).select("row.*")
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int, *, nearly_full: float = 0.99, fan_in: int = 16, carried: int = 4096
-) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, tree: MergeTree = MergeTree()) -> DataFrame:
     """Give each row, which takes `length` tokens, a `sequence_id` and a gapless `offset` in that sequence.
 
-    A bin is final once it is filled to `nearly_full`. Each packing step passes up its `carried` emptiest bins, which
-    bounds every node of the tree. Any others are more than half full and become sequences as they are. Each level is
-    written before it is used, so a retried task cannot renumber anything.
+    Every underfull bin climbs the tree until it is nearly full or has passed the root. Each level is written before it
+    is used, so a retried task cannot renumber anything.
 
     Every row is placed exactly once, repeated rows each on their own, and equal lengths in their order of arrival. A
     null length counts as 0; one beyond the capacity is an error. All other columns are carried along, except that the
     two new ones replace their namesakes. An empty table gives an empty table.
     """
-    if fan_in < 2:
-        raise ValueError("A node must merge at least two others")
-    place = partial(place_items, capacity=capacity, full=ceil(nearly_full * capacity), carried=carried)
-    items = pieces.select(
-        F.spark_partition_id().cast("long").alias("node"),
-        F.monotonically_increasing_id().alias("item"),
-        F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("size"),
-        F.struct("*").alias("row"),
-    )
-    leaves = _pack_partitions(items, place)
-    final = leaves.where("open_fill IS NULL").select("row", "bin", "shift")
-    moved = leaves.where("open_fill IS NOT NULL").join(_merge_up(leaves, place, fan_in), "bin")
-    placed = final.union(moved.selectExpr("row", "root", "root_shift + shift"))
-    row = F.col("row").withField("sequence_id", F.col("bin")).withField("offset", F.col("shift"))
-    return placed.select(row.alias("row")).select("row.*")
+    items = pieces.select(F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("size"), F.struct("*").alias("row"))
+    return _merge_up(_pack_leaves(items, iter, pieces.schema, tree.placer(capacity)), capacity, tree)
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer: str | Path,
+    end_id: int,
+    capacity: int,
+    tree: MergeTree = MergeTree(),
+    *,
+    keep_ids: bool = True,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """`with_token_ids`, `cut_into_pieces` and `pack_pieces` in one pass, with one Python worker for each task.
+
+    Each piece has its `doc_id`, `piece`, `start`, `length`, `ids_crc32`, `sequence_id` and `offset`, and with
+    `keep_ids` its packed `ids`; the placement is the same either way. A null or empty text is the end id alone, and
+    every row is packed, also with a null or repeated id. Other columns are ignored. An empty table gives no rows.
+    """
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
+    cut = partial(cut_documents, encode=document_encoder(tokenizer, end_id), capacity=capacity)
+    leaves = _pack_leaves(texts, cut, StructType.fromDDL(PIECE), tree.placer(capacity))
+    summed = F.col("row").withField("ids_crc32", F.crc32("row.ids"))
+    packed = _merge_up(leaves.withColumn("row", summed if keep_ids else summed.dropFields("ids")), capacity, tree)
+    return packed.selectExpr("* EXCEPT (ids)", "ids") if keep_ids else packed
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`, with the packed `ids` of its pieces in order and the `offsets` at which they begin."""
+    """One row per `sequence_id`, with the packed `ids` of its pieces in order and the `offsets` at which they begin.
+
+    Null ids make their sequence's null, equal offsets are ordered by their ids, and repeated rows are all joined. Other
+    columns are ignored, and an empty table gives an empty table.
+    """
     pieces = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces"))
     joined = "aggregate(pieces.ids, binary(''), (sequence, ids) -> concat(sequence, ids))"
     return pieces.selectExpr("sequence_id", f"{joined} AS ids", "pieces.offset AS offsets")

@@ -11,11 +11,11 @@ from galecast.llm.kernels.postings import Bm25
 from galecast.llm.language_model import train_language_model
 from galecast.llm.lexical_search import search_documents
 from galecast.llm.neighbours import build_index
-from galecast.llm.packing import cut_into_pieces, pack_pieces
+from galecast.llm.packing import pack_documents
 from galecast.llm.sentence_pieces import SentencePieceBpe
 from galecast.llm.simhash import near_duplicate_groups
 from galecast.llm.token_index import write_token_index
-from galecast.llm.tokenizing import vocabulary_file, with_token_ids
+from galecast.llm.tokenizing import vocabulary_file
 from galecast.llm.urls import ALLOW, BLOCK, Rule, judge_urls, seed_labels
 from galecast.llm.whitening import exact_deviation, fit_whitening, is_sound
 from galecast.sources.scratch import scratch_folder
@@ -112,16 +112,15 @@ def token_shards(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return index.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
-def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Documents as pieces of token ids that fit a training sequence, each with its checksum."""
-    tokens = with_token_ids(docs, vocabulary_file("byte_bpe_50k.json", tokenizer_dir), END_ID)
-    pieces = cut_into_pieces(tokens.select("doc_id", "ids"), SEQUENCE_TOKENS)
-    return pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "ids")
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = True) -> DataFrame:
+    """Documents as pieces of token ids, each with its checksum and its place in a training sequence."""
+    tokenizer = vocabulary_file("byte_bpe_50k.json", tokenizer_dir)
+    return pack_documents(docs, tokenizer, END_ID, SEQUENCE_TOKENS, keep_ids=keep_ids)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The sequence and offset of every piece of every document."""
-    return pack_pieces(training_pieces(read_corpus_table(spark, data_dir), tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+    return training_sequences(read_corpus_table(spark, data_dir), tokenizer_dir, keep_ids=False)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

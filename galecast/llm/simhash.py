@@ -117,7 +117,11 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep, with all its columns, exactly one row of each group of `near_duplicate_groups`: one with the least id."""
+    """Keep, with all its columns, exactly one row of each group of `near_duplicate_groups`: one with the least id.
+
+    Null ids come last, and of rows that share the least id one stays. Null and empty texts are copies of each other,
+    and long texts are taken whole. No column is changed, whatever its name, and an empty table gives an empty table.
+    """
     _, _, firsts = _grouped(docs, shingle_words, max_distance, task_fingerprints, id_col, text_col)
     key, copy = spare_name(docs, "_doc"), spare_name(docs, "_copy")
     # As text, the key has the same type on both sides, so the window and the join share one shuffle of the documents.

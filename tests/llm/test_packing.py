@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from galecast.llm.kernels.bins import best_fit
-from galecast.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from galecast.llm.packing import MergeTree, assemble_sequences, cut_into_pieces, pack_documents, pack_pieces
 from galecast.llm.tokenizing import vocabulary_file, with_token_ids
 from tests.llm.texts import ODD_ROWS, documents, library_ids, prose
 
@@ -25,21 +25,47 @@ def sequences_of(rows, capacity: int) -> dict[int, list]:
     return sequences
 
 
-@given(st.lists(st.integers(1, 20), min_size=1))
-def test_bins_fill_as_with_plain_best_fit_decreasing(sizes):
+def plain_fills(sizes: list[int], capacity: int) -> list[int]:
+    """The fills of the bins after best fit decreasing."""
     fills = []
     for size in sorted(sizes, reverse=True):
-        if fitting := [fill for fill in fills if fill + size <= 20]:
+        if fitting := [fill for fill in fills if fill + size <= capacity]:
             fills[fills.index(max(fitting))] += size
         else:
             fills.append(size)
-    assert sorted(filter(None, np.bincount(best_fit(np.array(sizes), 20)[0], sizes))) == sorted(fills)
+    return sorted(fills)
+
+
+@given(st.lists(st.integers(1, 20), min_size=1))
+def test_bins_fill_as_with_plain_best_fit_decreasing(sizes):
+    assert sorted(filter(None, np.bincount(best_fit(np.array(sizes), 20)[0], sizes))) == plain_fills(sizes, 20)
+
+
+def test_sequences_fill_as_with_a_plain_tree_of_merges(spark):
+    pieces = spark.range(140, numPartitions=7).selectExpr("id", "1 + pmod(hash(id), 70) AS length")
+    nodes, final = [[row.length for row in pieces.collect()[start : start + 20]] for start in range(0, 140, 20)], []
+    for _ in range(4):
+        packed = [plain_fills(sizes, 100) for sizes in nodes]
+        final += [fill for fills in packed for fill in fills if fill >= 95]
+        nodes = [[fill for fills in packed[n : n + 2] for fill in fills if fill < 95] for n in range(0, len(packed), 2)]
+    sequences = sequences_of(pack_pieces(pieces, 100, MergeTree(0.95, fan_in=2)).collect(), 100)
+    assert sorted(sum(row.length for row in rows) for rows in sequences.values()) == sorted(final + nodes[0])
+
+
+def test_the_fullest_of_thousands_of_underfull_bins_still_climbs(spark):
+    crowd = spark.range(5001, numPartitions=1).selectExpr("if(id = 0, 70, 60) AS length")
+    rows = pack_pieces(crowd.union(spark.range(30, 31, numPartitions=1)), 100).collect()
+    assert [row.offset for row in rows if row.length == 30] == [70]
 
 
-def test_documents_survive_cutting_packing_and_assembly(spark):
+@pytest.mark.parametrize("in_one_pass", [False, True])
+def test_documents_survive_cutting_packing_and_assembly(spark, in_one_pass):
     rows = ODD_ROWS + [(n, prose(n, n)) for n in range(80)] + [(100 + n, " a" * n) for n in (62, 63, 64, 127, 128)]
-    tokens = with_token_ids(documents(spark, rows), vocabulary_file(NAME), 2).drop("text")
-    packed = pack_pieces(cut_into_pieces(tokens, 64), 64)
+    if in_one_pass:
+        packed = pack_documents(documents(spark, rows), vocabulary_file(NAME), 2, 64)
+    else:
+        tokens = with_token_ids(documents(spark, rows), vocabulary_file(NAME), 2).drop("text")
+        packed = pack_pieces(cut_into_pieces(tokens, 64), 64)
     expected = Counter()
     for (doc_id, _), ids in zip(rows, library_ids(NAME, [text for _, text in rows], 2)):
         cuts = [0, *range(len(ids) % 64 or 64, len(ids) + 1, 64)]
@@ -48,7 +74,7 @@ def test_documents_survive_cutting_packing_and_assembly(spark):
 
     pieces = packed.collect()
     assert Counter((row.doc_id, row.piece, row.start, row.length, row.ids) for row in pieces) == expected
-    assert {row["bin"] for row in pieces} == {"mine", None}
+    assert in_one_pass or {row["bin"] for row in pieces} == {"mine", None}
     sequences = sequences_of(pieces, 64)
     assembled = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     assert assembled == {number: b"".join(piece.ids for piece in parts) for number, parts in sequences.items()}
@@ -56,13 +82,14 @@ def test_documents_survive_cutting_packing_and_assembly(spark):
 
 def test_underfull_bins_merge_all_the_way_up_the_tree(spark):
     pieces = spark.range(16, numPartitions=16).selectExpr("id", "6 AS length")
-    assert [len(rows) for rows in sequences_of(pack_pieces(pieces, 100, fan_in=2).collect(), 100).values()] == [16]
+    packed = pack_pieces(pieces, 100, MergeTree(fan_in=2))
+    assert [len(rows) for rows in sequences_of(packed.collect(), 100).values()] == [16]
 
 
-@pytest.mark.parametrize("carried", [1, 4096])
-def test_packing_comes_close_to_the_least_possible(spark, carried):
+@pytest.mark.parametrize("node_items", [1, 4096])
+def test_packing_comes_close_to_the_least_possible(spark, node_items):
     pieces = spark.range(20_000, numPartitions=9).selectExpr("id", "nullif(pmod(hash(id), 800), 0) AS length")
-    rows = pack_pieces(pieces, 1024, fan_in=3, carried=carried).collect()
+    rows = pack_pieces(pieces, 1024, MergeTree(fan_in=3, node_items=node_items)).collect()
     assert sorted(row.id for row in rows) == list(range(20_000))
     assert len(sequences_of(rows, 1024)) < 1.01 * sum(row.length or 0 for row in rows) / 1024
 
