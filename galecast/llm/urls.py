@@ -24,6 +24,8 @@ ALLOW, BLOCK = "allow", "block"
 SPAM_WORDS = ("adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 _IDENTIFIER = r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){4}[0-9a-fA-F]{8}|[0-9a-fA-F]{16,}+)(?![0-9A-Za-z])"
+_UNSEEN = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+_LINK = r"(?is)<a\b.*?(?:</a\s*>|\z)"
 _TALLIES = {"labelled": "sum(labelled)", "bad": "sum(bad)"}
 
 
@@ -57,6 +59,22 @@ def seed_labels(spam_words: Sequence[str] = SPAM_WORDS) -> Column:
     return F.coalesce(F.col("verdict") == BLOCK, F.when(spam_host, True))
 
 
+def content_labels(html_col: str = "html", min_letters: int = 200, min_share: float = 0.6) -> Column:
+    """Labels from the pages themselves: bad if a page is thin, or mostly links, digits and marks, and otherwise good.
+
+    That is when its letters outside links are fewer than `min_letters`, or than `min_share` of all that it shows, white
+    space included. A null page has no label.
+    """
+
+    def shown(html: Column) -> Column:
+        return F.regexp_replace(html, "<[^<>]*+>", "")
+
+    body = F.regexp_replace(F.col(html_col), _UNSEEN, "")
+    letters = F.length(F.regexp_replace(shown(F.regexp_replace(body, _LINK, "")), r"[^\p{L}\p{M}]++", ""))
+    visible = F.length(F.regexp_replace(shown(body), r"\s{2,}+", " "))
+    return letters < F.greatest(min_share * visible, F.lit(min_letters))
+
+
 def _shape() -> Column:
     """Host and path without empty segments, and with identifiers and numbers as wildcards."""
     path = F.regexp_replace(F.regexp_replace("path", _IDENTIFIER, "{id}"), "[0-9]+", "{n}")

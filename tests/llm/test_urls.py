@@ -1,13 +1,15 @@
 """All addresses here are made up for the tests."""
 
-from collections import Counter
+import random
+import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from galecast.llm.queries import URL_RULES
+from galecast.llm.queries import URL_RULES, url_verdicts
 from galecast.llm.urls import Rule, judge_urls, seed_labels
-from tests.llm.texts import bag, with_clashes
+from tests.llm.texts import bag, prose, with_clashes
 
 DEEP = "/a" * 20_000
 RULED = {
@@ -75,3 +77,53 @@ def test_smoothing_ties_and_rules_prevent_a_rejection(judged):
     assert judged["lone.test/1"][1:] == (2 / 3, "allow")
     assert judged["tie.test/1"][1:] == (4 / 5, "allow")
     assert judged["shop.test/cart/7/"][1:] == (31 / 32, "allow")
+
+
+def plain_templates(labelled: list[tuple[str, bool | None]]) -> list[tuple[str, float]]:
+    """Each address's template and purity, from a tree that is built step by step."""
+    paths = [tuple(re.sub("[0-9]+", "{n}", address).split("/")) for address, _ in labelled]
+    support = Counter((path[0], *step) for path in paths for step in enumerate(path))
+    paths = [tuple(s if not n or support[path[0], n, s] >= 3 else "*" for n, s in enumerate(path)) for path in paths]
+    within, below, pooled = defaultdict(list), defaultdict(list), defaultdict(list)
+    for path, (_, bad) in zip(paths, labelled):
+        for depth in range(1, len(path)) if bad is not None else ():
+            within[path[: depth + 1]].append(bad)
+            below[path[:depth]].append(bad)
+
+    def is_like_its_siblings(branch: tuple) -> bool:
+        own, fork = within[branch], below[branch[:-1]]
+        if not 0 < len(own) < len(fork):
+            return False
+        share, n_others = sum(fork) / len(fork), len(fork) - len(own)
+        gap = sum(own) / len(own) - (sum(fork) - sum(own)) / n_others
+        return gap**2 <= 1.96**2 * share * (1 - share) * (1 / len(own) + 1 / n_others)
+
+    templates = ["/".join("*" if is_like_its_siblings(p[: n + 1]) else s for n, s in enumerate(p)) for p in paths]
+    for template, (_, bad) in zip(templates, labelled):
+        pooled[template] += [] if bad is None else [bad]
+    return [(template, (sum(pooled[template]) + 1) / (len(pooled[template]) + 2)) for template in templates]
+
+
+def test_templates_and_purities_match_a_plain_tree(spark):
+    chance, labelled = random.Random(0), []
+    for _ in range(900):
+        names = ["ads", "news", "shop", "p7", "p12", chance.choice("abcdefgh") * 2]
+        steps = chance.choices(names, k=chance.randint(0, 3))
+        bad = chance.choice([None, *[chance.random() < (0.9 if "ads" in steps else 0.2)] * 3])
+        labelled.append(("/".join([chance.choice(["a.test", "b.test", "c.test"]), *steps]), bad))
+    rows = [(n, f"x://{address}", bad) for n, (address, bad) in enumerate(labelled)]
+    found = judge_urls(pages(spark, rows), [], F.col("junk")).orderBy("page_id").collect()
+    assert [(row.template, pytest.approx(row.purity)) for row in found] == plain_templates(labelled)
+
+
+def test_content_alone_blocks_one_template_of_a_host_and_allows_another(spark, tmp_path):
+    article, links = f"<p>{prose(1)}</p>", f'<a href="/">{prose(2)}</a>' * 3
+    hidden = f"<script>{prose(3)}</script><!-- {prose(4)} -->"
+    junk = [links + article, hidden, "<p>$$$ 777 %%%</p>" * 200 + article, ""]
+    rows = [(n, f"x://site.test/story/{n}", article) for n in range(12)] + [(50, "x://site.test/story/50", "")]
+    rows += [(100 + n, f"x://site.test/tag/{n}", html) for n, html in enumerate([*junk * 3, article, None])]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert bag(url_verdicts(spark, str(tmp_path)), "template", "purity", "verdict") == {
+        ("site.test/story/{n}", 2 / 15, "allow"): 13,
+        ("site.test/tag/{n}", 13 / 15, "block"): 14,
+    }
