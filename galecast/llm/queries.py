@@ -16,7 +16,7 @@ from galecast.llm.sentence_pieces import SentencePieceBpe
 from galecast.llm.simhash import near_duplicate_groups
 from galecast.llm.token_index import write_token_index
 from galecast.llm.tokenizing import vocabulary_file
-from galecast.llm.urls import ALLOW, BLOCK, Rule, judge_urls, seed_labels
+from galecast.llm.urls import ALLOW, BLOCK, Rule, content_labels, judge_urls, seed_labels
 from galecast.llm.whitening import exact_deviation, fit_whitening, is_sound
 from galecast.sources.scratch import scratch_folder
 
@@ -70,8 +70,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page: by its rule, or else by its template, as labelled by the rules and by spam hosts."""
-    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES, seed_labels())
+    """Allow or block each page by its rule, or else by its template as labelled by rules, spam hosts and content."""
+    bad = F.coalesce(seed_labels(), content_labels())
+    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES, bad)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 
