@@ -17,7 +17,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 def _ranges(character_class: str) -> str:
-    """The characters that tiktoken counts in a class, which depends on the version of Unicode that it was built with."""
+    """The characters that tiktoken counts in a class, which depend on its own version of Unicode."""
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     probe = tiktoken.Encoding("probe", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={})
     everything = str(np.arange(sys.maxunicode + 1, dtype="<u4"), "utf-32-le", "ignore")

@@ -32,7 +32,7 @@ _TRAINING_GROWTH = 1 / 8
 
 
 def _with_counts(words: DataFrame, counts: DataFrame) -> DataFrame:
-    """Join each `row` and `word` to the word's count. One pass with a small sketch finds every word that needs lanes."""
+    """Join each `row` and `word` to the word's count. A small sketch first finds every word that needs lanes."""
     (abundant,) = words.select(F.xxhash64("word").alias("hash")).stat.freqItems(["hash"], 1 / _LANES).first()
     lanes = F.when(F.xxhash64("word").isin(abundant), _LANES).otherwise(1)
     copied = counts.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
