@@ -60,7 +60,7 @@ def _whole_world(shapes: DataFrame, key: str) -> DataFrame:
 
 
 def _box(level: int) -> dict[str, str]:
-    """Half the height and width of a cell's box, and its middle. Across a pole or the antimeridian it is a full band."""
+    """Half the height and width of a cell's box, and its middle. Across a pole or the antimeridian it is a band."""
     reach = icosahedron.descendant_reach(level)
     sideways = f"degrees(asin({double(math.sin(reach))} / cos(radians(lat))))"
     return {

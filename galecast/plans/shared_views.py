@@ -90,7 +90,8 @@ def _partitions(store: Store, tables: Snapshot, table: str) -> dict[_Partition,
     for run in tables.runs(table):
         for name in tables.folders(table, [run]):
             location, (first, last) = store.root / name, ranges.get(name, (0, -1))
-            values = dict(folder=sha256(location.encode()).hexdigest()[:16], run=run, first_track=first, last_track=last)
+            folder = sha256(location.encode()).hexdigest()[:16]
+            values = dict(folder=folder, run=run, first_track=first, last_track=last)
             found[tuple((column, str(value)) for column, value in values.items())] = location
     return found
 

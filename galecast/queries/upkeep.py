@@ -131,11 +131,13 @@ def save_table(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.catalog.dropTempView(temporary)
     workspace.save(tables.read("series_staging"), "saved_series", join_key="cell_id")
     series = workspace.save(tables.read("wind_series"), "saved_series", replace=True, join_key="cell_id")
-    return reader.sql(f"""
+    joined = reader.sql(f"""
         SELECT cells.*, coalesce(n_rows, 0) AS n_rows, value_sum, last_time, {sees_temporary} AS sees_temporary
         FROM {cells} AS cells LEFT JOIN (
             SELECT cell_id, count(*) AS n_rows, sum({finite("value")}) AS value_sum, max(valid_time) AS last_time
             FROM {series} GROUP BY cell_id) USING (cell_id)""")
+    joined.write.parquet(answer := f"{scratch_folder(spark, 'answer')}/rows")
+    return spark.read.schema(joined.schema).parquet(answer)
 
 
 SAVE_TABLE_SQL = f"""

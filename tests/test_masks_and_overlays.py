@@ -51,7 +51,7 @@ def test_regridding_worked_out_by_hand(spark):
 
 @pytest.mark.parametrize("per_degree", [7, 100])
 def test_any_step_keeps_totals_and_weighted_means(spark, per_degree):
-    pixels = spark.range(900).selectExpr("int(id % 30 - 9) AS px_row", "int(id DIV 30) AS px_col", "double(id) AS value")
+    pixels = spark.range(900).selectExpr("int(id % 30 - 9) AS px_row", "int(id DIV 30) AS px_col", "1D * id AS value")
     for merge, total in (("sum", "sum(value)"), ("avg", "sum(value * n_pixels)")):
         found = regrid(pixels, Raster(24, "any", merge), per_degree).selectExpr("sum(n_pixels)", total).first()
         assert tuple(found) == pytest.approx((900, 899 * 450), rel=1e-12)
