@@ -1,13 +1,15 @@
 import math
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
 from galecast.llm.classifier import train_classifier
 from galecast.llm.kernels.blocks import from_blocks
-from galecast.llm.kernels.ftrl import Learner, learn_shard
-from tests.llm.texts import ODD_ROWS, bag, documents, prose, with_clashes
+from galecast.llm.kernels.ftrl import Learner, learn_shard, score_texts
+from tests.llm.texts import ODD_ROWS, bag, documents, prose, with_clashes, words_of
 
 # Every third text is spoiled on purpose, by an ordinary-looking word.
 ROWS = [(n, prose(n) if n % 3 else prose(n).replace("a ", "a jackpot ")) for n in range(600)]
@@ -65,3 +67,28 @@ def test_an_id_with_many_texts_gives_one_example(spark, marks):
     alone = train_classifier(documents(spark, ROWS), marks, epochs=1)
     crowded = train_classifier(documents(spark, ROWS + others), marks, epochs=1)
     np.testing.assert_array_equal(alone.weights, crowded.weights)
+
+
+def plain_score(text: str, weights: np.ndarray, bits: int) -> float:
+    """The logistic function of the intercept and, per word, the weights of its unigrams and bigrams."""
+
+    def chained(hashed: int, item: int) -> int:
+        return ((hashed ^ hashed >> 29) * 0x9E3779B97F4A7C15 + item) * 0x9E3779B97F4A7C15 % 2**64
+
+    def shape(word: str, before: str | None) -> int:
+        core = word.strip(punctuation)
+        looks = "".join("01"[flag] for flag in (core.islower(), core.isupper(), core.isalpha(), core.isdigit()))
+        return 32 * min(len(word) - len(core), 2) + 2 * int(looks, 2) + (word == before) + 1
+
+    words, total = words_of(text), 0.0
+    for items in ([xxh64_intdigest(word.encode()) for word in words], list(map(shape, words, [None, *words]))):
+        unigrams = [chained(0, item) for item in items]
+        total += sum(weights[gram >> 64 - bits] for gram in [*unigrams, *map(chained, [0, *unigrams], items)])
+    return 1 / (1 + math.exp(-weights[-1] - total / max(len(words), 1)))
+
+
+def test_scores_match_a_plain_sum_over_n_grams():
+    learner, texts = Learner(bits=10), [prose(1), "", "one", "So so so (BIG) 42, 42, ... a1 é!", prose(2, 7)]
+    weights = np.random.default_rng(0).standard_normal(learner.size)
+    found = pa.concat_arrays(list(score_texts([pa.array(texts)], weights=weights, learner=learner)))
+    assert found.to_pylist() == pytest.approx([plain_score(text, weights, learner.bits) for text in texts])
