@@ -86,7 +86,7 @@ def _descend(parents: DataFrame, level: int, is_last: bool) -> DataFrame:
     at_centre = f"transform(filter(claims, claim -> {in_reach}), claim -> {_claim(_parity('meridian'), local_edges)})"
     still_open = "filter(sides, claim -> NOT is_full AND size(claim.edges) > 0)"
     return (
-        with_centre(children)
+        with_centre(children, finest=level)
         .withColumns(derived(**_box(level)))
         .select("shape", "cell_id", "lon", "lat", evaluated_once(sides=at_centre))
         .where("exists(sides, claim -> claim.is_odd OR size(claim.edges) > 0)")
@@ -123,5 +123,6 @@ def fill_with_hexagons(shapes: DataFrame, key: str, resolutions: Sequence[int] =
     for level, cells in enumerate(descent(shapes, key, max(resolutions))):
         serving = f"filter({wanted}, finest -> finest = {level} OR finest > {level} AND is_full)"
         fills.append(cells.where("is_inside").selectExpr(f"explode({serving}) AS fill_resolution", "shape", "cell_id"))
-    compacted = compact_disjoint(reduce(DataFrame.union, fills), ["fill_resolution", "shape"], "fill_resolution")
+    settled = materialize(reduce(DataFrame.union, fills))
+    compacted = compact_disjoint(settled, ["fill_resolution", "shape"], "fill_resolution")
     return materialize(compacted.withColumnRenamed("shape", key))

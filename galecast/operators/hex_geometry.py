@@ -136,11 +136,11 @@ def hex_cell_query(query: str, columns: Sequence[str], name: str, resolution: in
     return f"SELECT {', '.join(columns)}, {cell} AS {name} FROM ({query})"
 
 
-def _with_chart_position(cells: DataFrame, cell: str) -> DataFrame:
+def _with_chart_position(cells: DataFrame, cell: str, finest: int = hexid.MAX_RESOLUTION) -> DataFrame:
     """Add each cell's `_corner`, `_sector`, place `_re + i _im` in that sector, and `_heading` from a pentagon."""
     homes, base = icosahedron.homes(), hexid.base_cell(cell)
     terms = [([home.place for home in homes], base)]
-    for level in range(1, hexid.MAX_RESOLUTION + 1):
+    for level in range(1, finest + 1):
         steps = [SIXTH**turn / icosahedron.scale(level) for turn in range(6)]
         terms.append(([0j, *steps, 0j], hexid.digit(cell, level)))
     lead = hexid.leading_digit(hexid.path(cell))
@@ -181,9 +181,9 @@ def _steps_to_sphere(at: str) -> list[dict[str, str]]:
     ]
 
 
-def with_centre(cells: DataFrame, cell: str = "cell_id") -> DataFrame:
-    """Add the `lon` and `lat` of each valid cell's centre, at any resolution."""
-    working = _with_chart_position(cells, cell)
+def with_centre(cells: DataFrame, cell: str = "cell_id", finest: int = hexid.MAX_RESOLUTION) -> DataFrame:
+    """Add the `lon` and `lat` of each valid cell's centre, at any resolution up to `finest`."""
+    working = _with_chart_position(cells, cell, finest)
     for step in _steps_to_sphere("_"):
         working = working.selectExpr("*", *(f"{formula} AS _{name}" for name, formula in step.items()))
     return working.select(*cells.columns, evaluated_once(lon="_lon", lat="_lat"))

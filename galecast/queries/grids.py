@@ -196,7 +196,8 @@ def polygon_hex_fill(spark: SparkSession, data_dir: str, resolutions: Sequence[i
     A cell shares its centre with its least descendant.
     """
     fills = fill_with_hexagons(read_table(spark, data_dir, "countries"), "country_id", resolutions)
-    return with_centre(fills).selectExpr("fill_resolution", "country_id", _IDX, "n_cells", "lon", "lat")
+    centred = with_centre(fills, finest=max(resolutions))
+    return centred.selectExpr("fill_resolution", "country_id", _IDX, "n_cells", "lon", "lat")
 
 
 def country_mask(spark: SparkSession, data_dir: str, per_degree: int = 24) -> DataFrame:
