@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from galecast.cli import main
-from tests.rows import arrow_table, at, fix, hex_id, message, tuples
+from galecast.plans.catalog import CATALOG_TABLES
+from tests.rows import arrow_table, at, box, fix, hex_id, message, tuples
 
 
 @pytest.fixture
@@ -58,6 +59,27 @@ def test_from_raw_inputs_to_an_impact_map(spark, store, inputs, run):
     assert (store.read("latest_intensity").count(), store.read("series_archive").count()) == (6, 12)
 
 
+def test_a_bootstrap_gives_what_was_worked_out_by_hand_and_may_be_repeated(spark, store, inputs):
+    (delivered := inputs / "delivered").mkdir()
+    cell = hex_id(15, 1, 2, 3, 4, 5, 6)
+    tables = {
+        "countries": arrow_table("countries", [(4, "AAA", "004", [[box(5, 15, 15, 25)]])]),
+        "series_types": arrow_table("series_types", [(1, "hazard", "wind")]),
+        "hex_cells": arrow_table("hex_cells", [(f"{cell:x}", 10.51, 20.51)]),
+        "raster_pixels": pq.read_table(inputs / "pixels"),
+        "track_feed": pq.read_table(inputs / "tracks"),
+    }
+    for name, rows in tables.items():
+        pq.write_table(rows, delivered / f"{name}.parquet")
+    states = []
+    for _ in range(2):
+        main(["bootstrap", store.root.location, str(delivered)])
+        states.append([tuples(store.read(name)) for name in CATALOG_TABLES])
+    assert states[0] == states[1] and tuples(store.read("grid_cells")) == [(cell, 10.51, 20.51, 12, 4)]
+    impacts = tuples(spark.sql("SELECT valid_time, count(*), max(exposure) FROM latest_intensity GROUP BY 1"))
+    assert impacts == [(at(hours), 2, 7) for hours in (0, 3, 6)]
+
+
 def test_a_world_grid_needs_no_list(store, inputs, run):
     run("grid", inputs / "pixels", "--world-resolution", 3)
     cells = store.read("grid_cells")
