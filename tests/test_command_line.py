@@ -112,3 +112,8 @@ def test_a_refused_append_fails_the_command(store, inputs, run):
     with pytest.raises(SystemExit, match="key_violations"):
         run("append", inputs / "cells", "grid_cells")
     assert store.read("grid_cells").count() == 1
+
+
+def test_a_job_keeps_the_shared_views_current(spark, store, inputs, run):
+    main(["--share-as", "island_forecasts", "grid", store.root.location, str(inputs / "pixels")])
+    assert tuples(spark.newSession().table("island_forecasts.cell_regions"), "region_id") == [("004",)]
