@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from galecast.llm.credentials import find_secrets, redact_spans
+from galecast.llm.credentials import STRONG_PARTS, WEAK_PARTS, find_secrets, redact_spans
 from galecast.session import setting
 from tests.llm.texts import ODD_ROWS, bag, documents
 
@@ -66,6 +66,39 @@ def test_weak_parts_are_reported_only_beside_a_complementary_one(linked, text):
     assert linked[text] == LINKS[text]
 
 
+def plain_links(text: str, reach: int) -> tuple[list[tuple[str, int, int]], int]:
+    """The spans to report, from a comparison of every candidate with every other, and how many are left out."""
+    breaks = [match.start() for match in re.finditer(r"\n[ \t\r]*\n", text)]
+    candidates = [
+        (part, *match.span(), sum(place <= match.start() for place in breaks))
+        for part in STRONG_PARTS + WEAK_PARTS
+        for match in re.finditer(part.pattern, text, re.ASCII)
+        if re.search(part.check, match[0], re.ASCII)
+    ]
+    reported = []
+    for part, start, end, paragraph in candidates:
+        near = [other for other, a, b, own in candidates if own == paragraph and max(a - end, start - b) <= reach]
+        partners = [other for other in near if other.role in part.needs]
+        if not part.needs or any(not other.needs or part.role in other.needs for other in partners):
+            reported.append((part.kind, start, end))
+    return sorted(reported, key=lambda span: span[1]), len(candidates) - len(reported)
+
+
+@pytest.mark.parametrize("reach", [0, 9, 200])
+def test_the_interval_join_links_what_comparing_all_candidates_links(spark, reach):
+    chance = random.Random(reach)
+    bits = ["user=ann", "pwd=abc", "token=abcdefg", "host=db.test", "sql://bob:abc@db.test", ACCESS, OPAQUE, HEX]
+    bits += ["\n", "\n\n", "\n \n", "😀é", "word", *" ,; ,;", " " * 8, " " * 95, " " * 199]
+    texts = ["".join(chance.choices(bits, k=chance.randrange(30))) for _ in range(1500)]
+    found, n_left_out = find_secrets(documents(spark, list(enumerate(texts))), reach=reach).collect(), 0
+    for row in found:
+        expected, n_unlinked = plain_links(row.text, reach)
+        assert [(span.kind, span.start, span.end) for span in row.spans] == expected
+        n_left_out += n_unlinked
+    assert len(found) == len(texts) and n_left_out > 100
+    assert {span.kind for row in found for span in row.spans} >= {part.kind for part in WEAK_PARTS}
+
+
 def test_redaction_merges_overlaps_and_copes_with_a_crowded_text(spark):
     texts = {
         f'é😀 token = "{HEX}" ß {ACCESS}': 'é😀 #" ß #',
