@@ -4,15 +4,18 @@ Points are unit vectors, so nearness is a dot product. The last row of `points`
 nodes. Many searches advance together, one NumPy step for all of them.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from galecast.llm.kernels.text import bounds_of, places_within
 
-NODE_SCHEMA = "dims int, shard long, node long, ids array<long>, vector array<double>, edges array<int>, entry boolean"
+SHARD_SCHEMA = "dims int, shard long, ids array<array<long>>, vectors binary, edges binary, entries array<long>"
 MATCH_SCHEMA = "query_id long, vec_id long, score double"
+_MATCH = np.dtype([("query_id", np.int64), ("vec_id", np.int64), ("score", np.float64)])
 _SEARCHES_AT_ONCE = 128
 _EXPANDED_AT_ONCE = 4
 
@@ -160,66 +163,78 @@ def build_graph(points: np.ndarray, shape: GraphShape) -> tuple[np.ndarray, list
 
 
 def index_shard(rows: pa.Table, shape: GraphShape) -> pa.Table:
-    """The nodes of a shard's `id` and `vector` rows. Equal vectors share a node, which lists their ids ascending."""
+    """A shard's `id` and `vector` rows as one row. Equal vectors share a node, which lists their ids ascending."""
     vectors, node_of_row = np.unique(_matrix(rows["vector"]), axis=0, return_inverse=True)
     owners, ids = np.unique(np.stack([node_of_row, rows["id"].to_numpy()]), axis=1)
     edges, entries = build_graph(_points(vectors).astype(np.float32), shape)
-    nodes = np.arange(len(vectors))
-    used = edges[:-1] < len(nodes)
+    id_lists = pa.ListArray.from_arrays(bounds_of(np.bincount(owners)), ids)
     return pa.table(
         {
-            "dims": rows["dims"][: len(nodes)],
-            "shard": rows["shard"][: len(nodes)],
-            "node": nodes,
-            "ids": pa.ListArray.from_arrays(bounds_of(np.bincount(owners)), ids),
-            "vector": pa.ListArray.from_arrays(np.arange(0, vectors.size + 1, vectors.shape[1]), vectors.ravel()),
-            "edges": pa.ListArray.from_arrays(bounds_of(used.sum(axis=1)), edges[:-1][used]),
-            "entry": np.isin(nodes, entries),
+            "dims": rows["dims"][:1],
+            "shard": rows["shard"][:1],
+            "ids": pa.ListArray.from_arrays([0, len(id_lists)], id_lists),
+            "vectors": [vectors.astype("<f8").tobytes()],
+            "edges": [edges.astype("<i4").tobytes()],
+            "entries": [entries],
         }
     )
 
 
-def _padded(lists: pa.ChunkedArray) -> np.ndarray:
-    lists = lists.combine_chunks()
-    sizes = lists.value_lengths().to_numpy()
-    edges = np.full((len(lists) + 1, max(sizes.max(), 1)), len(lists), np.int32)
-    edges[np.repeat(np.arange(len(lists)), sizes), places_within(sizes)] = lists.flatten().to_numpy()
-    return edges
-
-
 def _cosines(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first * second).sum(axis=-1) / (np.sqrt((first**2).sum(axis=-1)) * np.sqrt((second**2).sum(axis=-1)))
 
 
-def _nearest_ids(own_id: int, id_lists: list[list[int]], scores: list[float], k: int) -> list[tuple[int, float]]:
-    """The k best (id, score) other than the query's own, ties to the smaller id."""
-    best: dict[int, float] = {}
-    for negated, found in sorted((-score, found) for ids, score in zip(id_lists, scores) for found in ids[: k + 1]):
-        if found != own_id:
-            best.setdefault(found, -negated)
-    return list(best.items())[:k]
-
-
-def search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam: int, exhaustive: bool) -> pa.Table:
-    """Each query's k nearest in one shard: a beam search, then the exact cosine of everything in the beam.
+def _best_matches(matches: np.ndarray, k: int) -> np.ndarray:
+    """Each query's k best ids other than its own, each once with its best score, ties to the smaller id."""
+    matches = matches[np.lexsort((-matches["score"], matches["vec_id"], matches["query_id"]))]
+    counts = matches["query_id"] != matches["vec_id"]
+    counts[1:] &= matches[["query_id", "vec_id"]][1:] != matches[["query_id", "vec_id"]][:-1]
+    matches = matches[counts]
+    matches = matches[np.lexsort((-matches["score"], matches["query_id"]))]
+    ranks = np.arange(len(matches)) - np.searchsorted(matches["query_id"], matches["query_id"])
+    return matches[ranks < k]
+
+
+def _search_shard(
+    shard: pa.StructScalar, queries: pa.Table, k: int, beam: int, exhaustive: bool
+) -> Iterator[np.ndarray]:
+    """Each query's k nearest in one shard: a beam search, then the exact cosine of everything in the beam."""
+    dims, id_lists, width = shard["dims"].as_py(), shard["ids"].values, max(beam, k + 1)
+    queries = queries.filter(pc.equal(pc.list_value_length(queries["vector"]), dims))
+    if not queries.num_rows:
+        return
+    vectors = _scaled(np.frombuffer(shard["vectors"].as_buffer(), "<f8").reshape(-1, dims))
+    edges = np.frombuffer(shard["edges"].as_buffer(), "<i4").reshape(len(vectors) + 1, -1)
+    ids, n_ids = id_lists.flatten().to_numpy(), id_lists.value_lengths().to_numpy()
+    points, entries, first_ids = _points(vectors), shard["entries"].values.to_numpy(), bounds_of(n_ids)
+    for start in range(0, queries.num_rows, _SEARCHES_AT_ONCE):
+        part = queries.slice(start, _SEARCHES_AT_ONCE)
+        wanted = _scaled(_matrix(part["vector"]))
+        targets = _points(wanted)[:-1]
+        if exhaustive:
+            beams = _best(targets @ points[:-1].T, width)
+        else:
+            beams, _ = beam_search(points, edges, entries, targets, width)
+        askers, places = np.nonzero(beams < len(vectors))
+        nodes = beams[askers, places]
+        # A node's ids tie, so only its first can be among the best. One of them may be the query's own.
+        taken = np.minimum(n_ids[nodes], k + 1)
+        matches = np.empty(taken.sum(), _MATCH)
+        matches["query_id"] = np.repeat(part["id"].to_numpy()[askers], taken)
+        matches["vec_id"] = ids[np.repeat(first_ids[nodes], taken) + places_within(taken)]
+        matches["score"] = np.repeat(_cosines(vectors[nodes], wanted[askers]), taken)
+        yield _best_matches(matches, k)
+
+
+def search_shards(
+    batches: Iterable[pa.RecordBatch], queries: pa.Table, k: int, beam: int, exhaustive: bool
+) -> Iterator[pa.RecordBatch]:
+    """Each query's k nearest in all of a task's shards, which are opened one at a time.
 
     An `exhaustive` search ignores the edges and fills the beam from all nodes.
     """
-    found, width = [], max(beam, k + 1)
-    if nodes.num_rows and queries.num_rows:
-        nodes = nodes.sort_by("node")
-        vectors, wanted = _scaled(_matrix(nodes["vector"])), _scaled(_matrix(queries["vector"]))
-        points, targets = _points(vectors), _points(wanted)[:-1]
-        edges, entries, ids = _padded(nodes["edges"]), np.flatnonzero(nodes["entry"]), nodes["ids"].to_pylist()
-        for start in range(0, len(targets), _SEARCHES_AT_ONCE):
-            part = slice(start, start + _SEARCHES_AT_ONCE)
-            if exhaustive:
-                beams = _best(targets[part] @ points[:-1].T, width)
-            else:
-                beams, _ = beam_search(points, edges, entries, targets[part], width)
-            for query_id, query, reached in zip(queries["id"][part].to_pylist(), wanted[part], beams):
-                reached = reached[reached < len(ids)]
-                scores = _cosines(vectors[reached], query).tolist()
-                found += [(query_id, *match) for match in _nearest_ids(query_id, [ids[n] for n in reached], scores, k)]
-    kinds = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-    return pa.Table.from_struct_array(pa.array(found, kinds))
+    best = np.empty(0, _MATCH)
+    for batch in batches:
+        for shard in batch.to_struct_array():
+            best = _best_matches(np.concatenate([best, *_search_shard(shard, queries, k, beam, exhaustive)]), k)
+    yield pa.record_batch({name: np.ascontiguousarray(best[name]) for name in _MATCH.names})

@@ -3,20 +3,30 @@
 Rows are dealt to shards by a hash of id and vector, so shards are even however many rows share either. A vector that is
 null, empty or zero, or has a null or non-finite component, takes no part, and neither does a row without an id.
 Vectors are only compared with those of the same length. Other columns are ignored.
+
+A shard is one row of the index, so a search reads it where it lies. Queries are broadcast to the shards in blocks of a
+checked size, and only each task's best matches are shuffled.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galecast.functions.columns import is_finite
-from galecast.llm.kernels.graph import MATCH_SCHEMA, NODE_SCHEMA, GraphShape, index_shard, search_shard
-from galecast.sources.scratch import materialize, materialize_counted
+from galecast.functions.columns import is_finite, named
+from galecast.llm.frames import limit_batches
+from galecast.llm.kernels.graph import MATCH_SCHEMA, SHARD_SCHEMA, GraphShape, index_shard, search_shards
+from galecast.sources.scratch import materialize, materialize_observed, scratch_folder, scratch_scope
 
+RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 # Groups are hashed to tasks. With this many tasks for each, few of them have to wait for another.
 _TASKS_PER_GROUP = 4
+_LOAD = {"n_rows": "count(*)", "n_bytes": "coalesce(sum(16 + 8L * size(vector)), 0)"}
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -29,16 +39,41 @@ def _dealt(count: int) -> Column:
     return F.pmod(F.xxhash64("id", "vector"), F.lit(count))
 
 
-def _every(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+def _part_count(load: dict[str, int], part_rows: int, part_bytes: int) -> int:
+    return max(ceil(load["n_rows"] / part_rows), ceil(load["n_bytes"] / part_bytes))
+
+
+def _query_blocks(queries: DataFrame, block_queries: int, block_bytes: int) -> Iterator[pa.Table]:
+    """All queries, in blocks that are measured to fit `block_bytes`. A larger query is a block of its own."""
+    written, load = materialize_observed(queries, **_LOAD)
+    count, overfull = _part_count(load, block_queries, block_bytes), f"n_rows > 1 AND n_bytes > {block_bytes}"
+    while count > 1 and not written.groupBy(_dealt(count)).agg(*named(**_LOAD)).where(overfull).isEmpty():
+        count = ceil(1.25 * count)
+    for number in range(count):
+        if (block := written.where(_dealt(count) == number).toArrow()).num_rows:
+            yield block
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    best = matches.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """A table with one row per graph node, which can be saved and loaded like any other, and its number of shards."""
+    """A table with one row per shard, which can be saved and loaded like any other."""
+
+    shards: DataFrame
 
-    nodes: DataFrame
-    n_shards: int
+    @property
+    def nodes(self) -> DataFrame:
+        """One row per graph node, with the `ids` that share its vector."""
+        return self.shards.select("dims", "shard", F.posexplode("ids").alias("node", "ids"))
+
+    def _matches(self, block: Broadcast, **options) -> DataFrame:
+        search = partial(search_shards, **options)
+        return self.shards.mapInArrow(lambda shards: search(shards, block.value), MATCH_SCHEMA)
 
     def search(
         self,
@@ -46,33 +81,31 @@ class GraphIndex:
         k: int,
         *,
         beam: int = 96,
-        block_queries: int = 16_384,
+        block_queries: int = 65_536,
+        block_bytes: int = 32 << 20,
         exhaustive: bool = False,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
     ) -> DataFrame:
         """The `k` nearest rows found for each query, as `query_id`, `rank` from 1, `vec_id` and `score`.
 
-        Every block of queries searches every shard. The score is the exact cosine in double precision, ties go to the
-        smaller id, and a query never finds its own id. An id that is used twice, on either side, appears once with its
-        best score. With fewer than `k` candidates all are returned, and with no queries or no candidates no rows.
+        Every block of about `block_queries`, and at most `block_bytes`, is one pass over the shards; their sizes change
+        no result. The score is the exact cosine in double precision, ties go to the smaller id, and a query never finds
+        its own id. An id that is used twice, on either side, appears once with its best score. With fewer than `k`
+        candidates all are returned, and with no queries or no candidates no rows.
         An `exhaustive` search compares each block with every vector instead of following edges; `recall` needs that.
         """
-        wanted, n_queries = materialize_counted(_usable(queries, id_col, vector_col))
-        n_blocks = max(ceil(n_queries / block_queries), 1)
-        keys, tasks = ["dims", "shard", "block"], _TASKS_PER_GROUP * self.n_shards * n_blocks
-        graphs = self.nodes.withColumn("block", _every(n_blocks))
-        probes = wanted.withColumns({"dims": F.size("vector"), "block": _dealt(n_blocks)})
-        probes = probes.withColumn("shard", _every(self.n_shards))
-        found = (
-            graphs.repartition(tasks, *keys)
-            .groupBy(*keys)
-            .cogroup(probes.repartition(tasks, *keys).groupBy(*keys))
-            .applyInArrow(lambda nodes, block: search_shard(nodes, block, k, beam, exhaustive), MATCH_SCHEMA)
-        )
-        best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        spark = self.shards.sparkSession
+        limit_batches(spark)
+        results = scratch_folder(spark, "neighbours")
+        with scratch_scope(spark):
+            for block in _query_blocks(_usable(queries, id_col, vector_col), block_queries, block_bytes):
+                sent = spark.sparkContext.broadcast(block)
+                matches = self._matches(sent, k=k, beam=beam, exhaustive=exhaustive)
+                _ranked(matches, k).write.parquet(results, mode="append")
+                sent.destroy()
+        # The vectors of one id may have been in different blocks.
+        return _ranked(spark.read.schema(RESULT_SCHEMA).parquet(results), k)
 
     def recall(self, queries: DataFrame, k: int, **options) -> float:
         """The share of the queries' true `k` nearest that `search` finds with these options, or 1 if there are none."""
@@ -87,11 +120,16 @@ def build_index(
     shape: GraphShape = GraphShape(),
     *,
     shard_rows: int = 8192,
+    shard_bytes: int = 32 << 20,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> GraphIndex:
-    """Index every usable row, in shards of about `shard_rows`. Repeated rows count once; every node is reachable."""
-    n_shards = max(ceil(rows.count() / shard_rows), 1)
+    """Index every usable row, in shards of about `shard_rows`, or of fewer where their vectors exceed `shard_bytes`.
+
+    Repeated rows count once, and every node is reachable.
+    """
+    load = rows.select(F.col(vector_col).alias("vector")).agg(*named(**_LOAD)).first().asDict()
+    n_shards = max(_part_count(load, shard_rows, shard_bytes), 1)
     vectors = _usable(rows, id_col, vector_col).withColumns({"dims": F.size("vector"), "shard": _dealt(n_shards)})
     shards = vectors.repartition(_TASKS_PER_GROUP * n_shards, "dims", "shard").groupBy("dims", "shard")
-    return GraphIndex(materialize(shards.applyInArrow(lambda shard: index_shard(shard, shape), NODE_SCHEMA)), n_shards)
+    return GraphIndex(materialize(shards.applyInArrow(lambda shard: index_shard(shard, shape), SHARD_SCHEMA)))

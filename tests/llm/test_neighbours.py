@@ -2,8 +2,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from galecast.llm.kernels.graph import GraphShape, beam_search, build_graph, robust_prune
-from galecast.llm.neighbours import build_index
+from galecast.llm.kernels.graph import GraphShape, beam_search, build_graph, robust_prune, search_shards
+from galecast.llm.neighbours import GraphIndex, build_index
 from tests.llm.texts import with_clashes
 
 
@@ -77,3 +77,27 @@ def test_an_id_with_a_third_of_the_vectors_does_not_crowd_a_shard(spark):
     assert sum(sizes) == 1200 and max(sizes) < 260
     found = sorted(index.search(embeddings(spark, [(5000, vectors[3])]), 5).collect())
     assert found[0].vec_id == 0 and len({row.vec_id for row in found}) == 5
+
+
+def test_a_saved_index_gives_the_same_neighbours_in_blocks_of_a_bounded_size(spark, tmp_path, monkeypatch):
+    vectors = np.random.default_rng(5).normal(size=(600, 8))
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    queries = embeddings(spark, [(n % 7, vector) for n, vector in enumerate(vectors[:40].tolist())])
+    index = build_index(rows, shard_bytes=12_000)
+    expected = sorted(index.search(queries, 5).collect())
+    assert index.shards.count() == 4 and len(expected) == 35
+
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda block: sent.append(block) or broadcast(block))
+    index.shards.coalesce(1).write.parquet(str(tmp_path / "index"))
+    loaded = GraphIndex(spark.read.parquet(str(tmp_path / "index")))
+    assert sorted(loaded.search(queries, 5, block_bytes=1600).collect()) == expected
+    assert sum(block.num_rows for block in sent) == 40 and max(block.nbytes for block in sent) <= 1600
+
+
+def test_a_task_hands_on_only_the_best_of_all_its_shards(spark):
+    vectors = np.random.default_rng(6).normal(size=(400, 8))
+    shards = build_index(embeddings(spark, list(enumerate(vectors.tolist()))), shard_rows=50).shards.toArrow()
+    queries = pa.table({"id": range(10), "vector": vectors[:10].tolist()})
+    (found,) = search_shards(shards.combine_chunks().to_batches(3), queries, k=5, beam=96, exhaustive=False)
+    assert found.num_rows == 50 and recall(list(found.to_pandas().itertuples()), vectors, range(10), 5) == 1
