@@ -14,7 +14,7 @@ from galecast.operators.feed import current_tracks
 from galecast.operators.wind import WindModel
 from galecast.plans import archive, catalog, exports, forecast, geography, migration, operations, staging, track_loads
 from galecast.plans.integrity import KEY_OF, guarded_change, load_parent
-from galecast.plans.series_index import LOOKUP_KEYS, index_series, lookup_series
+from galecast.plans.series_index import LOOKUP_KEYS, index_series, lookup_series, series_near
 from galecast.plans.series_types import register_types
 from galecast.plans.shared_views import publish_views
 from galecast.plans.snapshots import refresh_store
@@ -205,7 +205,13 @@ def index_command(store: Store, args: Arguments) -> None:
 
 def lookup_command(store: Store, args: Arguments) -> None:
     """Fetch the whole series of some cells or tracks."""
-    _deliver(lookup_series(store.snapshot(), args.key, args.ids), args)
+    _deliver(lookup_series(store.snapshot(), args.key, args.ids, args.runs), args)
+
+
+def near_command(store: Store, args: Arguments) -> None:
+    """Fetch the whole series of all cells within some kilometres of a position."""
+    place = store.spark.createDataFrame([(f"{args.lon} {args.lat}", args.lon, args.lat)], ["place", "lon", "lat"])
+    _deliver(series_near(store.snapshot(), place, args.km, args.runs), args)
 
 
 def archive_command(store: Store, args: Arguments) -> None:
@@ -311,6 +317,11 @@ def build_parser() -> argparse.ArgumentParser:
     looking_up = command(lookup_command)
     looking_up.add_argument("key", choices=LOOKUP_KEYS)
     looking_up.add_argument("ids", type=int, nargs="+")
+    searching = command(near_command)
+    for number in ("lon", "lat", "km"):
+        searching.add_argument(number, type=float)
+    for sub in (looking_up, searching):
+        sub.add_argument("--runs", nargs="+", help="only these basetimes")
     querying = command(sql_command, "statement")
     querying.add_argument("--storm-name", default="", help="the storm of storm_impact")
     querying.add_argument("--workspace", help="the folder of saved tables, by default one within the store")
@@ -325,7 +336,7 @@ def build_parser() -> argparse.ArgumentParser:
     reporting.add_argument("--export-to", help="the store that receives the files")
     reporting.add_argument("--format", choices=EXPORTS, default="csv")
 
-    for sub in (forecasting, promoting, command(repair_command), looking_up, querying, reporting):
+    for sub in (forecasting, promoting, command(repair_command), looking_up, searching, querying, reporting):
         sub.add_argument("--output", help=f"write all rows to this new folder instead of showing {SHOWN_ROWS}")
         sub.add_argument("--output-format", choices=FORMATS, default="parquet")
     return parser

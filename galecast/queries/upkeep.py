@@ -4,20 +4,20 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from galecast.domain import IMPACT_TYPE, STORM
+from galecast.domain import EARTH_RADIUS_KM, IMPACT_TYPE, STORM
 from galecast.functions.columns import finite, is_finite, named
 from galecast.functions.times import in_runs
 from galecast.operators.footprints import series_manifest
 from galecast.operators.quality import key_audit, labelled_union, orphan_values
 from galecast.operators.views import cell_exposures, latest_members
 from galecast.plans.archive import archive_series, read_archive
-from galecast.plans.series_index import lookup_series
+from galecast.plans.series_index import index_series, lookup_series, series_near
 from galecast.plans.staging import derive_impacts, merge_staging, parents_of, promote, storm_counts
 from galecast.plans.track_loads import remove_double_loads, with_child_counts
 from galecast.queries.sql_parts import EXPOSURES, IS_ORPHAN, LATEST, WINDS
 from galecast.schemas import FOREIGN_KEYS, NATURAL_KEYS, PARENTS
 from galecast.sources.scratch import scratch_folder
-from galecast.sources.tables import open_tables, scratch_store
+from galecast.sources.tables import Tables, open_tables, scratch_store
 from galecast.sources.workspace import Workspace
 
 _STAGING_TABLES = ("series_staging", "wind_series", "grid_cells", "storm_members", "series_types")
@@ -82,6 +82,14 @@ FROM judged FULL JOIN held USING (basetime, sid)
 """
 
 
+def _most_exposed_cells(tables: Tables) -> DataFrame:
+    """Each country's cell with the greatest finite exposure, and of several such the least."""
+    valued = tables.read("cell_exposure").where(is_finite("exposure")).join(tables.read("grid_cells"), "cell_id")
+    by_country = valued.where("country_id IS NOT NULL").groupBy("country_id")
+    best = by_country.agg(*named(cell="min(struct(-exposure, cell_id, lon, lat))"))
+    return best.select("country_id", "cell.cell_id", "cell.lon", "cell.lat")
+
+
 def series_lookup(
     spark: SparkSession, data_dir: str, cell_ids: list[int] | None = None, track_ids: list[int] | None = None
 ) -> DataFrame:
@@ -94,9 +102,7 @@ def series_lookup(
     promote(store)
     live = store.snapshot()
     if cell_ids is None:
-        valued = tables.read("cell_exposure").where(is_finite("exposure")).join(live.read("grid_cells"), "cell_id")
-        by_country = valued.where("country_id IS NOT NULL").groupBy("country_id")
-        cell_ids = by_country.agg(*named(cell_id="min(struct(-exposure, cell_id)).cell_id"))
+        cell_ids = _most_exposed_cells(tables)
     if track_ids is None:
         track_ids = latest_members(live.read("storm_members")).where("NOT is_ensemble")
     found = {"cell": lookup_series(live, "cell_id", cell_ids), "track": lookup_series(live, "track_id", track_ids)}
@@ -116,6 +122,37 @@ UNION ALL SELECT 'track', * FROM live WHERE track_id IN (SELECT track_id FROM la
 """
 
 
+def series_near_places(
+    spark: SparkSession, data_dir: str, places: list[tuple[str, float, float]] | None = None, km: float = 50
+) -> DataFrame:
+    """The whole time series of all cells around some places, from the clustered live table.
+
+    A place is a name, a longitude and a latitude. By default it is each country's id and most exposed cell.
+    """
+    tables = open_tables(spark, data_dir)
+    store = scratch_store(tables, "wind_series", "grid_cells")
+    index_series(store)
+    if places is None:
+        spots = _most_exposed_cells(tables).selectExpr("string(country_id) AS place", "lon", "lat")
+    else:
+        listed = [(name, float(lon), float(lat)) for name, lon, lat in places]
+        spots = spark.createDataFrame(listed, "place string, lon double, lat double")
+    return series_near(store.snapshot(), spots, km)
+
+
+SERIES_NEAR_PLACES_SQL = f"""
+WITH places AS (
+    SELECT country_id::VARCHAR AS place, lon AS x, lat AS y FROM grid_cells JOIN cell_exposure USING (cell_id)
+    WHERE country_id IS NOT NULL AND isfinite(exposure)
+    QUALIFY row_number() OVER (PARTITION BY country_id ORDER BY exposure DESC, cell_id) = 1),
+pairs AS (
+    SELECT place, cell_id, 2 * {EARTH_RADIUS_KM} * asin(least(1, sqrt(pow(sin(radians(lat - y) / 2), 2)
+           + cos(radians(lat)) * cos(radians(y)) * pow(sin(radians(lon - x) / 2), 2)))) AS distance_km
+    FROM places JOIN grid_cells ON lat BETWEEN y - 1 AND y + 1 WHERE abs(x) <= 180 AND abs(y) <= 90)
+SELECT place, distance_km, s.* FROM pairs JOIN wind_series s USING (cell_id) WHERE distance_km <= 50
+"""
+
+
 def save_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's exposure and series totals, as a second session computes them from tables saved by name."""
     tables = open_tables(spark, data_dir)

@@ -45,6 +45,7 @@ def test_from_raw_inputs_to_an_impact_map(spark, store, inputs, run):
     assert "done" in run("forecast", inputs / "tracks")
     assert "AAA" in run("sql", "SELECT DISTINCT iso_a3 FROM latest_intensity")
     assert run("lookup", "track_id", 2).count("01L") == 3
+    assert [run("near", 10.5, 20.5, km, "--runs", at(0)).count("01L") for km in (1, 2)] == [0, 6]
     run("sql", "SELECT * FROM range(500)", "--output", inputs / "all")
     assert pq.read_table(inputs / "all").num_rows == 500
     options = ["--parameters", '{"storm_name": "ana"}', "--format", "geojson", "--export-to", inputs / "maps"]
