@@ -7,7 +7,8 @@ beside each edition describes it, so the names come back in a new application ev
     <folder>/<name>/<edition>/part-*.parquet
     <folder>/<name>/<number>.json
 
-As in the store, the files of superseded editions are left for a retention job.
+As in the store, the files of superseded and dropped editions are left for a retention job. Until then they can be
+restored.
 """
 
 import json
@@ -57,12 +58,24 @@ class Workspace:
     def _descriptions(self, name: str) -> list[str]:
         return [entry for entry in self._root.children(name) if entry.endswith(".json")]
 
-    def _newest(self, name: str) -> dict:
-        return json.loads(self._root.read_text(f"{name}/{self._descriptions(name)[-1]}"))
+    def _described(self, name: str, entry: str) -> dict | None:
+        return json.loads(self._root.read_text(f"{name}/{entry}"))
+
+    def _newest(self, name: str) -> dict | None:
+        """The description of a lasting table, or none if it was never saved or has been dropped."""
+        entries = self._descriptions(name)
+        return self._described(name, entries[-1]) if entries else None
 
     def tables(self) -> list[str]:
         """The names of the lasting tables."""
-        return [name for name in self._root.children("") if self._descriptions(name)]
+        return [name for name in self._root.children("") if self._newest(name)]
+
+    def version(self, name: str) -> int:
+        """How often a lasting table has been saved, dropped or restored."""
+        return len(self._descriptions(sql_name(name)))
+
+    def _is_foreign(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{name}") and not self._newest(name)
 
     def _declare(self, name: str, description: dict) -> None:
         edition, key = sql_name(description["edition"]), description["join_key"]
@@ -84,6 +97,18 @@ class Workspace:
         columns = rows.schema.toNullable().toDDL()
         return {"edition": edition, "columns": columns, "join_key": join_key, "buckets": self._buckets}
 
+    def _switch(self, name: str, version: int, description: dict | None) -> None:
+        """Let a name that is still at some version stand for another edition, or for none."""
+        earlier = self._newest(name)
+        if not self._root.publish_text(f"{name}/{version + 1:010d}.json", json.dumps(description)):
+            raise NameInUse(f"{name} has just been changed by another job")
+        if description:
+            self._declare(name, description)
+        else:
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.database}.{name}")
+        if earlier and earlier != description:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{sql_name(earlier['edition'])}")
+
     def save(
         self, rows: DataFrame, name: str, *, temporary: bool = False, replace: bool = False, join_key: str | None = None
     ) -> str:
@@ -94,10 +119,9 @@ class Workspace:
         put it in the catalog. The rows may be read from the table that they replace.
         """
         name, catalog = sql_name(name), self.spark.catalog
-        lasting, n_editions = f"{self.database}.{name}", len(self._descriptions(name))
+        version = self.version(name)
         is_temporary = catalog.tableExists(name) and catalog.getTable(name).isTemporary
-        is_foreign = catalog.tableExists(lasting) and not n_editions
-        if is_foreign or (is_temporary or n_editions) and not replace:
+        if self._is_foreign(name) or (is_temporary or self._newest(name)) and not replace:
             raise NameInUse(name)
         if temporary:
             if join_key:
@@ -105,12 +129,27 @@ class Workspace:
             materialize(rows).createOrReplaceTempView(name)
             return name
 
-        earlier = self._newest(name)["edition"] if n_editions else None
-        description = self._write(rows, name, join_key)
-        if not self._root.publish_text(f"{name}/{n_editions + 1:010d}.json", json.dumps(description)):
-            raise NameInUse(f"{name} has just been saved by another job")
-        self._declare(name, description)
+        self._switch(name, version, self._write(rows, name, join_key))
         catalog.dropTempView(name)
-        if earlier:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{sql_name(earlier)}")
-        return lasting
+        return f"{self.database}.{name}"
+
+    def drop(self, name: str) -> bool:
+        """Free a name of its temporary table, or else of its lasting one, and tell whether there was either."""
+        name, version = sql_name(name), self.version(name)
+        if self.spark.catalog.dropTempView(name):
+            return True
+        if existed := self._newest(name) is not None:
+            self._switch(name, version, None)
+        return existed
+
+    def restore(self, name: str, version: int) -> None:
+        """Bring back the rows and layout that a lasting table had at an earlier `version`, copying nothing."""
+        name = sql_name(name)
+        entries = self._descriptions(name)
+        if not (1 <= version <= len(entries) and (description := self._described(name, entries[version - 1]))):
+            raise ValueError(f"{name} was no table at version {version}")
+        if not self._root.has(f"{name}/{description['edition']}"):
+            raise FileNotFoundError(f"The files of version {version} of {name} are gone")
+        if self._is_foreign(name):
+            raise NameInUse(name)
+        self._switch(name, len(entries), description)
