@@ -13,6 +13,13 @@ from galecast.operators.ensemble import count_members, gale_winds, is_member
 from galecast.operators.hex_geometry import with_hex_cell
 from galecast.operators.joins import within_key_range
 
+# Cells at sea have no country. Their own id stands in for it, so that a shuffle does not gather them in one task.
+IN_COUNTRY = "coalesce(country_id, cell_id) = country AND country_id IS NOT NULL"
+
+
+def _with_code(cells: DataFrame, countries: DataFrame, code: str) -> DataFrame:
+    return cells.join(countries.selectExpr("country_id AS country", code), F.expr(IN_COUNTRY), "left")
+
 
 def cell_exposures(exposure: DataFrame) -> DataFrame:
     """One row per cell that has any: the mean of its finite exposures, and how many rows it has."""
@@ -22,8 +29,7 @@ def cell_exposures(exposure: DataFrame) -> DataFrame:
 
 def exposure_points(cells: DataFrame, exposure: DataFrame, countries: DataFrame) -> DataFrame:
     """Every cell once per exposure row, or once without one, with a numeric region code."""
-    codes = countries.select("country_id", "iso_n3")
-    joined = cells.join(exposure, "cell_id", "left").join(codes, "country_id", "left")
+    joined = _with_code(cells, countries, "iso_n3").join(exposure, "cell_id", "left")
     return joined.selectExpr(
         "cell_id",
         "lat AS latitude",
@@ -36,7 +42,7 @@ def exposure_points(cells: DataFrame, exposure: DataFrame, countries: DataFrame)
 
 def cell_regions(cells: DataFrame, countries: DataFrame) -> DataFrame:
     """Every cell with its region code as text."""
-    joined = cells.join(countries.select("country_id", "iso_n3"), "country_id", "left")
+    joined = _with_code(cells, countries, "iso_n3")
     return joined.selectExpr("cell_id", "lon", "lat", "dist_coast", "iso_n3 AS region_id")
 
 
@@ -69,9 +75,8 @@ def latest_intensity(
     """Every wind value of the given members, unaggregated, with its place, exposure and member attributes."""
     return (
         series_of(series.where(f"type_id = {WIND_TYPE}"), latest)
-        .join(cells, "cell_id")
+        .join(_with_code(cells, countries, "iso_a3"), "cell_id")
         .join(exposure, "cell_id", "left")
-        .join(countries.select("country_id", "iso_a3"), "country_id", "left")
         .withColumnRenamed("value", "intensity")
         .selectExpr(
             *("lon", "lat", "iso_a3", "valid_time", "intensity", "exposure"),
