@@ -17,6 +17,7 @@ from galecast.functions.columns import finite, strict_int, text_literal
 from galecast.functions.times import epoch_seconds
 from galecast.operators.ensemble import is_member
 from galecast.operators.hex_geometry import hex_cell_query
+from galecast.operators.views import IN_COUNTRY
 from galecast.plans.catalog import CATALOG_TABLES
 from galecast.schemas import FOUND_BY_TRACK, STORED_TABLES
 from galecast.sources.store import Snapshot, Store
@@ -55,16 +56,15 @@ def _view_queries(db: str, ensemble_size: int) -> dict[str, str]:
     def columns(table: str) -> str:
         return ", ".join(STORED_TABLES[table].names).replace("basetime", "try_cast(run AS TIMESTAMP_NTZ) AS basetime")
 
+    codes = f"SELECT country_id AS country, iso_a3, iso_n3 FROM {db}.countries"
+    coded_cells = f"(SELECT * FROM {db}.grid_cells LEFT JOIN ({codes}) ON {IN_COUNTRY})"
     least, greatest = (f"(SELECT {end}(track_id) FROM {db}.latest_members)" for end in ("min", "max"))
     return {table: f"SELECT {columns(table)} FROM {current(table)}" for table in CATALOG_TABLES} | {
         "exposure_points": f"""
             SELECT cell_id, lat AS latitude, lon AS longitude, exposure AS value, dist_coast,
                    {strict_int("iso_n3")} AS region_id
-            FROM {db}.grid_cells LEFT JOIN {db}.cell_exposure USING (cell_id)
-            LEFT JOIN {db}.countries USING (country_id)""",
-        "cell_regions": f"""
-            SELECT cell_id, lon, lat, dist_coast, iso_n3 AS region_id
-            FROM {db}.grid_cells LEFT JOIN {db}.countries USING (country_id)""",
+            FROM {coded_cells} LEFT JOIN {db}.cell_exposure USING (cell_id)""",
+        "cell_regions": f"SELECT cell_id, lon, lat, dist_coast, iso_n3 AS region_id FROM {coded_cells}",
         "latest_members": f"""
             SELECT *, basetime AS latest FROM {db}.storm_members
             WHERE basetime = (SELECT latest FROM {db}.published_folders)""",
@@ -76,8 +76,7 @@ def _view_queries(db: str, ensemble_size: int) -> dict[str, str]:
         "latest_intensity": f"""
             SELECT lon, lat, iso_a3, valid_time, value AS intensity, exposure,
                    basetime, storm_name, category, basin, is_ensemble, ensemble_no
-            FROM {db}.latest_winds JOIN {db}.grid_cells USING (cell_id)
-            LEFT JOIN {db}.cell_exposure USING (cell_id) LEFT JOIN {db}.countries USING (country_id)""",
+            FROM {db}.latest_winds JOIN {coded_cells} USING (cell_id) LEFT JOIN {db}.cell_exposure USING (cell_id)""",
         "storm_impacts": _impacts_query(db, ensemble_size),
     }
 
