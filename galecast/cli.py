@@ -172,7 +172,9 @@ def promote_command(store: Store, args: Arguments) -> None:
     """Move staged rows into the series table."""
     if args.merge:
         _deliver(staging.merge_staging(store), args)
-    elif blocked := staging.promote(store).blocked:
+        if not args.index_later:
+            index_series(store)
+    elif blocked := staging.promote(store, catch_up=not args.index_later).blocked:
         raise SystemExit(f"Blocked by the rows in staging_orphans: {', '.join(map(str, blocked))}")
 
 
@@ -303,6 +305,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(stage_command, "vectors")
     promoting = command(promote_command)
     promoting.add_argument("--merge", action="store_true", help="replace stored rows of the same key")
+    promoting.add_argument("--index-later", action="store_true", help="leave unclustered runs to the index command")
     for action in (impacts_command, index_command, migrate_command, refresh_command, unused_command):
         command(action)
 

@@ -57,7 +57,7 @@ def promote_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """What promoting staging does to each storm: its run is promoted whole, or blocked by its orphans."""
     store = scratch_store(open_tables(spark, data_dir), *_STAGING_TABLES)
     staged = store.read("series_staging")
-    blocked = promote(store).blocked
+    blocked = promote(store, catch_up=False).blocked
     after = store.snapshot()
     counts = storm_counts(
         n_staged=staged,
