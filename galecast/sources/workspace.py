@@ -7,8 +7,10 @@ beside each edition describes it, so the names come back in a new application ev
     <folder>/<name>/<edition>/part-*.parquet
     <folder>/<name>/<number>.json
 
-As in the store, the files of superseded and dropped editions are left for a retention job. Until then they can be
-restored.
+Appended rows are an edition of their own, which the view adds to the earlier ones, up to `MAX_EDITIONS`.
+
+As in the store, the files of superseded and dropped editions are left for a retention job, which `unused_folders` tells
+what to remove. Until then they can be restored.
 """
 
 import json
@@ -21,6 +23,8 @@ from galecast.functions.columns import quoted_name, text_literal
 from galecast.sources.folders import Folder
 from galecast.sources.scratch import materialize
 
+MAX_EDITIONS = 16
+
 
 class NameInUse(ValueError):
     """A table or view has this name already."""
@@ -42,6 +46,11 @@ def define_view(spark: SparkSession, view: str, query: str) -> None:
     spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {query}")
 
 
+def _editions(description: dict | None) -> list[str]:
+    """The editions that hold a table's rows, oldest first."""
+    return list(map(sql_name, [*description.get("earlier", ()), description["edition"]])) if description else []
+
+
 class Workspace:
     """The saved tables of one folder, as a database of the catalog. Opening it brings back those saved earlier.
 
@@ -71,31 +80,32 @@ class Workspace:
         return [name for name in self._root.children("") if self._newest(name)]
 
     def version(self, name: str) -> int:
-        """How often a lasting table has been saved, dropped or restored."""
+        """How often a lasting table has been saved, appended to, dropped or restored."""
         return len(self._descriptions(sql_name(name)))
 
     def _is_foreign(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}") and not self._newest(name)
 
     def _declare(self, name: str, description: dict) -> None:
-        edition, key = sql_name(description["edition"]), description["join_key"]
-        table, layout = f"{self.database}.{edition}", ""
-        if key:
+        layout, parts = "", []
+        if key := description["join_key"]:
             columns = f"({quoted_name(key)})"
             layout = f"CLUSTERED BY {columns} SORTED BY {columns} INTO {description['buckets']} BUCKETS"
-        files = f"USING parquet {layout} LOCATION {text_literal(self._root / f'{name}/{edition}')}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({description['columns']}) {files}")
-        define_view(self.spark, f"{self.database}.{name}", f"SELECT * FROM {table}")
+        for edition in _editions(description):
+            files = f"USING parquet {layout} LOCATION {text_literal(self._root / f'{name}/{edition}')}"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.database}.{edition} ({description['columns']}) {files}")
+            parts.append(f"SELECT * FROM {self.database}.{edition}")
+        define_view(self.spark, f"{self.database}.{name}", " UNION ALL ".join(parts))
 
-    def _write(self, rows: DataFrame, name: str, join_key: str | None) -> dict:
+    def _write(self, rows: DataFrame, name: str, join_key: str | None, buckets: int) -> dict:
         edition, writer = f"{name}_{uuid4().hex[:12]}", rows.write
         if join_key:
             # Rebalancing hashes as bucketing does, so a bucket is one file unless a hot key makes Spark split it.
-            dealt = rows.hint("rebalance", self._buckets, quoted_name(join_key))
-            writer = dealt.write.bucketBy(self._buckets, join_key).sortBy(join_key)
+            dealt = rows.hint("rebalance", buckets, quoted_name(join_key))
+            writer = dealt.write.bucketBy(buckets, join_key).sortBy(join_key)
         writer.saveAsTable(f"{self.database}.{edition}", "parquet", path=self._root / f"{name}/{edition}")
         columns = rows.schema.toNullable().toDDL()
-        return {"edition": edition, "columns": columns, "join_key": join_key, "buckets": self._buckets}
+        return {"edition": edition, "columns": columns, "join_key": join_key, "buckets": buckets}
 
     def _switch(self, name: str, version: int, description: dict | None) -> None:
         """Let a name that is still at some version stand for another edition, or for none."""
@@ -106,8 +116,8 @@ class Workspace:
             self._declare(name, description)
         else:
             self.spark.sql(f"DROP VIEW IF EXISTS {self.database}.{name}")
-        if earlier and earlier != description:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{sql_name(earlier['edition'])}")
+        for edition in set(_editions(earlier)) - set(_editions(description)):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{edition}")
 
     def save(
         self, rows: DataFrame, name: str, *, temporary: bool = False, replace: bool = False, join_key: str | None = None
@@ -129,10 +139,28 @@ class Workspace:
             materialize(rows).createOrReplaceTempView(name)
             return name
 
-        self._switch(name, version, self._write(rows, name, join_key))
+        self._switch(name, version, self._write(rows, name, join_key, self._buckets))
         catalog.dropTempView(name)
         return f"{self.database}.{name}"
 
+    def append(self, rows: DataFrame, name: str) -> None:
+        """Add rows to a lasting table, all at once or not at all. They need its columns and types, in any order.
+
+        Only the new rows are written, in the table's own buckets. A table of `MAX_EDITIONS` is rewritten as one.
+        """
+        name, version = sql_name(name), self.version(name)
+        if not (saved := self._newest(name)):
+            raise ValueError(f"{name} is no lasting table")
+        # Another application may have changed the table since this one declared it.
+        self._declare(name, saved)
+        table = self.spark.table(f"{self.database}.{name}")
+        if sorted(rows.dtypes) != sorted(table.dtypes):
+            raise ValueError(f"{name} has the columns {table.dtypes}, not {rows.dtypes}")
+        rows, kept = rows.select(*map(quoted_name, table.columns)), _editions(saved)
+        if len(kept) >= MAX_EDITIONS:
+            rows, kept = table.union(rows), []
+        self._switch(name, version, self._write(rows, name, saved["join_key"], saved["buckets"]) | {"earlier": kept})
+
     def drop(self, name: str) -> bool:
         """Free a name of its temporary table, or else of its lasting one, and tell whether there was either."""
         name, version = sql_name(name), self.version(name)
@@ -153,3 +181,14 @@ class Workspace:
         if self._is_foreign(name):
             raise NameInUse(name)
         self._switch(name, len(entries), description)
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """Folders that none of a table's last `keep_versions` needs. Those of writes still running are among them."""
+        if keep_versions < 1:
+            raise ValueError("The current version must be kept")
+        unused = []
+        for name in self._root.children(""):
+            kept = [self._described(name, entry) for entry in self._descriptions(name)[-keep_versions:]]
+            written = {entry for entry in self._root.children(name) if entry.startswith(f"{name}_")} if kept else set()
+            unused += [self._root / f"{name}/{entry}" for entry in sorted(written.difference(*map(_editions, kept)))]
+        return unused
