@@ -18,7 +18,7 @@ from galecast.llm.token_index import write_token_index
 from galecast.llm.tokenizing import vocabulary_file
 from galecast.llm.urls import ALLOW, BLOCK, Rule, content_labels, judge_urls, seed_labels
 from galecast.llm.whitening import exact_deviation, fit_whitening, is_sound
-from galecast.sources.scratch import scratch_folder
+from galecast.sources.scratch import materialize, scratch_folder
 
 END_ID = 2
 SEQUENCE_TOKENS = 1024
@@ -155,7 +155,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     Entries are first made whole numbers far from zero, so the `deviation` is exact and careless centring would show.
     """
     sound = read_corpus_table(spark, data_dir, "embeddings").where(is_sound(F.col("embedding")))
-    whole = sound.selectExpr("vec_id", "transform(embedding, c -> try_add(floor(1024 * double(c)), 100000)) AS x")
+    rounded = "transform(embedding, c -> try_add(floor(1024 * double(c)), 100000))"
+    whole = materialize(sound.selectExpr("vec_id", f"{rounded} AS x"))
     model = fit_whitening(whole, WHITENED_COMPONENTS, vector_col="x")
     fitted = whole.where(model.fits(F.col("x")))
     rows = model.transform(fitted.withColumn("deviation", exact_deviation(fitted, "x")), "x")

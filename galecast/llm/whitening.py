@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations_with_replacement
-from math import ceil
+from math import ceil, inf, nan
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -28,7 +28,8 @@ _NO_VARIANCE = 64 * DOUBLE_PRECISION
 
 def is_sound(vector: Column) -> Column:
     """True for an array that has entries and only finite ones; otherwise false or null."""
-    return (F.size(vector) > 0) & F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf"))
+    # Unlike a lambda, these functions are compiled. The search for NaN gives null if it meets a null instead.
+    return ~F.array_contains(vector, nan) & (F.array_min(vector) > -inf) & (F.array_max(vector) < inf)
 
 
 @dataclass(frozen=True)
@@ -106,10 +107,10 @@ def fit_whitening(
     if n_components < 1 or fan_in < 2:
         raise ValueError("At least one component is needed, and at least two sums in each addition")
     vectors = rows.select(F.col(vector_col).cast("array<double>").alias("vector")).where(is_sound(F.col("vector")))
-    lengths = vectors.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.min("vector"))
+    lengths = vectors.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"))
     if not (commonest := lengths.orderBy(F.desc("n"), F.desc("size")).first()):
         return Whitening(0, np.empty(0), np.empty((0, 0)), np.empty(0), 0.0)
-    size, n, origin = commonest
+    size, n = commonest
 
     limit_batches(rows.sparkSession)
     with scratch_scope(rows.sparkSession):
@@ -117,7 +118,8 @@ def fit_whitening(
         n_tasks = ceil(8 * size * n / task_bytes)
         blocks = _Blocks(packed.coalesce(n_tasks), n_tasks, fan_in)
         # Measured from one of the vectors, the mean loses no digits to an offset that they all share.
-        mean = origin + blocks.total(moments.deviation_sums, centre=np.array(origin))[:size] / n
+        origin = np.frombuffer(packed.select(F.substring("doubles", 1, 8 * size)).first()[0], "<f8")
+        mean = origin + blocks.total(moments.deviation_sums, centre=origin)[:size] / n
         total_variance = blocks.total(moments.deviation_sums, centre=mean)[size:].sum() / n
 
         def multiply(columns: np.ndarray) -> np.ndarray:
