@@ -9,7 +9,6 @@ A vector takes part unless it is null or empty, holds a null or non-finite entry
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations_with_replacement
 from math import ceil, inf, nan
 
 import numpy as np
@@ -82,10 +81,11 @@ class Whitening:
 
     def identity_error(self, whitened: DataFrame) -> float:
         """How far the covariance of `transform`'s rows is from the identity, in its worst entry. No rows give 0."""
-        column = F.col("whitened")
-        pairs = combinations_with_replacement(range(len(self.variances)), 2)
-        errors = [F.abs(F.covar_pop(column[i], column[j]) - int(i == j)) for i, j in pairs]
-        return whitened.agg(F.greatest(F.lit(0.0), *errors)).first()[0] if errors else 0.0
+        errors = [F.expr(f"abs(covar_pop(col, whitened[{j}]) - int(pos = {j}))") for j in range(len(self.variances))]
+        if not errors:
+            return 0.0
+        matrix = whitened.select("whitened", F.posexplode("whitened")).groupBy("pos").agg(*errors).drop("pos")
+        return float(np.max(matrix.collect(), initial=0.0))
 
 
 def fit_whitening(
