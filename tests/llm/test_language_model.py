@@ -67,12 +67,12 @@ def plain_model_score(model, text: str) -> float:
     for token in tokens_of(text):
         member = maxent.SHARED_SLOTS + slots.words.to_pylist().index(token or "")
         features = np.array([heard[-1], heard[-1] << 32 | heard[-2], heard[-2], heard[-3]], np.uint64)
-        spots = [(hashed >> 32) / 2**32 for hashed in chain_hash(features, np.uint64(1)).tolist()]
         heard.append(member + 1)
         while member < len(slots.seats):
             group, seat = divmod(slots.seats[member], maxent.WIDTH)
-            first, last = region * slots.borders[group : group + 2]
-            rows = [n * region + int(first + (last - first) * spot) for n, spot in enumerate(spots)]
+            first = region // 2 if group < slots.n_in_branches else 0
+            spots = [hashed * (region // 2) >> 64 for hashed in chain_hash(features, np.uint64(group)).tolist()]
+            rows = [n * region + first + spot for n, spot in enumerate(spots)]
             odds = np.exp(slots.biases[group] + model.weights[rows].sum(axis=0, dtype=float))
             total, member = total + log10(odds[seat] / odds.sum()), len(slots.mass) + group
     return total
