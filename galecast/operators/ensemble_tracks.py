@@ -10,11 +10,16 @@ from galecast.functions.columns import derived, double, named
 from galecast.functions.geometry import arc_km, direction, distance_km, squared_chord, unit_vector
 from galecast.functions.times import hours_between
 from galecast.operators.ensemble import count_members, is_member
+from galecast.operators.joins import spread
 from galecast.operators.tiles import cells_near, tiling_for
 
 MOMENT = [*STORM, "valid_time"]
 
 _NO_LENGTH = 1e-9
+# The side of an area whose strikes are counted together, in strike distances.
+_AREA_RADII = 2
+# The counts for the cells around some points take many times the space of those points' files.
+_STRIKE_GROWTH = 64
 
 
 def member_points(points: DataFrame, members: DataFrame, size: int = ENSEMBLE_SIZE) -> DataFrame:
@@ -52,8 +57,13 @@ def mean_track(ensemble: DataFrame) -> DataFrame:
 
 
 def strike_chances(ensemble: DataFrame, cells: DataFrame, km: float = 120.0, size: int = ENSEMBLE_SIZE) -> DataFrame:
-    """The chance that a storm's eye comes within `km` of each cell, how soon, and how close at the most."""
-    eyes = ensemble.select(*MOMENT, "ensemble_no", "lon", "lat")
+    """The chance that a storm's eye comes within `km` of each cell, how soon, and how close at the most.
+
+    Points are gathered by storm and area first. A task then counts for its own share of the map instead of for nearly
+    all of it, and the tasks grow in number with the points.
+    """
+    placed = ensemble.select(*MOMENT, "ensemble_no", "lon", "lat", *named(_area=tiling_for(_AREA_RADII * km).tile()))
+    eyes = spread(placed, *STORM, "_area", growth=_STRIKE_GROWTH).drop("_area")
     strikes = cells_near(eyes, cells, double(km), tiling_for(km, tiles_per_radius=1))
     keys = [*STORM, "cell_id"]
     counts = count_members(strikes, keys, first_time=("min", "valid_time"), closest_km=("min", "distance_km"))
