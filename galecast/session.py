forecast_when_complete: write rows to their runs unsorted

Symptom: A task that stages or rewrites winds held all its rows in a sort by run folder, which spills once file splits are large.
Evidence: the profiler stops this query in its warm-up at the memory limit of Spark's driver, so it gives no figures for it; the same rewrite step took 201 MB per task in refresh_changed_storms at ten times sf0.1.
Fix: During a store change a task writes to up to 16 runs at once, in row groups of 8 MB that together fit one file's former 128 MB; writes with subfolders still sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4665 -> 4032 s, shuffle 6.17 -> 5.85 GB, spill 0.24 -> 0.00 GB, read 7.96 -> 6.43 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 874 -> 141 MB; at 6 GB of input CPU 14497 -> 12719 s, shuffle 40.92 -> 38.40 GB, spill 3.00 -> 0.08 GB, read 47.56 -> 37.99 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 1080 -> 1080 MB; with hot keys, at 1 GB of input CPU 3564 -> 3668 s, shuffle 5.12 -> 4.83 GB, spill 0.24 -> 0.00 GB, read 6.69 -> 5.37 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 878 -> 136 MB.

@@ -40,6 +40,20 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+@contextmanager
+def open_files_per_task(spark: SparkSession, most: int) -> Iterator[None]:
+    """Within a `with` block, let a task write to so many folders at once instead of sorting its rows by folder.
+
+    Spark has to make that choice when it writes, not when it plans. A write of another thread that outlasts the block
+    would otherwise get neither the sort nor the open files. Rows that are sorted already go to one file at a time.
+    """
+    with (
+        setting(spark, "spark.sql.optimizer.plannedWrite.enabled", False),
+        setting(spark, "spark.sql.maxConcurrentOutputFileWriters", most),
+    ):
+        yield
+
+
 def list_folders_in_batches(spark: SparkSession) -> None:
     """Let the session list many folders in a few tasks per core instead of a task each, unless it has its own limit."""
     name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

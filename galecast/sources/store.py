@@ -29,12 +29,17 @@ from pyspark.sql.types import StructType
 from galecast.functions.columns import derived, named
 from galecast.functions.times import Run, as_run
 from galecast.schemas import COLUMN_DEFAULTS, FOUND_BY_TRACK, STORED_TABLES
-from galecast.session import list_folders_in_batches
+from galecast.session import list_folders_in_batches, open_files_per_task
 from galecast.sources.folders import Folder
 
 _NO_RUN = "none"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A task writes to so many runs at once before Spark sorts the rest of its rows by run.
+_OPEN_RUNS = 16
+# Each open file buffers a row group. Together they get the 128 MB that Parquet allows a single file.
+_ROW_GROUP_BYTES = (128 << 20) // _OPEN_RUNS
+
 # For each store's root, what this process does after it has published a change there, by purpose.
 _FOLLOWERS: dict[str, dict[object, Callable[[set[str]], None]]] = {}
 
@@ -172,16 +177,21 @@ class Change(Snapshot):
         Each run gets a folder, split further by the formulas of `subfolders`, with files sorted by `order` and written
         with Parquet's `options`. Rebalancing merges small folders' rows and splits large ones over tasks; turn it off
         to save the shuffle of evenly spread rows.
+
+        A task meets few runs, so its rows go to their files as they come, and it need not hold them for a sort.
+        Subfolders are too many to keep a file open in each, so rows are sorted for those.
         """
-        schema, subfolders = STORED_TABLES[table], subfolders or {}
+        schema, subfolders, options = STORED_TABLES[table], subfolders or {}, dict(options or {})
         layout = ["basetime", *subfolders] if "basetime" in schema.names else []
         rows = conform(rows, schema).withColumns(derived(**subfolders))
         if rebalance and layout:
             rows = rows.hint("rebalance", *layout)
-        if order:
+        if order or subfolders:
             rows = rows.sortWithinPartitions(*layout, *order)
+        elif layout:
+            options.setdefault("parquet.block.size", _ROW_GROUP_BYTES)
         load = f"data/load={table}-{uuid4().hex}"
-        rows.write.options(**options or {}).partitionBy(layout).parquet(self._root / load)
+        rows.write.options(**options).partitionBy(layout).parquet(self._root / load)
 
         written = {None: load} if not layout else self._run_folders(load)
         by_run = self._entry(table).setdefault("runs", {})
@@ -280,7 +290,8 @@ class Store:
         """Publish the writes of a `with` block when it ends, or none of them if it raises."""
         before = self._manifest(self.version())
         change = Change(self.spark, self.root, before)
-        yield change
+        with open_files_per_task(self.spark, _OPEN_RUNS):
+            yield change
         altered = {name: entry for name, entry in change.entries.items() if entry != before.get(name, {})}
         while altered:
             version = self.version()
